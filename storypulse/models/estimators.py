@@ -23,17 +23,6 @@ _PATHS_PER_STEP = 50_000
 _TREES_PER_STEP = 12
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as Arrow lists."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _normalised(weights: Column) -> Column:
     return let(weights, lambda parts: let(array_sum(parts), lambda total: F.transform(parts, lambda p: p / total)))
 
@@ -64,15 +53,6 @@ class Linear:
         """Each input's absolute coefficient, averaged over the outputs."""
         return np.abs(self.coefficients).mean(axis=0)
 
-    def to_arrow(self) -> pa.Table:
-        """One row per output."""
-        return pa.table({"intercept": self.intercepts, "coefficients": to_lists(self.coefficients)})
-
-    @classmethod
-    def from_arrow(cls, table: pa.Table) -> "Linear":
-        """The inverse of :meth:`to_arrow`."""
-        return cls(to_matrix(table["coefficients"]), table["intercept"].to_numpy())
-
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -128,7 +108,8 @@ class TreeEnsemble:
 
         @F.arrow_udf("array<double>")
         def tree_scores(vectors: pa.Array) -> pa.Array:
-            return to_lists(shared.value.predict(to_matrix(vectors)))
+            scores = shared.value.predict(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
+            return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * scores.shape[1], scores.ravel())
 
         return tree_scores
 
@@ -140,14 +121,3 @@ class TreeEnsemble:
         """Each input's share of the gain from all splits; equal shares if there are no splits."""
         gains = np.bincount(self.feature, self.gain, inputs)
         return gains / gains.sum() if gains.any() else np.full(inputs, 1 / inputs)
-
-    def to_arrow(self) -> pa.Table:
-        """One row per node."""
-        columns = {name: getattr(self, name) for name in ("output", "feature", "cut", "left", "gain")}
-        return pa.table({**columns, "value": to_lists(self.value)})
-
-    @classmethod
-    def from_arrow(cls, table: pa.Table) -> "TreeEnsemble":
-        """The inverse of :meth:`to_arrow`."""
-        columns = {name: table[name].to_numpy() for name in table.column_names if name != "value"}
-        return cls(**columns, value=to_matrix(table["value"]))

@@ -3,8 +3,8 @@
 Each task reduces its rows to sums per tree node, candidate input and bin. Sums from different tasks
 simply add up, so the splits chosen from them are those of all rows together.
 
-The first statistic is always a weight and the others are weighted targets. A split's gain is the
-rise in ``sum(target_sum**2) / (weight + ridge)``, which is the fall in variance for a numeric target,
+The first statistic is always a positive weight and the others are weighted targets. A split's gain is
+the rise in ``sum(target_sum**2) / (weight + ridge)``, which is the fall in variance for a numeric target,
 in Gini impurity for class indicators, and in second-order loss for gradients.
 """
 
@@ -13,10 +13,13 @@ from typing import NamedTuple
 import numpy as np
 
 BINS = 64
+SMALLEST_WEIGHT = 2.0**-24
 
-_FIXED_POINT = 2.0**24
 _ROUNDING_NOISE = 1e-12
 
+# With fewer rows per node most cells stay empty, and only the used ones are worth laying out.
+_ROWS_TO_FILL_A_NODE = 24
+
 
 class Histogram(NamedTuple):
     """The sums (statistics by cells) of the non-empty cells ``(node * slots + slot) * BINS + bin``."""
@@ -38,7 +41,7 @@ class Splits(NamedTuple):
 
 def to_fixed_point(values: np.ndarray) -> np.ndarray:
     """Snap statistics to a grid on which sums are exact, so that the order of adding cannot matter."""
-    return np.rint(values * _FIXED_POINT) / _FIXED_POINT
+    return np.rint(values / SMALLEST_WEIGHT) * SMALLEST_WEIGHT
 
 
 def _sum_by_cell(ids: np.ndarray, statistics) -> Histogram:
@@ -54,10 +57,21 @@ def _sum_by_cell(ids: np.ndarray, statistics) -> Histogram:
 
 def histogram(nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray) -> Histogram:
     """Sum each row's statistics into its node's cell for each of its ``bins`` (rows by slots)."""
-    slots = bins.shape[1]
-    ids = (nodes.astype(np.intp) * (slots * BINS))[:, None] + np.arange(slots) * BINS
-    ids += bins
-    return _sum_by_cell(ids.ravel(), (values.repeat(slots) for values in statistics))
+    slots, node_count = bins.shape[1], nodes.max(initial=0) + 1
+    firsts = nodes.astype(np.intp) * BINS
+    if len(nodes) < node_count * _ROWS_TO_FILL_A_NODE:
+        ids = (firsts * slots)[:, None] + np.arange(slots) * BINS
+        ids += bins
+        return _sum_by_cell(ids.ravel(), (values.repeat(slots) for values in statistics))
+
+    full = np.empty((len(statistics), node_count, slots, BINS))
+    for slot in range(slots):
+        ids = firsts + bins[:, slot]
+        for sums, values in zip(full, statistics):
+            sums[:, slot] = np.bincount(ids, values, node_count * BINS).reshape(node_count, BINS)
+    full = full.reshape(len(statistics), -1)
+    cells = np.flatnonzero(full[0] > 0)
+    return Histogram(cells.astype(np.int32), full.take(cells, axis=1))
 
 
 def merge(first: Histogram, second: Histogram) -> Histogram:

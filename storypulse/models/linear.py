@@ -1,12 +1,16 @@
-"""The linear baselines, fitted by MLlib."""
+"""The linear baselines, fitted by MLlib on inputs that are scaled by their own training set."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.domain import CLASSIFICATION, REGRESSION
@@ -14,10 +18,27 @@ from storypulse.functions.arrays import literal_array
 from storypulse.models.estimators import Linear
 from storypulse.models.model import Classifier, Regressor
 from storypulse.models.training_set import TrainingSet
+from storypulse.operators.preparation import Scaler, fit_scaler
+from storypulse.parallel import run_together
 
 
-def _constant(training: TrainingSet, value: float) -> Linear:
-    return Linear(np.zeros((1, len(training.scaler.inputs))), np.array([value]))
+def _fit_scaled(
+    training: TrainingSet, solve: Callable[[DataFrame], Linear], baseline: Sequence[float], learnable: bool
+) -> tuple[Scaler, Linear]:
+    """Solve on the scaled inputs that vary. With nothing to learn, the model is the ``baseline`` intercepts.
+
+    Constant inputs are kept from MLlib, which would give up its exact solver for them.
+    """
+    examples = training.examples()
+    scaler = fit_scaler(examples, training.pool.inputs)
+    varying = np.array(scaler.deviations) > 0
+    coefficients = np.zeros((len(baseline), len(varying)))
+    if not (learnable and varying.any()):
+        return scaler, Linear(coefficients, np.array(baseline))
+    features = array_to_vector(F.array(*compress(scaler.columns().values(), varying)))
+    solution = solve(examples.select(features.alias("features"), "label", "target"))
+    coefficients[:, varying] = solution.coefficients
+    return scaler, Linear(coefficients, solution.intercepts)
 
 
 @dataclass(frozen=True)
@@ -32,14 +53,16 @@ class LogisticClassifier:
     # Several inputs are nearly collinear, so the loss flattens long before the coefficients settle.
     tolerance: float = 1e-10
 
-    def fit(self, training: TrainingSet) -> Classifier:
-        """Fit a multinomial logistic regression."""
-        estimator = self._solve(training) if len(training.tiers) > 1 else _constant(training, 0.0)
-        return Classifier(self.name, training.scaler, estimator, training.tiers, "softmax")
+    def fit(self, trainings: Sequence[TrainingSet]) -> list[Classifier]:
+        """Fit a multinomial logistic regression to each training set."""
+        return run_together([partial(self._fit_one, training) for training in trainings])
+
+    def _fit_one(self, training: TrainingSet) -> Classifier:
+        tiers = training.tiers
+        scaler, estimator = _fit_scaled(training, partial(self._solve, training), [0.0] * len(tiers), len(tiers) > 1)
+        return Classifier(self.name, scaler, estimator, tiers, "softmax")
 
-    def _solve(self, training: TrainingSet) -> Linear:
-        weight = literal_array(training.tier_weights.tolist())[F.col("label")]
-        rows = training.examples.select(array_to_vector("vector").alias("features"), "label", weight.alias("weight"))
+    def _solve(self, training: TrainingSet, rows: DataFrame) -> Linear:
         # MLlib penalises the mean loss, and the weights sum to the number of rows.
         fitted = LogisticRegression(
             family="multinomial",
@@ -48,7 +71,7 @@ class LogisticClassifier:
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(rows)
+        ).fit(rows.withColumn("weight", literal_array(training.tier_weights)[F.col("label")]))
         return Linear(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
 
@@ -61,19 +84,20 @@ class RidgeRegressor:
 
     penalty: float = 1.0
 
-    def fit(self, training: TrainingSet) -> Regressor:
-        """Solve the normal equations, which takes a single pass over the rows."""
+    def fit(self, trainings: Sequence[TrainingSet]) -> list[Regressor]:
+        """Solve the normal equations of each training set, which needs no iteration."""
+        return run_together([partial(self._fit_one, training) for training in trainings])
+
+    def _fit_one(self, training: TrainingSet) -> Regressor:
         lowest, highest = training.target_range
-        estimator = self._solve(training) if lowest < highest else _constant(training, lowest)
-        return Regressor(self.name, training.scaler, estimator)
+        solve = partial(self._solve, training)
+        scaler, estimator = _fit_scaled(training, solve, [training.target_mean], lowest < highest)
+        return Regressor(self.name, scaler, estimator)
 
-    def _solve(self, training: TrainingSet) -> Linear:
-        rows = training.examples.select(array_to_vector("vector").alias("features"), "target")
+    def _solve(self, training: TrainingSet, rows: DataFrame) -> Linear:
         # MLlib penalises the mean error and divides the penalty by the target's deviation.
+        (deviation,) = rows.agg(F.stddev_pop("target")).first()
         fitted = LinearRegression(
-            labelCol="target",
-            solver="normal",
-            regParam=self.penalty * training.target_deviation / training.size,
-            standardization=False,
+            labelCol="target", solver="normal", regParam=self.penalty * deviation / training.size, standardization=False
         ).fit(rows)
         return Linear(fitted.coefficients.toArray()[None, :], np.array([fitted.intercept]))

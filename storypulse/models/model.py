@@ -1,5 +1,6 @@
 """Trained models and the interface of the learners that make them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
@@ -17,7 +18,7 @@ from storypulse.operators.reshape import small_frame
 
 
 @dataclass(frozen=True)
-class Model:
+class Model(ABC):
     """A scaler followed by an estimator."""
 
     task: ClassVar[str]
@@ -31,8 +32,8 @@ class Model:
         scored = rows.withColumn("_vector", self.scaler.vector()).withColumn("_scores", self.estimator.scores("_vector"))
         return self._interpret(scored).drop("_vector", "_scores")
 
-    def _interpret(self, scored: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def _interpret(self, scored: DataFrame) -> DataFrame: ...
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The inputs ranked by how much the model relies on them."""
@@ -85,5 +86,5 @@ class Learner(Protocol):
     name: ClassVar[str]
     task: ClassVar[str]
 
-    def fit(self, training: TrainingSet) -> Model:
-        """Train a model on all rows of the training set."""
+    def fit(self, trainings: Sequence[TrainingSet]) -> Sequence[Model]:
+        """Train one model on each of a pool's training sets, sharing passes over the rows where it can."""

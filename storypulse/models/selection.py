@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.forest import ForestClassifier, ForestRegressor
 from storypulse.models.linear import LogisticClassifier, RidgeRegressor
 from storypulse.models.model import Learner, Model
-from storypulse.models.training_set import TrainingSet
+from storypulse.models.training_set import TrainingPool
 from storypulse.operators.evaluation import DECIDING_METRICS, performance_table, with_residual
 from storypulse.operators.preparation import LabelCodings, training_rows
 from storypulse.operators.reshape import union_all
@@ -24,42 +25,64 @@ CLASSIFIERS = (LogisticClassifier(), ForestClassifier(), BoostedClassifier())
 REGRESSORS = (RidgeRegressor(), ForestRegressor(), BoostedRegressor())
 CANDIDATES = (*CLASSIFIERS, *REGRESSORS)
 
+# Models are keyed by the fold they never saw. Test rows have no fold, so theirs is None.
+HeldOut = int | None
+
+_JUDGED_BY = {CLASSIFICATION: ("fold", "tier", "pred_tier"), REGRESSION: ("tier", "log_notes", "pred_log_notes")}
+
 
 def split_rows(features: DataFrame, codings: LabelCodings | None = None) -> DataFrame:
     """The usable rows with their codes, ``split`` and ``fold``."""
     return with_split(materialize(training_rows(features, codings), "training-rows"))
 
 
+def _train_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("fold").isNotNull())
+
+
+def _fit(
+    rows: DataFrame, wanted: Mapping[HeldOut, Sequence[Learner]], target: str = "log_notes"
+) -> dict[HeldOut, list[Model]]:
+    """Fit the learners wanted for each held-out fold, all at once and from one copy of the rows."""
+    learners = list(dict.fromkeys(chain(*wanted.values())))
+    with TrainingPool(rows, target=target) as pool:
+
+        def fit(learner: Learner) -> dict[HeldOut, Model]:
+            folds = [fold for fold in wanted if learner in wanted[fold]]
+            return dict(zip(folds, learner.fit([pool.training_set(fold) for fold in folds])))
+
+        fitted = dict(zip(learners, run_together([partial(fit, learner) for learner in learners])))
+    return {fold: [fitted[learner][fold] for learner in wanted[fold]] for fold in wanted}
+
+
 def fit_models(rows: DataFrame, learners: Sequence[Learner], target: str = "log_notes") -> list[Model]:
-    """Fit all learners at once on all the given rows."""
-    with TrainingSet(rows, target=target) as training:
-        return run_together([partial(learner.fit, training) for learner in learners])
+    """Fit each learner on all the given rows."""
+    return _fit(rows, {None: learners}, target)[None]
 
 
 def fit_and_predict(features: DataFrame, learner: Learner) -> DataFrame:
     """Fit one learner on the train rows and add its predictions to every usable row."""
     rows = split_rows(features)
-    (model,) = fit_models(rows.where(F.col("split") == "train"), [learner])
+    (model,) = fit_models(_train_part(rows), [learner])
     return model.predict(spread(rows))
 
 
-def _held_out(models: Sequence[Model], rows: DataFrame, *columns: str) -> DataFrame:
-    """Every model's predictions for the same rows, stored for the several reports that read them."""
-    predictions = [model.predict(rows).select("post_id", F.lit(model.name).alias("model"), *columns) for model in models]
+def _held_out_predictions(rows: DataFrame, models: Mapping[HeldOut, Sequence[Model]], task: str) -> DataFrame:
+    """What each model of a task predicts for the rows it never saw, stored for the reports that read it."""
+    predictions = [
+        model.predict(rows.where(F.col("fold").eqNullSafe(fold))).select(
+            "post_id", F.lit(model.name).alias("model"), *_JUDGED_BY[task]
+        )
+        for fold in models
+        for model in models[fold]
+        if model.task == task
+    ]
     return materialize(union_all(predictions), "held-out")
 
 
-def _answers(classifiers: Sequence[Model], rows: DataFrame) -> DataFrame:
-    return _held_out(classifiers, rows, "fold", "tier", "pred_tier")
-
-
 def cross_validate(rows: DataFrame, classifiers: Sequence[Learner] = CLASSIFIERS, folds: int = FOLDS) -> DataFrame:
     """Each classifier's answers for each fold, with scaling, weights and model fitted on the other folds."""
-
-    def hold_out(fold: int) -> DataFrame:
-        return _answers(fit_models(rows.where(F.col("fold") != fold), classifiers), rows.where(F.col("fold") == fold))
-
-    return union_all(run_together([partial(hold_out, fold) for fold in range(folds)]))
+    return _held_out_predictions(rows, _fit(_train_part(rows), dict.fromkeys(range(folds), classifiers)), CLASSIFICATION)
 
 
 @dataclass(frozen=True)
@@ -89,21 +112,12 @@ def compare_candidates(
     classifiers = [learner for learner in candidates if learner.task == CLASSIFICATION]
     if not 0 < len(classifiers) < len(candidates):
         raise ValueError("The candidates must include a classifier and a regressor.")
-    final_fit = partial(fit_models, rows.where(F.col("split") == "train"), candidates)
-    validation = [partial(cross_validate, rows, classifiers)] if with_folds else []
-    models, *fold_answers = run_together([final_fit, *validation])
-
-    def of_task(task: str) -> list[Model]:
-        return [model for model in models if model.task == task]
-
-    test = rows.where(F.col("split") == "test")
-    test_answers, estimates = run_together(
-        [
-            partial(_answers, of_task(CLASSIFICATION), test),
-            partial(_held_out, of_task(REGRESSION), test, "tier", "log_notes", "pred_log_notes"),
-        ]
-    )
-    answers, residuals = union_all([test_answers, *fold_answers]), with_residual(estimates)
+    validation = dict.fromkeys(range(FOLDS), classifiers) if with_folds else {}
+    models = _fit(_train_part(rows), {None: candidates, **validation})
+
+    answers, estimates = run_together([partial(_held_out_predictions, rows, models, task) for task in _JUDGED_BY])
+    residuals = with_residual(estimates)
     metrics = materialize(performance_table(answers, residuals, deciding), "metrics")
     best = set(metrics.where("is_best").select("task", "model").collect())
-    return Comparison(answers, residuals, metrics, {m.task: m for m in models if (m.task, m.name) in best})
+    winners = {model.task: model for model in models[None] if (model.task, model.name) in best}
+    return Comparison(answers, residuals, metrics, winners)

@@ -1,8 +1,9 @@
-"""Training rows, laid out once for all the learners that read them many times."""
+"""Training rows, laid out once for all the learners and folds that read them many times."""
 
 import pickle
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -12,18 +13,19 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storypulse.domain import MODEL_INPUTS
+from storypulse.domain import MODEL_INPUTS, TIERS
 from storypulse.errors import NoTrainingDataError
 from storypulse.functions.labels import ordinal
-from storypulse.models.estimators import to_matrix
 from storypulse.models.histograms import BINS
-from storypulse.operators.preparation import balanced_weights, fit_scaler, tier_sizes
+from storypulse.operators.preparation import balanced_weights
 from storypulse.operators.quantiles import order_statistics
-from storypulse.parallel import iterative_partitions, run_together
+from storypulse.operators.reshape import long_form
+from storypulse.parallel import iterative_partitions
 from storypulse.shipping import ship_package
 from storypulse.sources.scratch import checkpoint
 
-_LEAST_ROWS_PER_TASK = 8192
+_LEAST_ROWS_PER_TASK = 4096
+_NO_FOLD = -1
 
 
 class Block(NamedTuple):
@@ -31,12 +33,13 @@ class Block(NamedTuple):
 
     keys: np.ndarray
     bins: np.ndarray
+    folds: np.ndarray
     labels: np.ndarray
     targets: np.ndarray
 
 
 class BinnedRows(NamedTuple):
-    """Cached blocks, and the upper edge of each input's bins (inputs by ``BINS + 1``, padded with infinity).
+    """Blocks, and the upper edge of each input's bins (inputs by ``BINS + 1``, padded with infinity).
 
     Trees make hundreds of passes with new state each time. An RDD keeps the blocks as ready NumPy
     arrays between passes and spares each pass a query plan.
@@ -46,60 +49,69 @@ class BinnedRows(NamedTuple):
     edges: np.ndarray
 
 
-def _pack_blocks(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(edges: Mapping[str, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = to_matrix(batch["vector"]).T
-        bins = np.column_stack([np.searchsorted(upper, column) for upper, column in zip(edges, columns)])
-        keys = batch["key"].to_numpy().astype(np.uint64)
-        block = Block(keys, bins.astype(np.uint8), batch["label"].to_numpy(), batch["target"].to_numpy())
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+        bins = np.column_stack([np.searchsorted(upper, batch[name].to_numpy()) for name, upper in edges.items()])
+        keys, *rest = [batch[name].to_numpy() for name in ("key", "fold", "tier_enc", "target")]
+        yield pa.record_batch({"block": [pickle.dumps(Block(keys.astype(np.uint64), bins.astype(np.uint8), *rest))]})
 
 
-class TrainingSet:
-    """Scaled inputs and both targets of some rows. Use it in a ``with`` block, which frees its cache.
+def _without_fold(fold: int | None, label_of_tier: np.ndarray, block: Block) -> Block:
+    kept = Block(*(part[block.folds != fold] for part in block))
+    return kept._replace(labels=label_of_tier[kept.labels])
+
 
-    ``examples`` has the columns ``key`` (a hash of the id), ``vector``, ``label`` (the position in
-    ``tiers``) and ``target``. It is checkpointed, so a lost executor only reads its share again.
+class TrainingPool:
+    """The inputs and targets of some rows. Use it in a ``with`` block, which frees its cache.
+
+    The rows are dealt out by a hash of their id and checkpointed, so every task has a random share
+    of them, and a lost executor's share is simply read again.
     """
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, target: str = "log_notes"):
-        target_summary = rows.agg(F.min(target), F.max(target), F.avg(target), F.stddev_pop(target))
-        sizes, self.scaler, moments = run_together(
-            [partial(tier_sizes, rows), partial(fit_scaler, rows, inputs), target_summary.first]
-        )
-        if not sizes:
-            raise NoTrainingDataError("There are no usable rows to train on.")
-        self.size = sum(sizes.values())
-        self.tiers = list(sizes)
-        self.tier_sizes = np.array(list(sizes.values()))
-        self.tier_weights = np.array(list(balanced_weights(sizes).values()))
-        *self.target_range, self.target_mean, self.target_deviation = moments
-
+        fold = F.coalesce("fold", F.lit(_NO_FOLD)) if "fold" in rows.columns else F.lit(_NO_FOLD)
         examples = rows.select(
             F.xxhash64("post_id").alias("key"),
-            self.scaler.vector().alias("vector"),
-            ordinal(F.col("tier"), self.tiers).cast("tinyint").alias("label"),
+            fold.cast("tinyint").alias("fold"),
+            ordinal(F.col("tier")).cast("tinyint").alias("tier_enc"),
             F.col(target).alias("target"),
+            *inputs,
         )
-        partitions = iterative_partitions(rows.sparkSession, self.size, _LEAST_ROWS_PER_TASK)
+        extent = [F.min("target").alias("lowest"), F.max("target").alias("highest"), F.sum("target").alias("total")]
+        self._cells = examples.groupBy("fold", "tier_enc").agg(F.count("*").alias("size"), *extent).collect()
+        size = sum(cell.size for cell in self._cells)
+        partitions = iterative_partitions(rows.sparkSession, size, _LEAST_ROWS_PER_TASK)
+
+        self.inputs = list(inputs)
         self.examples = checkpoint(examples.repartition(partitions, "key").sortWithinPartitions("key"))
         self._binned: BinnedRows | None = None
         self._binning = threading.Lock()
 
-    def __enter__(self) -> "TrainingSet":
+    def __enter__(self) -> "TrainingPool":
         return self
 
     def __exit__(self, *error) -> None:
         if self._binned is not None:
             self._binned.blocks.unpersist()
 
+    def training_set(self, held_out: int | None = None) -> "TrainingSet":
+        """All the rows, or all but those of one fold."""
+        cells = sorted((cell for cell in self._cells if cell.fold != held_out), key=lambda c: (c.tier_enc, c.fold))
+        if not cells:
+            raise NoTrainingDataError("There are no usable rows to train on.")
+        sizes: dict[str, int] = {}
+        for cell in cells:
+            sizes[TIERS[cell.tier_enc]] = sizes.get(TIERS[cell.tier_enc], 0) + cell.size
+        extremes = min(cell.lowest for cell in cells), max(cell.highest for cell in cells)
+        return TrainingSet(self, held_out, sizes, extremes, sum(cell.total for cell in cells) / sum(sizes.values()))
+
     def binned(self) -> BinnedRows:
-        """The rows with each input cut into bins of about equal size, built on first use."""
+        """The rows with each input cut into bins of about equal size. No target has a say in the bins."""
         with self._binning:
             if self._binned is None:
                 ship_package(self.examples.sparkSession)
                 edges = self._bin_edges()
-                packed = self.examples.mapInArrow(partial(_pack_blocks, edges), "block binary")
+                packed = self.examples.mapInArrow(partial(_pack_blocks, dict(zip(self.inputs, edges))), "block binary")
                 blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
                 blocks.checkpoint()
                 blocks.count()
@@ -107,10 +119,48 @@ class TrainingSet:
         return self._binned
 
     def _bin_edges(self) -> np.ndarray:
-        values = self.examples.select(F.posexplode("vector").alias("input", "scaled"))
         ranks = F.expr(f"transform(sequence(1, {BINS - 1}), step -> (n - 1) * step div {BINS})")
-        found = order_statistics(values, "scaled", ranks, ["input"], few_groups=True)
-        edges = np.full((len(self.scaler.inputs), BINS + 1), np.inf)
-        for position, upper in found.groupBy("input").agg(F.sort_array(F.collect_set("value"))).collect():
-            edges[position, : len(upper)] = upper
+        found = order_statistics(long_form(self.examples, [], self.inputs), "value", ranks, ["feature"], few_groups=True)
+        edges = np.full((len(self.inputs), BINS + 1), np.inf)
+        for name, upper in found.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect():
+            edges[self.inputs.index(name), : len(upper)] = upper
         return edges
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The rows of a pool that one model learns from. A row's label is its tier's position in ``tiers``."""
+
+    pool: TrainingPool
+    held_out: int | None
+    tier_sizes: Mapping[str, int]
+    target_range: tuple[float, float]
+    target_mean: float
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return sum(self.tier_sizes.values())
+
+    @property
+    def tiers(self) -> list[str]:
+        """The tiers that occur, in tier order."""
+        return list(self.tier_sizes)
+
+    @property
+    def tier_weights(self) -> list[float]:
+        """For each label, the row weight that makes all tiers count equally."""
+        return list(balanced_weights(self.tier_sizes).values())
+
+    def examples(self) -> DataFrame:
+        """The rows' inputs, ``label`` and ``target``."""
+        kept = self.pool.examples.where(~F.col("fold").eqNullSafe(self.held_out))
+        return kept.withColumn("label", F.lit(self._label_of_tier().tolist())[F.col("tier_enc")])
+
+    def binned(self) -> BinnedRows:
+        """The rows as blocks, in the pool's bins."""
+        blocks, edges = self.pool.binned()
+        return BinnedRows(blocks.map(partial(_without_fold, self.held_out, self._label_of_tier())), edges)
+
+    def _label_of_tier(self) -> np.ndarray:
+        return np.cumsum([tier in self.tier_sizes for tier in TIERS], dtype=np.int8) - 1

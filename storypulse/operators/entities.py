@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.domain import REPORTED_ENTITY_LABELS
@@ -20,9 +20,14 @@ def gazetteer_names(gazetteer: DataFrame, max_inline: int = MAX_INLINE_ENTRIES)
     return WordList(gazetteer, "entity", "label", max_inline)
 
 
+def searched_text(opening: int | None) -> Column:
+    """The whole ``text``, or only its first ``opening`` characters."""
+    return F.col("text") if opening is None else F.substring("text", 1, opening)
+
+
 def with_entities(posts: DataFrame, names: WordList, opening: int | None = None) -> DataFrame:
     """Add ``entities``, the mentions in the whole ``text`` or else in its first ``opening`` characters."""
-    text = F.col("text") if opening is None else F.substring("text", 1, opening)
+    text = searched_text(opening)
     keys = candidate_names(text).entity
     return names.annotate(posts, "entities", keys, lambda label_of: entity_mentions(text, label_of))
 

@@ -92,16 +92,24 @@ class Scaler:
     means: Sequence[float]
     deviations: Sequence[float]
 
+    @classmethod
+    def identity(cls, inputs: Sequence[str]) -> "Scaler":
+        """The scaler of tree models, whose splits are the same on any scale."""
+        return cls(list(inputs), [0.0] * len(inputs), [1.0] * len(inputs))
+
     def columns(self) -> dict[str, Column]:
         """Each input centred and scaled, by name; a constant input becomes 0."""
-        return {
-            name: F.expr(f"(`{name}` - {mean!r}D) / {deviation!r}D" if deviation else "0D")
-            for name, mean, deviation in zip(self.inputs, self.means, self.deviations)
-        }
+        return dict(zip(self.inputs, map(F.expr, self._formulas())))
 
     def vector(self) -> Column:
         """The scaled inputs as one array."""
-        return F.array(*self.columns().values())
+        return F.expr(f"array({', '.join(self._formulas())})")
+
+    def _formulas(self) -> list[str]:
+        return [
+            f"(`{name}` - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+            for name, mean, deviation in zip(self.inputs, self.means, self.deviations)
+        ]
 
 
 def fit_scaler(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Scaler:

@@ -16,7 +16,7 @@ from storypulse.functions.labels import ordinal, tier_of
 from storypulse.operators.joins import with_group_summary
 from storypulse.operators.quantiles import approximate_quantiles, engagement_summary, exact_quantiles
 from storypulse.operators.reshape import complete
-from storypulse.sources.tables import read_document, write_document
+from storypulse.sources.files import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,14 @@ class TierEdges:
             return F.lit(None).cast("string")
         return tier_of(note_count, [F.lit(math.floor(edge)) for edge in self.values[1:-1]])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, location: str) -> None:
         """Store the edges exactly."""
-        write_document(spark, folder, {"edges": [str(edge) for edge in self.values]})
+        write_json(spark, location, {"edges": [str(edge) for edge in self.values]})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TierEdges":
+    def load(cls, spark: SparkSession, location: str) -> "TierEdges":
         """Load edges stored by :meth:`save`."""
-        return cls(tuple(map(Decimal, read_document(spark, folder, "the tier edges")["edges"])))
+        return cls(tuple(map(Decimal, read_json(spark, location, "the tier edges")["edges"])))
 
 
 def _edge_percents(percents: Sequence[int]) -> dict[str, int]:

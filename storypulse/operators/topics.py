@@ -17,8 +17,8 @@ from storypulse.operators.terms import choose_vocabulary
 from storypulse.parallel import iterative_partitions
 from storypulse.sources import files
 from storypulse.sources.scratch import materialize
-from storypulse.sources.tables import read_document, write_document
 
+_LDA, _VOCABULARY = "lda", "vocabulary.json"
 _MAX_TOPICS = 10_000
 _WEIGHTS_SCHEMA = "topic int, term string, term_index int, weight double"
 
@@ -62,14 +62,14 @@ class TopicModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model; the vocabulary goes last and marks it as complete."""
         if self.lda is not None:
-            self.lda.write().overwrite().save(files.child(folder, "lda"))
-        write_document(spark, files.child(folder, "vocabulary"), {"topics": self.topics, "terms": self.vocabulary})
+            self.lda.write().overwrite().save(files.child(folder, _LDA))
+        files.write_json(spark, files.child(folder, _VOCABULARY), {"topics": self.topics, "terms": self.vocabulary})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Load a model stored by :meth:`save`."""
-        stored = read_document(spark, files.child(folder, "vocabulary"), "the topic model")
-        lda = LocalLDAModel.load(files.child(folder, "lda")) if stored["terms"] else None
+        stored = files.read_json(spark, files.child(folder, _VOCABULARY), "the topic model")
+        lda = LocalLDAModel.load(files.child(folder, _LDA)) if stored["terms"] else None
         return cls(stored["topics"], tuple(stored["terms"]), lda)
 
 

@@ -11,8 +11,9 @@ from storypulse.operators.sentiment import sentiment_words
 from storypulse.operators.splits import with_split
 from storypulse.operators.topics import topic_names
 from storypulse.parallel import spread
+from storypulse.sources import files
 from storypulse.sources.scratch import new_folder
-from storypulse.sources.tables import Tables, write_document, write_table
+from storypulse.sources.tables import Tables, write_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix's inputs at mean 0 and deviation 1. The scaler is saved for other rows."""
     rows = preparation.training_rows(_features(spark, data_dir))
     scaler = preparation.fit_scaler(rows)
-    write_document(spark, new_folder(spark, "scaler"), asdict(scaler))
+    files.write_json(spark, files.child(new_folder(spark, "scaler"), "scaler.json"), asdict(scaler))
     return rows.withColumns(scaler.columns()).select("post_id", *MODEL_INPUTS)
 
 

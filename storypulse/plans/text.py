@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storypulse.domain import ARC_SEGMENTS, SENTIMENT_SCORES, STYLE_FEATURES
+from storypulse.models.entity_tagger import EntityTagger, train_entity_tagger
 from storypulse.operators import enrichment, entities, sentiment
 from storypulse.operators.engagement import with_calendar
 from storypulse.operators.lookup import WordList
 from storypulse.operators.statistics import target_correlations
 from storypulse.operators.text_functions import with_text_function
 from storypulse.operators.tiers import fit_tier_edges, with_tier
+from storypulse.sources.scratch import new_folder
 from storypulse.sources.tables import Tables
 
 _HASHTAG = re.compile(r"#(\w+)")
@@ -80,6 +82,16 @@ def whole_text_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.mentions(entities.with_entities(tables.texts(), _names(tables)))
 
 
+def tag_entities_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names with which each story opens, typed by a saved statistical tagger rather than by rules.
+
+    No ready-made tagger ships with the library, so one is first trained on the posts and the gazetteer.
+    """
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "entity-tagger")
+    train_entity_tagger(tables.texts(), tables["gazetteer"]).save(spark, folder)
+    return entities.mentions(EntityTagger.load(spark, folder).with_entities(tables.texts(), entities.OPENING_LENGTH))
+
+
 def entity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each name is mentioned in the openings of stories."""
     return entities.mention_counts(_opening_entities(Tables(spark, data_dir)))

@@ -1,10 +1,14 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from storypulse.errors import MissingInputError
 
 _SUCCESS_MARKER = "_SUCCESS"
+_BYTES_PER_CALL = 256 * 1024
 
 
 def child(folder: str, *names: str) -> str:
@@ -53,20 +57,34 @@ def is_unfinished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_temporary")) and not is_complete(spark, folder)
 
 
-def require_complete(spark: SparkSession, folder: str, what: str) -> None:
-    """Stop unless Spark finished writing the folder."""
-    if not is_complete(spark, folder):
-        raise MissingInputError(f"Cannot load {what}: {folder} is missing or was not completely written.")
-
-
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path, True)
+    with closing(file_system.create(path, True)) as stream:
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
+
+
+def read_file(spark: SparkSession, location: str, what: str) -> bytes:
+    """Read one small file, which is part of ``what``."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        raise MissingInputError(f"Cannot load {what}: {location} is missing.")
+    with closing(file_system.open(path)) as stream:
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b""))
+
+
+def write_json(spark: SparkSession, location: str, document: dict) -> None:
+    """Write a JSON object. One that is cut short does not parse, so a reader sees all of it or none."""
+    write_file(spark, location, json.dumps(document, indent=1).encode())
+
+
+def read_json(spark: SparkSession, location: str, what: str) -> dict:
+    """Read a JSON object written by :func:`write_json`."""
     try:
-        stream.write(content)
-    finally:
-        stream.close()
+        return json.loads(read_file(spark, location, what))
+    except json.JSONDecodeError as error:
+        raise MissingInputError(f"Cannot load {what}: {location} was not completely written.") from error
 
 
 def replacing_writer(frame: DataFrame, folder: str) -> DataFrameWriter:

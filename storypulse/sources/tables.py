@@ -1,12 +1,10 @@
-"""Parquet tables with declared schemas, and small JSON documents stored beside them."""
+"""Parquet tables with declared schemas."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storypulse.errors import MissingInputError, SchemaError
@@ -49,21 +47,6 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(frames, run_together(writes)))
 
 
-def write_document(spark: SparkSession, folder: str, document: dict) -> None:
-    """Store a small JSON document so that a reader sees all of it or none."""
-    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
-    files.replacing_writer(line, folder).text(str(folder))
-
-
-def read_document(spark: SparkSession, folder: str, what: str) -> dict:
-    """Load a document stored by :func:`write_document`."""
-    files.require_complete(spark, folder, what)
-    line = spark.read.text(str(folder)).first()
-    if line is None:
-        raise MissingInputError(f"Cannot load {what}: a file is missing from {folder}.")
-    return json.loads(line.value)
-
-
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds the standard tables as ``<name>.parquet``."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from storypulse.errors import MissingInputError
 from storypulse.operators.engagement import with_calendar
 from storypulse.operators.enrichment import TEXT_FEATURES, with_text_features
 from storypulse.operators.entities import gazetteer_names
@@ -17,7 +18,7 @@ from storypulse.sources.tables import Tables, read_table
 from storypulse.streaming.file_streams import Pacing, append_batch, read_batches, read_stream, start_stream
 
 TEXT_FEATURE_TABLE = "text_features"
-TIER_EDGES = "tier_edges"
+TIER_EDGES = "tier_edges.json"
 
 
 def enriched_posts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -52,10 +53,13 @@ def start_tiering(
 ) -> StreamingQuery:
     """Keep every post's tier current, against edges taken from a feature table on the first start only."""
     edges_location = files.child(output_dir, TIER_EDGES)
-    if not files.is_complete(spark, edges_location):
-        fit_tier_edges(read_table(spark, archive_location, FEATURES), distinct=False).save(spark, edges_location)
+    try:
+        edges = TierEdges.load(spark, edges_location)
+    except MissingInputError:
+        edges = fit_tier_edges(read_table(spark, archive_location, FEATURES), distinct=False)
+        edges.save(spark, edges_location)
     table = current_tiers(spark, output_dir)
-    tiered = with_tier(read_stream(spark, posts_location, POSTS, pacing), TierEdges.load(spark, edges_location))
+    tiered = with_tier(read_stream(spark, posts_location, POSTS, pacing), edges)
     return start_stream(tiered.select(*table.schema.names), lambda batch, _: table.merge(batch), output_dir, pacing)
 
 
