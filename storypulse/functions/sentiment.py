@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from storypulse.functions.arrays import array_sum, let, literal_array, positions
 from storypulse.functions.numeric import ratio_or_zero
-from storypulse.functions.text import NON_SPACE, SPACE_CHARS, count_char, sentence_pieces, text_or_empty
+from storypulse.functions.text import (
+    NON_SPACE,
+    SPACE_CHARS,
+    count_char,
+    is_all_capitals,
+    sentence_pieces,
+    text_or_empty,
+)
 
 # The published strengths of the rules.
 CAPITALS_BOOST = 0.733
@@ -34,7 +41,6 @@ _COMPOUND_DECIMALS = 4
 _PLAIN = rf"[^\p{{Punct}}{SPACE_CHARS}]"
 _CORE = f"{_PLAIN}{NON_SPACE}+{_PLAIN}"
 _TOKEN = rf"(?:\p{{Punct}}++(?={_CORE}))?({_CORE}|{NON_SPACE}++)\p{{Punct}}*+"
-_ALL_CAPITALS = r"\A[^\p{Ll}\p{Lu}]*+\p{Lu}\P{Ll}*+\z"
 
 EntryOf = Callable[[Column], Column]
 
@@ -59,7 +65,7 @@ def _valences(tokens: Column, entry_of: EntryOf) -> Column:
         return F.struct(
             F.transform(lowered, lambda token: entry_of(token)).alias("entries"),
             (F.nullif(F.array_position(lowered, CONTRAST_WORD), F.lit(0)) - 1).alias("contrast_at"),
-            F.forall(tokens, lambda token: token.rlike(_ALL_CAPITALS)).alias("all_shouted"),
+            F.forall(tokens, is_all_capitals).alias("all_shouted"),
         )
 
     def valence_at(text: Column, position: Column) -> Column:
@@ -75,7 +81,7 @@ def _valences(tokens: Column, entry_of: EntryOf) -> Column:
             )
 
         listed = text.entries[position].valence
-        shouted = ~text.all_shouted & tokens[position].rlike(_ALL_CAPITALS)
+        shouted = ~text.all_shouted & is_all_capitals(tokens[position])
         stressed = F.when(shouted, listed + F.signum(listed) * CAPITALS_BOOST).otherwise(listed)
         contrast = (
             F.when(position < text.contrast_at, BEFORE_CONTRAST)

@@ -1,8 +1,13 @@
 """Words, sentences and the writing-style measures built on them. Null text counts as empty."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storypulse.functions.arrays import let
 from storypulse.functions.numeric import ratio_or_zero
 
 # White space is Unicode White_Space plus the four ASCII separator controls.
@@ -13,17 +18,9 @@ NON_SPACE = f"[^{SPACE_CHARS}]"
 # The words that mark first-person narration.
 FIRST_PERSON_WORDS = ("i", "me", "my", "mine", "myself", "we", "our", "us")
 
-_SENTENCE_BREAK = f"(?<=[.!?]){SPACE}++"
-_WORD = f"{NON_SPACE}++"
-_FURTHER_SENTENCE = rf"[.!?]{SPACE}++(?!\z)"
-_FILLED_LINE = rf"{NON_SPACE}[^\n]*+"
-_FIRST_SPEECH = rf'\A{SPACE}*+"'
-_FURTHER_SPEECH = f'[.!?]{SPACE}++"'
-_FIRST_PERSON = f"(?<!{NON_SPACE})(?i:{'|'.join(FIRST_PERSON_WORDS)})(?!{NON_SPACE})"
-_CAPITALS_WORD = (
-    rf"(?<!{NON_SPACE})(?={NON_SPACE}{{2}})"
-    rf"[^{SPACE_CHARS}\p{{Ll}}\p{{Lu}}]*+\p{{Lu}}[^{SPACE_CHARS}\p{{Ll}}]*+(?!{NON_SPACE})"
-)
+_SENTENCE_MARKS = ".!?"
+_SENTENCE_BREAK = f"(?<=[{_SENTENCE_MARKS}]){SPACE}++"
+_ALL_CAPITALS = r"\A[^\p{Ll}\p{Lu}]*+\p{Lu}\P{Ll}*+\z"
 
 
 def text_or_empty(text: Column) -> Column:
@@ -57,28 +54,46 @@ def opens_with_speech(sentence: Column) -> Column:
     return sentence.startswith('"')
 
 
-def style_columns(text: Column) -> dict[str, Column]:
-    """The ten writing-style features, by column name.
+def is_all_capitals(word: Column) -> Column:
+    """Whether a word has an upper-case letter and no lower-case one. Most fail on their first byte."""
+    return ~word.between("a", "z~") & word.rlike(_ALL_CAPITALS)
 
-    Each is a count of pattern matches, so all of them stay inside generated code.
-    """
-    text = text_or_empty(text)
 
-    def matches(pattern: str) -> Column:
-        return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
-
-    words = matches(_WORD)
-    sentence_count = matches(_FURTHER_SENTENCE) + 1
-    speeches = matches(_FURTHER_SPEECH) + text.rlike(_FIRST_SPEECH).cast("int")
-    return {
-        "word_count": words,
-        "sentence_count": sentence_count,
-        "avg_sentence_length": words / sentence_count,
-        "paragraph_count": F.greatest(matches(_FILLED_LINE), F.lit(1)),
-        "question_count": count_char(text, "?"),
-        "exclaim_count": count_char(text, "!"),
-        "quote_count": F.shiftright(count_char(text, '"'), 1),
-        "dialogue_ratio": speeches / sentence_count,
-        "first_person_ratio": ratio_or_zero(matches(_FIRST_PERSON), words),
-        "uppercase_ratio": ratio_or_zero(matches(_CAPITALS_WORD), words),
-    }
+def _word_counts(words: Column) -> Column:
+    """All that can be counted from the words alone: a sentence opens after a word that ends in a mark."""
+
+    def count(test: Callable) -> Column:
+        return F.size(F.filter(words, test))
+
+    def opens_sentence(position: Column) -> Column:
+        return reduce(or_, [words[position - 1].endswith(mark) for mark in _SENTENCE_MARKS], position == 0)
+
+    return F.struct(
+        F.size(words).alias("words"),
+        F.greatest(count(lambda _, at: opens_sentence(at)), F.lit(1)).alias("sentences"),
+        count(lambda word, at: opens_with_speech(word) & opens_sentence(at)).alias("speeches"),
+        count(lambda word: F.lower(word).isin(*FIRST_PERSON_WORDS)).alias("first_person"),
+        count(lambda word: is_all_capitals(word) & (F.length(word) > 1)).alias("shouted"),
+    )
+
+
+def style(text: Column) -> Column:
+    """A struct of the ten writing-style features. The text is cut into words only once."""
+    text = text_or_empty(text)
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
+
+    def features(counts: Column) -> Column:
+        return F.struct(
+            counts.words.alias("word_count"),
+            counts.sentences.alias("sentence_count"),
+            (counts.words / counts.sentences).alias("avg_sentence_length"),
+            F.greatest(F.size(filled_lines), F.lit(1)).alias("paragraph_count"),
+            count_char(text, "?").alias("question_count"),
+            count_char(text, "!").alias("exclaim_count"),
+            F.shiftright(count_char(text, '"'), 1).alias("quote_count"),
+            (counts.speeches / counts.sentences).alias("dialogue_ratio"),
+            ratio_or_zero(counts.first_person, counts.words).alias("first_person_ratio"),
+            ratio_or_zero(counts.shouted, counts.words).alias("uppercase_ratio"),
+        )
+
+    return let(let(F.regexp_extract_all(text, F.lit(f"{NON_SPACE}++"), 0), _word_counts), features)

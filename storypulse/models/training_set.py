@@ -5,6 +5,7 @@ import threading
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,12 @@ from storypulse.shipping import ship_package
 from storypulse.sources.scratch import checkpoint
 
 _LEAST_ROWS_PER_TASK = 4096
+_BATCHES_PER_BLOCK = 5
 _NO_FOLD = -1
 
 
 class Block(NamedTuple):
-    """One Arrow batch of training rows, with each input reduced to its bin's number."""
+    """A few Arrow batches of training rows, with each input reduced to its bin's number."""
 
     keys: np.ndarray
     bins: np.ndarray
@@ -50,9 +52,9 @@ class BinnedRows(NamedTuple):
 
 
 def _pack_blocks(edges: Mapping[str, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bins = np.column_stack([np.searchsorted(upper, batch[name].to_numpy()) for name, upper in edges.items()])
-        keys, *rest = [batch[name].to_numpy() for name in ("key", "fold", "tier_enc", "target")]
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        bins = np.column_stack([np.searchsorted(upper, rows[name].to_numpy()) for name, upper in edges.items()])
+        keys, *rest = [rows[name].to_numpy() for name in ("key", "fold", "tier_enc", "target")]
         yield pa.record_batch({"block": [pickle.dumps(Block(keys.astype(np.uint64), bins.astype(np.uint8), *rest))]})
 
 

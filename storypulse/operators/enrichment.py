@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from storypulse.domain import SENTIMENT_SCORES, STYLE_FEATURES
 from storypulse.functions.labels import sentiment_label
-from storypulse.functions.text import opens_with_speech, sentences, style_columns
+from storypulse.functions.text import opens_with_speech, sentences, style
 from storypulse.operators.entities import OPENING_LENGTH, with_entity_count
 from storypulse.operators.lookup import WordList
+from storypulse.operators.reshape import unpack
 from storypulse.operators.sentiment import with_sentiment
 
 TEXT_FEATURES = (*STYLE_FEATURES, *SENTIMENT_SCORES, "sentiment_label", "entity_count")
@@ -15,7 +16,7 @@ TEXT_FEATURES = (*STYLE_FEATURES, *SENTIMENT_SCORES, "sentiment_label", "entity_
 
 def with_style(posts: DataFrame) -> DataFrame:
     """Add the ten writing-style features of ``text``."""
-    return posts.withColumns(style_columns(F.col("text")))
+    return unpack(posts.withColumn("_style", style(F.col("text"))), "_style")
 
 
 def with_text_features(

@@ -24,7 +24,7 @@ _BELOW_ANY_EXPONENT = -1100
 def _bucket(bits: int) -> Column:
     """A number that never falls as ``_value`` rises, with ``2**bits`` steps per doubling."""
     magnitude = f"floor((log2(abs(double(_value))) - {_BELOW_ANY_EXPONENT}) * {2**bits})"
-    return F.expr(f"if(_value = 0, 0, bigint(sign(_value)) * {magnitude})")
+    return F.expr(f"coalesce(bigint(sign(_value)) * {magnitude}, 0)")
 
 
 def _is_whole(frame: DataFrame, column: str) -> bool:

@@ -16,6 +16,11 @@ def long_form(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], nam
     return doubles.unpivot(list(keep), list(columns), name, "value")
 
 
+def unpack(frame: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column by its fields, which take the place of any columns of the same names."""
+    return frame.drop(*frame.schema[struct].dataType.names).select("*", f"{struct}.*").drop(struct)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a frame that needs no Python worker to read."""
     columns = StructType.fromDDL(schema)

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storypulse.domain import ARC_SEGMENTS, SENTIMENT_SCORES, SENTIMENTS, TIERS
+from storypulse.domain import ARC_SEGMENTS, SENTIMENTS, TIERS
 from storypulse.functions.labels import label_at
 from storypulse.functions.numeric import finite
 from storypulse.functions.sentiment import lookup_keys, sentiment_arc, sentiment_scores
 from storypulse.operators.joins import with_overall
 from storypulse.operators.lookup import MAX_INLINE_ENTRIES, WordList
 from storypulse.operators.quantiles import medians
-from storypulse.operators.reshape import complete
+from storypulse.operators.reshape import complete, unpack
 from storypulse.operators.statistics import histogram
 
 
@@ -31,7 +31,7 @@ def with_sentiment(posts: DataFrame, words: WordList) -> DataFrame:
     """Add ``vs_compound``, ``vs_pos``, ``vs_neg`` and ``vs_neu`` of ``text``; all 0 for blank text."""
     text = F.col("text")
     scored = words.annotate(posts, "_scores", lookup_keys(text), lambda entry_of: sentiment_scores(text, entry_of))
-    return scored.withColumns({name: F.col("_scores")[name] for name in SENTIMENT_SCORES}).drop("_scores")
+    return unpack(scored, "_scores")
 
 
 def with_arc(posts: DataFrame, words: WordList, segments: int = len(ARC_SEGMENTS)) -> DataFrame:

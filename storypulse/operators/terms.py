@@ -1,18 +1,17 @@
 """Terms of posts, the vocabulary chosen from them and the document-term matrix."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storypulse.functions.terms import term_counts, word_tokens, words_and_pairs
 from storypulse.operators.lookup import MAX_INLINE_ENTRIES, ValueOf, WordList
 from storypulse.operators.reshape import union_all
 
-# A frequent-items sketch of this many counters per unit of 1 / error stays within that error.
-_COUNTERS_PER_ERROR = 3.5
-_SKETCH_MERGE_GROUPS = 512
-
 
 def stop_words(*lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> WordList:
     """The union of stop-word tables, such as a language's and a corpus's own."""
@@ -20,14 +19,24 @@ def stop_words(*lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> WordL
     return WordList(tokens, "token", F.lit(True), max_inline)
 
 
-def with_terms(posts: DataFrame, stops: WordList) -> DataFrame:
-    """Add ``terms``: the words of ``text`` that are no stop words, and the pairs of neighbours among those."""
+def with_content_words(posts: DataFrame, stops: WordList) -> DataFrame:
+    """Add ``content_words``: the tokens of ``text`` that are no stop words, in text order."""
     tokens = word_tokens(F.col("text"))
 
-    def terms(is_stop: ValueOf):
-        return words_and_pairs(F.filter(tokens, lambda token: is_stop(token).isNull()))
+    def kept(is_stop: ValueOf) -> Column:
+        return F.filter(tokens, lambda token: is_stop(token).isNull())
+
+    return stops.annotate(posts, "content_words", tokens, kept)
+
 
-    return stops.annotate(posts, "terms", tokens, terms)
+def with_pairs(posts: DataFrame) -> DataFrame:
+    """Turn ``content_words`` into ``terms``: those words and the pairs of neighbours among them."""
+    return posts.withColumn("terms", words_and_pairs(F.col("content_words"))).drop("content_words")
+
+
+def with_terms(posts: DataFrame, stops: WordList) -> DataFrame:
+    """Add the ``terms`` of ``text``, which makes each post a document."""
+    return with_pairs(with_content_words(posts, stops))
 
 
 def counted_terms(documents: DataFrame, *keep: str) -> DataFrame:
@@ -65,25 +74,34 @@ def term_matrix(documents: DataFrame, *keep: str, size: int = 1500) -> DataFrame
 def frequent_terms(documents: DataFrame, min_share: float = 1 / 5000, error: float = 1 / 50000) -> DataFrame:
     """Terms that make up at least ``min_share`` of all occurrences, from one pass with bounded memory.
 
-    Counts are within ``error`` of the total, so terms down to ``min_share - 2 * error`` may appear.
-    Each task keeps a sketch in place of the long tail of rare pairs, and the sketches merge in two
-    steps so that no task receives them all.
+    Each task keeps a Misra-Gries summary of at most ``1 / error`` counters in place of the long tail
+    of rare pairs, and only those counters are shuffled. A count is too low by at most ``error`` of
+    the total, so terms down to ``min_share - error`` may be reported too.
     """
-    counters = math.ceil(_COUNTERS_PER_ERROR / error)
-    candidates = math.ceil(1 / (min_share - 2 * error))
-    total = F.col("total_occurrences")
-    return (
-        documents.select((F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("_group"), "terms")
-        .select("_group", F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"), F.count("*").alias("n"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("n").alias("total_occurrences"),
-        )
-        .where(total.isNotNull())
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), total)
-        .toDF("term", "occurrences", "total_occurrences")
-        .where(F.col("occurrences") >= total * (min_share - error))
+    counters = math.ceil(1 / error)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The task's counters, and its exact total under a null term."""
+        kept, total = pa.schema({"term": pa.string(), "occurrences": pa.int64()}).empty_table(), 0
+        for batch in batches:
+            terms = batch["terms"].flatten()
+            total += len(terms)
+            counted = pa.table(terms.value_counts().flatten(), schema=kept.schema)
+            merged = pa.concat_tables([kept, counted]).group_by("term", use_threads=False)
+            names, counts = merged.aggregate([("occurrences", "sum")]).columns
+            counts = counts.to_numpy()
+            floor = np.partition(counts, -counters)[-counters] if len(counts) > counters else 0
+            kept = pa.table([names, counts - floor], schema=kept.schema).filter(counts > floor)
+        yield from kept.to_batches()
+        yield pa.record_batch([[None], [total]], schema=kept.schema)
+
+    summaries = documents.select("terms").mapInArrow(summarise, "term string, occurrences bigint")
+    # No more than this many terms can reach the threshold, and the total outranks them all.
+    leaders = (
+        summaries.groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .orderBy(F.desc("occurrences"))
+        .limit(math.ceil(1 / (min_share - error)) + 1)
+        .withColumn("total_occurrences", F.max("occurrences").over(Window.partitionBy()))
     )
+    return leaders.dropna().where(F.col("occurrences") >= F.col("total_occurrences") * (min_share - error))

@@ -15,11 +15,14 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 _MAX_CONCURRENT_ACTIONS = 24
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input over all cores before costly per-row work; leave a large one where it is."""
+def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input over all cores before costly per-row work; leave a large one where it is.
+
+    Spark cannot tell the size of a stream or a join, so for those pass a scan as ``sized_like``.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(cores) if size < cores * _SMALLEST_SPLIT else frame
+    plan = (frame if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
+    return frame.repartition(cores) if int(plan.stats().sizeInBytes()) < cores * _SMALLEST_SPLIT else frame
 
 
 def iterative_partitions(spark: SparkSession, rows: int, least_rows: int, most_rows: int = 1_000_000) -> int:

@@ -10,7 +10,7 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import SparkSession
 
 from storypulse.sources import files
-from storypulse.sources.scratch import new_folder
+from storypulse.sources.scratch import temporary_folder
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -33,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        location = files.child(new_folder(spark, "sources"), f"{__package__}-sources.zip")
+        location = files.child(temporary_folder(spark, "sources"), f"{__package__}-sources.zip")
         files.write_file(spark, location, content.getvalue())
         context.addPyFile(files.qualified(spark, location))
         _shipped_to.add(context)

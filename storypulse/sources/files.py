@@ -17,7 +17,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -33,6 +33,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_until_exit(spark: SparkSession, folder: str) -> None:
+    """Make a folder that lasts as long as the application. One that is already there is refused."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} already exists.")
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     file_system, path = _locate(spark, folder)

@@ -37,9 +37,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder that is removed again when the application ends."""
+    folder = new_folder(spark, purpose)
+    files.make_until_exit(spark, folder)
+    return folder
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and continue from a Parquet copy, from which readers can prune columns."""
-    return write_table(frame, new_folder(frame.sparkSession, purpose))
+    return write_table(frame, files.child(temporary_folder(frame.sparkSession, purpose), "rows"))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

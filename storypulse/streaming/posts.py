@@ -76,7 +76,8 @@ def start_blog_sentiment(
     """Keep each blog's mean sentiment per year current. Tasks pre-aggregate, so a huge blog is no hot spot."""
     lists = Tables(spark, word_lists_dir)
     words = sentiment_words(lists.checked("lexicon"), lists.checked("modifiers"))
-    scored = with_sentiment(with_calendar(read_stream(spark, posts_location, POSTS, pacing)), words)
+    backlog = spark.read.schema(POSTS).parquet(posts_location)
+    scored = with_sentiment(with_calendar(spread(read_stream(spark, posts_location, POSTS, pacing), backlog)), words)
     table = blog_sentiment(spark, output_dir)
     totals = mean_sentiment(scored, table.keys)
     return start_stream(totals, lambda batch, _: table.merge(batch), output_dir, pacing, "update")
