@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse import plans
+from storypulse.jobs.comparison import publish_comparison
 from storypulse.jobs.dashboard import publish_dashboard
 from storypulse.jobs.end_to_end import run_all
 from storypulse.jobs.features import build_features
@@ -27,6 +28,7 @@ JOBS = {
     "upsert": upsert_posts,
     "enrich": build_features,
     "train": train_and_score,
+    "compare": publish_comparison,
     "dashboard": publish_dashboard,
     "score": score_drafts,
     "run-all": run_all,

@@ -13,12 +13,16 @@ TITLES = ("Dr", "Mr", "Mrs", "Ms")
 CUE_WORDS = {"University": "ORGANIZATION", "River": "LOCATION", "Bridge": "FACILITY"}
 PERSON = "PERSON"
 
+# Java looks behind by whole code points only if the pattern spells out one beyond U+FFFF.
+_LETTER = "[\\p{L}\N{DESERET CAPITAL LETTER LONG I}]"
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = rf"(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}\p{{L}}++"
-_NAME = rf"(?<!\p{{L}}){_NAME_WORD}(?: {_NAME_WORD})*+"
+_NAME = rf"(?=\p{{Lu}})(?<!{_LETTER}){_NAME_WORD}(?: {_NAME_WORD})*+"
 
 # A match keeps the ". " of a title, or the space that shows the name is inside a sentence.
-_NAME_IN_CONTEXT = rf"(?:\. (?<=(?<!\p{{L}}){_TITLE}\. )| (?<=[\p{{L}},] ))?{_NAME}"
+_AFTER_TITLE = rf"\. (?<=(?<!{_LETTER}){_TITLE}\. )"
+_INSIDE_SENTENCE = rf" (?=\p{{Lu}})(?<=[{_LETTER},] )"
+_NAME_IN_CONTEXT = f"(?:{_AFTER_TITLE}|{_INSIDE_SENTENCE})?{_NAME}"
 
 # The word or mark on either side of a name, looked for within this many characters.
 _NEIGHBOUR_REACH = 24

@@ -15,6 +15,9 @@ import numpy as np
 BINS = 64
 SMALLEST_WEIGHT = 2.0**-24
 
+# The most partial histograms that one task adds up.
+MERGE_FAN_IN = 64
+
 _ROUNDING_NOISE = 1e-12
 
 # With fewer rows per node most cells stay empty, and only the used ones are worth laying out.

@@ -29,7 +29,8 @@ class Model(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the model's prediction columns to rows that hold its inputs."""
-        scored = rows.withColumn("_vector", self.scaler.vector()).withColumn("_scores", self.estimator.scores("_vector"))
+        vectors = rows.withColumn("_vector", self.scaler.vector())
+        scored = vectors.withColumn("_scores", self.estimator.scores("_vector"))
         return self._interpret(scored).drop("_vector", "_scores")
 
     @abstractmethod
@@ -41,7 +42,8 @@ class Model(ABC):
         weights = dict(zip(inputs, self.estimator.importance(len(inputs)).tolist()))
         ranking = sorted(inputs, key=lambda feature: (-weights[feature], feature))
         rows = [(self.task, feature, self.name, weights[feature], place) for place, feature in enumerate(ranking, 1)]
-        return small_frame(spark, rows, "task string, feature string, model string, importance double, place int").select(
+        ranked = small_frame(spark, rows, "task string, feature string, model string, importance double, place int")
+        return ranked.select(
             "task", "feature", "model", feature_group(F.col("feature")).alias("feature_group"), "importance", "place"
         )
 

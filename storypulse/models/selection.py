@@ -28,7 +28,7 @@ CANDIDATES = (*CLASSIFIERS, *REGRESSORS)
 # Models are keyed by the fold they never saw. Test rows have no fold, so theirs is None.
 HeldOut = int | None
 
-_JUDGED_BY = {CLASSIFICATION: ("fold", "tier", "pred_tier"), REGRESSION: ("tier", "log_notes", "pred_log_notes")}
+_MEASURED_COLUMNS = {CLASSIFICATION: ("fold", "tier", "pred_tier"), REGRESSION: ("tier", "log_notes", "pred_log_notes")}
 
 
 def split_rows(features: DataFrame, codings: LabelCodings | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def _held_out_predictions(rows: DataFrame, models: Mapping[HeldOut, Sequence[Mod
     """What each model of a task predicts for the rows it never saw, stored for the reports that read it."""
     predictions = [
         model.predict(rows.where(F.col("fold").eqNullSafe(fold))).select(
-            "post_id", F.lit(model.name).alias("model"), *_JUDGED_BY[task]
+            "post_id", F.lit(model.name).alias("model"), *_MEASURED_COLUMNS[task]
         )
         for fold in models
         for model in models[fold]
@@ -82,7 +82,8 @@ def _held_out_predictions(rows: DataFrame, models: Mapping[HeldOut, Sequence[Mod
 
 def cross_validate(rows: DataFrame, classifiers: Sequence[Learner] = CLASSIFIERS, folds: int = FOLDS) -> DataFrame:
     """Each classifier's answers for each fold, with scaling, weights and model fitted on the other folds."""
-    return _held_out_predictions(rows, _fit(_train_part(rows), dict.fromkeys(range(folds), classifiers)), CLASSIFICATION)
+    models = _fit(_train_part(rows), dict.fromkeys(range(folds), classifiers))
+    return _held_out_predictions(rows, models, CLASSIFICATION)
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,8 @@ def compare_candidates(
     validation = dict.fromkeys(range(FOLDS), classifiers) if with_folds else {}
     models = _fit(_train_part(rows), {None: candidates, **validation})
 
-    answers, estimates = run_together([partial(_held_out_predictions, rows, models, task) for task in _JUDGED_BY])
+    predict = partial(_held_out_predictions, rows, models)
+    answers, estimates = run_together([partial(predict, CLASSIFICATION), partial(predict, REGRESSION)])
     residuals = with_residual(estimates)
     metrics = materialize(performance_table(answers, residuals, deciding), "metrics")
     best = set(metrics.where("is_best").select("task", "model").collect())

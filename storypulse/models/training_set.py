@@ -122,7 +122,8 @@ class TrainingPool:
 
     def _bin_edges(self) -> np.ndarray:
         ranks = F.expr(f"transform(sequence(1, {BINS - 1}), step -> (n - 1) * step div {BINS})")
-        found = order_statistics(long_form(self.examples, [], self.inputs), "value", ranks, ["feature"], few_groups=True)
+        values = long_form(self.examples, [], self.inputs)
+        found = order_statistics(values, "value", ranks, ["feature"], few_groups=True)
         edges = np.full((len(self.inputs), BINS + 1), np.inf)
         for name, upper in found.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect():
             edges[self.inputs.index(name), : len(upper)] = upper

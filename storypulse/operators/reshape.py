@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,11 +56,9 @@ def complete(
     measures = [column for column in summary.columns if column not in (*within, *categories)]
     types = dict(summary.dtypes)
     domains = {name: literal_array(values, types[name]) for name, values in categories.items()}
-    for name, domain in domains.items():
-        summary = summary.where(F.array_contains(domain, F.col(name)))
-
     cell = F.struct(*categories)
-    cells = F.map_from_entries(F.collect_list(F.struct(cell, F.struct(*measures))))
+    listed = reduce(and_, [F.array_contains(domain, F.col(name)) for name, domain in domains.items()])
+    cells = F.map_from_entries(F.collect_list(F.when(listed, F.struct(cell, F.struct(*measures)))))
     grid = summary.groupBy(*within).agg(cells.alias("_cells"))
     for name, domain in domains.items():
         grid = grid.withColumn(name, F.explode(domain))

@@ -12,6 +12,7 @@ from storypulse.functions.numeric import is_finite, pearson
 from storypulse.operators.joins import with_group_summary
 from storypulse.operators.quantiles import approximate_quantiles, exact_quantiles
 from storypulse.operators.reshape import complete, long_form
+from storypulse.parallel import spread
 
 QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 
@@ -97,7 +98,7 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     first, second = [literal_array(side)[F.col("pair")] for side in zip(*pairs)]
     x, y = F.col("x"), F.col("y")
     moments = (
-        frame.select(F.array(*names).cast("array<double>").alias("values"))
+        spread(frame.select(F.array(*names).cast("array<double>").alias("values")))
         .withColumn("pair", F.explode(literal_array(range(len(pairs)))))
         .select("pair", F.col("values")[first].alias("x"), F.col("values")[second].alias("y"))
         .where(is_finite(x) & is_finite(y))

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storypulse.functions.terms import term_counts, word_tokens, words_and_pairs
@@ -13,6 +14,12 @@ from storypulse.operators.lookup import MAX_INLINE_ENTRIES, ValueOf, WordList
 from storypulse.operators.reshape import union_all
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """MLlib's English stop words as a stop-word table, cut as texts are, so that "aren't" stops "aren"."""
+    listed = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english")))
+    return spark.range(1).select(F.explode(F.array_distinct(word_tokens(listed))).alias("token"))
+
+
 def stop_words(*lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> WordList:
     """The union of stop-word tables, such as a language's and a corpus's own."""
     tokens = union_all([table.select("token") for table in lists]).distinct()

@@ -36,7 +36,8 @@ def profile_features(features: DataFrame) -> DataFrame:
 
     def cell(name: str) -> str:
         low, high = VALID_RANGES.get(name, _NOT_NEGATIVE)
-        return f"struct(double({name}) AS value, {name} BETWEEN double('{low}') AND double('{high}') AS valid) AS {name}"
+        valid = f"{name} BETWEEN double('{low}') AND double('{high}')"
+        return f"struct(double({name}) AS value, {valid} AS valid) AS {name}"
 
     value = F.col("cell.value")
     profile = (

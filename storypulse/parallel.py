@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Spark does not cut file scans finer than this many bytes per task.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+# Spark's default for the most bytes that one task scans.
+_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 _MAX_CONCURRENT_ACTIONS = 24
 
 
 def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small input over all cores before costly per-row work; leave a large one where it is.
+    """Before costly per-row work, deal rows evenly over the cores if they fit into one wave of tasks.
 
+    In a single wave the fullest task sets the pace, and scans are uneven: a row group cannot be cut,
+    and copies compress to almost nothing. A larger input evens out over its waves and is not moved.
     Spark cannot tell the size of a stream or a join, so for those pass a scan as ``sized_like``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     plan = (frame if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
-    return frame.repartition(cores) if int(plan.stats().sizeInBytes()) < cores * _SMALLEST_SPLIT else frame
+    return frame.repartition(cores) if int(plan.stats().sizeInBytes()) < cores * _BYTES_PER_SCAN_TASK else frame
 
 
 def iterative_partitions(spark: SparkSession, rows: int, least_rows: int, most_rows: int = 1_000_000) -> int:

@@ -42,6 +42,11 @@ def probability_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.probability_bins(_predictions(spark, data_dir))
 
 
+def tier_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's chance of each tier in percent, in the long form that a bar chart needs."""
+    return dashboard.tier_percentages(_predictions(spark, data_dir))
+
+
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's estimated against its true log engagement."""
     return dashboard.fit_points(_predictions(spark, data_dir))

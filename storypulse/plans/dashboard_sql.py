@@ -30,6 +30,12 @@ SELECT tier, bin::INT AS bin, bin / 30 AS bin_low, (bin + 1) / 30 AS bin_high, c
 FROM (SELECT tier, unnest(range(30)) AS bin FROM {TIER_LIST}) LEFT JOIN binned USING (tier, bin) GROUP BY tier, bin
 """
 
+TIER_CHANCES = """
+SELECT post_id, unnest(['Low', 'Mid', 'High', 'Viral']) AS tier,
+       100 * unnest([prob_low, prob_mid, prob_high, prob_viral]) AS percent
+FROM post_predictions
+"""
+
 PREDICTED_VS_ACTUAL = """
 SELECT post_id, tier, log_notes AS actual, pred_log_notes AS predicted, actual - predicted AS residual,
        min(log_notes) OVER () AS axis_low, max(log_notes) OVER () AS axis_high

@@ -1,12 +1,12 @@
-"""Queries that judge candidate models by their stored held-out outputs."""
+"""Queries that assess candidate models by their stored held-out outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storypulse.jobs.comparison import publish_comparison
 from storypulse.operators import evaluation
 from storypulse.operators.statistics import histogram
-from storypulse.sources import files
 from storypulse.sources.scratch import materialize, new_folder
-from storypulse.sources.tables import Tables, write_table
+from storypulse.sources.tables import Tables
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +51,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidates' headline metrics and each task's winner, written both long and side by side."""
-    folder = new_folder(spark, "model-comparison")
-    comparison = evaluation.compare_models(_answers(spark, data_dir), _residuals(spark, data_dir))
-    written = write_table(comparison, files.child(folder, "long"))
-    write_table(evaluation.side_by_side(written), files.child(folder, "wide"))
-    return written
+    inputs = map(Tables(spark, data_dir).location, ("classifier_outputs", "regressor_outputs", "post_predictions"))
+    return publish_comparison(spark, *inputs, new_folder(spark, "model-comparison"))
 
 
 def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

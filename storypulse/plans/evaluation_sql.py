@@ -16,15 +16,15 @@ FROM classifier_outputs LEFT JOIN (SELECT post_id, note_count, tier FROM post_pr
 _ANSWERS = f"(SELECT * FROM ({ATTACH_CLASSIFIER_OUTPUTS}) WHERE tier IN {KNOWN_TIERS} AND pred_tier IS NOT NULL)"
 
 _TIER_SCORES = f"""(
-SELECT model, fold, judged, count(*) AS posts, avg(correct_cls::INT) AS accuracy,
-       count(*) FILTER (tier = judged) AS support, count(*) FILTER (correct_cls AND tier = judged) AS hits,
-       coalesce(hits / nullif(count(*) FILTER (pred_tier = judged), 0), 0) AS p,
+SELECT model, fold, scored, count(*) AS posts, avg(correct_cls::INT) AS accuracy,
+       count(*) FILTER (tier = scored) AS support, count(*) FILTER (correct_cls AND tier = scored) AS hits,
+       coalesce(hits / nullif(count(*) FILTER (pred_tier = scored), 0), 0) AS p,
        coalesce(hits / nullif(support, 0), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1
-FROM (SELECT *, unnest({_TIER_NAMES}) AS judged FROM {_ANSWERS}) GROUP BY model, fold, judged)"""
+FROM (SELECT *, unnest({_TIER_NAMES}) AS scored FROM {_ANSWERS}) GROUP BY model, fold, scored)"""
 
 CLASSIFICATION_REPORT = f"""
 WITH scores AS (SELECT * FROM {_TIER_SCORES} WHERE fold IS NULL)
-SELECT model, judged AS tier, p AS precision, r AS recall, f1, support, accuracy FROM scores
+SELECT model, scored AS tier, p AS precision, r AS recall, f1, support, accuracy FROM scores
 UNION ALL SELECT model, 'macro', avg(p), avg(r), avg(f1), posts, accuracy FROM scores GROUP BY model, posts, accuracy
 UNION ALL SELECT model, 'weighted', sum(p * support) / posts, sum(r * support) / posts, sum(f1 * support) / posts,
                  posts, accuracy FROM scores GROUP BY model, posts, accuracy

@@ -25,6 +25,9 @@ def _schema(**columns: DataType) -> StructType:
 # One row per fetch of a post. Rows equal in post_id and fetched_at are copies.
 POSTS = _schema(post_id=_BIGINT, dt=_STRING, text=_STRING, note_count=_BIGINT, blog_id=_BIGINT, fetched_at=_TIME)
 
+# The accepted rows of a CSV export, which knows neither blogs nor fetches.
+INGESTED_POSTS = _schema(post_id=_BIGINT, dt=_TIME, text=_STRING, note_count=_BIGINT)
+
 # One row per post: what enrichment hands to training.
 FEATURES = _schema(
     post_id=_BIGINT,

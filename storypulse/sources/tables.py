@@ -26,11 +26,16 @@ def require_columns(frame: DataFrame, schema: StructType, what: str) -> None:
         raise SchemaError(f"Unexpected columns in {what}: {'; '.join(problems)}.")
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a Parquet file or folder, after checking that it has them."""
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """Scan a Parquet file or folder with the columns it has, unless it is missing or half written."""
     if not files.exists(spark, location) or files.is_unfinished(spark, location):
         raise MissingInputError(f"The table {location} is missing or was not completely written.")
-    stored = spark.read.parquet(str(location))
+    return spark.read.parquet(str(location))
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Scan the declared columns of a Parquet file or folder, after checking that it has them."""
+    stored = open_table(spark, location)
     require_columns(stored, schema, str(location))
     return stored.select(*schema.names)
 

@@ -73,7 +73,11 @@ def blog_sentiment(spark: SparkSession, output_dir: str) -> KeyedTable:
 def start_blog_sentiment(
     spark: SparkSession, posts_location: str, word_lists_dir: str, output_dir: str, pacing: Pacing = Pacing()
 ) -> StreamingQuery:
-    """Keep each blog's mean sentiment per year current. Tasks pre-aggregate, so a huge blog is no hot spot."""
+    """Keep each blog's mean sentiment per year current.
+
+    Tasks pre-aggregate, so a huge blog is no hot spot. Texts are scored ahead of the stateful step,
+    where no join is possible, so the lexicon must be short enough to inline.
+    """
     lists = Tables(spark, word_lists_dir)
     words = sentiment_words(lists.checked("lexicon"), lists.checked("modifiers"))
     backlog = spark.read.schema(POSTS).parquet(posts_location)

@@ -31,6 +31,7 @@ ODD_TEXTS = [
     "good sad",
     "but good but bad!!!!! ????",
     "Dr. Vale met Mrs. Ost River at Tarn Fair, Velm and 𝐀𝐛 Bridge.",
+    "𠮷 Vale saw 𐐨Orn Pell and 𐐨Dr. Tarn",
     "x" * 995 + " Longname Beyond the opening",
     "Shouting Name " * 3000,
 ]
@@ -162,7 +163,9 @@ def _requests(draw):
         {
             "request_id": request_id,
             "text": text,
-            **{name: _sometimes(draw, draw.randrange(1, 7), [None, 99], 0.3) for name in ("hour", "dayofweek", "month")},
+            "hour": _sometimes(draw, draw.randrange(1, 7), [None, 99], 0.3),
+            "dayofweek": _sometimes(draw, draw.randrange(1, 7), [None, 99], 0.3),
+            "month": _sometimes(draw, draw.randrange(1, 7), [None, 99], 0.3),
             "sentiment_label": draw.choice([None, None, None, "Negative", "Mixed", "positive", ""]),
             "topic_label": draw.choice([*TOPIC_LABELS, None, "work", " Love", "😢"]),
             "requested_at": _time(draw),

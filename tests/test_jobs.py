@@ -96,7 +96,8 @@ def test_the_metrics_describe_the_saved_winners(run):
 
 
 def test_drafts_are_scored_once_or_set_aside(spark, odd_dir, odd_tables, run, tmp_path):
-    scored = score_drafts(spark, run / "training" / "models", odd_tables.location("scoring_requests"), odd_dir, tmp_path)
+    models = run / "training" / "models"
+    scored = score_drafts(spark, models, odd_tables.location("scoring_requests"), odd_dir, tmp_path)
     shared = ["request_id", "word_count", "tone", "vs_compound"]
     assert_same_rows(scored.select(*shared).collect(), request_features(spark, odd_dir).select(*shared).collect())
     for row in scored.collect():
@@ -106,12 +107,15 @@ def test_drafts_are_scored_once_or_set_aside(spark, odd_dir, odd_tables, run, tm
 
 
 def test_a_restart_that_stops_does_not_leave_the_job_marked_finished(spark, tmp_path, monkeypatch):
-    calls = []
+    jobs, calls = ["build_features", "train_and_score", "publish_dashboard"], []
     monkeypatch.setattr(end_to_end, "read_table", lambda *_: None)
 
+    def recorder(job):
+        return lambda *arguments, **options: calls.append(job)
+
     def attempt(failing=None, **options):
-        for job in ("build_features", "train_and_score", "publish_dashboard"):
-            monkeypatch.setattr(end_to_end, job, stop if job == failing else lambda *_, job=job, **__: calls.append(job))
+        for job in jobs:
+            monkeypatch.setattr(end_to_end, job, stop if job == failing else recorder(job))
         end_to_end.run_all(spark, "posts", "lists", str(tmp_path), **options)
 
     attempt()
@@ -119,7 +123,7 @@ def test_a_restart_that_stops_does_not_leave_the_job_marked_finished(spark, tmp_
         attempt("build_features", resume=False)
     attempt()
     attempt(candidates=SMALL_CANDIDATES)
-    assert calls == ["build_features", "train_and_score", "publish_dashboard"] * 2 + ["train_and_score", "publish_dashboard"]
+    assert calls == jobs + jobs + jobs[1:]
 
 
 def test_jobs_stop_clearly_on_missing_inputs(spark, odd_dir, odd_tables, tmp_path):

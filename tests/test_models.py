@@ -137,7 +137,8 @@ def test_odds_factors_are_the_exact_minimisers(spark, folder):
     rows = preparation.assemble_features(spark, folder).toPandas()
     factors = models.logistic_odds_factors(spark, folder).toPandas().pivot(index="feature", columns="tier").odds_factor
     tiers = [TIERS[position] for position in sorted(rows.tier_enc.unique())]
-    assert factors.loc[list(MODEL_INPUTS), tiers].to_numpy() == pytest.approx(np.exp(logistic_solution(rows)[1:]), rel=0.003)
+    expected = np.exp(logistic_solution(rows)[1:])
+    assert factors.loc[list(MODEL_INPUTS), tiers].to_numpy() == pytest.approx(expected, rel=0.003)
 
 
 @pytest.mark.parametrize("rows", [40, 2000])
@@ -171,7 +172,8 @@ def test_boosted_stumps_match_plain_sequential_boosting(spark, toy, toy_set, kin
                 scores[side, column] += 0.3 * slope[side].sum() / (curvature[side].sum() + 1)
 
     (model,) = learner.fit([toy_set])
-    found = model.predict(spark.createDataFrame(toy)).toPandas()[list(PROBABILITY_COLUMNS) if classifying else ["pred_log_notes"]]
+    columns = PROBABILITY_COLUMNS if classifying else ["pred_log_notes"]
+    found = model.predict(spark.createDataFrame(toy)).select(*columns).toPandas()
     assert found.to_numpy() == pytest.approx(softmax(scores) if classifying else scores, abs=1e-5)
 
 
@@ -206,6 +208,8 @@ def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(spark,
     forest, boosted = ForestClassifier(trees=4, depth=6, inputs_per_split=2), BoostedClassifier(trees=3, depth=3)
     inputs = toy[TOY_INPUTS].to_numpy(float).copy()
     monkeypatch.setattr(training_set, "iterative_partitions", lambda *_: 11)
+    for module in ("forest", "boosting"):
+        monkeypatch.setattr(f"storypulse.models.{module}.MERGE_FAN_IN", 4)
     with TrainingPool(spark.createDataFrame(toy[::-1]), TOY_INPUTS) as scattered:
         for learner, variant in ((forest, replace(forest, max_task_rows=0)), (boosted, boosted)):
             (expected,), (found,) = learner.fit([toy_set]), variant.fit([scattered.training_set()])
@@ -261,7 +265,8 @@ def test_saved_models_predict_alike_and_replace_earlier_ones(spark, odd_tables,
 
 def test_loading_notices_missing_and_mismatched_files(spark, odd_tables, odd_models, tmp_path):
     features = odd_tables["post_features"]
-    ModelBundle(odd_models[0], odd_models[3], fit_label_codings(features), fit_year_trend(features)).save(spark, str(tmp_path))
+    bundle = ModelBundle(odd_models[0], odd_models[3], fit_label_codings(features), fit_year_trend(features))
+    bundle.save(spark, str(tmp_path))
     for parameters in (tmp_path / "classifier").glob("*parameters*"):
         (tmp_path / "regressor" / parameters.name).write_bytes(parameters.read_bytes())
     with pytest.raises(MissingInputError, match="regressor.*another save"):
@@ -272,5 +277,6 @@ def test_loading_notices_missing_and_mismatched_files(spark, odd_tables, odd_mod
 
 
 def test_the_round_trip_query_changes_nothing(spark, odd_dir):
-    rows = models.model_bundle_round_trip(spark, odd_dir).join(preparation.detrend_by_year(spark, odd_dir), "post_id").collect()
+    trends = preparation.detrend_by_year(spark, odd_dir)
+    rows = models.model_bundle_round_trip(spark, odd_dir).join(trends, "post_id").collect()
     assert rows and all(row.unchanged and row.year_trend == pytest.approx(row.trend) for row in rows)

@@ -27,7 +27,7 @@ ROW_BY_ROW = [
 @pytest.fixture
 def plan_of(capsys, monkeypatch):
     """A frame's physical plan, as it is for inputs too large to need spreading."""
-    monkeypatch.setattr(parallel, "_SMALLEST_SPLIT", 0)
+    monkeypatch.setattr(parallel, "_BYTES_PER_SCAN_TASK", 0)
 
     def explain(frame):
         frame.explain("formatted")
@@ -49,7 +49,8 @@ def test_a_text_is_tokenised_once(spark, odd_dir, plan_of, query):
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir, plan_of):
-    assert "ReadSchema: struct<post_id:bigint,note_count:bigint>" in plan_of(engagement.engagement_tiers(spark, odd_dir))
+    tiers = plan_of(engagement.engagement_tiers(spark, odd_dir))
+    assert "ReadSchema: struct<post_id:bigint,note_count:bigint>" in tiers
     explorer = plan_of(dashboard.post_explorer_filtered(spark, odd_dir))
     assert "TakeOrderedAndProject" in explorer
     assert re.search(r"PushedFilters: .*In\(tier.*GreaterThanOrEqual\(dt.*EqualTo\(correct_cls", explorer)
@@ -64,4 +65,5 @@ def test_a_blog_with_a_third_of_all_posts_stays_spread_out(spark):
     posts = spark.range(60_000, numPartitions=8).select(blog.alias("blog_id"), F.col("id").alias("note_count"))
     tiered = with_group_tier(posts, ["blog_id"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert tiered.task.value_counts().max() == 7500
-    assert tiered[tiered.blog_id == 0].tier.value_counts().to_dict() == {"Low": 5000, "Mid": 7000, "High": 5000, "Viral": 3000}
+    hot_blog = tiered[tiered.blog_id == 0]
+    assert hot_blog.tier.value_counts().to_dict() == {"Low": 5000, "Mid": 7000, "High": 5000, "Viral": 3000}

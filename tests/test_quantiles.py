@@ -50,7 +50,8 @@ def test_tiers_include_their_upper_edge(spark, tmp_path):
     posts = counts_frame(spark, [1, 2, 2, 2, 5, 6, 7, 8, 9, 100, None])
     edges = fit_tier_edges(posts)
     assert edges.values == (1, 2, Decimal("6.4"), Decimal("8.65"), 100)
-    assert Counter(row.tier for row in with_tier(posts, edges).collect()) == Counter(Low=4, Mid=2, High=2, Viral=2) + Counter([None])
+    sizes = Counter(row.tier for row in with_tier(posts, edges).collect())
+    assert sizes == {"Low": 4, "Mid": 2, "High": 2, "Viral": 2, None: 1}
     edges.save(spark, str(tmp_path / "edges.json"))
     assert TierEdges.load(spark, str(tmp_path / "edges.json")) == edges
 

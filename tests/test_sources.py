@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from storypulse.errors import MissingInputError, SchemaError
-from storypulse.jobs.ingest import current_posts, ingest_posts
+from storypulse.jobs.ingest import current_posts, ingest_posts, read_current_posts, upsert_posts
 from storypulse.plans.engagement_sql import LATEST_FETCHES
 from storypulse.sources import csv_files, files
 from storypulse.sources.schemas import FEATURES, POSTS
@@ -119,7 +119,8 @@ def test_upserts_do_not_depend_on_batches_their_order_or_repeats(spark, odd_dir,
 
 def test_a_merge_that_stops_midway_changes_nothing(spark, odd_tables, tmp_path):
     def fetches(*rows):
-        return spark.createDataFrame([(post, None, "text", count, 1, datetime(2024, 1, day)) for post, day, count in rows], POSTS)
+        posts = [(post_id, None, "text", count, 1, datetime(2024, 1, day)) for post_id, day, count in rows]
+        return spark.createDataFrame(posts, POSTS)
 
     def counts():
         return dict(table.read().where("post_id > 1000").select("post_id", "note_count").collect())
@@ -138,6 +139,17 @@ def test_a_merge_that_stops_midway_changes_nothing(spark, odd_tables, tmp_path):
     assert counts() == {1001: None, 1002: 50, 1003: 7}
 
 
+def test_enrichment_can_read_what_ingestion_and_upserts_write(spark, odd_tables, tmp_path):
+    upsert_posts(spark, odd_tables.location("posts"), tmp_path / "upserted")
+    expected = read_current_posts(spark, odd_tables.location("posts")).collect()
+    assert_same_rows(read_current_posts(spark, tmp_path / "upserted").collect(), expected)
+
+    (tmp_path / "posts.csv").write_text("post_id,dt,text,note_count\n1,2020-01-02 03:04:00,new,9\n1,,old,5\n2,,,\n")
+    ingest_posts(spark, tmp_path / "posts.csv", tmp_path / "ingested")
+    current = read_current_posts(spark, tmp_path / "ingested" / "posts").collect()
+    assert_same_rows(current, [(1, "2020-01-02 03:04:00", "new", 9), (2, None, None, None)])
+
+
 def test_a_cut_off_document_counts_as_missing(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"edges": [1, ')
     with pytest.raises(MissingInputError, match="not completely written"):

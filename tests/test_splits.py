@@ -39,11 +39,14 @@ def test_sizes_are_exact_and_the_choice_is_random_but_repeatable(spark):
     assert [sizes["test", None, tier] for tier in TIERS] == [100, 140, 100, 60]
     assert all([sizes["train", fold, tier] for tier in TIERS] == [80, 112, 80, 48] for fold in range(FOLDS))
     assert len(rows) == 2000
-    assert np.mean([row.post_id for row in rows if row.split == "test" and row.tier == "Low"]) == pytest.approx(250, abs=40)
+    chosen_ids = [row.post_id for row in rows if row.split == "test" and row.tier == "Low"]
+    assert np.mean(chosen_ids) == pytest.approx(250, abs=40)
     assert sorted(with_split(posts.orderBy(-posts.post_id).repartition(3)).collect()) == sorted(rows)
 
 
-@pytest.mark.parametrize(("sizes", "folds"), [({}, []), ({"Mid": 1}, [None]), ({"Low": 1, "Viral": 3}, [None, 0, 1, 2])])
+@pytest.mark.parametrize(
+    ("sizes", "folds"), [({}, []), ({"Mid": 1}, [None]), ({"Low": 1, "Viral": 3}, [None, 0, 1, 2])]
+)
 def test_fewer_rows_than_folds(spark, sizes, folds):
     assert Counter(row.fold for row in with_split(tiered_posts(spark, sizes)).collect()) == Counter(folds)
 

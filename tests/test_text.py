@@ -15,7 +15,7 @@ from storypulse.functions.text import sentences
 from storypulse.operators.enrichment import with_style
 from storypulse.operators.entities import gazetteer_names, with_entities
 from storypulse.operators.sentiment import sentiment_words, with_arc, with_sentiment
-from storypulse.operators.terms import choose_vocabulary, counted_terms, stop_words, with_terms
+from storypulse.operators.terms import choose_vocabulary, counted_terms, english_stop_words, stop_words, with_terms
 from storypulse.operators.text_functions import with_text_function, with_text_model
 from tests.comparing import assert_same_rows
 
@@ -122,10 +122,20 @@ def test_each_entity_rule(spark, odd_tables):
 
 
 def test_pairs_reach_across_dropped_words(spark, odd_tables):
-    documents = with_terms(texts_frame(spark, ["The kettle's lid. A KETTLE and lid"]), stop_words(odd_tables["stopwords"]))
+    posts = texts_frame(spark, ["The kettle's lid. A KETTLE and lid"])
+    documents = with_terms(posts, stop_words(odd_tables["stopwords"]))
     assert dict(counted_terms(documents).collect()) == {"kettle": 2, "lid": 2, "kettle lid": 2, "lid kettle": 1}
 
 
+def test_the_english_list_joins_a_corpus_list(spark, odd_tables):
+    stops = stop_words(english_stop_words(spark), odd_tables["stopwords"])
+    assert with_terms(texts_frame(spark, ["We'll see, they said: aren't kettles?"]), stops).first().terms == [
+        "see",
+        "kettles",
+        "see kettles",
+    ]
+
+
 def test_vocabulary_bounds_are_inclusive_and_ties_go_to_the_first_term(spark):
     spread = {"everywhere": 18, "common": 17, "zest": 5, "apple": 5, "rare": 4}
     documents = [([term for term, count in spread.items() if number < count],) for number in range(20)]

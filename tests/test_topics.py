@@ -1,10 +1,9 @@
-"""Learned topics and the learned entity tagger, judged by what they recover."""
+"""Learned topics and the learned entity tagger, measured by what they recover."""
 
 import random
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +38,8 @@ def test_topics_lower_the_perplexity_of_seen_and_unseen_texts(tables, stops, mod
     def count_by(*keys):
         return hits.groupby(list(keys)).one.transform("sum")
 
-    overall, within_topic = count_by("terms") / len(hits), count_by("dominant_topic", "terms") / count_by("dominant_topic")
+    overall = count_by("terms") / len(hits)
+    within_topic = count_by("dominant_topic", "terms") / count_by("dominant_topic")
     assert np.exp(np.log(overall / within_topic).mean()) < bound
 
 
