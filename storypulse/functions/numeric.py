@@ -49,8 +49,13 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def correlation_from(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+    """Pearson's r, held within -1 and 1 against rounding; null if a variance is null or 0."""
+    r = F.try_divide(covariance, F.sqrt(x_variance) * F.sqrt(y_variance))
+    return F.when(is_finite(r), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r over the rows that have both values; null if either is constant there."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y) & is_finite(r), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+    return correlation_from(F.covar_pop(x, y), F.when(varies(x), F.var_pop(x)), F.when(varies(y), F.var_pop(y)))

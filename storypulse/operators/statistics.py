@@ -1,18 +1,15 @@
-"""Descriptive statistics: histograms, box plots and correlations. Only finite values count."""
+"""Descriptive statistics: histograms and box plots. Only finite values count."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.domain import LINGUISTIC_FEATURES, TIERS
-from storypulse.functions.arrays import literal_array
-from storypulse.functions.numeric import is_finite, pearson
+from storypulse.functions.numeric import is_finite
 from storypulse.operators.joins import with_group_summary
 from storypulse.operators.quantiles import approximate_quantiles, exact_quantiles
 from storypulse.operators.reshape import complete, long_form
-from storypulse.parallel import spread
 
 QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 
@@ -89,38 +86,3 @@ def estimate_quartiles(
     by = ["tier", "feature"]
     quartiles = approximate_quantiles(_values_by_tier(features, columns), "value", QUARTILES, rank_error, by)
     return complete(quartiles, {"tier": TIERS, "feature": columns}, counts=["n"])
-
-
-def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r for every two columns in one pass. A missing value drops a row from its own pairs only."""
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    first, second = [literal_array(side)[F.col("pair")] for side in zip(*pairs)]
-    x, y = F.col("x"), F.col("y")
-    moments = (
-        spread(frame.select(F.array(*names).cast("array<double>").alias("values")))
-        .withColumn("pair", F.explode(literal_array(range(len(pairs)))))
-        .select("pair", F.col("values")[first].alias("x"), F.col("values")[second].alias("y"))
-        .where(is_finite(x) & is_finite(y))
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), pearson(x, y).alias("r"))
-    )
-    name = literal_array(names)
-    return complete(moments, {"pair": range(len(pairs))}, counts=["n"]).select(
-        name[first].alias("feature_a"), name[second].alias("feature_b"), "n", "r"
-    )
-
-
-def target_correlations(frame: DataFrame, columns: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """Each column's mean and its correlation ``r_<target>`` with every target."""
-    value = F.col("value")
-    moments = (
-        long_form(frame, targets, columns)
-        .groupBy("feature")
-        .agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean_value"),
-            *[pearson(value, F.col(target)).alias(f"r_{target}") for target in targets],
-        )
-    )
-    return complete(moments, {"feature": columns}, counts=["n"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse.operators import sentiment, statistics, tiers
+from storypulse.operators.correlation import pairwise_correlations
 from storypulse.operators.topics import rank_topics
 from storypulse.operators.validation import profile_features
 from storypulse.sources.schemas import NUMERIC_FEATURES
@@ -65,4 +66,4 @@ def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r between every two numeric columns, engagement included."""
-    return statistics.pairwise_correlations(_features(spark, data_dir), NUMERIC_FEATURES)
+    return pairwise_correlations(_features(spark, data_dir), NUMERIC_FEATURES)

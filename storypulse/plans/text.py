@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from storypulse.domain import ARC_SEGMENTS, SENTIMENT_SCORES, STYLE_FEATURES
 from storypulse.models.entity_tagger import EntityTagger, train_entity_tagger
 from storypulse.operators import enrichment, entities, sentiment
+from storypulse.operators.correlation import target_correlations
 from storypulse.operators.engagement import with_calendar
 from storypulse.operators.lookup import WordList
-from storypulse.operators.statistics import target_correlations
 from storypulse.operators.text_functions import with_text_function
 from storypulse.operators.tiers import fit_tier_edges, with_tier
 from storypulse.sources.scratch import new_folder

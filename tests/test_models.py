@@ -8,7 +8,7 @@ import pytest
 
 from storypulse.domain import MODEL_INPUTS, PROBABILITY_COLUMNS, TIERS
 from storypulse.errors import MissingInputError, NoTrainingDataError
-from storypulse.models import training_set
+from storypulse.models import boosting, training_set
 from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.forest import ForestClassifier, ForestRegressor
@@ -216,6 +216,22 @@ def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(spark,
             assert np.array_equal(found.estimator.predict(inputs), expected.estimator.predict(inputs))
 
 
+def test_boosting_gives_the_same_model_when_every_cache_is_lost(toy_set, monkeypatch):
+    learner = BoostedRegressor(trees=7, depth=2)
+    (expected,) = learner.fit([toy_set])
+    monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 4)
+    run_pass = boosting._ScoreCache.run
+
+    def run_after_losing_the_cache(cache, search):
+        cache.close()
+        return run_pass(cache, search)
+
+    monkeypatch.setattr(boosting._ScoreCache, "run", run_after_losing_the_cache)
+    (found,) = learner.fit([toy_set])
+    assert np.array_equal(found.estimator.value, expected.estimator.value)
+
+
 def test_a_held_out_fold_has_no_say_in_its_model(spark, toy):
     def parameters(rows):
         with TrainingPool(spark.createDataFrame(rows), TOY_INPUTS) as pool:

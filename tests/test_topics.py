@@ -95,6 +95,18 @@ def test_odd_drafts_get_proper_shares_once_each(spark, odd_dir, odd_tables):
         assert row.known_terms > 0 or row.topic_shares == [0.125] * 8
 
 
+def test_the_topic_queries_agree_with_the_term_matrix(spark, odd_dir, odd_tables):
+    described = topics.topic_distribution(spark, odd_dir)
+    matrix = topics.document_term_matrix(spark, odd_dir).toPandas()
+    rows = described.join(odd_tables["posts"].distinct(), ["post_id", "fetched_at"]).toPandas()
+    assert len(rows) == odd_tables["posts"].count() and rows.known_terms.sum() == matrix.occurrences.sum()
+    assert (rows.topic_shares.map(tuple).groupby(rows.text).nunique() == 1).all()
+
+    listed = topics.topic_top_terms(spark, odd_dir).toPandas().sort_values("place")
+    assert len(listed) == 8 * 12 and set(listed.term) <= set(matrix.term)
+    assert listed.groupby("topic").weight.is_monotonic_decreasing.all()
+
+
 def test_the_tagger_types_names_that_it_was_never_told(tables):
     withheld = F.pmod(F.hash("entity"), F.lit(3)) == 0
     tagger = train_entity_tagger(tables.texts(), tables["gazetteer"].where(~withheld))
