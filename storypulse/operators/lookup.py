@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from storypulse.operators.joins import with_group_summary
+
 MAX_INLINE_ENTRIES = 100_000
 _ENTRIES_PER_BUCKET = 4
 
@@ -34,9 +36,10 @@ class WordList:
             return frame.withColumn(name, compute(self._inline))
 
         keyed = frame.withColumn("_digest", F.sha2(F.to_json(keys), 256))
+        asked = keyed.select("_digest", F.explode(F.array_distinct(keys)).alias("key"))
         found = (
-            keyed.select("_digest", F.explode(F.array_distinct(keys)).alias("key"))
-            .join(self._entries, "key")
+            with_group_summary(asked, self._entries, ["key"])
+            .where(F.col("value").isNotNull())
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_set(F.struct("key", "value"))).alias("_found"))
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storypulse.domain import SEED
 from storypulse.functions.arrays import argmax, array_sum, literal_array, literal_map
 from storypulse.operators.quantiles import engagement_summary
-from storypulse.operators.reshape import collect_at_most, ranked_within
+from storypulse.operators.reshape import collect_at_most, ranked_within, small_frame
 from storypulse.operators.terms import choose_vocabulary
 from storypulse.parallel import iterative_partitions
 from storypulse.sources import files
@@ -52,7 +52,7 @@ class TopicModel:
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """Every vocabulary term's probability in every topic."""
         if self.lda is None:
-            return spark.createDataFrame([], _WEIGHTS_SCHEMA)
+            return small_frame(spark, [], _WEIGHTS_SCHEMA)
         cells = self.lda.describeTopics(len(self.vocabulary)).select(
             "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term_index", "weight")
         )

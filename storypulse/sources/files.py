@@ -61,11 +61,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, _SUCCESS_MARKER))
 
 
-def is_unfinished(spark: SparkSession, folder: str) -> bool:
+def _is_unfinished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark began writing the folder and has not finished."""
     return exists(spark, child(folder, "_temporary")) and not is_complete(spark, folder)
 
 
+def require_input(spark: SparkSession, location: str) -> None:
+    """Stop if nothing is there, or if Spark is still writing it or gave up doing so."""
+    if is_complete(spark, location):
+        return
+    file_system, path = _locate(spark, location)
+    if not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext()):
+        raise MissingInputError(f"The input {location} is missing or empty.")
+    if _is_unfinished(spark, location):
+        raise MissingInputError(f"The input {location} was not completely written.")
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file."""
     file_system, path = _locate(spark, location)
@@ -102,7 +113,7 @@ def replacing_writer(frame: DataFrame, folder: str) -> DataFrameWriter:
     A location that holds anything but Spark output is refused, so a mistyped path costs no data.
     """
     spark = frame.sparkSession
-    if not (is_complete(spark, folder) or is_unfinished(spark, folder)):
+    if not (is_complete(spark, folder) or _is_unfinished(spark, folder)):
         foreign = [name for name in list_names(spark, folder) if not name.startswith(("part-", "_", "."))]
         if foreign:
             raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} is not table output.")

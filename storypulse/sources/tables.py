@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from storypulse.errors import MissingInputError, SchemaError
+from storypulse.errors import SchemaError
 from storypulse.parallel import run_together, spread
 from storypulse.sources import files, schemas
 
@@ -28,8 +28,7 @@ def require_columns(frame: DataFrame, schema: StructType, what: str) -> None:
 
 def open_table(spark: SparkSession, location: str) -> DataFrame:
     """Scan a Parquet file or folder with the columns it has, unless it is missing or half written."""
-    if not files.exists(spark, location) or files.is_unfinished(spark, location):
-        raise MissingInputError(f"The table {location} is missing or was not completely written.")
+    files.require_input(spark, location)
     return spark.read.parquet(str(location))
 
 

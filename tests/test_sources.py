@@ -25,7 +25,8 @@ def test_a_missing_or_retyped_column_is_an_error(spark, odd_tables, tmp_path):
 
 def test_a_missing_or_half_written_table_is_an_error(spark, tmp_path):
     (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
-    for name in ("absent", "unfinished"):
+    (tmp_path / "abandoned").mkdir()
+    for name in ("absent", "unfinished", "abandoned"):
         with pytest.raises(MissingInputError):
             read_table(spark, tmp_path / name, POSTS)
         with pytest.raises(MissingInputError):
@@ -40,14 +41,22 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_scratch_data_goes_to_the_configured_folder(spark):
-    assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
+def session_on(master, settings):
+    """Just enough of a session that has no checkpoint folder yet."""
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_scratch_data_goes_to_the_configured_folder():
+    cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert new_folder(cluster, "work").startswith("hdfs:///shared/work-")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(session_on("local[8]", {})).startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn", {}))
 
 
 @pytest.mark.parametrize("quote_all", [True, False])
@@ -63,7 +72,7 @@ def test_odd_texts_survive_csv(spark, odd_tables, tmp_path, quote_all):
 def test_bad_csv_rows_are_quarantined_with_their_raw_values(spark, tmp_path, line_end):
     lines = [
         "text,extra,note_count,post_id,dt",
-        '"two\nlines, ""quoted""",x,5,1,2020-01-02 03:04:05',
+        '"three\r\nshort\nlines, ""quoted""",x,5,1,"2020-01-02 03:04:05"',
         "null,x,,2,",
         "a,x,-1,3,2019-02-30 10:00:00",
         "a,x,-1,4,",
@@ -74,7 +83,8 @@ def test_bad_csv_rows_are_quarantined_with_their_raw_values(spark, tmp_path, lin
     (tmp_path / "posts.csv").write_bytes(line_end.join(lines).encode())
     accepted, quarantined = ingest_posts(spark, tmp_path / "posts.csv", tmp_path / "out")
     assert_same_rows(
-        accepted.collect(), [(1, datetime(2020, 1, 2, 3, 4, 5), 'two\nlines, "quoted"', 5), (2, None, "null", None)]
+        accepted.collect(),
+        [(1, datetime(2020, 1, 2, 3, 4, 5), 'three\r\nshort\nlines, "quoted"', 5), (2, None, "null", None)],
     )
     assert_same_rows(
         quarantined.select("post_id", "dt", "note_count", "status").collect(),
