@@ -3,12 +3,14 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse import plans
+from storypulse.jobs import handoff
 from storypulse.jobs.comparison import publish_comparison
 from storypulse.jobs.dashboard import publish_dashboard
 from storypulse.jobs.end_to_end import run_all
@@ -17,7 +19,6 @@ from storypulse.jobs.ingest import ingest_posts, upsert_posts
 from storypulse.jobs.scoring import score_drafts
 from storypulse.jobs.training import train_and_score
 from storypulse.session import build_session
-from storypulse.sources.tables import write_table
 from storypulse.streaming.file_streams import Pacing
 from storypulse.streaming.monitoring import start_accuracy_monitor
 from storypulse.streaming.posts import start_blog_sentiment, start_enrichment, start_tiering
@@ -32,6 +33,10 @@ JOBS = {
     "dashboard": publish_dashboard,
     "score": score_drafts,
     "run-all": run_all,
+    "export-features": handoff.export_features,
+    "export-predictions": handoff.export_predictions,
+    "import-features": handoff.import_features,
+    "import-predictions": handoff.import_predictions,
 }
 STREAMS = {
     "stream-enrich": start_enrichment,
@@ -79,13 +84,15 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True)
-    query.add_argument("--output-dir", help="write the result here as Parquet instead of showing its first rows")
+    query.add_argument("--output-dir", help="a new folder for the result as Parquet; else its first rows are shown")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one sub-command to its end."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     command, master = options.pop("command"), options.pop("master")
     spark = SparkSession.getActiveSession() or build_session(master)
     if command in JOBS:
@@ -96,6 +103,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         result = named_queries()[options["name"]](spark, options["data_dir"])
         if options["output_dir"]:
-            write_table(result, options["output_dir"])
+            result.write.parquet(options["output_dir"])
         else:
             result.show(truncate=60)

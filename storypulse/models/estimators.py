@@ -1,11 +1,9 @@
-"""Fitted estimators: each maps an array of scaled inputs to an array of outputs.
+"""Fitted estimators: each maps an array of inputs to raw scores, one per class or a single estimate."""
 
-Outputs are class probabilities for a classifier, and a single estimate for a regressor.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from typing import Literal
 
 import numpy as np
@@ -17,21 +15,20 @@ from storypulse.functions.arrays import array_sum, let
 from storypulse.models.trees import Grove, descend
 from storypulse.shipping import ship_package
 
-Link = Literal["identity", "softmax", "normalise"]
+Link = Literal["softmax", "normalise"]
 
-_PATHS_PER_STEP = 50_000
-_TREES_PER_STEP = 12
+_TREES_AT_ONCE, _ROWS_AT_ONCE = 12, 4096
 
 
-def _normalised(weights: Column) -> Column:
-    return let(weights, lambda parts: let(array_sum(parts), lambda total: F.transform(parts, lambda p: p / total)))
+def _chunks(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
 
 
-def apply_link(scores: Column, link: Link) -> Column:
-    """Turn raw scores into outputs."""
+def to_probabilities(scores: Column, link: Link) -> Column:
+    """Turn a classifier's raw scores, logarithms for ``softmax`` and else votes, into shares that sum to 1."""
     if link == "softmax":
         scores = let(scores, lambda raw: F.transform(raw, lambda score: F.exp(score - F.array_max(raw))))
-    return scores if link == "identity" else _normalised(scores)
+    return let(scores, lambda parts: let(array_sum(parts), lambda total: F.transform(parts, lambda p: p / total)))
 
 
 @dataclass(frozen=True)
@@ -89,18 +86,16 @@ class TreeEnsemble:
         width = self.value.shape[1]
         roots = np.flatnonzero(self.output >= 0)
         scores = np.zeros((len(matrix), self.output[roots].max() + width))
-        step = _PATHS_PER_STEP // _TREES_PER_STEP
         for first in np.unique(self.output[roots]):
             series = roots[self.output[roots] == first]
-            for some in np.split(series, range(_TREES_PER_STEP, len(series), _TREES_PER_STEP)):
-                for rows in np.split(np.arange(len(matrix)), range(step, len(matrix), step)):
-                    leaves = descend(self, matrix, np.tile(rows, len(some)), some.repeat(len(rows)))
-                    values = self.value.take(leaves, axis=0).reshape(len(some), len(rows), width)
-                    scores[rows, first : first + width] += values.sum(axis=0, dtype=float)
+            for some, rows in product(_chunks(series, _TREES_AT_ONCE), _chunks(np.arange(len(matrix)), _ROWS_AT_ONCE)):
+                leaves = descend(self, matrix, np.tile(rows, len(some)), some.repeat(len(rows)))
+                values = self.value.take(leaves, axis=0).reshape(len(some), len(rows), width)
+                scores[rows, first : first + width] += values.sum(axis=0, dtype=float)
         return scores
 
     @cached_property
-    def _function(self):
+    def _function(self) -> Callable[[str], Column]:
         """The trees are broadcast once; both learners bound their number of nodes whatever the data."""
         spark = SparkSession.active()
         ship_package(spark)

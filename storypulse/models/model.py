@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storypulse.domain import CLASSIFICATION, PROBABILITY_COLUMNS, REGRESSION, TIERS
 from storypulse.functions.arrays import argmax
 from storypulse.functions.labels import feature_group, label_at
-from storypulse.models.estimators import Linear, Link, TreeEnsemble, apply_link
+from storypulse.models.estimators import Linear, Link, TreeEnsemble, to_probabilities
 from storypulse.models.training_set import TrainingSet
 from storypulse.operators.preparation import Scaler
 from storypulse.operators.reshape import small_frame
@@ -63,7 +63,7 @@ class Classifier(Model):
             column: shares[self.tiers.index(tier)] if tier in self.tiers else F.lit(0.0)
             for tier, column in zip(TIERS, PROBABILITY_COLUMNS)
         }
-        linked = scored.withColumn("_scores", apply_link(shares, self.link))
+        linked = scored.withColumn("_scores", to_probabilities(shares, self.link))
         return linked.withColumns({"pred_tier": label_at(argmax(shares), self.tiers), **probabilities})
 
 

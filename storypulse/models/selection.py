@@ -1,5 +1,6 @@
 """Training candidate models side by side and choosing between them."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,8 @@ HeldOut = int | None
 
 _MEASURED_COLUMNS = {CLASSIFICATION: ("fold", "tier", "pred_tier"), REGRESSION: ("tier", "log_notes", "pred_log_notes")}
 
+_log = logging.getLogger(__name__)
+
 
 def split_rows(features: DataFrame, codings: LabelCodings | None = None) -> DataFrame:
     """The usable rows with their codes, ``split`` and ``fold``."""
@@ -49,7 +52,9 @@ def _fit(
 
         def fit(learner: Learner) -> dict[HeldOut, Model]:
             folds = [fold for fold in wanted if learner in wanted[fold]]
-            return dict(zip(folds, learner.fit([pool.training_set(fold) for fold in folds])))
+            models = learner.fit([pool.training_set(fold) for fold in folds])
+            _log.info("Fitted %r on %d training set(s).", learner, len(folds))
+            return dict(zip(folds, models))
 
         fitted = dict(zip(learners, run_together([partial(fit, learner) for learner in learners])))
     return {fold: [fitted[learner][fold] for learner in wanted[fold]] for fold in wanted}
@@ -122,4 +127,5 @@ def compare_candidates(
     metrics = materialize(performance_table(answers, residuals, deciding), "metrics")
     best = set(metrics.where("is_best").select("task", "model").collect())
     winners = {model.task: model for model in models[None] if (model.task, model.name) in best}
+    _log.info("Best classifier: %s. Best regressor: %s.", winners[CLASSIFICATION].name, winners[REGRESSION].name)
     return Comparison(answers, residuals, metrics, winners)

@@ -5,6 +5,7 @@ points to itself, with a cut that nothing exceeds.
 """
 
 from dataclasses import dataclass, fields
+from typing import Protocol
 
 import numpy as np
 
@@ -36,7 +37,15 @@ def draw_inputs(keys: np.ndarray, inputs: int, wanted: int) -> np.ndarray:
     return np.argsort(mix(keys[:, None], np.arange(inputs) + 3), axis=1)[:, :wanted]
 
 
-def descend(trees, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+class Routes(Protocol):
+    """The arrays that lead rows through some trees, with one entry per node."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+
+def descend(trees: Routes, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The leaf that each of the matrix's ``rows`` reaches from the node paired with it."""
     values, offsets = matrix.ravel(), rows * matrix.shape[1]
     reached, moving = nodes.copy(), np.arange(len(nodes))
@@ -51,7 +60,11 @@ def descend(trees, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> n
 
 @dataclass
 class Grove:
-    """A few trees that grow together over binned inputs. Their roots are the first nodes."""
+    """A few trees that grow together over binned inputs. Their roots are the first nodes.
+
+    Beside its route, each node has a random ``key``, its tree's ``root``, its ``depth``, the ``sums``
+    of its rows' statistics and the ``gain`` of its split.
+    """
 
     key: np.ndarray
     root: np.ndarray

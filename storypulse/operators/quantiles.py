@@ -38,19 +38,20 @@ def order_statistics(
     by: Sequence[str] = (),
     few_groups: bool = False,
     steps: Sequence[int] = STEPS_FOR_DENSE_VALUES,
+    all_different: bool = False,
 ) -> DataFrame:
     """The values at given places in each group's sorted finite values: ``by``, ``n``, ``rank``, ``value``.
 
     ``ranks`` is an array of zero-based ranks, and may refer to the keys and the group's size ``n``.
     Rows with a null key are left out. Pass ``few_groups`` only if the keys come from a fixed list:
-    the buckets to look into are then broadcast.
+    the buckets to look into are then broadcast. Equal values are counted up first, unless they are
+    ``all_different``: then each step scans the frame again and only one bucket per rank is shuffled.
     """
-    counts = (
-        frame.where(is_finite(F.col(column)))
-        .dropna(subset=[*by, column])
-        .groupBy(*by, F.col(column).alias("_value"))
-        .agg(F.count("*").alias("_weight"))
-    )
+    values = frame.where(is_finite(F.col(column))).select(*by, F.col(column).alias("_value")).dropna()
+    if all_different:
+        counts = values.withColumn("_weight", F.lit(1))
+    else:
+        counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_weight"))
     weight = F.sum("_weight")
     holds_rank = "_before <= rank AND rank < _before + _weight"
 

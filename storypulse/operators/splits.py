@@ -54,7 +54,7 @@ def with_split(rows: DataFrame, share: Fraction = TEST_SHARE, folds: int = FOLDS
     drawn = rows.where(tier.isin(*TIERS)).withColumn("_draw", F.xxhash64(F.lit(seed), "post_id"))
     starts = fold_starts(tier_sizes(drawn), share, folds)
     ranks = literal_map(starts, "string", "array<bigint>")[tier]
-    found = order_statistics(drawn, "_draw", ranks, ["tier"], few_groups=True).collect()
+    found = order_statistics(drawn, "_draw", ranks, ["tier"], few_groups=True, all_different=True).collect()
     draw_at = {(row.tier, row.rank): row.value for row in found}
     cuts = {name: [draw_at.get((name, rank)) for rank in ranks] for name, ranks in starts.items()}
 

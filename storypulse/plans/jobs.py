@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storypulse.jobs.end_to_end import run_all
 from storypulse.jobs.features import build_features
+from storypulse.jobs.handoff import export_features, export_predictions
 from storypulse.jobs.scoring import score_drafts
 from storypulse.jobs.training import train_and_compare, train_and_save, train_and_score
 from storypulse.sources import csv_files
@@ -42,12 +43,12 @@ def posts_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as CSV and load it again with its types, precision and tier order."""
     folder = new_folder(spark, "features-csv")
-    csv_files.write_features_csv(Tables(spark, data_dir)["post_features"], folder)
+    export_features(spark, Tables(spark, data_dir).location("post_features"), folder)
     return csv_files.read_features_csv(spark, folder)
 
 
 def predictions_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the predictions as one CSV folder per year and load them again with their types."""
     folder = new_folder(spark, "predictions-csv")
-    csv_files.write_predictions_csv(Tables(spark, data_dir)["post_predictions"], folder)
+    export_predictions(spark, Tables(spark, data_dir).location("post_predictions"), folder)
     return csv_files.read_predictions_csv(spark, folder)

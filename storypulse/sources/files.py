@@ -27,12 +27,25 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Stop if writing one of the output folders would replace the input."""
+    for output in outputs:
+        if child(qualified(spark, source), "").startswith(child(qualified(spark, output), "")):
+            raise ValueError(f"The input {source} lies where an output would be written.")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file is there."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def make_until_exit(spark: SparkSession, folder: str) -> None:
     """Make a folder that lasts as long as the application. One that is already there is refused."""
     file_system, path = _locate(spark, folder)

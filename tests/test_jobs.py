@@ -146,6 +146,15 @@ def test_the_explorer_shows_nothing_without_tiers(odd_tables):
     assert explorer_page(matching_posts(odd_tables["post_predictions"], tiers=())).isEmpty()
 
 
+@pytest.mark.parametrize("table", ["features", "predictions"])
+def test_an_exported_table_can_be_imported_again(spark, tables, tmp_path, table):
+    original = tables.location(f"post_{table}")
+    main([f"export-{table}", f"--{table}-location", original, "--csv-dir", str(tmp_path / "csv")])
+    main([f"import-{table}", "--csv-location", str(tmp_path / "csv"), "--output-dir", str(tmp_path)])
+    found, expected = [pd.read_parquet(path).set_index("post_id") for path in (tmp_path / f"post_{table}", original)]
+    pd.testing.assert_frame_equal(found.sort_index(), expected.sort_index(), check_exact=True)
+
+
 def test_the_command_line_runs_jobs_streams_and_queries(spark, odd_dir, odd_tables, tmp_path):
     predictions = odd_tables.location("post_predictions")
     main(["upsert", "--fetches-location", odd_tables.location("posts"), "--table-dir", str(tmp_path / "table")])

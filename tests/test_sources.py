@@ -98,6 +98,11 @@ def test_bad_csv_rows_are_quarantined_with_their_raw_values(spark, tmp_path, lin
     )
 
 
+def test_ingestion_refuses_to_write_over_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="where an output"):
+        ingest_posts(spark, tmp_path / "posts", tmp_path)
+
+
 def test_a_wrong_header_is_an_error(spark, tmp_path):
     (tmp_path / "posts.csv").write_text("post_id,dt,text\n1,,a\n")
     with pytest.raises(SchemaError, match="lacks note_count"):
