@@ -47,9 +47,8 @@ def estimate_medians(posts: DataFrame, *by: str, rank_error: float = 0.005) -> D
 def corpus_summary(features: DataFrame) -> DataFrame:
     """Size, share, median engagement and date range of the corpus, of each tier and of each sentiment."""
     memberships = F.explode(F.array(F.lit(_WHOLE_CORPUS), "tier", "sentiment_label")).alias("item")
-    groups = engagement_summary(
-        features.select("dt", "note_count", memberships), ["item"], *date_range(F.col("dt")), few_groups=True
-    )
+    members = features.select("dt", "note_count", memberships).where(F.col("item").isin(*_SECTION_OF_ITEM))
+    groups = engagement_summary(members, ["item"], *date_range(F.col("dt")), few_groups=True)
     total = features.select(F.count("*")).scalar()
     return complete(groups, {"item": list(_SECTION_OF_ITEM)}, counts=["posts"]).select(
         literal_map(_SECTION_OF_ITEM, "string", "string")[F.col("item")].alias("section"),

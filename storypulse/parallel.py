@@ -1,8 +1,9 @@
 """Keeping every core busy when inputs are small or actions are many."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ Result = TypeVar("Result")
 # Spark's default for the most bytes that one task scans.
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 _MAX_CONCURRENT_ACTIONS = 24
+_SECONDS_BETWEEN_CHECKS = 1
 
 
 def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -39,9 +41,20 @@ def iterative_partitions(spark: SparkSession, rows: int, least_rows: int, most_r
 def run_together(actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 
-    Each keeps the caller's job group and scheduler pool, so cancelling the caller cancels them.
+    Each keeps the caller's job group and scheduler pool. If one fails, the others' jobs are
+    cancelled and its error is raised, so a long training does not run on for nothing.
     """
-    spark = SparkSession.active()
+    spark, tag = SparkSession.active(), f"together-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        failed = []
+        while wait(running, timeout=_SECONDS_BETWEEN_CHECKS).not_done:
+            failed = failed or [action for action in running if action.done() and action.exception()]
+            if failed:
+                spark.sparkContext.cancelJobsWithTag(tag)
+    return [action.result() for action in failed or running]
