@@ -81,8 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     switch("train", "--no-folds", "with_folds", False, "skip cross-validation")
     switch("run-all", "--restart", "resume", False, "also rerun the jobs that have finished")
 
+    commands.add_parser("queries", help="List the ready-made queries and what each returns.")
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="a name that `queries` lists")
     query.add_argument("--data-dir", required=True)
     query.add_argument("--output-dir", help="a new folder for the result as Parquet; else its first rows are shown")
     return parser
@@ -94,6 +95,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     command, master = options.pop("command"), options.pop("master")
+    if command == "queries":
+        for name, query in named_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
+
     spark = SparkSession.getActiveSession() or build_session(master)
     if command in JOBS:
         JOBS[command](spark, **options)

@@ -34,6 +34,8 @@ class WordList:
         """
         if self._inline is not None:
             return frame.withColumn(name, compute(self._inline))
+        if frame.isStreaming:
+            raise ValueError("This word list is too long to inline; apply it to each batch of the stream instead.")
 
         keyed = frame.withColumn("_digest", F.sha2(F.to_json(keys), 256))
         asked = keyed.select("_digest", F.explode(F.array_distinct(keys)).alias("key"))

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from storypulse.functions.terms import term_counts, word_tokens, words_and_pairs
 from storypulse.operators.lookup import MAX_INLINE_ENTRIES, ValueOf, WordList
 from storypulse.operators.reshape import union_all
+from storypulse.parallel import fits_one_wave
+from storypulse.sources.scratch import checkpoint
+
+# How much longer than the vocabulary its shortlist is, and each task's summary.
+_SHORTLIST_PER_TERM = 10
+_COUNTERS_PER_TERM = 100
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -57,18 +63,38 @@ def choose_vocabulary(
     """The ``size`` most frequent terms that are neither rare nor in nearly every document.
 
     Ties go to the term first in code-point order, and ``term_index`` follows that order too.
+
+    Counting every pair of a large corpus would shuffle about as much as the corpus itself, so there
+    only a sketched shortlist is counted. That result stands if no term off the list can rival it;
+    otherwise all terms are counted after all. Either way it is exact.
     """
     total = documents.select(F.count("*")).scalar()
-    return (
-        counted_terms(documents)
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"), F.sum("occurrences").alias("occurrences"))
-        .where((F.col("doc_count") >= min_documents) & (F.col("doc_count") * 100 <= total * max_document_percent))
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(size)
-        .withColumn("term_index", F.row_number().over(Window.orderBy("term")) - 1)
-        .select("term", "term_index", "doc_count", "occurrences")
-    )
+    eligible = (F.col("doc_count") >= min_documents) & (F.col("doc_count") * 100 <= total * max_document_percent)
+
+    def most_frequent(counted: DataFrame) -> DataFrame:
+        return (
+            counted.groupBy("term")
+            .agg(F.count("*").alias("doc_count"), F.sum("occurrences").alias("occurrences"))
+            .where(eligible)
+            .orderBy(F.desc("occurrences"), "term")
+            .limit(size)
+            .withColumn("term_index", F.row_number().over(Window.orderBy("term")) - 1)
+            .select("term", "term_index", "doc_count", "occurrences")
+        )
+
+    if not fits_one_wave(documents):
+        shortlist, ceiling = _shortlist(documents, _SHORTLIST_PER_TERM * size, _COUNTERS_PER_TERM * size)
+        chosen = checkpoint(most_frequent(counted_terms(documents).join(F.broadcast(shortlist), "term")))
+        if chosen.where(F.col("occurrences") > ceiling).count() == size:
+            return chosen
+    return most_frequent(counted_terms(documents))
+
+
+def _shortlist(documents: DataFrame, length: int, counters: int) -> tuple[DataFrame, float]:
+    """The terms that seem most frequent, and a count that no other term can exceed."""
+    leaders = checkpoint(_sketched_leaders(documents, length, counters))
+    (ceiling,) = leaders.agg(F.min("occurrences") + F.max("total_occurrences") / counters).first()
+    return leaders.select("term"), math.inf if ceiling is None else ceiling
 
 
 def term_matrix(documents: DataFrame, *keep: str, size: int = 1500) -> DataFrame:
@@ -81,11 +107,20 @@ def term_matrix(documents: DataFrame, *keep: str, size: int = 1500) -> DataFrame
 def frequent_terms(documents: DataFrame, min_share: float = 1 / 5000, error: float = 1 / 50000) -> DataFrame:
     """Terms that make up at least ``min_share`` of all occurrences, from one pass with bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most ``1 / error`` counters in place of the long tail
-    of rare pairs, and only those counters are shuffled. A count is too low by at most ``error`` of
-    the total, so terms down to ``min_share - error`` may be reported too.
+    A count is too low by at most ``error`` of the total, so terms down to ``min_share - error`` may be
+    reported too.
+    """
+    least_share = min_share - error
+    leaders = _sketched_leaders(documents, length=math.ceil(1 / least_share), counters=math.ceil(1 / error))
+    return leaders.where(F.col("occurrences") >= F.col("total_occurrences") * least_share)
+
+
+def _sketched_leaders(documents: DataFrame, length: int, counters: int) -> DataFrame:
+    """The terms with the highest estimated ``occurrences``, and the exact ``total_occurrences``.
+
+    Each task keeps a Misra-Gries summary in place of the long tail of rare pairs, and only its
+    counters are shuffled. An estimate is never too high, and too low by at most ``total / counters``.
     """
-    counters = math.ceil(1 / error)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The task's counters, and its exact total under a null term."""
@@ -103,12 +138,12 @@ def frequent_terms(documents: DataFrame, min_share: float = 1 / 5000, error: flo
         yield pa.record_batch([[None], [total]], schema=kept.schema)
 
     summaries = documents.select("terms").mapInArrow(summarise, "term string, occurrences bigint")
-    # No more than this many terms can reach the threshold, and the total outranks them all.
-    leaders = (
+    # The total outranks every term, so it is the first of the rows kept.
+    return (
         summaries.groupBy("term")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .orderBy(F.desc("occurrences"))
-        .limit(math.ceil(1 / (min_share - error)) + 1)
+        .orderBy(F.desc("occurrences"), "term")
+        .limit(length + 1)
         .withColumn("total_occurrences", F.max("occurrences").over(Window.partitionBy()))
+        .dropna()
     )
-    return leaders.dropna().where(F.col("occurrences") >= F.col("total_occurrences") * (min_share - error))

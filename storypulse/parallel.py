@@ -17,6 +17,12 @@ _MAX_CONCURRENT_ACTIONS = 24
 _SECONDS_BETWEEN_CHECKS = 1
 
 
+def fits_one_wave(frame: DataFrame) -> bool:
+    """Whether the frame, by Spark's estimate of its size, is no more than one full scan task per core."""
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size < frame.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_SCAN_TASK
+
+
 def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Before costly per-row work, deal rows evenly over the cores if they fit into one wave of tasks.
 
@@ -25,8 +31,7 @@ def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     Spark cannot tell the size of a stream or a join, so for those pass a scan as ``sized_like``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    plan = (frame if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
-    return frame.repartition(cores) if int(plan.stats().sizeInBytes()) < cores * _BYTES_PER_SCAN_TASK else frame
+    return frame.repartition(cores) if fits_one_wave(frame if sized_like is None else sized_like) else frame
 
 
 def iterative_partitions(spark: SparkSession, rows: int, least_rows: int, most_rows: int = 1_000_000) -> int:

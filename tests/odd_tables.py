@@ -21,7 +21,7 @@ TOPIC_LABELS = ["Home", "Work", "Love", "Health", "Roots", "Loss", "Dreams", "Wa
 ODD_TEXTS = [
     None,
     "",
-    " \t\r\n \x1c　",
+    " \t\r\n\u00a0\x1c\u3000",
     "null",
     '"',
     "...",
@@ -42,7 +42,7 @@ _WORDS = [
     *"but BUT GOOD Bad (good) ok! OK :D I me, MY US We the and said garden kettle ladder".split(),
     *'Dr. Mr Mrs. Drs. Vale Bridge University River é ΟΔΟΙ мир 主 #Tag #a_1#b ²x "Go" “no” A 42 --'.split(),
 ]
-_GAPS = [" "] * 12 + [". ", ". ", "! ", "? ", ", ", "  ", "\n", ".\r\n", " ", "\x1f", " ", "​", '." ']
+_GAPS = [" "] * 12 + [". ", ". ", "! ", "? ", ", ", "  ", "\n", ".\r\n", "\u00a0", "\x1f", "\u2028", "\u200b", '." ']
 _ODD_TIMES = [
     None,
     "",

@@ -10,6 +10,7 @@ import pytest
 from storypulse.errors import TierEdgesError
 from storypulse.operators.joins import with_group_summary
 from storypulse.operators.quantiles import exact_quantiles
+from storypulse.operators.terms import frequent_terms
 from storypulse.operators.tiers import TierEdges, fit_tier_edges, summarise_tiers, with_tier
 from storypulse.plans import engagement, evaluation, study, topics
 from tests.comparing import assert_same_rows
@@ -121,6 +122,15 @@ def test_frequent_terms_keep_their_bounds(spark, request, folder):
         assert exact[term] >= total / 6250 and abs(occurrences - exact[term]) <= total / 25000
 
 
+def test_frequent_terms_survive_a_tail_far_longer_than_the_summary(spark):
+    words = np.random.default_rng(4).zipf(1.3, (45_000, 4)).astype(str)
+    documents = spark.createDataFrame(pd.DataFrame({"terms": words.tolist()})).repartition(2)
+    exact = Counter(words.ravel())
+    found = {row.term: row.occurrences for row in frequent_terms(documents, 0.01, 0.005).collect()}
+    assert set(found) >= {term for term, count in exact.items() if count >= 0.01 * words.size}
+    assert all(0 < exact[term] - count <= 0.005 * words.size for term, count in found.items())
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_binned_density_is_close_to_the_exact_one(spark, request, folder):
     folder = request.getfixturevalue(folder)

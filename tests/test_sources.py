@@ -72,11 +72,12 @@ def test_odd_texts_survive_csv(spark, odd_tables, tmp_path, quote_all):
 def test_bad_csv_rows_are_quarantined_with_their_raw_values(spark, tmp_path, line_end):
     lines = [
         "text,extra,note_count,post_id,dt",
-        '"three\r\nshort\nlines, ""quoted""",x,5,1,"2020-01-02 03:04:05"',
+        '"three\r\nshort\nlines, ""quoted""",x,5.0,1,"2020-01-02 03:04:05"',
         "null,x,,2,",
         "a,x,-1,3,2019-02-30 10:00:00",
         "a,x,-1,4,",
         "a,x,many,5,",
+        "a,x,2.5,7,",
         "a,x,5,six,",
         "a,x,5",
     ]
@@ -92,6 +93,7 @@ def test_bad_csv_rows_are_quarantined_with_their_raw_values(spark, tmp_path, lin
             ("3", "2019-02-30 10:00:00", "-1", "bad_dt"),
             ("4", None, "-1", "bad_count"),
             ("5", None, "many", "bad_count"),
+            ("7", None, "2.5", "bad_count"),
             ("six", None, "5", "bad_id"),
             (None, None, "5", "malformed"),
         ],

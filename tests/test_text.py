@@ -48,7 +48,7 @@ def test_style_of_worked_examples(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('aAÉé1.!?"  \n\r\x1d\x85 ​😢', max_size=30), min_size=60, max_size=80))
+@given(st.lists(st.text('aAÉé1.!?"  \n\r\x1d\x85 \u200b😢', max_size=30), min_size=60, max_size=80))
 def test_words_and_sentences_agree_with_python(spark, texts):
     rows = with_style(texts_frame(spark, texts)).withColumn("sentences", sentences(F.col("text"))).collect()
     for row in rows:

@@ -12,6 +12,8 @@ from storypulse.models.entity_tagger import train_entity_tagger
 from storypulse.operators import entities, terms
 from storypulse.operators.topics import TopicModel, fit_topic_model, top_terms, with_dominant_topic
 from storypulse.plans import text, topics
+from storypulse.plans.topics_sql import BUILD_VOCABULARY
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,22 @@ def vocabulary_hits(documents, model):
     return hits[hits.terms.isin(model.vocabulary)]
 
 
+def test_a_large_corpus_gets_the_exact_vocabulary_from_a_shortlist(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(terms, "fits_one_wave", lambda frame: False)
+    vocabulary = topics.build_vocabulary(spark, data_dir)
+    assert not vocabulary.inputFiles(), "the full count should not have been needed"
+    assert_matches_sql(vocabulary, BUILD_VOCABULARY, data_dir)
+
+
+@pytest.mark.parametrize("rivals", [15, 500])
+def test_a_shortlist_that_may_lack_the_winner_is_not_trusted(spark, monkeypatch, rivals):
+    monkeypatch.setattr(terms, "fits_one_wave", lambda frame: False)
+    too_common = [f"rival{number}" for number in range(rivals)]
+    rows = [(too_common + ["winner"] * (number < 6),) for number in range(10)]
+    documents = spark.createDataFrame(rows, "terms array<string>")
+    assert terms.choose_vocabulary(documents, size=1).collect() == [("winner", 0, 6, 6)]
+
+
 @pytest.mark.parametrize(("table", "bound"), [("posts", 0.7), ("scoring_requests", 0.6)])
 def test_topics_lower_the_perplexity_of_seen_and_unseen_texts(tables, stops, model, table, bound):
     hits = vocabulary_hits(terms.with_terms(tables.texts(table), stops), model).assign(one=1)
