@@ -28,6 +28,11 @@ _NAME_IN_CONTEXT = f"(?:{_AFTER_TITLE}|{_INSIDE_SENTENCE})?{_NAME}"
 _NEIGHBOUR_REACH = 24
 _NEIGHBOUR_BEFORE = r"(\p{L}++|\S)\s*+\z"
 _NEIGHBOUR_AFTER = r"\A\s*+(\p{L}++|\S)"
+_ENDS_IN_TITLE = rf"{_AFTER_TITLE}\z"
+_ENDS_MID_SENTENCE = r"[\p{L},] \z"
+
+# Every candidate has exactly one of these clues.
+TITLED_CLUE, INSIDE_CLUE, OPENING_CLUE = "place titled", "place inside", "place opening"
 
 
 def candidate_names(text: Column) -> Column:
@@ -68,8 +73,11 @@ def name_clues(text: Column) -> Column:
 
     def describe(name: Column, before: Column, after: Column) -> Column:
         length = F.when(name.contains(" "), "long").otherwise("single")
+        before = F.right(before, F.lit(_NEIGHBOUR_REACH))
+        place = F.when(before.rlike(_ENDS_IN_TITLE), "titled").when(before.rlike(_ENDS_MID_SENTENCE), "inside")
         clues = {
-            "before": F.regexp_extract(F.right(before, F.lit(_NEIGHBOUR_REACH)), _NEIGHBOUR_BEFORE, 1),
+            "place": place.otherwise("opening"),
+            "before": F.regexp_extract(before, _NEIGHBOUR_BEFORE, 1),
             "after": F.regexp_extract(F.left(after, F.lit(_NEIGHBOUR_REACH)), _NEIGHBOUR_AFTER, 1),
             "shape": F.concat_ws(" ", length, F.when(~name.rlike(r"\p{Ll}"), "capitals")),
             "first": F.concat_ws(" ", length, F.substring_index(name, " ", 1)),
