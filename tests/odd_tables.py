@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "but good but bad!!!!! ????",
     "Dr. Vale met Mrs. Ost River at Tarn Fair, Velm and 𝐀𝐛 Bridge.",
     "𠮷 Vale saw 𐐨Orn Pell and 𐐨Dr. Tarn",
-    "x" * 995 + " Longname Beyond the opening",
+    "x" * 995 + " Longname Beyond the opening, in Velm",
     "Shouting Name " * 3000,
 ]
 _WORDS = [

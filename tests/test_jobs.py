@@ -1,5 +1,6 @@
 """The whole jobs: what they write, how they fail and how they resume."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +68,17 @@ def test_every_report_and_panel_has_rows(run):
     assert "2019-02-30 10:15:00" in set(pd.read_parquet(run / "enrichment" / "reports" / "invalid_times").raw_dt)
 
 
+def test_a_rerun_replaces_the_earlier_outputs(spark, odd_dir, odd_tables, run, tmp_path):
+    output = shutil.copytree(run / "enrichment", tmp_path / "enrichment")
+    inputs = ["--posts-location", odd_tables.location("posts"), "--word-lists-dir", odd_dir]
+    main(["enrich", *inputs, "--output-dir", str(output), "--whole-text-entities"])
+    before, after = [pd.read_parquet(folder / "post_features") for folder in (run / "enrichment", output)]
+    assert sorted(after.post_id) == sorted(before.post_id)
+    assert after.entity_count.sum() > before.entity_count.sum()
+    density = pd.read_parquet(output / "reports" / "entity_density")
+    assert list(density.mean_entities) == [pytest.approx(after.entity_count.mean())]
+
+
 def test_every_post_is_either_predicted_or_quarantined(run):
     features = pd.read_parquet(run / "enrichment" / "post_features")
     predictions, quarantine = [pd.read_parquet(run / "training" / name) for name in ("post_predictions", "quarantine")]
