@@ -44,9 +44,9 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute a frame once and continue from a Parquet copy, from which readers can prune columns."""
-    return write_table(frame, files.child(temporary_folder(frame.sparkSession, purpose), "rows"))
+    return write_table(frame, files.child(temporary_folder(frame.sparkSession, purpose), "rows"), **options)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

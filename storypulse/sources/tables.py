@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return stored.select(*schema.names)
 
 
-def write_table(frame: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return a scan of what was written."""
-    files.replacing_writer(frame, folder).parquet(str(folder))
+def write_table(frame: DataFrame, folder: str, **options: str) -> DataFrame:
+    """Replace the Parquet table in ``folder`` and return a scan of it. ``options`` go to Spark's writer."""
+    files.replacing_writer(frame, folder).options(**options).parquet(str(folder))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
 
 
