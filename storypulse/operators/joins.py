@@ -1,41 +1,28 @@
-"""Joining results back to their rows, without an unchecked broadcast or a large group in one task."""
+"""Joins that move few rows, broadcast only what is bounded and send no large group to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from storypulse.sources.scratch import checkpoint
 
 MAX_BROADCAST_GROUPS = 200_000
-MAX_BROADCAST_BYTES = 24 * 1024 * 1024
+FILTER_WORDS = 1 << 18
 
 
-def _bytes_in_memory(value: Column, kind: DataType) -> Column:
-    """An upper bound on the room that a value takes in one of Spark's rows."""
-    if isinstance(kind, StructType):
-        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value).cast("long") * 9
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _bytes_in_memory(item, kind.elementType))
-    elif isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value).cast("long")
-    else:
-        return F.lit(8)
-    return F.coalesce(content, F.lit(0)) + 24
+def join_sparse(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for a stored table that few of the rows match, with keys of the same types.
 
-
-def is_broadcastable(stored: DataFrame) -> bool:
-    """Whether the rows of a stored frame, measured now, take at most ``MAX_BROADCAST_BYTES`` in memory."""
-    (size,) = stored.agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored frame for a broadcast join if it measures small enough, and else leave it to be shuffled."""
-    return F.broadcast(stored) if is_broadcastable(stored) else stored
+    Before they are shuffled, the rows pass a bitmap of the stored keys' hashes. It has at most ``FILTER_WORDS``
+    longs whatever the table's size; as it fills up it lets more rows through, and it never stops a match.
+    """
+    digest = F.xxhash64(*on)
+    word, bit = F.pmod(digest, F.lit(FILTER_WORDS)), F.shiftrightunsigned(digest, 58).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = stored.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_bits"))
+    passing = rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    return passing.join(stored, list(on))
 
 
 def with_overall(rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import json
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -46,13 +47,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def make_until_exit(spark: SparkSession, folder: str) -> None:
-    """Make a folder that lasts as long as the application. One that is already there is refused."""
+def make_until_exit(spark: SparkSession, folder: str) -> Callable[[], bool]:
+    """Make a folder that lasts as long as the application, or until the returned function is called.
+
+    One that is already there is refused.
+    """
     file_system, path = _locate(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(f"{folder} already exists.")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return lambda: file_system.delete(path, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -7,14 +7,20 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storypulse.session import session_setting
 from storypulse.sources import files
 from storypulse.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[..., DataFrame]
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -49,6 +55,26 @@ def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     return write_table(frame, files.child(temporary_folder(frame.sparkSession, purpose), "rows"), **options)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Provide a function like :func:`materialize` whose tables are removed when the block ends.
+
+    This is for jobs of several large steps. Within the block Spark also drops each query's shuffle files as
+    soon as the query has ended, so the steps' shuffles do not pile up on the executors' disks.
+    """
+    folder = new_folder(spark, purpose)
+    remove = files.make_until_exit(spark, folder)
+
+    def store(frame: DataFrame, name: str, **options: str) -> DataFrame:
+        return write_table(frame, files.child(folder, f"{name}-{uuid.uuid4().hex}"), **options)
+
+    try:
+        with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            yield store
+    finally:
+        remove()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a reliable checkpoint with the same partitions."""
     shared_folder(frame.sparkSession)
