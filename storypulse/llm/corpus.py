@@ -9,7 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storypulse.operators.joins import is_broadcastable
 from storypulse.parallel import spread
 from storypulse.sources import files
 
@@ -18,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Findings are filed under the id and a hash of the text, so rows that wrongly share an id keep their own.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
+# Writer options for intermediate tables that are about as large as the corpus.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(16 << 20)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<name>.parquet`` in the folder."""
@@ -50,13 +52,18 @@ def has_word(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
 
 
-def _key_columns() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id").cast("long"), "text_key": F.hash(whole_text())}
+def fingerprint(text: Column) -> list[Column]:
+    """A 128-bit hash, as the columns ``high`` and ``low``, that stands in for a non-null text in shuffles."""
+    return [F.xxhash64(text).alias("high"), F.xxhash64(F.octet_length(text), text).alias("low")]
+
+
+def _text_key() -> Column:
+    return F.hash(whole_text())
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just ``DOCUMENT_KEY`` and the non-null text of every row."""
-    return docs.select(*[value.alias(name) for name, value in _key_columns().items()], whole_text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), whole_text().alias("text"))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -79,11 +86,14 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of the struct that ``derive`` makes of each document's finding, which is null if it has none.
 
-    ``findings`` is a stored table with at most one row per ``DOCUMENT_KEY``, or per ``doc_id`` if it has no
-    ``text_key``. It is broadcast if it measures small enough; otherwise the documents are shuffled once.
+    ``findings`` has at most one row per ``DOCUMENT_KEY``, or per ``doc_id`` if it has no ``text_key``. It grows
+    with the corpus, so it is not broadcast; of the documents, only the columns used afterwards are shuffled.
     """
-    name = _unused_name(docs)
-    packed = findings.select(F.struct("*").alias(name))
-    same = [value.eqNullSafe(F.col(name)[key]) for key, value in _key_columns().items() if key in findings.columns]
-    joined = docs.join(F.broadcast(packed) if is_broadcastable(findings) else packed, same, "left")
-    return with_fields(joined, derive(F.col(name))).drop(name)
+    key = _unused_name(docs)
+    found = f"_{key}"
+    keyed = docs.withColumn(key, _text_key())
+    same = [F.col("doc_id").cast("long").eqNullSafe(F.col(found).doc_id)]
+    if "text_key" in findings.columns:
+        same.append(F.col(key) == F.col(found).text_key)
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), same, "left")
+    return with_fields(joined, derive(F.col(found))).drop(key, found)

@@ -14,10 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.functions.arrays import let, positions
-from storypulse.llm.corpus import DOCUMENT_KEY, has_word, identified_texts, lines, whole_text, with_findings
+from storypulse.llm.corpus import (
+    DOCUMENT_KEY,
+    fingerprint,
+    has_word,
+    identified_texts,
+    lines,
+    whole_text,
+    with_findings,
+)
 from storypulse.llm.edit_distance import bounded_edit_distance, character_parity
-from storypulse.operators.joins import broadcast_if_small
-from storypulse.sources.scratch import materialize
+from storypulse.operators.joins import join_sparse
+from storypulse.sources.scratch import Store, materialize, workspace
 
 MAX_EDITS = 2
 MIN_NEAR_LENGTH = 30
@@ -69,13 +77,13 @@ def _first_lines(docs: DataFrame, max_edits: int, min_near_length: int) -> DataF
         .withColumn("size", _segment_size(length, max_edits))
         .withColumn("segments", F.when(comparable, segments))
         .withColumn("probes", F.when(comparable, F.array_except(probes, "segments")))
-        .groupBy(F.xxhash64(line), F.xxhash64(length, line))
+        .groupBy(*fingerprint(line))
         .agg(F.min(F.struct(*_PLACE, "segments", "probes")).alias("first"))
         .select("first.*")
     )
 
 
-def _meetings(firsts: DataFrame, block_lines: int) -> DataFrame:
+def _meetings(firsts: DataFrame, block_lines: int, store: Store) -> DataFrame:
     """Each line's keys under which it meets another line, with the number of blocks that the key is dealt over."""
     entries = firsts.select(
         *_PLACE, F.size("segments").alias("own"), F.posexplode(F.concat("segments", "probes")).alias("slot", "key")
@@ -86,26 +94,25 @@ def _meetings(firsts: DataFrame, block_lines: int) -> DataFrame:
         .where("lines > 1 and blocks > 0")
         .select("key", "blocks")
     )
-    return entries.join(broadcast_if_small(materialize(shared, "shared-segments")), "key")
+    return join_sparse(entries, store(shared, "shared-segments"), ["key"])
 
 
-def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines: int, store: Store) -> DataFrame:
     """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
-    meetings = materialize(_meetings(firsts, block_lines), "segment-meetings")
+    meetings = store(_meetings(firsts, block_lines, store), "meetings")
     wanted = meetings.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_number").alias("numbers"))
 
     def pick(all_lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("line_number"), all_lines[n].alias("line")))
 
     fetched = (
-        identified_texts(docs)
-        .join(broadcast_if_small(materialize(wanted, "wanted-lines")), DOCUMENT_KEY)
+        join_sparse(identified_texts(docs), store(wanted, "wanted-lines"), DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, F.inline(let(lines(F.col("text")), pick)))
         .distinct()
         .withColumn("parity", character_parity(F.col("line")))
         .withColumn("length", F.length("line"))
     )
-    entries = meetings.join(materialize(fetched, "candidate-lines"), _PLACE).withColumn("place", F.struct(*_PLACE))
+    entries = meetings.join(store(fetched, "candidate-lines"), _PLACE).withColumn("place", F.struct(*_PLACE))
     index = entries.where("indexed").withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks")))
     probes = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
@@ -153,7 +160,9 @@ def dedup_lines(
     """
     if min_near_length <= max_edits:
         raise ValueError("min_near_length must exceed max_edits, so that no segment is empty.")
-    firsts = materialize(_first_lines(docs, max_edits, min_near_length), "first-lines")
-    kept = firsts.select(*_PLACE).join(_near_copies(docs, firsts, max_edits, block_lines), _PLACE, "left_anti")
-    findings = materialize(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")), "kept-lines")
+    with workspace(docs.sparkSession, "line-dedup") as store:
+        firsts = store(_first_lines(docs, max_edits, min_near_length), "first-lines")
+        near = _near_copies(docs, firsts, max_edits, block_lines, store)
+        kept = firsts.join(near, _PLACE, "left_anti").groupBy(*DOCUMENT_KEY)
+        findings = materialize(kept.agg(F.collect_list("line_number").alias("kept")), "kept-lines")
     return with_findings(docs, findings, lambda found: _rewritten(F.coalesce(found.kept, F.array())))
