@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storypulse.llm.corpus import read_documents
+from storypulse.llm.corpus import read_documents, read_table, whole_text, words
+from storypulse.llm.decontamination import with_contamination
+from storypulse.llm.jaccard_join import with_duplicate_classes
 from storypulse.llm.license_scan import FAMILY_NAMES, with_licenses
 from storypulse.llm.line_dedup import dedup_lines
+from storypulse.llm.packing import pack_documents
+from storypulse.llm.quality_classifier import fit_quality_model, with_quality_score
 from storypulse.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
 from storypulse.llm.secret_scan import STRONG_PARTS, with_secrets
+from storypulse.llm.substring_dedup import dedup_substrings
+from storypulse.llm.token_files import read_token_files, write_token_files
+from storypulse.llm.tokens import Vocabulary
+from storypulse.sources.scratch import temporary_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +66,50 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier line exactly or nearly."""
     return dedup_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word passages of earlier documents, and a digest of the rest."""
+    cleaned = dedup_substrings(read_documents(spark, data_dir)).withColumn("kept", words(whole_text()))
+    return cleaned.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_documents(spark, data_dir), Vocabulary.load(spark))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as coded token ids, read them back, and report each one's place and checksum."""
+    folder = temporary_folder(spark, "token-files")
+    write_token_files(read_documents(spark, data_dir), folder, Vocabulary.load(spark))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of the third that is held out."""
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scored = with_quality_score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of five-word shingles from 0.8."""
+    return with_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document copies, quotes or paraphrases an item of the benchmark, and which ones."""
+    checked = with_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.col("leaked_items").cast("array<string>"), ",")
+    return checked.select("doc_id", "contaminated", "lcs_share", items.alias("leaked_items"))
