@@ -61,10 +61,13 @@ def _outline(window: int, batches: Batches) -> Columns:
         ]
 
 
-def _seen_earlier(rows: DataFrame) -> DataFrame:
-    """The rows whose fingerprint a smaller ``doc_id`` has too. Much repeated ones are reduced within each task."""
+def _seen_earlier(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows whose fingerprint a smaller ``doc_id`` has too.
+
+    Much repeated ones are reduced within each task, and storing that result lets Spark split them in the join.
+    """
     holders = rows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(holders.where("first < last"), ["high", "low"]).where("doc_id > first")
+    return rows.join(store(holders.where("first < last").drop("last"), "firsts"), ["high", "low"]).where("doc_id > first")
 
 
 def _suspect_runs(outlines: DataFrame, window: int, keys_per_block: int, store: Store) -> DataFrame:
@@ -111,7 +114,7 @@ def _repeated_spans(docs: DataFrame, window: int, keys_per_block: int, store: St
     texts = identified_texts(docs)
     digests = texts.select(*DOCUMENT_KEY, *fingerprint(F.col("text")), "text")
     outlines = store(map_batches(digests, partial(_outline, window), _OUTLINES), "outlines")
-    copies = store(_seen_earlier(outlines).select(*DOCUMENT_KEY, "n_words").distinct(), "whole-copies")
+    copies = store(_seen_earlier(outlines, store).select(*DOCUMENT_KEY, "n_words").distinct(), "whole-copies")
     originals = store(outlines.join(copies, DOCUMENT_KEY, "left_anti"), "originals")
 
     suspects = store(_suspect_runs(originals, window, keys_per_block, store), "suspects")
@@ -120,7 +123,7 @@ def _repeated_spans(docs: DataFrame, window: int, keys_per_block: int, store: St
         partial(_fingerprint_windows, window),
         "doc_id long, text_key int, start int, high long, low long",
     )
-    repeats = _seen_earlier(store(windows, "windows"))
+    repeats = _seen_earlier(store(windows, "windows"), store)
     covered = F.transform(F.sort_array(F.collect_set("start")), lambda start: _span(start, start + window))
 
     whole = copies.select(*DOCUMENT_KEY, F.array(_span(F.lit(0), F.col("n_words"))).alias("spans"))
