@@ -1,6 +1,8 @@
 """Fitted estimators: each maps an array of inputs to raw scores, one per class or a single estimate."""
 
-from collections.abc import Callable, Sequence
+import hashlib
+import io
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
@@ -8,18 +10,42 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark import RDD, Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storypulse.functions.arrays import array_sum, let
 from storypulse.models.trees import Grove, descend
 from storypulse.shipping import ship_package
+from storypulse.sources.scratch import checkpoint, materialize
 
 Link = Literal["softmax", "normalise"]
 
+# The most bytes of a forest that are loaded at a time, give or take one of its parts.
+MAX_LOADED_BYTES = 64 * 1024 * 1024
+
+# A part of a forest takes up to some megabytes, so the writer has to watch its row group after every row.
+PART_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
+
 _TREES_AT_ONCE, _ROWS_AT_ONCE = 12, 4096
 
 
+def pack_arrays(**arrays: np.ndarray) -> bytes:
+    """Named arrays in NumPy's own format, which can be loaded without running stored code."""
+    archive = io.BytesIO()
+    np.savez(archive, **arrays)
+    return archive.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
+    """The inverse of :func:`pack_arrays`."""
+    return dict(np.load(io.BytesIO(packed), allow_pickle=False))
+
+
+def _shares(gains: np.ndarray) -> np.ndarray:
+    return gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
+
+
 def _chunks(values: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(values, range(size, len(values), size))
 
@@ -38,15 +64,16 @@ class Linear:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
-    def scores(self, vector: str) -> Column:
-        """The raw scores for the named array column, as plain Spark arithmetic."""
+    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
+        """Add the raw scores of the array column ``vector``, as plain Spark arithmetic."""
 
         def score(intercept: float, coefficients: list[float]) -> str:
             return " + ".join([f"{intercept!r}D", *(f"{c!r}D * {vector}[{at}]" for at, c in enumerate(coefficients))])
 
-        return F.expr(f"array({', '.join(map(score, self.intercepts.tolist(), self.coefficients.tolist()))})")
+        formulas = map(score, self.intercepts.tolist(), self.coefficients.tolist())
+        return rows.withColumn(name, F.expr(f"array({', '.join(formulas)})"))
 
-    def importance(self, inputs: int) -> np.ndarray:
+    def importance(self) -> np.ndarray:
         """Each input's absolute coefficient, averaged over the outputs."""
         return np.abs(self.coefficients).mean(axis=0)
 
@@ -56,36 +83,39 @@ class TreeEnsemble:
     """Trees whose leaf values add up to the scores.
 
     ``output`` is, for a root, the first score that its tree's values go to, and -1 for other nodes.
+    ``input_gain`` has an entry per input rather than per node: the gain from all splits on it.
     """
 
     output: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
-    gain: np.ndarray
     value: np.ndarray
+    input_gain: np.ndarray
 
     @classmethod
-    def from_groves(
-        cls, groves: Sequence[Grove], values: Sequence[np.ndarray], edges: np.ndarray, tree_per_output: bool
+    def of_grove(
+        cls, grove: Grove, output: np.ndarray, value: np.ndarray, gain: np.ndarray, edges: np.ndarray
     ) -> "TreeEnsemble":
-        """Join grown trees and turn their bin cuts into input values by the bins' upper ``edges``."""
-        firsts = np.cumsum([0, *map(len, groves)])
-        outputs = [np.where(grove.depth == 0, grove.root * tree_per_output, -1) for grove in groves]
-        return cls(
-            np.concatenate(outputs).astype(np.int16),
-            np.concatenate([grove.feature for grove in groves]),
-            np.concatenate([edges[grove.feature, grove.cut] for grove in groves]),
-            np.concatenate([grove.left + first for grove, first in zip(groves, firsts)]),
-            np.concatenate([grove.gain for grove in groves]),
-            np.concatenate(values, dtype=np.float32),
-        )
+        """Grown trees, with their bin cuts turned into input values by the bins' upper ``edges``."""
+        routes = grove.feature, edges[grove.feature, grove.cut], grove.left.astype(np.int32)
+        input_gain = np.bincount(grove.feature, gain, len(edges))
+        return cls(output.astype(np.int8), *routes, value.astype(np.float32), input_gain)
+
+    @classmethod
+    def joined(cls, parts: Iterable["TreeEnsemble"]) -> "TreeEnsemble":
+        """The ensemble whose scores are the sum of the parts' scores."""
+        nodes, first, input_gain = [], 0, 0.0
+        for part in parts:
+            nodes.append((part.output, part.feature, part.cut, part.left + first, part.value))
+            first, input_gain = first + len(part.left), input_gain + part.input_gain
+        return cls(*map(np.concatenate, zip(*nodes)), input_gain)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The scores of a batch, a few trees and rows at a time so that both stay in the CPU's cache."""
         width = self.value.shape[1]
         roots = np.flatnonzero(self.output >= 0)
-        scores = np.zeros((len(matrix), self.output[roots].max() + width))
+        scores = np.zeros((len(matrix), self.output.max(initial=0) + width))
         for first in np.unique(self.output[roots]):
             series = roots[self.output[roots] == first]
             for some, rows in product(_chunks(series, _TREES_AT_ONCE), _chunks(np.arange(len(matrix)), _ROWS_AT_ONCE)):
@@ -95,24 +125,85 @@ class TreeEnsemble:
         return scores
 
     @cached_property
-    def _function(self) -> Callable[[str], Column]:
-        """The trees are broadcast once; both learners bound their number of nodes whatever the data."""
+    def shared(self) -> Broadcast:
+        """The trees on the executors, sent when they are first needed."""
         spark = SparkSession.active()
         ship_package(spark)
-        shared = spark.sparkContext.broadcast(self)
+        return spark.sparkContext.broadcast(self)
+
+    def scores(self, vector: str) -> Column:
+        """The raw scores of the array column ``vector``, computed on Arrow batches."""
+        shared = self.shared
 
         @F.arrow_udf("array<double>")
         def tree_scores(vectors: pa.Array) -> pa.Array:
             scores = shared.value.predict(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
             return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * scores.shape[1], scores.ravel())
 
-        return tree_scores
+        return tree_scores(vector)
 
-    def scores(self, vector: str) -> Column:
-        """The raw scores for the named array column, computed on Arrow batches."""
-        return self._function(vector)
+    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
+        """Add :meth:`scores` as a column."""
+        return rows.withColumn(name, self.scores(vector))
+
+    def importance(self) -> np.ndarray:
+        """Each input's share of the gain from all splits; equal shares if there are no splits."""
+        return _shares(self.input_gain)
+
+
+def _part_row(part: TreeEnsemble) -> tuple:
+    packed = pack_arrays(**vars(part))
+    return hashlib.sha256(packed).hexdigest(), len(packed), part.input_gain.tolist(), packed
+
+
+@dataclass(frozen=True)
+class StoredForest:
+    """The mean of ``voters`` trees of any size, kept as a table of ensembles of bounded size whose scores add up."""
+
+    parts: DataFrame
+    voters: int
+
+    @staticmethod
+    def store_parts(ensembles: RDD) -> DataFrame:
+        """Have the tasks that hold some ensembles write them to the shared folder."""
+        schema = "digest string, size long, input_gain array<double>, trees binary"
+        rows = SparkSession.active().createDataFrame(ensembles.map(_part_row), schema, verifySchema=False)
+        return materialize(rows, "forest", **PART_OPTIONS)
+
+    @cached_property
+    def _groups(self) -> list[list[str]]:
+        """The parts' digests, in groups of about ``MAX_LOADED_BYTES`` at most."""
+        groups, total = {}, 0
+        for digest, size in dict(self.parts.select("digest", "size").collect()).items():
+            groups.setdefault(total // MAX_LOADED_BYTES, []).append(digest)
+            total += size
+        return list(groups.values())
+
+    def _load(self, group: list[str]) -> TreeEnsemble:
+        packed = self.parts.where(F.col("digest").isin(group)).select("trees").toArrow()["trees"]
+        return TreeEnsemble.joined(TreeEnsemble(**unpack_arrays(part.as_py())) for part in packed)
+
+    @cached_property
+    def _last_group(self) -> TreeEnsemble:
+        return self._load(self._groups[-1])
+
+    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
+        """Add the raw scores of the array column ``vector``, in one pass over the rows per group of parts.
+
+        The sums so far are checkpointed before the next group is loaded. Only the last one stays loaded.
+        """
+
+        def add(scored: DataFrame, trees: TreeEnsemble) -> DataFrame:
+            more = trees.scores(vector)
+            return scored.withColumn(name, more if scored is rows else F.zip_with(name, more, lambda a, b: a + b))
+
+        scored = rows
+        for trees in map(self._load, self._groups[:-1]):
+            scored = checkpoint(add(scored, trees))
+            trees.shared.destroy()
+        return add(scored, self._last_group).withColumn(name, F.transform(name, lambda total: total / int(self.voters)))
 
-    def importance(self, inputs: int) -> np.ndarray:
+    def importance(self) -> np.ndarray:
         """Each input's share of the gain from all splits; equal shares if there are no splits."""
-        gains = np.bincount(self.feature, self.gain, inputs)
-        return gains / gains.sum() if gains.any() else np.full(inputs, 1 / inputs)
+        gains = self.parts.select(F.posexplode("input_gain")).groupBy("pos").sum("col").collect()
+        return _shares(np.array([gain for _, gain in sorted(gains)]))

@@ -13,11 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 BINS = 64
+MAX_BINS = 255
 SMALLEST_WEIGHT = 2.0**-24
 
-# The most partial histograms that one task adds up.
-MERGE_FAN_IN = 64
-
 _ROUNDING_NOISE = 1e-12
 
 # With fewer rows per node most cells stay empty, and only the used ones are worth laying out.
@@ -25,10 +23,11 @@ _ROWS_TO_FILL_A_NODE = 24
 
 
 class Histogram(NamedTuple):
-    """The sums (statistics by cells) of the non-empty cells ``(node * slots + slot) * BINS + bin``."""
+    """The sums (statistics by cells) of the non-empty cells ``(node * slots + slot) * width + bin``."""
 
     cells: np.ndarray
     sums: np.ndarray
+    width: int
 
 
 class Splits(NamedTuple):
@@ -47,7 +46,7 @@ def to_fixed_point(values: np.ndarray) -> np.ndarray:
     return np.rint(values / SMALLEST_WEIGHT) * SMALLEST_WEIGHT
 
 
-def _sum_by_cell(ids: np.ndarray, statistics) -> Histogram:
+def _sum_by_cell(ids: np.ndarray, statistics, width: int) -> Histogram:
     used = np.zeros(ids.max(initial=0) + 1, dtype=bool)
     used[ids] = True
     cells = np.flatnonzero(used)
@@ -55,31 +54,31 @@ def _sum_by_cell(ids: np.ndarray, statistics) -> Histogram:
     place[cells] = np.arange(len(cells))
     places = place[ids].astype(np.intp)
     sums = [np.bincount(places, values, len(cells)) for values in statistics]
-    return Histogram(cells.astype(np.int32), np.array(sums, dtype=float))
+    return Histogram(cells.astype(np.int32), np.array(sums, dtype=float), width)
 
 
-def histogram(nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray) -> Histogram:
-    """Sum each row's statistics into its node's cell for each of its ``bins`` (rows by slots)."""
+def histogram(nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, width: int = BINS) -> Histogram:
+    """Sum each row's statistics into its node's cell for each of its ``bins`` (rows by slots, below ``width``)."""
     slots, node_count = bins.shape[1], nodes.max(initial=0) + 1
-    firsts = nodes.astype(np.intp) * BINS
+    firsts = nodes.astype(np.intp) * width
     if len(nodes) < node_count * _ROWS_TO_FILL_A_NODE:
-        ids = (firsts * slots)[:, None] + np.arange(slots) * BINS
+        ids = (firsts * slots)[:, None] + np.arange(slots) * width
         ids += bins
-        return _sum_by_cell(ids.ravel(), (values.repeat(slots) for values in statistics))
+        return _sum_by_cell(ids.ravel(), (values.repeat(slots) for values in statistics), width)
 
-    full = np.empty((len(statistics), node_count, slots, BINS))
+    full = np.empty((len(statistics), node_count, slots, width))
     for slot in range(slots):
         ids = firsts + bins[:, slot]
         for sums, values in zip(full, statistics):
-            sums[:, slot] = np.bincount(ids, values, node_count * BINS).reshape(node_count, BINS)
+            sums[:, slot] = np.bincount(ids, values, node_count * width).reshape(node_count, width)
     full = full.reshape(len(statistics), -1)
     cells = np.flatnonzero(full[0] > 0)
-    return Histogram(cells.astype(np.int32), full.take(cells, axis=1))
+    return Histogram(cells.astype(np.int32), full.take(cells, axis=1), width)
 
 
 def merge(first: Histogram, second: Histogram) -> Histogram:
     """The histogram of both sets of rows."""
-    return _sum_by_cell(np.concatenate([first.cells, second.cells]), np.hstack([first.sums, second.sums]))
+    return _sum_by_cell(np.concatenate([first.cells, second.cells]), np.hstack([first.sums, second.sums]), first.width)
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +86,20 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def best_splits(summary: Histogram, slots: int, min_weight: float, ridge: float = 0.0) -> Splits:
-    """For each node that has rows, the best split that leaves ``min_weight`` on both sides."""
+def best_splits(
+    summary: Histogram, slots: int, min_weight: float, ridge: float = 0.0, targets: slice = slice(1, None)
+) -> Splits:
+    """For each node that has rows, the best split that leaves ``min_weight`` on both sides.
+
+    Statistics after the ``targets`` are summed like the others but have no say.
+    """
 
     def score(sums: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", sums[1:], sums[1:]) / (np.maximum(sums[0], min_weight) + ridge)
+        return np.einsum("ij,ij->j", sums[targets], sums[targets]) / (np.maximum(sums[0], min_weight) + ridge)
 
-    cells, sums = summary
-    slot_starts, slot_lengths = _runs(cells // BINS)
-    node_starts, node_lengths = _runs(cells // (BINS * slots))
+    cells, sums, width = summary
+    slot_starts, slot_lengths = _runs(cells // width)
+    node_starts, node_lengths = _runs(cells // (width * slots))
 
     # Every slot of a node sums to the node's total. Taking that off at the next slot's first cell
     # makes one running sum start afresh in each slot.
@@ -114,6 +118,6 @@ def best_splits(summary: Histogram, slots: int, min_weight: float, ridge: float
     gain = top - score(total)
     gain[gain <= _ROUNDING_NOISE * top] = 0
     # Empty bins between the two sides are shared out evenly.
-    cut = (cells[best] % BINS + cells.take(best + 1, mode="clip") % BINS - 1) // 2
-    node, slot = np.divmod(cells[best] // BINS, slots)
+    cut = (cells[best] % width + cells.take(best + 1, mode="clip") % width - 1) // 2
+    node, slot = np.divmod(cells[best] // width, slots)
     return Splits(node, total.T, gain, slot, cut, left[:, best].T)

@@ -21,22 +21,25 @@ from storypulse.models.training_set import TrainingSet
 from storypulse.operators.preparation import Scaler, fit_scaler
 from storypulse.parallel import run_together
 
+# Takes the scaled rows and the population deviation of their target.
+Solver = Callable[[DataFrame, float], Linear]
+
 
 def _fit_scaled(
-    training: TrainingSet, solve: Callable[[DataFrame], Linear], baseline: Sequence[float], learnable: bool
+    examples: DataFrame, inputs: Sequence[str], solve: Solver, baseline: Sequence[float], learnable: bool
 ) -> tuple[Scaler, Linear]:
     """Solve on the scaled inputs that vary. With nothing to learn, the model is the ``baseline`` intercepts.
 
     Constant inputs are kept from MLlib, which would give up its exact solver for them.
     """
-    examples = training.examples()
-    scaler = fit_scaler(examples, training.pool.inputs)
+    measured = fit_scaler(examples, [*inputs, "target"])
+    scaler = Scaler(list(inputs), measured.means[:-1], measured.deviations[:-1])
     varying = np.array(scaler.deviations) > 0
     coefficients = np.zeros((len(baseline), len(varying)))
     if not (learnable and varying.any()):
         return scaler, Linear(coefficients, np.array(baseline))
     features = array_to_vector(F.array(*compress(scaler.columns().values(), varying)))
-    solution = solve(examples.select(features.alias("features"), "label", "target"))
+    solution = solve(examples.select(features.alias("features"), "label", "target"), measured.deviations[-1])
     coefficients[:, varying] = solution.coefficients
     return scaler, Linear(coefficients, solution.intercepts)
 
@@ -58,8 +61,10 @@ class LogisticClassifier:
         return run_together([partial(self._fit_one, training) for training in trainings])
 
     def _fit_one(self, training: TrainingSet) -> Classifier:
-        tiers = training.tiers
-        scaler, estimator = _fit_scaled(training, partial(self._solve, training), [0.0] * len(tiers), len(tiers) > 1)
+        tiers, examples, inputs = training.tiers, training.examples(), training.pool.inputs
+        scaler, estimator = _fit_scaled(
+            examples, inputs, lambda rows, _: self._solve(training, rows), [0.0] * len(tiers), len(tiers) > 1
+        )
         return Classifier(self.name, scaler, estimator, tiers, "softmax")
 
     def _solve(self, training: TrainingSet, rows: DataFrame) -> Linear:
@@ -90,13 +95,12 @@ class RidgeRegressor:
 
     def _fit_one(self, training: TrainingSet) -> Regressor:
         lowest, highest = training.target_range
-        solve = partial(self._solve, training)
-        scaler, estimator = _fit_scaled(training, solve, [training.target_mean], lowest < highest)
+        examples, solve = training.examples(many_passes=False), partial(self._solve, training)
+        scaler, estimator = _fit_scaled(examples, training.pool.inputs, solve, [training.target_mean], lowest < highest)
         return Regressor(self.name, scaler, estimator)
 
-    def _solve(self, training: TrainingSet, rows: DataFrame) -> Linear:
+    def _solve(self, training: TrainingSet, rows: DataFrame, deviation: float) -> Linear:
         # MLlib penalises the mean error and divides the penalty by the target's deviation.
-        (deviation,) = rows.agg(F.stddev_pop("target")).first()
         fitted = LinearRegression(
             labelCol="target", solver="normal", regParam=self.penalty * deviation / training.size, standardization=False
         ).fit(rows)

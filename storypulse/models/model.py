@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storypulse.domain import CLASSIFICATION, PROBABILITY_COLUMNS, REGRESSION, TIERS
 from storypulse.functions.arrays import argmax
 from storypulse.functions.labels import feature_group, label_at
-from storypulse.models.estimators import Linear, Link, TreeEnsemble, to_probabilities
+from storypulse.models.estimators import Linear, Link, StoredForest, TreeEnsemble, to_probabilities
 from storypulse.models.training_set import TrainingSet
 from storypulse.operators.preparation import Scaler
 from storypulse.operators.reshape import small_frame
@@ -25,12 +25,12 @@ class Model(ABC):
 
     name: str
     scaler: Scaler
-    estimator: Linear | TreeEnsemble
+    estimator: Linear | TreeEnsemble | StoredForest
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the model's prediction columns to rows that hold its inputs."""
         vectors = rows.withColumn("_vector", self.scaler.vector())
-        scored = vectors.withColumn("_scores", self.estimator.scores("_vector"))
+        scored = self.estimator.with_scores(vectors, "_vector", "_scores")
         return self._interpret(scored).drop("_vector", "_scores")
 
     @abstractmethod
@@ -39,7 +39,7 @@ class Model(ABC):
     def importance(self, spark: SparkSession) -> DataFrame:
         """The inputs ranked by how much the model relies on them."""
         inputs = self.scaler.inputs
-        weights = dict(zip(inputs, self.estimator.importance(len(inputs)).tolist()))
+        weights = dict(zip(inputs, self.estimator.importance().tolist()))
         ranking = sorted(inputs, key=lambda feature: (-weights[feature], feature))
         rows = [(self.task, feature, self.name, weights[feature], place) for place, feature in enumerate(ranking, 1)]
         ranked = small_frame(spark, rows, "task string, feature string, model string, importance double, place int")

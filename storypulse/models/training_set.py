@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from storypulse.domain import MODEL_INPUTS, TIERS
 from storypulse.errors import NoTrainingDataError
 from storypulse.functions.labels import ordinal
-from storypulse.models.histograms import BINS
+from storypulse.models.histograms import MAX_BINS
 from storypulse.operators.preparation import balanced_weights
 from storypulse.operators.quantiles import order_statistics
 from storypulse.operators.reshape import long_form
-from storypulse.parallel import iterative_partitions
+from storypulse.parallel import iterative_partitions, run_together
 from storypulse.shipping import ship_package
 from storypulse.sources.scratch import checkpoint
 
@@ -31,48 +32,56 @@ _NO_FOLD = -1
 
 
 class Block(NamedTuple):
-    """A few Arrow batches of training rows, with each input reduced to its bin's number."""
+    """A few Arrow batches of one training set's rows, with each input reduced to its bin's number."""
 
     keys: np.ndarray
     bins: np.ndarray
-    folds: np.ndarray
     labels: np.ndarray
     targets: np.ndarray
 
 
 class BinnedRows(NamedTuple):
-    """Blocks, and the upper edge of each input's bins (inputs by ``BINS + 1``, padded with infinity).
+    """Blocks, and the upper edge of each input's bins (inputs by ``MAX_BINS + 1``, padded with infinity).
 
-    Trees make hundreds of passes with new state each time. An RDD keeps the blocks as ready NumPy
-    arrays between passes and spares each pass a query plan.
+    For several training sets, each element is a list with a block of each, and the edges have a first axis
+    for the sets. Trees make hundreds of passes with new state each time. An RDD keeps the blocks as ready
+    NumPy arrays between passes and spares each pass a query plan.
     """
 
     blocks: RDD
     edges: np.ndarray
 
+    def of(self, position: int) -> "BinnedRows":
+        """One of several training sets."""
+        return BinnedRows(self.blocks.map(itemgetter(position)), self.edges[position])
 
-def _pack_blocks(edges: Mapping[str, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
-        bins = np.column_stack([np.searchsorted(upper, rows[name].to_numpy()) for name, upper in edges.items()])
-        keys, *rest = [rows[name].to_numpy() for name in ("key", "fold", "tier_enc", "target")]
-        yield pa.record_batch({"block": [pickle.dumps(Block(keys.astype(np.uint64), bins.astype(np.uint8), *rest))]})
 
+class _Binning(NamedTuple):
+    """How a task turns rows of the pool into a block of one training set."""
 
-def _without_fold(fold: int | None, label_of_tier: np.ndarray, block: Block) -> Block:
-    kept = Block(*(part[block.folds != fold] for part in block))
-    return kept._replace(labels=label_of_tier[kept.labels])
+    held_out: int | None
+    edges: Mapping[str, np.ndarray]
+    label_of_tier: np.ndarray
 
+    def block(self, rows: pa.Table) -> Block:
+        rows = rows.filter(rows["fold"].to_numpy() != self.held_out)
+        bins = np.column_stack([np.searchsorted(upper, rows[name].to_numpy()) for name, upper in self.edges.items()])
+        keys, tiers, targets = [rows[name].to_numpy() for name in ("key", "tier_enc", "target")]
+        return Block(keys.astype(np.uint64), bins.astype(np.uint8), self.label_of_tier[tiers], targets)
 
-class TrainingPool:
-    """The inputs and targets of some rows. Use it in a ``with`` block, which frees its cache.
 
-    The rows are dealt out by a hash of their id and checkpointed, so every task has a random share
-    of them, and a lost executor's share is simply read again.
-    """
+def _pack_blocks(binnings: Sequence[_Binning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        yield pa.record_batch({"blocks": [pickle.dumps([binning.block(rows) for binning in binnings])]})
+
+
+class TrainingPool:
+    """The inputs and targets of some rows. Use it in a ``with`` block, which frees its caches."""
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, target: str = "log_notes"):
         fold = F.coalesce("fold", F.lit(_NO_FOLD)) if "fold" in rows.columns else F.lit(_NO_FOLD)
-        examples = rows.select(
+        self.inputs = list(inputs)
+        self.examples = rows.select(
             F.xxhash64("post_id").alias("key"),
             fold.cast("tinyint").alias("fold"),
             ordinal(F.col("tier")).cast("tinyint").alias("tier_enc"),
@@ -80,21 +89,30 @@ class TrainingPool:
             *inputs,
         )
         extent = [F.min("target").alias("lowest"), F.max("target").alias("highest"), F.sum("target").alias("total")]
-        self._cells = examples.groupBy("fold", "tier_enc").agg(F.count("*").alias("size"), *extent).collect()
-        size = sum(cell.size for cell in self._cells)
-        partitions = iterative_partitions(rows.sparkSession, size, _LEAST_ROWS_PER_TASK)
-
-        self.inputs = list(inputs)
-        self.examples = checkpoint(examples.repartition(partitions, "key").sortWithinPartitions("key"))
-        self._binned: BinnedRows | None = None
-        self._binning = threading.Lock()
+        self._cells = self.examples.groupBy("fold", "tier_enc").agg(F.count("*").alias("size"), *extent).collect()
+        self._dealt: DataFrame | None = None
+        self._binned: dict[tuple, BinnedRows] = {}
+        self._dealing, self._binning = threading.Lock(), threading.Lock()
 
     def __enter__(self) -> "TrainingPool":
         return self
 
     def __exit__(self, *error) -> None:
-        if self._binned is not None:
-            self._binned.blocks.unpersist()
+        for binned in self._binned.values():
+            binned.blocks.unpersist()
+
+    def dealt(self) -> DataFrame:
+        """The examples as laid out for learners that make many passes.
+
+        They are dealt out by a hash of their id and checkpointed, so every task has a random share
+        of them, and a lost executor's share is simply read again.
+        """
+        with self._dealing:
+            if self._dealt is None:
+                size = sum(cell.size for cell in self._cells)
+                partitions = iterative_partitions(self.examples.sparkSession, size, _LEAST_ROWS_PER_TASK)
+                self._dealt = checkpoint(self.examples.repartition(partitions, "key").sortWithinPartitions("key"))
+        return self._dealt
 
     def training_set(self, held_out: int | None = None) -> "TrainingSet":
         """All the rows, or all but those of one fold."""
@@ -107,27 +125,25 @@ class TrainingPool:
         extremes = min(cell.lowest for cell in cells), max(cell.highest for cell in cells)
         return TrainingSet(self, held_out, sizes, extremes, sum(cell.total for cell in cells) / sum(sizes.values()))
 
-    def binned(self) -> BinnedRows:
-        """The rows with each input cut into bins of about equal size. No target has a say in the bins."""
+    def binned(self, trainings: Sequence["TrainingSet"], bins: int) -> BinnedRows:
+        """The training sets' rows, with each input cut into at most ``bins`` bins by that set's own values."""
+        if not 2 <= bins <= MAX_BINS:
+            raise ValueError(f"Inputs can be cut into 2 to {MAX_BINS} bins.")
+        request = bins, *(training.held_out for training in trainings)
         with self._binning:
-            if self._binned is None:
+            if request not in self._binned:
                 ship_package(self.examples.sparkSession)
-                edges = self._bin_edges()
-                packed = self.examples.mapInArrow(partial(_pack_blocks, dict(zip(self.inputs, edges))), "block binary")
-                blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+                edges = np.array(run_together([partial(training.bin_edges, bins) for training in trainings]))
+                binnings = [
+                    _Binning(training.held_out, dict(zip(self.inputs, own)), training.label_of_tier)
+                    for training, own in zip(trainings, edges)
+                ]
+                packed = self.dealt().mapInArrow(partial(_pack_blocks, binnings), "blocks binary")
+                blocks = packed.rdd.map(lambda row: pickle.loads(row.blocks)).persist(StorageLevel.MEMORY_AND_DISK)
                 blocks.checkpoint()
                 blocks.count()
-                self._binned = BinnedRows(blocks, edges)
-        return self._binned
-
-    def _bin_edges(self) -> np.ndarray:
-        ranks = F.expr(f"transform(sequence(1, {BINS - 1}), step -> (n - 1) * step div {BINS})")
-        values = long_form(self.examples, [], self.inputs)
-        found = order_statistics(values, "value", ranks, ["feature"], few_groups=True)
-        edges = np.full((len(self.inputs), BINS + 1), np.inf)
-        for name, upper in found.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect():
-            edges[self.inputs.index(name), : len(upper)] = upper
-        return edges
+                self._binned[request] = BinnedRows(blocks, edges)
+        return self._binned[request]
 
 
 @dataclass(frozen=True)
@@ -155,15 +171,22 @@ class TrainingSet:
         """For each label, the row weight that makes all tiers count equally."""
         return list(balanced_weights(self.tier_sizes).values())
 
-    def examples(self) -> DataFrame:
-        """The rows' inputs, ``label`` and ``target``."""
-        kept = self.pool.examples.where(~F.col("fold").eqNullSafe(self.held_out))
-        return kept.withColumn("label", F.lit(self._label_of_tier().tolist())[F.col("tier_enc")])
-
-    def binned(self) -> BinnedRows:
-        """The rows as blocks, in the pool's bins."""
-        blocks, edges = self.pool.binned()
-        return BinnedRows(blocks.map(partial(_without_fold, self.held_out, self._label_of_tier())), edges)
-
-    def _label_of_tier(self) -> np.ndarray:
+    @property
+    def label_of_tier(self) -> np.ndarray:
+        """The label of each tier that occurs, by its position among all tiers."""
         return np.cumsum([tier in self.tier_sizes for tier in TIERS], dtype=np.int8) - 1
+
+    def examples(self, many_passes: bool = True) -> DataFrame:
+        """The rows' inputs, ``label`` and ``target``. For a pass or two they are read where they lie."""
+        kept = (self.pool.dealt() if many_passes else self.pool.examples).where(~F.col("fold").eqNullSafe(self.held_out))
+        return kept.withColumn("label", F.lit(self.label_of_tier.tolist())[F.col("tier_enc")])
+
+    def bin_edges(self, bins: int) -> np.ndarray:
+        """The upper edges of bins of about equal size. Neither a target nor a held-out row has a say in them."""
+        inputs = self.pool.inputs
+        ranks = F.expr(f"transform(sequence(1, {bins - 1}), step -> (n - 1) * step div {bins})")
+        found = order_statistics(long_form(self.examples(), [], inputs), "value", ranks, ["feature"], few_groups=True)
+        edges = np.full((len(inputs), MAX_BINS + 1), np.inf)
+        for name, upper in found.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect():
+            edges[inputs.index(name), : len(upper)] = upper
+        return edges

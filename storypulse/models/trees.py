@@ -9,7 +9,7 @@ from typing import Protocol
 
 import numpy as np
 
-from storypulse.models.histograms import BINS, Splits
+from storypulse.models.histograms import MAX_BINS, Splits
 
 _LEVELS_PER_SWEEP = 3
 
@@ -79,7 +79,7 @@ class Grove:
     def of_leaves(cls, key: np.ndarray, root: np.ndarray, depth: np.ndarray, sums: np.ndarray) -> "Grove":
         """Nodes that have not been split."""
         count = len(key)
-        unsplit = np.zeros(count, np.int16), np.full(count, BINS, np.uint8), np.arange(count)
+        unsplit = np.zeros(count, np.int16), np.full(count, MAX_BINS, np.uint8), np.arange(count)
         return cls(key, root.astype(np.int16), depth.astype(np.int16), sums, *unsplit, np.zeros(count, np.float32))
 
     @classmethod
@@ -100,6 +100,12 @@ class Grove:
         """Which nodes have no children."""
         return self.left == np.arange(len(self))
 
+    def places(self, nodes: np.ndarray) -> np.ndarray:
+        """For every node its position among ``nodes``, or -1."""
+        places = np.full(len(self), -1, dtype=np.int32)
+        places[nodes] = np.arange(len(nodes))
+        return places
+
     def split(self, frontier: np.ndarray, tried: np.ndarray, splits: Splits) -> np.ndarray:
         """Apply the splits found for the ``frontier`` nodes among their ``tried`` inputs; return the new nodes."""
         self.sums[frontier[splits.node]] = splits.total
