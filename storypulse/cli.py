@@ -6,18 +6,22 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse import plans
+from storypulse.domain import TIERS
 from storypulse.jobs import handoff
 from storypulse.jobs.comparison import publish_comparison
-from storypulse.jobs.dashboard import publish_dashboard
+from storypulse.jobs.dashboard import explore_posts, publish_dashboard
 from storypulse.jobs.end_to_end import run_all
-from storypulse.jobs.features import build_features
+from storypulse.jobs.features import Enrichment, build_features
 from storypulse.jobs.ingest import ingest_posts, upsert_posts
-from storypulse.jobs.scoring import score_drafts
+from storypulse.jobs.names import study_names
+from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
 from storypulse.jobs.training import train_and_score
+from storypulse.operators.dashboard import PAGE_SIZE, PageOrder
 from storypulse.session import build_session
 from storypulse.streaming.file_streams import Pacing
 from storypulse.streaming.monitoring import start_accuracy_monitor
@@ -28,10 +32,13 @@ JOBS = {
     "ingest": ingest_posts,
     "upsert": upsert_posts,
     "enrich": build_features,
+    "names": study_names,
     "train": train_and_score,
     "compare": publish_comparison,
     "dashboard": publish_dashboard,
     "score": score_drafts,
+    "score-text": score_measured_drafts,
+    "best-times": suggest_posting_times,
     "run-all": run_all,
     "export-features": handoff.export_features,
     "export-predictions": handoff.export_predictions,
@@ -58,8 +65,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _parser() -> argparse.ArgumentParser:
-    """Each location that a job requires becomes an option of the same name."""
+    """Each location that a job takes, and each setting of enrichment, becomes an option of the same name."""
     parser = argparse.ArgumentParser(prog="storypulse", description="Analyse and predict engagement with text posts.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,8 +78,14 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, *parameters = inspect.signature(job).parameters.values()
-        for location in (parameter for parameter in parameters if parameter.default is parameter.empty):
-            command.add_argument(f"--{location.name.replace('_', '-')}", required=True)
+        for parameter in parameters:
+            if parameter.name.endswith(("_dir", "_location")):
+                command.add_argument(_flag(parameter.name), required=parameter.default is parameter.empty)
+            elif parameter.name == "entity_opening":
+                command.add_argument(_flag(parameter.name), type=int)
+            elif parameter.name == "enrichment":
+                for setting in fields(Enrichment):
+                    command.add_argument(_flag(setting.name), type=int, default=setting.default)
         if name in STREAMS:
             command.add_argument("--interval", help='keep running at this pace, such as "1 minute"')
             command.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch)
@@ -77,7 +94,6 @@ def _parser() -> argparse.ArgumentParser:
         settings = {"dest": parameter, "const": value, "default": argparse.SUPPRESS, "help": meaning}
         commands.choices[command].add_argument(flag, action="store_const", **settings)
 
-    switch("enrich", "--whole-text-entities", "entity_opening", None, "count names in whole texts, not in openings")
     switch("train", "--no-folds", "with_folds", False, "skip cross-validation")
     switch("run-all", "--restart", "resume", False, "also rerun the jobs that have finished")
 
@@ -85,7 +101,16 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="a name that `queries` lists")
     query.add_argument("--data-dir", required=True)
-    query.add_argument("--output-dir", help="a new folder for the result as Parquet; else its first rows are shown")
+
+    explore = commands.add_parser("explore", help=explore_posts.__doc__, argument_default=argparse.SUPPRESS)
+    explore.add_argument("--predictions-location", required=True)
+    explore.add_argument("--tiers", nargs="*", choices=TIERS)
+    explore.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    explore.add_argument("--correct", action=argparse.BooleanOptionalAction)
+    explore.add_argument("--order", type=PageOrder, metavar="|".join(order.value for order in PageOrder))
+    explore.add_argument("--size", type=int)
+    for command in (query, explore):
+        command.add_argument("--output-dir", default=None, help="a new folder for the result; else rows are shown")
     return parser
 
 
@@ -102,13 +127,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session(master)
     if command in JOBS:
+        if "enrichment" in inspect.signature(JOBS[command]).parameters:
+            options["enrichment"] = Enrichment(*(options.pop(setting.name) for setting in fields(Enrichment)))
         JOBS[command](spark, **options)
     elif command in STREAMS:
         pacing = Pacing(options.pop("interval"), options.pop("files_per_batch"))
         STREAMS[command](spark, **options, pacing=pacing).awaitTermination()
+    elif command == "explore":
+        output_dir = options.pop("output_dir")
+        _deliver(explore_posts(spark, **options), output_dir, options.get("size", PAGE_SIZE))
+    else:
+        _deliver(named_queries()[options["name"]](spark, options["data_dir"]), options["output_dir"])
+
+
+def _deliver(result: DataFrame, output_dir: str | None, shown_rows: int = 20) -> None:
+    if output_dir:
+        result.write.parquet(output_dir)
     else:
-        result = named_queries()[options["name"]](spark, options["data_dir"])
-        if options["output_dir"]:
-            result.write.parquet(options["output_dir"])
-        else:
-            result.show(truncate=60)
+        result.show(shown_rows, truncate=60)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storypulse.functions.arrays import let
 from storypulse.functions.text import text_or_empty
 
 # Titles announce a person. The other cues are words of the name itself, strongest first.
@@ -24,16 +23,6 @@ _AFTER_TITLE = rf"\. (?<=(?<!{_LETTER}){_TITLE}\. )"
 _INSIDE_SENTENCE = rf" (?=\p{{Lu}})(?<=[{_LETTER},] )"
 _NAME_IN_CONTEXT = f"(?:{_AFTER_TITLE}|{_INSIDE_SENTENCE})?{_NAME}"
 
-# The word or mark on either side of a name, looked for within this many characters.
-_NEIGHBOUR_REACH = 24
-_NEIGHBOUR_BEFORE = r"(\p{L}++|\S)\s*+\z"
-_NEIGHBOUR_AFTER = r"\A\s*+(\p{L}++|\S)"
-_ENDS_IN_TITLE = rf"{_AFTER_TITLE}\z"
-_ENDS_MID_SENTENCE = r"[\p{L},] \z"
-
-# Every candidate has exactly one of these clues.
-TITLED_CLUE, INSIDE_CLUE, OPENING_CLUE = "place titled", "place inside", "place opening"
-
 
 def candidate_names(text: Column) -> Column:
     """Runs of capitalised words in text order, as ``struct<entity, titled, mid_sentence>``."""
@@ -65,26 +54,3 @@ def entity_mentions(text: Column, listed_label: Callable[[Column], Column]) -> C
         return F.struct(name.entity.alias("entity"), label.alias("label"))
 
     return F.filter(F.transform(candidate_names(text), typed), lambda mention: mention.label.isNotNull())
-
-
-def name_clues(text: Column) -> Column:
-    """The candidate names as ``struct<entity, clues>``: strings that describe a name's form and neighbours."""
-    text = text_or_empty(text)
-
-    def describe(name: Column, before: Column, after: Column) -> Column:
-        length = F.when(name.contains(" "), "long").otherwise("single")
-        before = F.right(before, F.lit(_NEIGHBOUR_REACH))
-        place = F.when(before.rlike(_ENDS_IN_TITLE), "titled").when(before.rlike(_ENDS_MID_SENTENCE), "inside")
-        clues = {
-            "place": place.otherwise("opening"),
-            "before": F.regexp_extract(before, _NEIGHBOUR_BEFORE, 1),
-            "after": F.regexp_extract(F.left(after, F.lit(_NEIGHBOUR_REACH)), _NEIGHBOUR_AFTER, 1),
-            "shape": F.concat_ws(" ", length, F.when(~name.rlike(r"\p{Ll}"), "capitals")),
-            "first": F.concat_ws(" ", length, F.substring_index(name, " ", 1)),
-            "last": F.concat_ws(" ", length, F.substring_index(name, " ", -1)),
-        }
-        labelled = [F.concat(F.lit(f"{kind} "), clue) for kind, clue in clues.items()]
-        return F.struct(name.alias("entity"), F.array(*labelled).alias("clues"))
-
-    names = F.regexp_extract_all(text, F.lit(_NAME), 0)
-    return let(F.split(text, _NAME), lambda gaps: F.transform(names, lambda n, at: describe(n, gaps[at], gaps[at + 1])))

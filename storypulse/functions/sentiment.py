@@ -18,6 +18,7 @@ from storypulse.functions.text import (
     count_char,
     is_all_capitals,
     sentence_pieces,
+    sentences,
     text_or_empty,
 )
 
@@ -148,15 +149,38 @@ def sentiment_scores(text: Column, entry_of: EntryOf) -> Column:
     return let(let(let(_tokens(text), measure), weigh), share)
 
 
+def _compound_of(text: Column, entry_of: EntryOf) -> Column:
+    return _compound(let(_tokens(text), lambda tokens: _valences(tokens, entry_of)), _emphasis(text))
+
+
+def whole_arc(text: Column, entry_of: EntryOf, segments: int) -> Column:
+    """The number of ``sentences`` and the ``compound`` score of each segment; null with fewer sentences than those.
+
+    Every sentence counts: of ``n``, number ``i`` belongs to segment ``floor(segments * i / n)``, both from 0.
+    """
+
+    def cut(found: Column) -> Column:
+        def start(segment: Column) -> Column:
+            return F.ceil(segment * F.size(found) / segments).cast("int")
+
+        def run(segment: Column) -> Column:
+            return F.slice(found, start(segment) + 1, start(segment + 1) - start(segment))
+
+        return F.when(F.size(found) >= segments, F.transform(literal_array(range(segments)), run))
+
+    def score(run: Column) -> Column:
+        compound = let(F.array_join(run, " "), lambda joined: _compound_of(joined, entry_of))
+        return F.struct(F.size(run).alias("sentences"), compound.alias("compound"))
+
+    return F.transform(let(sentences(text), cut), score)
+
+
 def sentiment_arc(text: Column, entry_of: EntryOf, segments: int) -> Column:
     """The compound scores of equally long runs of sentences; null with fewer sentences than runs.
 
     Sentences left over after the last full run belong to no segment.
     """
 
-    def compound(segment: Column) -> Column:
-        return _compound(let(_tokens(segment), lambda tokens: _valences(tokens, entry_of)), _emphasis(segment))
-
     def cut(pieces: Column) -> Column:
         length = F.floor(F.size(pieces) / segments).cast("int")
         runs = F.transform(
@@ -165,4 +189,4 @@ def sentiment_arc(text: Column, entry_of: EntryOf, segments: int) -> Column:
         )
         return F.when(length > 0, runs)
 
-    return F.transform(let(sentence_pieces(text), cut), compound)
+    return F.transform(let(sentence_pieces(text), cut), lambda segment: _compound_of(segment, entry_of))

@@ -178,7 +178,8 @@ class TrainingSet:
 
     def examples(self, many_passes: bool = True) -> DataFrame:
         """The rows' inputs, ``label`` and ``target``. For a pass or two they are read where they lie."""
-        kept = (self.pool.dealt() if many_passes else self.pool.examples).where(~F.col("fold").eqNullSafe(self.held_out))
+        examples = self.pool.dealt() if many_passes else self.pool.examples
+        kept = examples.where(~F.col("fold").eqNullSafe(self.held_out))
         return kept.withColumn("label", F.lit(self.label_of_tier.tolist())[F.col("tier_enc")])
 
     def bin_edges(self, bins: int) -> np.ndarray:

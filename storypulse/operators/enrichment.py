@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storypulse.domain import SENTIMENT_SCORES, STYLE_FEATURES
 from storypulse.functions.labels import sentiment_label
 from storypulse.functions.text import opens_with_speech, sentences, style
-from storypulse.operators.entities import OPENING_LENGTH, with_entity_count
+from storypulse.operators.entities import with_entity_count
 from storypulse.operators.lookup import WordList
 from storypulse.operators.reshape import unpack
 from storypulse.operators.sentiment import with_sentiment
@@ -20,7 +20,7 @@ def with_style(posts: DataFrame) -> DataFrame:
 
 
 def with_text_features(
-    posts: DataFrame, words: WordList, names: WordList, entity_opening: int | None = OPENING_LENGTH
+    posts: DataFrame, words: WordList, names: WordList, entity_opening: int | None = None
 ) -> DataFrame:
     """Add style, sentiment and the number of names, all in one pass over the texts."""
     scored = with_sentiment(with_style(posts), words)

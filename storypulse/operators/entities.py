@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from storypulse.domain import REPORTED_ENTITY_LABELS
 from storypulse.functions.entities import candidate_names, entity_mentions
-from storypulse.functions.numeric import pearson
+from storypulse.functions.numeric import pearson, ratio_or_zero
 from storypulse.operators.lookup import MAX_INLINE_ENTRIES, WordList
+from storypulse.operators.quantiles import engagement_summary
+from storypulse.operators.ranking import with_place
 from storypulse.operators.reshape import ranked_within
 
-# The entity_count feature is defined over a story's opening, this many characters long.
+# Names are found in whole texts by default. The reports on how stories open look at this many characters.
 OPENING_LENGTH = 1000
 
 
@@ -32,7 +34,7 @@ def with_entities(posts: DataFrame, names: WordList, opening: int | None = None)
     return names.annotate(posts, "entities", keys, lambda label_of: entity_mentions(text, label_of))
 
 
-def with_entity_count(posts: DataFrame, names: WordList, opening: int | None = OPENING_LENGTH) -> DataFrame:
+def with_entity_count(posts: DataFrame, names: WordList, opening: int | None = None) -> DataFrame:
     """Add ``entity_count``, the number of mentions of any label."""
     return with_entities(posts, names, opening).withColumn("entity_count", F.size("entities")).drop("entities")
 
@@ -65,3 +67,43 @@ def mention_density(posts: DataFrame) -> DataFrame:
         F.avg(count).alias("mean_entities"),
         pearson(count, F.col("note_count")).alias("r_note_count"),
     )
+
+
+def name_statistics(posts: DataFrame) -> DataFrame:
+    """Every name's mentions, the posts that hold it with their median engagement, and its place within its label."""
+    name = ["label", "entity"]
+    per_post = mentions(posts, ["post_id", "note_count"]).groupBy("post_id", "note_count", *name).count()
+    summary = engagement_summary(per_post, name, F.sum("count").alias("mentions"))
+    placed = with_place(summary, "label", [F.desc("mentions"), F.asc("entity")])
+    return placed.select(*name, "mentions", "posts", "median_notes", "place")
+
+
+def finder_scores(posts: DataFrame, finders: Sequence[str], gazetteer: DataFrame) -> DataFrame:
+    """Precision, recall and F1 per finder and label, for the names that the gazetteer lists and for the others.
+
+    ``posts`` has the labelled ``mentions`` and, under each finder's name, its entities. Within a post, a name
+    labelled ``a`` times and found ``b`` times makes ``min(a, b)`` hits.
+    """
+
+    def tagged(column: str) -> Column:
+        return F.transform(column, lambda one: F.struct(F.lit(column).alias("source"), one.entity, one.label))
+
+    def count_of(source: str) -> Column:
+        return F.count_if(F.col("source") == source).alias(source)
+
+    sources = ["mentions", *finders]
+    sightings = posts.select("post_id", F.inline(F.concat(*map(tagged, sources))).alias("source", "entity", "label"))
+    complete = sightings.dropna(subset=["entity", "label"])
+    per_post = complete.groupBy("post_id", "entity", "label").agg(*map(count_of, sources))
+    tallies = {"labelled": F.col("mentions"), "found": F.col("found"), "hits": F.least("mentions", "found")}
+    totals = (
+        per_post.unpivot(["entity", "label", "mentions"], list(finders), "finder", "found")
+        .groupBy("finder", "label", "entity")
+        .agg(*[F.sum(tally).alias(name) for name, tally in tallies.items()])
+        .join(gazetteer.select("entity", F.lit(True).alias("listed")), "entity", "left")
+        .groupBy("finder", "label", F.col("listed").isNotNull().alias("listed"))
+        .agg(*[F.sum(name).alias(name) for name in tallies])
+    )
+    labelled, found, hits = map(F.col, tallies)
+    wholes = {"precision": found, "recall": labelled, "f1": (labelled + found) / 2}
+    return totals.withColumns({name: ratio_or_zero(hits, whole) for name, whole in wholes.items()})

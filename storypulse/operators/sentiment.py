@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.domain import ARC_SEGMENTS, SENTIMENTS, TIERS
 from storypulse.functions.labels import label_at
 from storypulse.functions.numeric import finite
-from storypulse.functions.sentiment import lookup_keys, sentiment_arc, sentiment_scores
-from storypulse.operators.joins import with_overall
-from storypulse.operators.lookup import MAX_INLINE_ENTRIES, WordList
+from storypulse.functions.sentiment import lookup_keys, sentiment_arc, sentiment_scores, whole_arc
+from storypulse.operators.joins import with_group_summary, with_overall
+from storypulse.operators.lookup import MAX_INLINE_ENTRIES, ValueOf, WordList
 from storypulse.operators.quantiles import medians
 from storypulse.operators.reshape import complete, unpack
 from storypulse.operators.statistics import histogram
+from storypulse.sources.scratch import materialize
 
 
 def sentiment_words(lexicon: DataFrame, modifiers: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> WordList:
@@ -34,10 +35,30 @@ def with_sentiment(posts: DataFrame, words: WordList) -> DataFrame:
     return unpack(scored, "_scores")
 
 
-def with_arc(posts: DataFrame, words: WordList, segments: int = len(ARC_SEGMENTS)) -> DataFrame:
-    """Add ``arc``, the compound score of consecutive segments of ``text``; null for short texts."""
+def with_arc(
+    posts: DataFrame, words: WordList, segments: int = len(ARC_SEGMENTS), equal_runs: bool = False
+) -> DataFrame:
+    """Add ``arc``, the compound score of consecutive segments of the whole ``text``; null for short texts.
+
+    With ``equal_runs`` all segments have the same number of sentences, and those left over at the end go unscored.
+    """
     text = F.col("text")
-    return words.annotate(posts, "arc", lookup_keys(text), lambda entry_of: sentiment_arc(text, entry_of, segments))
+
+    def arc(entry_of: ValueOf) -> Column:
+        return sentiment_arc(text, entry_of, segments) if equal_runs else whole_arc(text, entry_of, segments).compound
+
+    return words.annotate(posts, "arc", lookup_keys(text), arc)
+
+
+def arc_segments(tiered: DataFrame, words: WordList) -> DataFrame:
+    """A row per segment of each story that has an arc, with the mean score of that segment in the story's tier."""
+    text, by = F.col("text"), ["tier", "segment"]
+    arcs = words.annotate(tiered, "arc", lookup_keys(text), lambda lookup: whole_arc(text, lookup, len(ARC_SEGMENTS)))
+    points = arcs.select("post_id", "tier", F.posexplode_outer("arc").alias("at", "point")).dropna(subset="at")
+    names = (F.col("at") + 1).alias("segment"), label_at(F.col("at"), ARC_SEGMENTS).alias("segment_name")
+    segments = materialize(points.select("post_id", *names, "point.*", "tier"), "arc-segments")
+    means = segments.groupBy(*by).agg(F.avg("compound").alias("tier_mean"))
+    return with_group_summary(segments, means, by).select(*segments.columns, "tier_mean")
 
 
 def mean_arc_by_tier(posts: DataFrame) -> DataFrame:

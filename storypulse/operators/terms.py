@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,22 @@ from storypulse.functions.terms import term_counts, word_tokens, words_and_pairs
 from storypulse.operators.lookup import MAX_INLINE_ENTRIES, ValueOf, WordList
 from storypulse.operators.reshape import union_all
 from storypulse.parallel import fits_one_wave
-from storypulse.sources.scratch import checkpoint
+from storypulse.sources.scratch import checkpoint, materialize
 
 # How much longer than the vocabulary its shortlist is, and each task's summary.
 _SHORTLIST_PER_TERM = 10
 _COUNTERS_PER_TERM = 100
 
 
+@dataclass(frozen=True)
+class VocabularyLimits:
+    """How many terms a vocabulary has, and in how few and how many documents each may occur."""
+
+    size: int = 1500
+    min_documents: int = 5
+    max_document_percent: int = 85
+
+
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """MLlib's English stop words as a stop-word table, cut as texts are, so that "aren't" stops "aren"."""
     listed = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english")))
@@ -52,13 +62,21 @@ def with_terms(posts: DataFrame, stops: WordList) -> DataFrame:
     return with_pairs(with_content_words(posts, stops))
 
 
+def stored_documents(posts: DataFrame, stops: WordList, *keep: str) -> DataFrame:
+    """The ``terms`` of each text for work that reads them more than once: the texts are tokenised here, once."""
+    return with_pairs(materialize(with_content_words(posts, stops).select(*keep, "content_words"), "content-words"))
+
+
 def counted_terms(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per document and distinct ``term``, with its ``occurrences``. Nothing is shuffled."""
     return documents.select(*keep, F.inline(term_counts(F.col("terms"))))
 
 
 def choose_vocabulary(
-    documents: DataFrame, size: int = 1500, min_documents: int = 5, max_document_percent: int = 85
+    documents: DataFrame,
+    size: int = VocabularyLimits.size,
+    min_documents: int = VocabularyLimits.min_documents,
+    max_document_percent: int = VocabularyLimits.max_document_percent,
 ) -> DataFrame:
     """The ``size`` most frequent terms that are neither rare nor in nearly every document.
 
@@ -97,7 +115,7 @@ def _shortlist(documents: DataFrame, length: int, counters: int) -> tuple[DataFr
     return leaders.select("term"), math.inf if ceiling is None else ceiling
 
 
-def term_matrix(documents: DataFrame, *keep: str, size: int = 1500) -> DataFrame:
+def term_matrix(documents: DataFrame, *keep: str, size: int = VocabularyLimits.size) -> DataFrame:
     """The documents' raw counts over their own vocabulary, one row per non-zero cell."""
     vocabulary = choose_vocabulary(documents, size).select("term", "term_index")
     cells = counted_terms(documents, *keep).join(F.broadcast(vocabulary), "term")

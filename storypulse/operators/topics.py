@@ -1,7 +1,8 @@
 """Topics learned from the terms of posts by latent Dirichlet allocation."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -13,13 +14,16 @@ from storypulse.domain import SEED
 from storypulse.functions.arrays import argmax, array_sum, literal_array, literal_map
 from storypulse.operators.quantiles import engagement_summary
 from storypulse.operators.reshape import collect_at_most, ranked_within, small_frame
-from storypulse.operators.terms import choose_vocabulary
-from storypulse.parallel import iterative_partitions
+from storypulse.operators.terms import VocabularyLimits, choose_vocabulary
+from storypulse.parallel import run_together
 from storypulse.sources import files
-from storypulse.sources.scratch import materialize
+from storypulse.sources.scratch import checkpoint, materialize
+
+TOPICS = 8
 
 _LDA, _VOCABULARY = "lda", "vocabulary.json"
 _MAX_TOPICS = 10_000
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _TASKS_FOR_FEW_ROWS = 1_000, 100_000, 8
 _WEIGHTS_SCHEMA = "topic int, term string, term_index int, weight double"
 
 
@@ -73,17 +77,50 @@ class TopicModel:
         return cls(stored["topics"], tuple(stored["terms"]), lda)
 
 
-def fit_topic_model(
-    documents: DataFrame, topics: int = 8, passes: int = 20, updates_per_pass: int = 2, seed: int = SEED
-) -> TopicModel:
-    """Choose a vocabulary from ``terms`` and fit topics by online variational Bayes, both priors ``1 / topics``."""
-    chosen = choose_vocabulary(documents).orderBy("term_index").select("term").collect()
+def _dealt_by_content(counts: DataFrame) -> DataFrame:
+    """Lay the rows out in a way that depends on nothing but their contents, since MLlib samples them by position.
+
+    The copies of one row travel as a number and are dealt over consecutive partitions, so they cannot crowd one.
+    """
+    digest, copies = F.xxhash64(F.unwrap_udt("_counts")).alias("digest"), F.col("copies")
+    distinct = counts.groupBy(digest).agg(F.first("_counts").alias("_counts"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "term-counts")
+    (rows,) = distinct.agg(F.sum(copies)).first()
+    partitions = max(min(rows // _LEAST_ROWS_PER_TASK + 1, _TASKS_FOR_FEW_ROWS), rows // _MOST_ROWS_PER_TASK + 1)
+    shares = distinct.withColumn("share", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(partitions)))))
+    dealt = shares.repartitionById(partitions, (F.col("digest") % partitions + F.col("share")).cast("int"))
+    repeats = (F.floor((copies - F.col("share")) / partitions) + 1).cast("int")
+    return checkpoint(dealt.sortWithinPartitions("digest").withColumn("copy", F.explode(F.sequence(F.lit(1), repeats))))
+
+
+def fit_topic_models(
+    documents: DataFrame,
+    topic_counts: Sequence[int],
+    limits: VocabularyLimits = VocabularyLimits(),
+    passes: int = 20,
+    updates_per_pass: int = 2,
+    seed: int = SEED,
+) -> list[TopicModel]:
+    """Choose one vocabulary from ``terms`` and fit a model of each size by online variational Bayes.
+
+    Both priors are one over the number of topics. The result does not depend on how the documents are partitioned
+    or ordered. They are read more than once, so store them first if their terms are costly to find.
+    """
+    chosen = choose_vocabulary(documents, **asdict(limits)).orderBy("term_index").select("term").collect()
     vocabulary = tuple(row.term for row in chosen)
     if not vocabulary:
-        return TopicModel(topics, vocabulary, None)
+        return [TopicModel(topics, vocabulary, None) for topics in topic_counts]
+    counts = _dealt_by_content(_with_counts(documents, vocabulary))
+    fits = run_together([partial(_fit_lda, counts, topics, passes, updates_per_pass, seed) for topics in topic_counts])
+    return [TopicModel(topics, vocabulary, lda) for topics, lda in zip(topic_counts, fits)]
+
+
+def fit_topic_model(documents: DataFrame, topics: int = TOPICS, **settings) -> TopicModel:
+    """A single model, with the ``settings`` of :func:`fit_topic_models`."""
+    return fit_topic_models(documents, [topics], **settings)[0]
+
 
-    counts = materialize(_with_counts(documents, vocabulary).select("_counts"), "term-counts")
-    partitions = iterative_partitions(counts.sparkSession, counts.count(), least_rows=1000)
+def _fit_lda(counts: DataFrame, topics: int, passes: int, updates_per_pass: int, seed: int) -> LocalLDAModel:
     lda = LDA(
         featuresCol="_counts",
         topicDistributionCol="_mixture",
@@ -97,7 +134,7 @@ def fit_topic_model(
         # Each update sees a large share of the corpus, so early ones need next to no damping.
         learningOffset=1.0,
     )
-    return TopicModel(topics, vocabulary, lda.fit(counts.repartition(partitions)))
+    return lda.fit(counts)
 
 
 def topic_names(topic_labels: DataFrame) -> dict[int, str]:

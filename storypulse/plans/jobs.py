@@ -3,19 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse.jobs.end_to_end import run_all
-from storypulse.jobs.features import build_features
+from storypulse.jobs.features import FEATURE_TABLE, TOPIC_MODEL, Enrichment, build_features
 from storypulse.jobs.handoff import export_features, export_predictions
-from storypulse.jobs.scoring import score_drafts
+from storypulse.jobs.names import study_names
+from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
 from storypulse.jobs.training import train_and_compare, train_and_save, train_and_score
-from storypulse.sources import csv_files
+from storypulse.operators.entities import OPENING_LENGTH
+from storypulse.sources import csv_files, files
 from storypulse.sources.scratch import new_folder
 from storypulse.sources.tables import Tables
 
+# These settings make entity_count the number of names with which a story opens.
+_NAMES_IN_OPENINGS = Enrichment(entity_opening=OPENING_LENGTH)
+
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw posts into the feature table and the study's reports; return the table."""
     posts = Tables(spark, data_dir).location("posts")
-    return build_features(spark, posts, data_dir, new_folder(spark, "enrichment"))
+    return build_features(spark, posts, new_folder(spark, "enrichment"), data_dir, _NAMES_IN_OPENINGS)
+
+
+def enrich_posts_alone(spark: SparkSession, data_dir: str, enrichment: Enrichment = Enrichment()) -> DataFrame:
+    """Build the feature table and the study's reports from nothing but posts, with the built-in word lists."""
+    posts = Tables(spark, data_dir).location("posts")
+    return build_features(spark, posts, new_folder(spark, "enrichment"), enrichment=enrichment)
+
+
+def entity_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name in the whole texts of the current posts: its mentions, posts, their engagement and its rank."""
+    return study_names(spark, Tables(spark, data_dir).location("posts"), new_folder(spark, "names"), data_dir)
 
 
 def train_and_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +48,31 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the best models, then predict each draft's tier and note count from the saved files."""
     tables, models_dir = Tables(spark, data_dir), new_folder(spark, "models")
     train_and_save(spark, tables.location("post_features"), models_dir)
-    return score_drafts(spark, models_dir, tables.location("scoring_requests"), data_dir, new_folder(spark, "scoring"))
+    return score_drafts(spark, models_dir, tables.location("scoring_requests"), new_folder(spark, "scoring"), data_dir)
+
+
+def score_drafts_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn topics and models from raw posts, then give each draft's tier chances from its own names and topic."""
+    tables = Tables(spark, data_dir)
+    study_dir, models_dir = new_folder(spark, "enrichment"), new_folder(spark, "models")
+    build_features(spark, tables.location("posts"), study_dir, data_dir)
+    train_and_save(spark, files.child(study_dir, FEATURE_TABLE), models_dir)
+    topic_model, requests = files.child(study_dir, TOPIC_MODEL), tables.location("scoring_requests")
+    return score_measured_drafts(spark, models_dir, topic_model, requests, new_folder(spark, "scoring"), data_dir)
+
+
+def best_posting_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the best models, then find the weekday and hour at which each draft is expected to do best."""
+    tables, models_dir = Tables(spark, data_dir), new_folder(spark, "models")
+    train_and_save(spark, tables.location("post_features"), models_dir)
+    requests = tables.location("scoring_requests")
+    return suggest_posting_times(spark, models_dir, requests, new_folder(spark, "posting-times"), data_dir)
 
 
 def posts_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment, training and the dashboard from raw posts; return the predictions."""
-    return run_all(spark, Tables(spark, data_dir).location("posts"), data_dir, new_folder(spark, "end-to-end"))
+    posts = Tables(spark, data_dir).location("posts")
+    return run_all(spark, posts, new_folder(spark, "end-to-end"), data_dir, enrichment=_NAMES_IN_OPENINGS)
 
 
 def feature_table_handoff(spark: SparkSession, data_dir: str) -> DataFrame:

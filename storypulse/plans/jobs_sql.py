@@ -21,5 +21,5 @@ FEATURES_WITHOUT_TOPICS = f"""
 SELECT post_id, dt, year(dt)::INT AS year, month(dt)::INT AS month, (isodow(dt) - 1)::INT AS dayofweek,
        hour(dt)::INT AS hour, {STYLE_COLUMNS}, {SCORE_COLUMNS}, sentiment_label, entity_count, note_count,
        CASE WHEN note_count >= 0 THEN ln(1 + note_count::DOUBLE) END AS log_notes, tier
-FROM {text_features_of(tiered(CURRENT_POSTS))}
+FROM {text_features_of(tiered(CURRENT_POSTS), "body")}
 """

@@ -1,4 +1,4 @@
-"""Queries on the texts of raw posts: style, sentiment and names. Every fetch of a post counts."""
+"""Queries on the texts of raw posts: style, sentiment and names. By default every fetch of a post counts."""
 
 import re
 
@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storypulse.domain import ARC_SEGMENTS, SENTIMENT_SCORES, STYLE_FEATURES
-from storypulse.models.entity_tagger import EntityTagger, train_entity_tagger
+from storypulse.models.entity_tagger import EntityTagger
 from storypulse.operators import enrichment, entities, sentiment
 from storypulse.operators.correlation import target_correlations
 from storypulse.operators.engagement import with_calendar
+from storypulse.operators.latest import latest_fetches
 from storypulse.operators.lookup import WordList
 from storypulse.operators.text_functions import with_text_function
 from storypulse.operators.tiers import fit_tier_edges, with_tier
-from storypulse.sources.scratch import new_folder
+from storypulse.parallel import spread
 from storypulse.sources.tables import Tables
 
 _HASHTAG = re.compile(r"#(\w+)")
@@ -48,17 +49,24 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each story's sentiment in five consecutive segments; null under five sentences."""
+    """Each story's sentiment in five equally long runs of sentences; null under five sentences."""
     tables = Tables(spark, data_dir)
     segments = [F.col("arc")[at].alias(f"arc_{name.lower()}") for at, name in enumerate(ARC_SEGMENTS)]
-    return sentiment.with_arc(tables.texts(), _words(tables)).select("post_id", *segments)
+    return sentiment.with_arc(tables.texts(), _words(tables), equal_runs=True).select("post_id", *segments)
 
 
 def arc_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean emotional arc of each engagement tier."""
     tables = Tables(spark, data_dir)
     tiered = with_tier(tables.texts(), fit_tier_edges(tables["posts"]))
-    return sentiment.mean_arc_by_tier(sentiment.with_arc(tiered, _words(tables)))
+    return sentiment.mean_arc_by_tier(sentiment.with_arc(tiered, _words(tables), equal_runs=True))
+
+
+def whole_story_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arc of each post's latest fetch over every sentence, its ending included, beside the mean arc of its tier."""
+    tables = Tables(spark, data_dir)
+    current = latest_fetches(tables["posts"])
+    return sentiment.arc_segments(with_tier(spread(current), fit_tier_edges(current)), _words(tables))
 
 
 def apply_text_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +91,10 @@ def whole_text_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_entities_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names with which each story opens, typed by a saved statistical tagger rather than by rules.
-
-    No ready-made tagger ships with the library, so one is first trained on the posts and the gazetteer.
-    """
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "entity-tagger")
-    train_entity_tagger(tables.texts(), tables["gazetteer"]).save(spark, folder)
-    return entities.mentions(EntityTagger.load(spark, folder).with_entities(tables.texts(), entities.OPENING_LENGTH))
+    """The names with which each story opens, found by the pretrained tagger in ``tagger_weights``."""
+    tables = Tables(spark, data_dir)
+    tagger = EntityTagger.from_weights(tables["tagger_weights"])
+    return entities.mentions(tagger.with_entities(tables.texts(), entities.OPENING_LENGTH))
 
 
 def entity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +110,34 @@ def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many names a story opens with, and whether more of them go with more engagement."""
     tables = Tables(spark, data_dir)
+    return entities.mention_density(entities.with_entity_count(tables.texts(), _names(tables), entities.OPENING_LENGTH))
+
+
+def whole_text_entity_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many names a story mentions anywhere, and whether more of them go with more engagement."""
+    tables = Tables(spark, data_dir)
     return entities.mention_density(entities.with_entity_count(tables.texts(), _names(tables)))
 
 
+def whole_text_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten people, towns, organisations, locations and facilities that are mentioned most, anywhere in a story."""
+    tables = Tables(spark, data_dir)
+    return entities.most_mentioned(entities.with_entities(tables.texts(), _names(tables)))
+
+
+def entity_finder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rules and the pretrained tagger find the names that a reader marked, listed or not."""
+    tables = Tables(spark, data_dir)
+    ruled = entities.with_entities(tables.texts("labelled_posts").dropna(subset="mentions"), _names(tables))
+    tagger = EntityTagger.from_weights(tables["tagger_weights"])
+    found = tagger.with_entities(ruled.withColumnRenamed("entities", "rules")).withColumnRenamed("entities", "tagger")
+    return entities.finder_scores(found, ["rules", "tagger"], tables["gazetteer"])
+
+
 def text_engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of fifteen text features correlates with the note count and with its logarithm."""
     tables = Tables(spark, data_dir)
     counted = with_calendar(tables.texts().where(F.col("note_count") >= 0))
-    features = enrichment.with_text_features(counted, _words(tables), _names(tables))
+    features = enrichment.with_text_features(counted, _words(tables), _names(tables), entities.OPENING_LENGTH)
     measured = [*STYLE_FEATURES, *SENTIMENT_SCORES, "entity_count"]
     return target_correlations(features, measured, ["note_count", "log_notes"])

@@ -125,13 +125,14 @@ def mentions_of(texts: str, searched: str = "body[:1000]") -> str:
     FROM typed WHERE label IS NOT NULL)"""
 
 
-def text_features_of(source: str) -> str:
+def text_features_of(source: str, searched: str = "body[:1000]") -> str:
     """The source's rows with their style, sentiment and entity count."""
     texts = with_body(source)
     return f"""(
     SELECT * EXCLUDE (mentioned), {SENTIMENT_LABEL} AS sentiment_label, coalesce(mentioned, 0)::INT AS entity_count
     FROM {texts} JOIN {style_of(texts)} USING (digest) JOIN {sentiment_of(texts)} USING (digest)
-    LEFT JOIN (SELECT digest, count(*) AS mentioned FROM {mentions_of(texts)} GROUP BY digest) USING (digest))"""
+    LEFT JOIN (SELECT digest, count(*) AS mentioned FROM {mentions_of(texts, searched)} GROUP BY digest)
+    USING (digest))"""
 
 
 STYLE_COLUMNS = """word_count, sentence_count, avg_sentence_length, paragraph_count, question_count, exclaim_count,
@@ -171,6 +172,20 @@ SELECT tier, segment, ['Start', 'Early', 'Middle', 'Late', 'End'][segment] AS se
 FROM {tiered(_POSTS)} JOIN {_SEGMENT_SCORES} USING (digest) WHERE tier IS NOT NULL GROUP BY tier, segment
 """
 
+WHOLE_STORY_ARCS = f"""
+WITH numbered AS (
+    SELECT post_id, tier, len(found) AS n, unnest(found) AS sentence, unnest(range(n)) AS place
+    FROM (SELECT post_id, tier, {_SENTENCES} AS found FROM {with_body(tiered(CURRENT_POSTS))})),
+segments AS (
+    SELECT post_id, tier, (1 + 5 * place // n)::INT AS segment, count(*)::INT AS sentences,
+           string_agg(sentence, ' ' ORDER BY place) AS body, md5(body) AS digest
+    FROM numbered GROUP BY post_id, tier, segment)
+SELECT post_id, segment, ['Start', 'Early', 'Middle', 'Late', 'End'][segment] AS segment_name, sentences,
+       vs_compound AS compound, tier,
+       CASE WHEN tier IS NOT NULL THEN avg(vs_compound) OVER (PARTITION BY tier, segment) END AS tier_mean
+FROM segments JOIN {sentiment_of("segments")} USING (digest)
+"""
+
 HASHTAGS = rf"""
 SELECT post_id, [lower(tag) FOR tag IN regexp_extract_all(body, '#([\p{{L}}\p{{N}}_]+)', 1)] AS tags,
        len(tags)::INT AS tag_count
@@ -185,24 +200,45 @@ SELECT post_id, mention_no, entity, label FROM {_POSTS} JOIN {mentions_of(_POSTS
 
 ENTITY_FREQUENCIES = f"SELECT label, entity, count(*) AS mentions FROM ({EXTRACT_ENTITIES}) GROUP BY label, entity"
 
-TOP_ENTITIES = f"""
-SELECT label, (row_number() OVER (PARTITION BY label ORDER BY mentions DESC, entity))::INT AS place, entity, mentions
-FROM ({ENTITY_FREQUENCIES}) WHERE label IN ('PERSON', 'GPE', 'ORGANIZATION', 'LOCATION', 'FACILITY')
-QUALIFY place <= 10
+NAME_STATISTICS = f"""
+WITH latest AS {with_body(CURRENT_POSTS)},
+held AS (SELECT label, entity, post_id, note_count, count(*) AS times
+         FROM latest JOIN {mentions_of("latest", "body")} USING (digest) GROUP BY ALL)
+SELECT label, entity, sum(times)::BIGINT AS mentions, count(*) AS posts, median(note_count)::DOUBLE AS median_notes,
+       (row_number() OVER (PARTITION BY label ORDER BY mentions DESC, entity))::INT AS place
+FROM held GROUP BY label, entity
+"""
+
+
+def _most_mentioned(mentions: str) -> str:
+    return f"""
+SELECT label, (row_number() OVER (PARTITION BY label ORDER BY count(*) DESC, entity))::INT AS place, entity,
+       count(*) AS mentions
+FROM ({mentions}) WHERE label IN ('PERSON', 'GPE', 'ORGANIZATION', 'LOCATION', 'FACILITY')
+GROUP BY label, entity QUALIFY place <= 10
 """
 
 
+TOP_ENTITIES = _most_mentioned(EXTRACT_ENTITIES)
+WHOLE_TEXT_TOP_ENTITIES = _most_mentioned(WHOLE_TEXT_ENTITIES)
+
+
 def correlation(x: str, y: str) -> str:
     """Pearson's r, null where it is undefined."""
     return f"nullif(corr({x}, {y}), 'nan'::DOUBLE)"
 
 
-ENTITY_DENSITY = f"""
+def _mention_density(mentions: str) -> str:
+    return f"""
 SELECT count(*) AS posts, count(mentioned) AS posts_with_entities, avg(coalesce(mentioned, 0)) AS mean_entities,
        {correlation("coalesce(mentioned, 0)", "note_count")} AS r_note_count
-FROM {_POSTS} LEFT JOIN (SELECT digest, count(*) AS mentioned FROM {mentions_of(_POSTS)} GROUP BY digest) USING (digest)
+FROM {_POSTS} LEFT JOIN (SELECT digest, count(*) AS mentioned FROM {mentions} GROUP BY digest) USING (digest)
 """
 
+
+ENTITY_DENSITY = _mention_density(mentions_of(_POSTS))
+WHOLE_TEXT_ENTITY_DENSITY = _mention_density(mentions_of(_POSTS, "body"))
+
 TEXT_ENGAGEMENT_CORRELATIONS = f"""
 SELECT feature, count(*) AS n, avg(value) AS mean_value, {correlation("value", "note_count")} AS r_note_count,
        {correlation("value", "ln(1 + note_count::DOUBLE)")} AS r_log_notes

@@ -1,5 +1,6 @@
 """The Spark session used by the command line and the tests."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Python tasks start faster over a socket file, whose path may be too long on a cluster.
+        .config("spark.python.unix.domain.socket.enabled", os.name == "posix" and str(master).startswith("local"))
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

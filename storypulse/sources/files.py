@@ -1,7 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -74,6 +74,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A digest of the names, sizes and change times of all data files at the locations. No file is opened."""
+    for location in locations:
+        require_input(spark, location)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(map(str, locations)))
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files, digest {digest}"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing the folder."""
     return exists(spark, child(folder, _SUCCESS_MARKER))

@@ -97,12 +97,20 @@ REQUESTS = _schema(
     topic_label=_STRING,
     requested_at=_TIME,
 )
+# A request may also bring what is otherwise assumed of its text.
+MEASURED_REQUESTS = StructType([*REQUESTS, *_schema(entity_count=_INT, topic_confidence=_DOUBLE)])
+
+# Posts in which a reader marked the names. Null mentions mean that nobody has read the post yet.
+LABELLED_POSTS = _schema(
+    post_id=_BIGINT, text=_STRING, mentions=ArrayType(_schema(start=_INT, entity=_STRING, label=_STRING))
+)
 
 LEXICON = _schema(token=_STRING, valence=_DOUBLE)
 MODIFIERS = _schema(token=_STRING, kind=_STRING)
 GAZETTEER = _schema(entity=_STRING, label=_STRING)
 STOPWORDS = _schema(token=_STRING, list_name=_STRING)
 TOPIC_LABELS = _schema(topic=_BIGINT, topic_label=_STRING)
+TAGGER_WEIGHTS = _schema(feature=_STRING, value=_STRING, tag=_STRING, weight=_INT)
 
 BY_TABLE = {
     "posts": POSTS,
@@ -111,9 +119,11 @@ BY_TABLE = {
     "classifier_outputs": CLASSIFIER_OUTPUTS,
     "regressor_outputs": REGRESSOR_OUTPUTS,
     "scoring_requests": REQUESTS,
+    "labelled_posts": LABELLED_POSTS,
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
     "gazetteer": GAZETTEER,
     "stopwords": STOPWORDS,
     "topic_labels": TOPIC_LABELS,
+    "tagger_weights": TAGGER_WEIGHTS,
 }

@@ -1,6 +1,7 @@
 """Streams over newly fetched posts. None uses a watermark: a row counts however late it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -8,18 +9,22 @@ from storypulse.errors import MissingInputError
 from storypulse.operators.engagement import with_calendar
 from storypulse.operators.enrichment import TEXT_FEATURES, with_text_features
 from storypulse.operators.entities import gazetteer_names
-from storypulse.operators.sentiment import mean_sentiment, sentiment_words, with_sentiment
+from storypulse.operators.sentiment import sentiment_words, with_sentiment
 from storypulse.operators.tiers import TierEdges, fit_tier_edges, with_tier
 from storypulse.parallel import spread
 from storypulse.sources import files
 from storypulse.sources.keyed_table import KeyedTable
 from storypulse.sources.schemas import FEATURES, POSTS
-from storypulse.sources.tables import Tables, read_table
+from storypulse.sources.scratch import checkpoint
+from storypulse.sources.tables import read_table
+from storypulse.sources.word_lists import WordLists
 from storypulse.streaming.file_streams import Pacing, append_batch, read_batches, read_stream, start_stream
 
 TEXT_FEATURE_TABLE = "text_features"
 TIER_EDGES = "tier_edges.json"
 
+_SHARES = ("pos", "neg", "neu")
+
 
 def enriched_posts(spark: SparkSession, output_dir: str) -> DataFrame:
     """What :func:`start_enrichment` has written so far."""
@@ -27,15 +32,24 @@ def enriched_posts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_enrichment(
-    spark: SparkSession, posts_location: str, word_lists_dir: str, output_dir: str, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    posts_location: str,
+    output_dir: str,
+    word_lists_dir: str | None = None,
+    entity_opening: int | None = None,
+    pacing: Pacing = Pacing(),
 ) -> StreamingQuery:
-    """Append the style, sentiment and entity features of every arriving row. No state is kept."""
-    lists = Tables(spark, word_lists_dir)
-    words = sentiment_words(lists.checked("lexicon"), lists.checked("modifiers"))
-    names = gazetteer_names(lists.checked("gazetteer"))
+    """Append the style, sentiment and entity features of every arriving row. No state is kept.
+
+    Names are counted in the whole text, or only in its first ``entity_opening`` characters.
+    """
+    lists = WordLists(spark, word_lists_dir)
+    words = sentiment_words(lists["lexicon"], lists["modifiers"])
+    names = gazetteer_names(lists["gazetteer"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        features = with_text_features(spread(batch), words, names).select("post_id", "fetched_at", *TEXT_FEATURES)
+        enriched = with_text_features(spread(batch), words, names, entity_opening)
+        features = enriched.select("post_id", "fetched_at", *TEXT_FEATURES)
         append_batch(features, files.child(output_dir, TEXT_FEATURE_TABLE), batch_id)
 
     posts = read_stream(spark, posts_location, POSTS, pacing).select("post_id", "fetched_at", "text")
@@ -63,25 +77,41 @@ def start_tiering(
     return start_stream(tiered.select(*table.schema.names), lambda batch, _: table.merge(batch), output_dir, pacing)
 
 
-def blog_sentiment(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that :func:`start_blog_sentiment` keeps. Its counts only rise, so they serve as versions."""
-    columns = "blog_id bigint, year int, posts bigint, mean_pos double, mean_neg double, mean_neu double"
+def _sentiment_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Each blog's sums per year, with the last batch that they include."""
+    columns = "blog_id bigint, year int, batch_id bigint, posts bigint, vs_pos double, vs_neg double, vs_neu double"
     folder = files.child(output_dir, "blog_sentiment")
-    return KeyedTable(spark, folder, StructType.fromDDL(columns), ["blog_id", "year"], "posts")
+    return KeyedTable(spark, folder, StructType.fromDDL(columns), ["blog_id", "year"], "batch_id")
+
+
+def blog_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each blog's number of posts and mean sentiment shares per year, as :func:`start_blog_sentiment` has them."""
+    means = [(F.col(f"vs_{share}") / F.col("posts")).alias(f"mean_{share}") for share in _SHARES]
+    return _sentiment_totals(spark, output_dir).read().select("blog_id", "year", "posts", *means)
 
 
 def start_blog_sentiment(
-    spark: SparkSession, posts_location: str, word_lists_dir: str, output_dir: str, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    posts_location: str,
+    output_dir: str,
+    word_lists_dir: str | None = None,
+    pacing: Pacing = Pacing(),
 ) -> StreamingQuery:
-    """Keep each blog's mean sentiment per year current.
+    """Keep each blog's mean sentiment per year current, with a lexicon of any size.
 
-    Tasks pre-aggregate, so a huge blog is no hot spot. Texts are scored ahead of the stateful step,
-    where no join is possible, so the lexicon must be short enough to inline.
+    Each batch is scored as a batch and its sums are added to the stored ones; tasks pre-aggregate, so a huge blog
+    is no hot spot. Totals that already include a repeated batch are left as they are.
     """
-    lists = Tables(spark, word_lists_dir)
-    words = sentiment_words(lists.checked("lexicon"), lists.checked("modifiers"))
-    backlog = spark.read.schema(POSTS).parquet(posts_location)
-    scored = with_sentiment(with_calendar(spread(read_stream(spark, posts_location, POSTS, pacing), backlog)), words)
-    table = blog_sentiment(spark, output_dir)
-    totals = mean_sentiment(scored, table.keys)
-    return start_stream(totals, lambda batch, _: table.merge(batch), output_dir, pacing, "update")
+    lists, table = WordLists(spark, word_lists_dir), _sentiment_totals(spark, output_dir)
+    words = sentiment_words(lists["lexicon"], lists["modifiers"])
+    sums = [F.sum(name).alias(name) for name in ("posts", *(f"vs_{share}" for share in _SHARES))]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = with_sentiment(with_calendar(spread(batch)).dropna(subset=table.keys), words)
+        added = checkpoint(scored.withColumn("posts", F.lit(1)).groupBy(*table.keys).agg(*sums))
+        before = table.read().join(added, table.keys, "left_semi")
+        both = before.unionByName(added, allowMissingColumns=True).groupBy(*table.keys)
+        totals = both.agg(*sums, F.count_if(F.col("batch_id") >= batch_id).alias("included")).where("included = 0")
+        table.merge(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    return start_stream(read_stream(spark, posts_location, POSTS, pacing), write, output_dir, pacing)

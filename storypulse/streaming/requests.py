@@ -9,10 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storypulse.jobs.scoring import SCORED, SET_ASIDE, RequestScorer
 from storypulse.operators.requests import blank_requests
+from storypulse.session import session_setting
 from storypulse.sources import files
-from storypulse.sources.schemas import REQUESTS
+from storypulse.sources.schemas import MEASURED_REQUESTS
 from storypulse.streaming.file_streams import Pacing, append_batch, read_batches, read_stream, start_stream
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:
     """Drop redeliveries, however late: the state store remembers every id.
@@ -38,11 +42,14 @@ def start_scoring(
     spark: SparkSession,
     models_dir: str,
     requests_location: str,
-    word_lists_dir: str,
     output_dir: str,
+    word_lists_dir: str | None = None,
     pacing: Pacing = Pacing(),
 ) -> StreamingQuery:
-    """Append each new request to ``request_predictions``, or with its reason to ``blank_requests``."""
+    """Append each new request to ``request_predictions``, or with its reason to ``blank_requests``.
+
+    Every id is remembered for good, so they are kept off the heap in RocksDB unless the session names another store.
+    """
     scorer = RequestScorer.load(spark, models_dir, word_lists_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -53,5 +60,6 @@ def start_scoring(
         finally:
             batch.unpersist()
 
-    requests = _first_deliveries(read_stream(spark, requests_location, REQUESTS, pacing))
-    return start_stream(requests, write, output_dir, pacing)
+    requests = _first_deliveries(read_stream(spark, requests_location, MEASURED_REQUESTS, pacing))
+    with session_setting(spark, _STATE_STORE_SETTING, _ROCKSDB):
+        return start_stream(requests, write, output_dir, pacing)
