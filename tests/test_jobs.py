@@ -1,6 +1,7 @@
 """The whole jobs: what they write, how they fail and how they resume."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,21 +10,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from storypulse.cli import JOBS, STREAMS, main, named_queries
-from storypulse.domain import MODEL_INPUTS
+from storypulse.domain import MODEL_INPUTS, PROBABILITY_COLUMNS, TIERS
 from storypulse.errors import MissingInputError, SchemaError, TierEdgesError
 from storypulse.jobs import end_to_end
 from storypulse.jobs.dashboard import publish_dashboard
 from storypulse.jobs.features import build_features
-from storypulse.jobs.scoring import score_drafts
+from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
+from storypulse.models.bundle import ModelBundle
+from storypulse.models.estimators import Linear
+from storypulse.models.model import Regressor
 from storypulse.operators.dashboard import explorer_page, matching_posts
+from storypulse.operators.preparation import Scaler
+from storypulse.plans import jobs, text
 from storypulse.plans.jobs_sql import FEATURES_WITHOUT_TOPICS
 from storypulse.plans.preparation import request_features
 from storypulse.sources.schemas import FEATURES, PREDICTIONS
 from storypulse.sources.tables import write_table
+from storypulse.sources.word_lists import WordLists
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.learners import SMALL_CANDIDATES
 from tests.odd_tables import TOPIC_LABELS
 
+ALL_JOBS = ["build_features", "train_and_score", "publish_dashboard"]
+
 
 class Stopped(Exception):
     """Stands in for a crash."""
@@ -42,7 +51,7 @@ def run(spark, odd_dir, odd_tables, tmp_path_factory):
         with pytest.MonkeyPatch.context() as patch:
             for job in stopped_jobs:
                 patch.setattr(end_to_end, job, stop)
-            end_to_end.run_all(spark, odd_tables.location("posts"), odd_dir, str(folder), SMALL_CANDIDATES)
+            end_to_end.run_all(spark, odd_tables.location("posts"), str(folder), odd_dir, SMALL_CANDIDATES)
 
     with pytest.raises(Stopped):
         attempt("train_and_score")
@@ -71,10 +80,12 @@ def test_every_report_and_panel_has_rows(run):
 def test_a_rerun_replaces_the_earlier_outputs(spark, odd_dir, odd_tables, run, tmp_path):
     output = shutil.copytree(run / "enrichment", tmp_path / "enrichment")
     inputs = ["--posts-location", odd_tables.location("posts"), "--word-lists-dir", odd_dir]
-    main(["enrich", *inputs, "--output-dir", str(output), "--whole-text-entities"])
+    topic_settings = ["--topics", "3", "--vocabulary-size", "10"]
+    main(["enrich", *inputs, "--output-dir", str(output), "--entity-opening", "1000", *topic_settings])
     before, after = [pd.read_parquet(folder / "post_features") for folder in (run / "enrichment", output)]
     assert sorted(after.post_id) == sorted(before.post_id)
-    assert after.entity_count.sum() > before.entity_count.sum()
+    assert after.entity_count.sum() < before.entity_count.sum()
+    assert len(pd.read_parquet(output / "reports" / "topic_terms")) == 3 * 10
     density = pd.read_parquet(output / "reports" / "entity_density")
     assert list(density.mean_entities) == [pytest.approx(after.entity_count.mean())]
 
@@ -109,48 +120,120 @@ def test_the_metrics_describe_the_saved_winners(run):
 
 def test_drafts_are_scored_once_or_set_aside(spark, odd_dir, odd_tables, run, tmp_path):
     models = run / "training" / "models"
-    scored = score_drafts(spark, models, odd_tables.location("scoring_requests"), odd_dir, tmp_path)
+    scored = score_drafts(spark, models, odd_tables.location("scoring_requests"), tmp_path, odd_dir)
     shared = ["request_id", "word_count", "tone", "vs_compound"]
     assert_same_rows(scored.select(*shared).collect(), request_features(spark, odd_dir).select(*shared).collect())
     for row in scored.collect():
         assert row.est_notes == (int(np.expm1(row.pred_log_notes)) if row.pred_log_notes < 63 * np.log(2) else None)
     blank = pd.read_parquet(tmp_path / "blank_requests").sort_values("request_id")
     assert list(blank.reason) == ["text is missing", "text is blank", "text is blank"]
+    chances = pd.read_parquet(tmp_path / "tier_chances").pivot(index="request_id", columns="tier").chance[list(TIERS)]
+    assert np.allclose(chances, 100 * scored.toPandas().sort_values("request_id")[list(PROBABILITY_COLUMNS)])
+
+
+@pytest.fixture
+def models_estimating(spark, run, tmp_path):
+    """Saves the run's models with a regressor that is a given weighted sum of inputs."""
+
+    def save(**weights):
+        linear = Linear(np.array([[weights.get(name, 0.0) for name in MODEL_INPUTS]]), np.zeros(1))
+        regressor = Regressor("ridge", Scaler.identity(MODEL_INPUTS), linear)
+        bundle = ModelBundle.load(spark, run / "training" / "models")
+        replace(bundle, regressor=regressor).save(spark, tmp_path / "models")
+        return tmp_path / "models"
+
+    return save
+
+
+def test_a_request_may_bring_its_own_measures(spark, odd_tables, models_estimating, tmp_path):
+    even = F.col("request_id") % 2 == 0
+    own = {"entity_count": F.when(even, 3), "topic_confidence": F.when(even, 0.5)}
+    write_table(odd_tables["scoring_requests"].withColumns(own), tmp_path / "requests")
+    models = models_estimating(entity_count=1.0, topic_confidence=1.0)
+    scored = score_drafts(spark, models, tmp_path / "requests", tmp_path / "out").collect()
+    assert {(row.request_id % 2, row.pred_log_notes) for row in scored} == {(0, 3.5), (1, 0.85)}
+
+
+def test_measured_names_and_topics_reach_the_models(spark, odd_dir, odd_tables, run, models_estimating, tmp_path):
+    models = models_estimating(entity_count=100.0, dominant_topic=10.0, topic_confidence=1.0)
+    requests = odd_tables.location("scoring_requests")
+    with pytest.raises(MissingInputError, match="topic model"):
+        score_measured_drafts(spark, models, tmp_path / "none", requests, tmp_path / "out", odd_dir)
+    topic_model = run / "enrichment" / "topic_model"
+    rows = score_measured_drafts(spark, models, topic_model, requests, tmp_path / "out", odd_dir).toPandas()
+    assert np.allclose(rows.pred_log_notes, 100 * rows.entity_count + 10 * rows.dominant_topic + rows.topic_confidence)
+    assert np.allclose(rows.groupby("request_id").chance.agg(["sum", "size"]), [100, 4])
+    assert rows.dominant_topic.nunique() > 1 and set(rows[rows.request_id == 13].entity_count) == {2}
+
+
+def test_the_best_slot_is_the_earliest_with_the_highest_estimate(spark, odd_tables, models_estimating, tmp_path):
+    requests = odd_tables.location("scoring_requests")
+    rows = suggest_posting_times(spark, models_estimating(hour=1.0), requests, tmp_path / "out").toPandas()
+    assert set(zip(rows.best_dayofweek, rows.best_hour, rows.best_log_notes)) == {(0, 23, 23)}
+    assert (rows.planned_log_notes == rows.hour).all() and rows.hour.max() == 99 and rows.request_id.is_unique
 
 
-def test_a_restart_that_stops_does_not_leave_the_job_marked_finished(spark, tmp_path, monkeypatch):
-    jobs, calls = ["build_features", "train_and_score", "publish_dashboard"], []
+@pytest.fixture
+def attempt(spark, tmp_path, monkeypatch):
+    """Runs everything on the folder ``posts`` with stand-ins for the jobs, and returns which of them were called."""
+    (tmp_path / "posts").mkdir()
+    (tmp_path / "posts" / "first.parquet").write_text("made up; the stand-ins never read it")
     monkeypatch.setattr(end_to_end, "read_table", lambda *_: None)
 
-    def recorder(job):
-        return lambda *arguments, **options: calls.append(job)
+    def run_all(failing=None, **options):
+        ran = []
+        for job in ALL_JOBS:
+            monkeypatch.setattr(end_to_end, job, stop if job == failing else lambda *_, own=job, **__: ran.append(own))
+        end_to_end.run_all(spark, str(tmp_path / "posts"), str(tmp_path / "out"), **options)
+        return ran
 
-    def attempt(failing=None, **options):
-        for job in jobs:
-            monkeypatch.setattr(end_to_end, job, stop if job == failing else recorder(job))
-        end_to_end.run_all(spark, "posts", "lists", str(tmp_path), **options)
+    return run_all
 
-    attempt()
+
+def test_a_restart_that_stops_does_not_leave_the_job_marked_finished(attempt):
+    assert attempt() == ALL_JOBS
     with pytest.raises(Stopped):
         attempt("build_features", resume=False)
-    attempt()
-    attempt(candidates=SMALL_CANDIDATES)
-    assert calls == jobs + jobs + jobs[1:]
+    assert attempt() == ALL_JOBS
+    assert attempt(candidates=SMALL_CANDIDATES) == ALL_JOBS[1:]
+
+
+def test_new_posts_in_the_same_folder_make_a_finished_run_start_over(attempt, tmp_path):
+    assert (attempt(), attempt()) == (ALL_JOBS, [])
+    shutil.copy(tmp_path / "posts" / "first.parquet", tmp_path / "posts" / "second.parquet")
+    assert attempt() == ALL_JOBS
+
+
+def test_posts_alone_are_enough_for_enrichment(spark, data_dir, tables, tmp_path):
+    shutil.copy(tables.location("posts"), tmp_path)
+    features = jobs.enrich_posts_alone(spark, str(tmp_path)).toPandas().set_index("post_id")
+    assert (features.topic_label == "topic_" + features.dominant_topic.astype(str)).all()
+    with_full_lexicon = text.sentiment_scores(spark, data_dir).toPandas().groupby("post_id").vs_compound.last()
+    assert features.vs_compound.corr(with_full_lexicon) > 0.5
+
+
+def test_a_supplied_word_list_replaces_only_the_built_in_one_of_its_name(spark, odd_tables, tmp_path):
+    shutil.copy(odd_tables.location("lexicon"), tmp_path)
+    lists = WordLists(spark, str(tmp_path))
+    assert_same_rows(lists["lexicon"].collect(), odd_tables["lexicon"].collect())
+    assert ("never", "negator") in lists["modifiers"].collect() and lists["gazetteer"].isEmpty()
+    with pytest.raises(MissingInputError):
+        WordLists(spark, str(tmp_path / "mistyped"))
 
 
 def test_jobs_stop_clearly_on_missing_inputs(spark, odd_dir, odd_tables, tmp_path):
     with pytest.raises(MissingInputError, match="saved classifier"):
-        score_drafts(spark, tmp_path / "models", odd_tables.location("scoring_requests"), odd_dir, tmp_path / "out")
+        score_drafts(spark, tmp_path / "models", odd_tables.location("scoring_requests"), tmp_path / "out", odd_dir)
     with pytest.raises(MissingInputError):
         publish_dashboard(spark, tmp_path / "predictions", tmp_path / "out")
     with pytest.raises(SchemaError, match="text is missing"):
-        build_features(spark, odd_tables.location("post_features"), odd_dir, tmp_path / "out")
+        build_features(spark, odd_tables.location("post_features"), tmp_path / "out", odd_dir)
 
 
 def test_enrichment_writes_nothing_if_tier_edges_coincide(spark, odd_dir, odd_tables, tmp_path):
     write_table(odd_tables["posts"].withColumn("note_count", F.lit(3).cast("bigint")), tmp_path / "posts")
     with pytest.raises(TierEdgesError):
-        build_features(spark, tmp_path / "posts", odd_dir, tmp_path / "out")
+        build_features(spark, tmp_path / "posts", tmp_path / "out", odd_dir)
     assert not (tmp_path / "out").exists()
 
 
@@ -158,6 +241,16 @@ def test_the_explorer_shows_nothing_without_tiers(odd_tables):
     assert explorer_page(matching_posts(odd_tables["post_predictions"], tiers=())).isEmpty()
 
 
+def test_the_explorer_takes_its_filters_from_the_command_line(spark, tables, tmp_path):
+    filters = "--tiers Low Viral --years 2017 2018 --no-correct --order fewest-notes --size 5".split()
+    source = ["--predictions-location", tables.location("post_predictions")]
+    main(["explore", *source, *filters, "--output-dir", str(tmp_path / "page")])
+    posts = pd.read_parquet(tables.location("post_predictions"))
+    matching = posts[posts.tier.isin(["Low", "Viral"]) & posts.dt.dt.year.between(2017, 2018) & ~posts.correct_cls]
+    page = pd.read_parquet(tmp_path / "page").sort_values("place")
+    assert list(page.post_id) == list(matching.sort_values(["note_count", "post_id"]).post_id[:5])
+
+
 @pytest.mark.parametrize("table", ["features", "predictions"])
 def test_an_exported_table_can_be_imported_again(spark, tables, tmp_path, table):
     original = tables.location(f"post_{table}")

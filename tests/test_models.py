@@ -1,6 +1,6 @@
 """The six learners against brute-force solutions, and the saving of what they learn."""
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,7 @@ import pytest
 
 from storypulse.domain import MODEL_INPUTS, PROBABILITY_COLUMNS, TIERS
 from storypulse.errors import MissingInputError, NoTrainingDataError
-from storypulse.models import boosting, training_set
+from storypulse.models import boosting, estimators, growth, training_set
 from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.forest import ForestClassifier, ForestRegressor
@@ -41,6 +41,7 @@ def toy():
 @pytest.fixture(scope="module")
 def toy_set(spark, toy):
     with TrainingPool(spark.createDataFrame(toy), TOY_INPUTS) as pool:
+        pool.dealt()
         yield pool.training_set()
 
 
@@ -87,6 +88,18 @@ def logistic_solution(rows):
     return solution
 
 
+def predictions(spark, model, rows):
+    """The model's probabilities or estimates for a pandas frame, as a matrix in its order."""
+    found = model.predict(spark.createDataFrame(rows).coalesce(1)).toPandas()
+    return found.filter([*PROBABILITY_COLUMNS, "pred_log_notes"]).to_numpy()
+
+
+def leaves_per_tree(model):
+    parts = [estimators.unpack_arrays(row.trees) for row in model.estimator.parts.collect()]
+    used = [(part["left"] == np.arange(len(part["left"]))) & part["value"].any(axis=1) for part in parts]
+    return np.concatenate(used).sum() / model.estimator.voters
+
+
 def with_inputs(spark, folder, result):
     inputs = preparation.assemble_features(spark, folder).drop("log_notes").toPandas()
     return result.toPandas().merge(inputs, on="post_id", how="outer", validate="1:1")
@@ -104,6 +117,15 @@ def brute_force_split(inputs, statistics, min_weight, ridge):
     return score(left) + score(~left) - score(slice(None)), left
 
 
+def brute_force_leaves(inputs, statistics, depth):
+    """The value of each row's leaf in a tree of the given depth."""
+    gain, left = brute_force_split(inputs, statistics, min_weight=1, ridge=1)
+    values = np.full(len(inputs), statistics[1].sum() / (statistics[0].sum() + 1))
+    for side in (left, ~left) if depth and gain > 0 else ():
+        values[side] = brute_force_leaves(inputs[side], statistics[:, side], depth - 1)
+    return values
+
+
 @both_folders
 def test_ridge_predicts_as_the_closed_form(spark, folder):
     rows = with_inputs(spark, folder, models.ridge_regressor(spark, folder))
@@ -121,6 +143,22 @@ def test_ridge_coefficients_are_the_closed_form(spark, folder):
         assert found[name][list(MODEL_INPUTS)].to_numpy() == pytest.approx(ridge_solution(rows, target)[1:], abs=1e-9)
 
 
+@both_folders
+def test_the_backtest_scores_the_closed_form_of_the_earlier_years(spark, folder):
+    rows = training_rows(spark.read.parquet(f"{folder}/post_features.parquet")).toPandas().dropna(subset="year")
+    found = models.backtest_by_year(spark, folder).collect()
+    assert len({(row.year, row.target) for row in found}) == 2 * (rows.year.nunique() - 1) == len(found)
+    for year, target, *scores in found:
+        train, test = rows[rows.year < year], rows[rows.year == year]
+        degree = int(target == "detrended" and train.year.nunique() > 1)
+        trend = np.poly1d(np.polyfit(train.year, train.log_notes, degree))
+        estimates = design_matrix(test, train)[0] @ ridge_solution(train, train.log_notes - trend(train.year))
+        estimates += trend(test.year)
+        error, spread = ((test.log_notes - estimates) ** 2).mean(), test.log_notes.var(ddof=0)
+        r2 = 1 - error / spread if test.log_notes.nunique() > 1 else None
+        assert scores == pytest.approx([len(train), len(test), test.log_notes.mean(), estimates.mean(), error**0.5, r2])
+
+
 @both_folders
 def test_logistic_probabilities_are_the_exact_minimisers(spark, folder):
     rows = with_inputs(spark, folder, models.logistic_classifier(spark, folder))
@@ -158,8 +196,9 @@ def test_merged_histograms_give_the_brute_force_split(rows):
 
 
 @pytest.mark.parametrize("kind", [BoostedClassifier, BoostedRegressor])
-def test_boosted_stumps_match_plain_sequential_boosting(spark, toy, toy_set, kind):
-    learner = kind(trees=15, depth=1, learning_rate=0.3, row_share=1.0, input_share=1.0)
+@pytest.mark.parametrize("depth", [1, 4])
+def test_boosted_trees_match_plain_sequential_boosting(spark, toy, toy_set, kind, depth):
+    learner = kind(trees=15, depth=depth, learning_rate=0.3, row_share=1.0, input_share=1.0)
     classifying = kind is BoostedClassifier
     truth = pd.get_dummies(toy.tier)[list(TIERS)].to_numpy(float) if classifying else toy[["log_notes"]].to_numpy()
     scores = np.tile(np.log(truth.mean(axis=0)) if classifying else truth.mean(axis=0), (len(toy), 1))
@@ -167,14 +206,11 @@ def test_boosted_stumps_match_plain_sequential_boosting(spark, toy, toy_set, kin
         outputs = softmax(scores) if classifying else scores.copy()
         curvatures = 2 * outputs * (1 - outputs) if classifying else np.ones_like(outputs)
         for column, (curvature, slope) in enumerate(zip(curvatures.T, (truth - outputs).T)):
-            _, left = brute_force_split(toy[TOY_INPUTS].to_numpy(), np.array([curvature, slope]), min_weight=1, ridge=1)
-            for side in (left, ~left):
-                scores[side, column] += 0.3 * slope[side].sum() / (curvature[side].sum() + 1)
+            statistics = np.array([curvature, slope])
+            scores[:, column] += 0.3 * brute_force_leaves(toy[TOY_INPUTS].to_numpy(), statistics, depth)
 
     (model,) = learner.fit([toy_set])
-    columns = PROBABILITY_COLUMNS if classifying else ["pred_log_notes"]
-    found = model.predict(spark.createDataFrame(toy)).select(*columns).toPandas()
-    assert found.to_numpy() == pytest.approx(softmax(scores) if classifying else scores, abs=1e-5)
+    assert predictions(spark, model, toy) == pytest.approx(softmax(scores) if classifying else scores, abs=1e-5)
 
 
 def test_deep_boosted_leaves_fit_what_all_earlier_trees_leave(toy, toy_set):
@@ -189,31 +225,47 @@ def test_deep_boosted_leaves_fit_what_all_earlier_trees_leave(toy, toy_set):
     assert leaves.to_numpy() == pytest.approx(leaves.index.to_numpy(), abs=1e-5)
 
 
-def test_a_forest_learns_an_interaction_and_ignores_noise(toy_set):
+def test_a_forest_learns_an_interaction_and_ignores_noise(spark, toy_set):
     (model,) = ForestRegressor(trees=20).fit([toy_set])
-    unseen = np.random.default_rng(6).integers(0, 12, (300, 3)).astype(float)
-    truth = 2.0 * ((unseen[:, 0] > 5) ^ (unseen[:, 1] > 3)) + 0.2 * unseen[:, 0]
-    assert np.abs(model.estimator.predict(unseen)[:, 0] - truth).mean() < 0.08
-    assert model.estimator.importance(3)[2] < 0.02
+    unseen = pd.DataFrame(np.random.default_rng(6).integers(0, 12, (300, 3)), columns=TOY_INPUTS)
+    truth = 2.0 * ((unseen.a > 5) ^ (unseen.b > 3)) + 0.2 * unseen.a
+    assert np.abs(predictions(spark, model, unseen)[:, 0] - truth).mean() < 0.08
+    assert model.estimator.importance()[2] < 0.02
+
+
+def test_trees_grow_down_to_single_rows_however_many_there_are(spark):
+    rows = pd.DataFrame(np.random.default_rng(7).normal(size=(20_000, 5)), columns=[*"abcd", "log_notes"])
+    with TrainingPool(spark.createDataFrame(rows.assign(post_id=rows.index, tier="Low")), "abcd") as pool:
+        (model,) = ForestRegressor(trees=3).fit([pool.training_set()])
+    assert leaves_per_tree(model) == pytest.approx(len(rows) * (1 - np.exp(-1)), rel=0.02)
 
 
-def test_forest_size_is_bounded_by_leaves_and_depth(toy_set):
-    (few_leaves,) = ForestRegressor(trees=5, max_leaves=10).fit([toy_set])
-    (shallow,) = ForestClassifier(trees=5, depth=2).fit([toy_set])
-    assert 5 * 7 < len(few_leaves.estimator.left) <= 5 * 21
-    assert len(shallow.estimator.left) == 5 * 7
+def test_only_depth_and_bins_limit_a_forest(toy_set):
+    (shallow,), (coarse,) = ForestClassifier(trees=5, depth=2).fit([toy_set]), ForestRegressor(5, bins=2).fit([toy_set])
+    assert (leaves_per_tree(shallow), leaves_per_tree(coarse)) == (4, 8)
+    with pytest.raises(ValueError, match="at least 1"):
+        ForestRegressor(depth=0)
 
 
 def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(spark, toy, toy_set, monkeypatch):
-    forest, boosted = ForestClassifier(trees=4, depth=6, inputs_per_split=2), BoostedClassifier(trees=3, depth=3)
-    inputs = toy[TOY_INPUTS].to_numpy(float).copy()
     monkeypatch.setattr(training_set, "iterative_partitions", lambda *_: 11)
-    for module in ("forest", "boosting"):
-        monkeypatch.setattr(f"storypulse.models.{module}.MERGE_FAN_IN", 4)
+    monkeypatch.setattr(growth, "MERGE_FAN_IN", 4)
     with TrainingPool(spark.createDataFrame(toy[::-1]), TOY_INPUTS) as scattered:
-        for learner, variant in ((forest, replace(forest, max_task_rows=0)), (boosted, boosted)):
-            (expected,), (found,) = learner.fit([toy_set]), variant.fit([scattered.training_set()])
-            assert np.array_equal(found.estimator.predict(inputs), expected.estimator.predict(inputs))
+        for learner in ForestClassifier(trees=4, depth=6, inputs_per_split=2), BoostedClassifier(trees=3, depth=3):
+            (expected,) = learner.fit([toy_set])
+            (found,) = replace(learner, max_task_rows=0).fit([scattered.training_set()])
+            assert np.array_equal(predictions(spark, found, toy), predictions(spark, expected, toy))
+
+
+def test_a_forest_grown_in_waves_and_loaded_in_groups_predicts_the_same(spark, toy, toy_set, monkeypatch):
+    learner = ForestRegressor(trees=25)
+    expected = predictions(spark, *learner.fit([toy_set]), toy)
+    monkeypatch.setattr("storypulse.models.forest.ROWS_PER_FINISHING_TASK", 1)
+    monkeypatch.setattr("storypulse.models.forest._LEAST_LOT_ROWS", 1)
+    monkeypatch.setattr(estimators, "MAX_LOADED_BYTES", 100_000)
+    (model,) = learner.fit([toy_set])
+    assert np.array_equal(predictions(spark, model, toy), expected)
+    assert len(model.estimator._groups) > 3
 
 
 def test_boosting_gives_the_same_model_when_every_cache_is_lost(toy_set, monkeypatch):
@@ -221,26 +273,27 @@ def test_boosting_gives_the_same_model_when_every_cache_is_lost(toy_set, monkeyp
     (expected,) = learner.fit([toy_set])
     monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 2)
     monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 4)
-    run_pass = boosting._ScoreCache.run
+    current = boosting._ScoreCache.current
 
-    def run_after_losing_the_cache(cache, search):
+    def current_after_losing_the_cache(cache):
         cache.close()
-        return run_pass(cache, search)
+        return current(cache)
 
-    monkeypatch.setattr(boosting._ScoreCache, "run", run_after_losing_the_cache)
+    monkeypatch.setattr(boosting._ScoreCache, "current", current_after_losing_the_cache)
     (found,) = learner.fit([toy_set])
     assert np.array_equal(found.estimator.value, expected.estimator.value)
 
 
-def test_a_held_out_fold_has_no_say_in_its_model(spark, toy):
-    def parameters(rows):
+def test_neither_the_labels_nor_the_inputs_of_a_held_out_fold_have_a_say_in_its_model(spark, toy):
+    def answers(rows):
         with TrainingPool(spark.createDataFrame(rows), TOY_INPUTS) as pool:
             fitted = [learner.fit([pool.training_set(0), pool.training_set(1)]) for learner in SMALL_CANDIDATES[:3]]
-        return [[np.concatenate([*asdict(model.estimator).values()], axis=None) for model in pair] for pair in fitted]
+        return [[predictions(spark, model, folded) for model in pair] for pair in fitted]
 
-    folded = toy.assign(fold=toy.post_id % 3)
-    spoiled = folded.assign(tier=folded.tier.where(folded.fold != 0, "Viral"))
-    for (unseen, seen), (still_unseen, now_spoiled) in zip(parameters(folded), parameters(spoiled)):
+    folded = toy.assign(fold=toy.post_id % 3, a=toy.a + toy.post_id / len(toy))
+    others = folded.fold != 0
+    spoiled = folded.assign(tier=folded.tier.where(others, "Viral"), a=folded.a.where(others, folded.a + 100))
+    for (unseen, seen), (still_unseen, now_spoiled) in zip(answers(folded), answers(spoiled)):
         assert still_unseen == pytest.approx(unseen, abs=1e-4)
         assert now_spoiled != pytest.approx(seen, abs=1e-4)
 
@@ -296,3 +349,10 @@ def test_the_round_trip_query_changes_nothing(spark, odd_dir):
     trends = preparation.detrend_by_year(spark, odd_dir)
     rows = models.model_bundle_round_trip(spark, odd_dir).join(trends, "post_id").collect()
     assert rows and all(row.unchanged and row.year_trend == pytest.approx(row.trend) for row in rows)
+
+
+def test_the_loaded_models_of_the_round_trip_beat_guessing(spark, data_dir, tables):
+    rows = models.model_bundle_round_trip(spark, data_dir).join(tables["post_features"], "post_id").toPandas()
+    counts = pd.crosstab(rows.tier, rows.tier_after).to_numpy()
+    assert np.mean(2 * counts.diagonal() / (counts + counts.T).sum(axis=0)) > 0.33
+    assert 1 - ((rows.log_notes - rows.log_notes_after) ** 2).mean() / rows.log_notes.var(ddof=0) > 0.1

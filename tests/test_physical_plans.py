@@ -9,6 +9,7 @@ from storypulse import parallel
 from storypulse.operators.latest import latest_fetches
 from storypulse.operators.tiers import with_group_tier
 from storypulse.plans import dashboard, engagement, preparation, text, topics
+from storypulse.sources.tables import Tables
 
 ROW_BY_ROW = [
     text.style_features,
@@ -48,6 +49,15 @@ def test_a_text_is_tokenised_once(spark, odd_dir, plan_of, query):
     assert plan_of(query(spark, odd_dir)).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("query", [topics.document_term_matrix, topics.topic_distribution])
+def test_topic_work_reads_the_texts_once(spark, odd_dir, odd_tables, monkeypatch, query):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Tables, "texts", lambda tables: tables["posts"].where(counted()))
+    query(spark, odd_dir).collect()
+    assert reads.value == odd_tables["posts"].count()
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir, plan_of):
     tiers = plan_of(engagement.engagement_tiers(spark, odd_dir))
     assert "ReadSchema: struct<post_id:bigint,note_count:bigint>" in tiers

@@ -13,7 +13,7 @@ from storypulse.domain import SENTIMENT_SCORES, STYLE_FEATURES
 from storypulse.functions.labels import draft_tone, sentiment_label
 from storypulse.functions.text import sentences
 from storypulse.operators.enrichment import with_style
-from storypulse.operators.entities import gazetteer_names, with_entities
+from storypulse.operators.entities import gazetteer_names, with_entities, with_entity_count
 from storypulse.operators.sentiment import sentiment_words, with_arc, with_sentiment
 from storypulse.operators.terms import choose_vocabulary, counted_terms, english_stop_words, stop_words, with_terms
 from storypulse.operators.text_functions import with_text_function, with_text_model
@@ -102,10 +102,21 @@ def test_posts_and_drafts_label_the_band_edges_differently(spark):
 
 def test_arcs_need_five_pieces_and_ignore_the_remainder(spark, words):
     texts = ["good. B! C? bad.", "good. B! C? bad. ", "good. good. " + "x. " * 7 + "not. bad. bad."]
-    arcs = [row.arc for row in with_arc(texts_frame(spark, texts), words).collect()]
+    arcs = [row.arc for row in with_arc(texts_frame(spark, texts), words, equal_runs=True).collect()]
     assert arcs == [None, [compound(1.9), 0, 0, compound(-2.5), 0], [compound(3.8), 0, 0, 0, 0]]
 
 
+def test_an_arc_covers_a_story_to_its_last_sentence(spark, words):
+    story = texts_frame(spark, ["good. x. x. x. x. x. x. good. bad."])
+    assert with_arc(story, words).first().arc == [compound(1.9), 0, 0, compound(1.9), compound(-2.5)]
+
+
+def test_names_count_however_late_they_come(spark, odd_tables):
+    story, names = texts_frame(spark, ["and so on " * 200 + "in Velm"]), gazetteer_names(odd_tables["gazetteer"])
+    assert with_entity_count(story, names).first().entity_count == 1
+    assert with_entity_count(story, names, opening=1000).first().entity_count == 0
+
+
 def test_each_entity_rule(spark, odd_tables):
     expected = {
         "Velm is far": [("Velm", "GPE")],

@@ -1,17 +1,16 @@
-"""Learned topics and the learned entity tagger, measured by what they recover."""
+"""Learned topics, measured by what they recover."""
 
 import random
 from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from storypulse.errors import MissingInputError
-from storypulse.models.entity_tagger import train_entity_tagger
-from storypulse.operators import entities, terms
-from storypulse.operators.topics import TopicModel, fit_topic_model, top_terms, with_dominant_topic
-from storypulse.plans import text, topics
+from storypulse.operators import terms
+from storypulse.operators.coherence import topic_coherence
+from storypulse.operators.topics import TopicModel, fit_topic_model, fit_topic_models, top_terms, with_dominant_topic
+from storypulse.plans import topics
 from storypulse.plans.topics_sql import BUILD_VOCABULARY
 from tests.comparing import assert_matches_sql
 
@@ -65,6 +64,7 @@ def test_top_terms_of_a_topic_occur_together(spark, tables, stops, model):
     weights = model.term_weights(spark)
     table = weights.toPandas()
     assert len(table) == 8 * 1500 and (table.weight > 0).all()
+    assert not table.pivot(index="topic", columns="term", values="weight").round(6).duplicated().any()
     assert table.groupby("topic").weight.sum().to_numpy() == pytest.approx(1)
 
     hits, documents = vocabulary_hits(terms.with_terms(tables.texts(), stops), model), tables["posts"].count()
@@ -100,7 +100,7 @@ def test_a_corpus_without_vocabulary_has_uniform_topics(spark, tmp_path):
         TopicModel.load(spark, str(tmp_path))
     fit_topic_model(documents).save(spark, str(tmp_path))
     loaded = TopicModel.load(spark, str(tmp_path))
-    assert loaded.term_weights(spark).isEmpty()
+    assert loaded.term_weights(spark).isEmpty() and topic_coherence(documents, [loaded]).isEmpty()
     assert [row.topic_shares for row in loaded.with_shares(documents).collect()] == [[0.125] * 8] * 2
 
 
@@ -125,17 +125,23 @@ def test_the_topic_queries_agree_with_the_term_matrix(spark, odd_dir, odd_tables
     assert listed.groupby("topic").weight.is_monotonic_decreasing.all()
 
 
-def test_the_tagger_types_names_that_it_was_never_told(tables):
-    withheld = F.pmod(F.hash("entity"), F.lit(3)) == 0
-    tagger = train_entity_tagger(tables.texts(), tables["gazetteer"].where(~withheld))
-    tagged = entities.mention_counts(tagger.with_entities(tables.texts())).toPandas()
-    ruled = entities.with_entities(tables.texts(), entities.gazetteer_names(tables["gazetteer"]))
-    truth = entities.mention_counts(ruled).join(tables["gazetteer"].where(withheld), ["entity", "label"]).toPandas()
-    assert tagged.merge(truth[["entity", "label"]]).mentions.sum() > 0.85 * truth.mentions.sum()
-    assert not tagged.entity.isin(["The", "We", "Nobody"]).any()
+def test_topics_do_not_depend_on_how_the_posts_are_partitioned(spark, tables, stops, model):
+    again = fit_topic_model(terms.with_terms(tables["posts"].repartition(3, "blog_id"), stops))
+    expected, found = [fitted.lda.topicsMatrix().toArray() for fitted in (model, again)]
+    assert found == pytest.approx(expected, rel=1e-6)
 
 
-def test_the_saved_tagger_numbers_mentions_in_odd_texts(spark, odd_dir):
-    found = text.tag_entities_pretrained(spark, odd_dir).toPandas()
-    assert set(found[found.entity == "Velm"].label) == {"GPE"}
-    assert (found.groupby("post_id").mention_no.min() == 1).all()
+def test_coherence_is_the_mean_normalised_mutual_information_of_the_leading_terms(odd_tables):
+    documents = terms.stored_documents(odd_tables["posts"], terms.stop_words(odd_tables["stopwords"]))
+    found = topic_coherence(documents, fit_topic_models(documents, [2, 3], passes=2)).toPandas()
+    held = [set(row.terms) for row in documents.collect()]
+
+    def score(*pair):
+        a, b, both = [np.mean([set(wanted) <= own for own in held]) for wanted in (pair[:1], pair[1:], pair)]
+        return np.log(both / (a * b)) / -np.log(both) if both else -1
+
+    expected = found.top_terms.map(lambda top: np.mean([score(*pair) for pair in combinations(top, 2)]))
+    assert sorted(found.topic_count) == [2, 2, 3, 3, 3] and set(found.top_terms.map(len)) == {12}
+    assert np.allclose(found.coherence, expected)
+    assert np.allclose(found.mean_coherence, expected.groupby(found.topic_count).transform("mean"))
+    assert (found.is_best == (found.mean_coherence == found.mean_coherence.max())).all()
