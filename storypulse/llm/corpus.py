@@ -80,7 +80,8 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns, in place of any of the same names."""
     name = _unused_name(docs)
     computed = docs.withColumn(name, result)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:

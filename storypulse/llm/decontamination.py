@@ -44,7 +44,10 @@ QUERY_WORDS = 16
 _TERM_TYPE = "<u4"
 _SLICE_BYTES = 1 << 19
 _SCORES_AT_ONCE = 1 << 20
-_LEAKS = "doc_id long, text_key int, item_id long, lcs_share double, quoted_words int, answer_found boolean, cosine double"
+_NUMBERED = "doc_id long, text_key int, terms binary"
+_LEAKS = (
+    "doc_id long, text_key int, item_id long, lcs_share double, quoted_words int, answer_found boolean, cosine double"
+)
 _BLANK_ASCII_PUNCTUATION = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0x20 for byte in range(256))
 
 
@@ -174,7 +177,7 @@ class _Index:
             yield from zip((start + rows).tolist(), queries.tolist(), cosines.tolist())
 
     def leaks(self, passages: _Passages, cosine_share: float, criteria: Criteria) -> dict[tuple[int, int], tuple]:
-        """The strongest evidence, and its cosine, for each document and item with a candidate that passes the checks."""
+        """The strongest evidence and its cosine, for each document and item with a candidate that passes."""
         cosines, leaks = defaultdict(float), defaultdict(tuple)
         for passage, query, cosine in self.candidates(passages, cosine_share):
             key = passage, self.queries.owners[query]
@@ -205,7 +208,9 @@ def _items(queries: _Passages, answer_sizes: np.ndarray, idf: np.ndarray) -> lis
     return items
 
 
-def _search_block(docs: DataFrame, block: pa.Table, retrieval: Retrieval, criteria: Criteria, store: Store) -> DataFrame:
+def _search_block(
+    docs: DataFrame, block: pa.Table, retrieval: Retrieval, criteria: Criteria, store: Store
+) -> DataFrame:
     spark = docs.sparkSession
     item_words = _plain_words(block["text"].combine_chunks())
     coded = item_words.values.dictionary_encode()
@@ -213,7 +218,7 @@ def _search_block(docs: DataFrame, block: pa.Table, retrieval: Retrieval, criter
         return spark.createDataFrame([], _LEAKS)
     queries, n_terms = _Passages.of_items(coded.indices.to_numpy() + 1, item_words.bounds), len(coded.dictionary) + 1
     number = partial(_number_words, spark.sparkContext.broadcast(coded.dictionary))
-    numbered = store(map_batches(keyed_texts(docs), number, "doc_id long, text_key int, terms binary"), "terms", **COMPACT)
+    numbered = store(map_batches(keyed_texts(docs), number, _NUMBERED), "terms", **COMPACT)
 
     idf, n_passages = _inverse_frequencies(numbered, queries, n_terms)
     weights = _telling_weights(queries, idf)

@@ -76,7 +76,7 @@ def distributed_gram_times(frame: DataFrame, read_rows: RowReader, directions: n
 def right_singular_vectors(
     gram_times: Callable[[np.ndarray], np.ndarray], n_columns: int, rank: int, seed: int = 0
 ) -> np.ndarray:
-    """About the ``rank`` leading right singular vectors of a matrix, as columns, from two products with its Gram matrix.
+    """About the ``rank`` leading right singular vectors, as columns, from two products with the Gram matrix.
 
     The first product finds the range of a random sketch. The second is a power iteration, and its decomposition
     orders the directions by their singular values.

@@ -75,17 +75,17 @@ FAMILY_NAMES = (
 # Standard notices and opening sentences of public licences.
 NOTICES = (
     Template("gpl-2.0", "under the terms of the [GNU General Public License], [version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation either [version 2]"),
     Template("gpl-3.0", "under the terms of the [GNU General Public License], [version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation either [version 3]"),
     Template("lgpl", "under the terms of the [GNU Lesser General Public License]"),
     Template("agpl", "under the terms of the [GNU Affero General Public License]"),
     Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("epl", "made available under the terms of the [Eclipse Public License]"),
-    Template("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy] of this software"),
-    Template("isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
-    Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted]"),
+    Template("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy]"),
+    Template("isc", "[Permission to use, copy, modify], and/or distribute this software [for any purpose]"),
+    Template("bsd", "[Redistribution and use in source and binary forms] with or without modification [are permitted]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Template("cc0", "dedicated to the public domain under [CC0] 1.0"),
     Template("cc-by", "licensed under a [Creative Commons Attribution] 4.0 International License"),
@@ -165,7 +165,8 @@ def _verified(found: Column, candidates: Column, table: Column) -> Column:
     def has_key_phrases(candidate: Column) -> Column:
         def present(phrase: Column) -> Column:
             nearby = around(candidate.word + phrase.offset, phrase.size, phrase.slack)
-            return F.concat_ws(" ", F.lit(""), nearby, F.lit("")).contains(F.concat(F.lit(" "), phrase.text, F.lit(" ")))
+            spaced, wanted = [F.concat_ws(" ", F.lit(""), words, F.lit("")) for words in (nearby, phrase.text)]
+            return spaced.contains(wanted)
 
         return F.forall(table[candidate.template].phrases, present)
 

@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storypulse.llm.additive_model import AdditiveModel, Boosting
-from storypulse.llm.batches import Batches, Columns, Words, list_column, map_batches, run_bounds, run_hashes, slices, unpacked
+from storypulse.llm.batches import (
+    Batches,
+    Columns,
+    Words,
+    list_column,
+    map_batches,
+    run_bounds,
+    run_hashes,
+    slices,
+    unpacked,
+)
 from storypulse.llm.corpus import identified_texts, whole_text
 from storypulse.shipping import ship_package
 from storypulse.sources import files
@@ -88,7 +98,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     repeated_trigrams, _ = _repetition(owners[2:][inside], run_hashes(codes, 3)[inside], n_texts)
 
     totals = [np.bincount(owners, weights, n_texts) for weights in (lengths, lengths <= 3, lengths >= 12)]
-    per_word = np.array([*totals, words.counts - repeated_words, top_word, repeated_trigrams]) / np.maximum(words.counts, 1)
+    totals += [words.counts - repeated_words, top_word, repeated_trigrams]
+    per_word = np.array(totals) / np.maximum(words.counts, 1)
     return np.column_stack([_character_shares(texts), words.counts, *per_word, _repeated_line_shares(texts)])
 
 
@@ -111,7 +122,8 @@ def fit_quality_model(
     the ids that are broadcast and the features that are collected. Other labels and null ids are ignored, repeated
     rows count once, and of conflicting labels the lower holds. Without any example every text scores 0.5.
     """
-    usable = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long"), F.col(label).cast("int")).dropna()
+    usable = labels.where(F.col(label).isin(0, 1)).dropna(subset="doc_id")
+    usable = usable.select(F.col("doc_id").cast("long"), F.col(label).cast("int"))
     drawn = usable.groupBy("doc_id").agg(F.min(label).alias("label")).withColumn("draw", F.xxhash64("doc_id"))
     chosen = drawn.orderBy("draw").limit(max_training_rows)
     texts = identified_texts(docs).join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")

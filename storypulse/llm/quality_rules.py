@@ -44,7 +44,7 @@ def _repeated_words(text_words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     return let(let(let(text_words, sorted_windows), repeated_starts), covered)

@@ -104,7 +104,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where a link is a Jaccard similarity of five-word shingles from 0.8."""
+    """Each document's class and number of links: Jaccard similarities of five-word shingles of 0.8 or more."""
     return with_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 

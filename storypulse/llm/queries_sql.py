@@ -16,7 +16,8 @@ kept AS (
     QUALIFY count(hit) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) = 0
 ),
 rests AS (SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(rest, '')) AS kept_sha256
 FROM texts LEFT JOIN rests USING (doc_id)
 """
 

@@ -134,12 +134,13 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     """
     candidates = materialize(_candidates(docs, parts), "credential-parts")
     strong = candidates.where(F.col("kind").isin([part.kind for part in parts if part.strong]))
-    reported = strong.withColumn("linked", F.lit(False)).union(_linked(candidates, reach).withColumn("linked", F.lit(True)))
+    linked = _linked(candidates, reach).withColumn("linked", F.lit(True))
+    reported = strong.withColumn("linked", F.lit(False)).unionByName(linked)
     return reported.groupBy(*DOCUMENT_KEY, "start", "end", "part", "kind", "role").agg(F.max("linked").alias("linked"))
 
 
 def with_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH) -> DataFrame:
-    """Add ``secrets``: the spans of :func:`find_secrets` in the whole text, by start and then in the order of ``parts``.
+    """Add ``secrets``: the spans of :func:`find_secrets` in the whole text, by start and then by part.
 
     Null, empty and clean texts get an empty array. Repeated rows and rows without an id are scanned like any
     other, and an empty table stays empty.

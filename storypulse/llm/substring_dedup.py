@@ -67,7 +67,8 @@ def _seen_earlier(rows: DataFrame, store: Store) -> DataFrame:
     Much repeated ones are reduced within each task, and storing that result lets Spark split them in the join.
     """
     holders = rows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(store(holders.where("first < last").drop("last"), "firsts"), ["high", "low"]).where("doc_id > first")
+    firsts = store(holders.where("first < last").drop("last"), "firsts")
+    return rows.join(firsts, ["high", "low"]).where("doc_id > first")
 
 
 def _suspect_runs(outlines: DataFrame, window: int, keys_per_block: int, store: Store) -> DataFrame:

@@ -56,7 +56,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, location: str | None = None) -> "Vocabulary":
         """Read the file; by default ``DEFAULT_VOCABULARY`` in the local folder that ``TOKENIZER_DIR`` names."""
-        location = location or "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        location = location or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
         definition = files.read_file(spark, location, "the tokenizer").decode()
         return cls(spark.sparkContext.broadcast(definition), max(_open(definition).get_vocab().values()))
 
@@ -160,7 +160,7 @@ def _is_byte_level(settings: dict) -> bool:
     """Whether this is a plain byte-level BPE tokenizer, in which each character of a token stands for one byte."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and settings["normalizer"] is None
         and all(token["special"] for token in settings["added_tokens"])
         and model.get("type") == "BPE"

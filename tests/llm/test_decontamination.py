@@ -72,7 +72,8 @@ def test_copies_quotes_and_paraphrases_are_found_and_lookalikes_are_not(spark, r
 
 def test_either_table_may_be_empty(spark):
     assert with_contamination(documents(spark, []), spark.createDataFrame([(1, "a b", None)], BENCHMARK)).count() == 0
-    assert not with_contamination(documents(spark, [(1, "a b")]), spark.createDataFrame([], BENCHMARK)).first().contaminated
+    (row,) = with_contamination(documents(spark, [(1, "a b")]), spark.createDataFrame([], BENCHMARK)).collect()
+    assert not row.contaminated
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, data_dir):

@@ -26,14 +26,15 @@ def brute_force(text):
     matches = []
     for number, ((lead, leading), *further) in enumerate(template.key_phrases for template in TEMPLATES):
         for start in (place for place in range(len(words)) if stands(leading, [place])):
-            if all(stands(phrase, range(start + at - lead - SLACK, start + at - lead + SLACK + 1)) for at, phrase in further):
+            earliest = start - lead - SLACK
+            if all(stands(phrase, range(earliest + at, earliest + at + 2 * SLACK + 1)) for at, phrase in further):
                 matches.append((start, number))
     return len(words), sorted(matches)
 
 
 def test_matches_are_those_of_brute_force(spark):
     rng = random.Random(0)
-    fragments = [piece for template in TEMPLATES for piece in [template.wording, *re.split(r"[\[\]]", template.wording)]]
+    fragments = [piece for known in TEMPLATES for piece in [known.wording, *re.split(r"[\[\]]", known.wording)]]
     fragments += ["CC", "cc_by", "MİT license", "apache licensé", "GNU General", "public\nLICENSE"] * 5
     rows = [(n, " ".join(rng.choices(fragments, k=n % 25))) for n in range(200)]
     rows += [*odd_rows(), rows[24], (None, rows[23][1])]
@@ -44,7 +45,8 @@ def test_matches_are_those_of_brute_force(spark):
 
 def test_a_template_is_indexed_under_the_words_that_are_rarest_in_the_corpus(spark):
     template = Template("own", "[free for any good use]")
-    idf = inverse_document_frequencies(documents(spark, [(1, "for any use"), (2, "for any"), (3, None)]), template.words)
+    docs = documents(spark, [(1, "for any use"), (2, "for any"), (3, None)])
+    idf = inverse_document_frequencies(docs, template.words)
     assert {word: found[0]["offset"] for word, found in rare_word_postings([template], idf).items()} == {
         "free": 0,
         "good": 3,

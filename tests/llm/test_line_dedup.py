@@ -43,8 +43,8 @@ def brute_force(rows, max_edits, min_near_length):
 def test_the_bit_parallel_distance_is_the_levenshtein_distance(spark, limit):
     rng = random.Random(limit)
     originals = ["".join(rng.choices("abé😀", k=rng.choice([0, 1, 2, 5, 9, 40, 150]))) for _ in range(3000)]
-    pairs = spark.createDataFrame([(text, edited(text, rng, rng.randint(0, 9))) for text in originals], "a string, b string")
-    both = pairs.select(bounded_edit_distance(F.col("a"), F.col("b"), limit), F.levenshtein("a", "b")).distinct().collect()
+    pairs = spark.createDataFrame([(text, edited(text, rng, rng.randint(0, 9))) for text in originals], ["a", "b"])
+    both = pairs.select(bounded_edit_distance(pairs.a, pairs.b, limit), F.levenshtein("a", "b")).distinct().collect()
     assert {found for found, _ in both} == set(range(limit + 2))
     assert all(found == min(exact, limit + 1) for found, exact in both)
 
@@ -60,7 +60,8 @@ def test_removal_matches_brute_force(spark, max_edits, min_near_length, block_li
     rows += [*odd_rows(), (None, rows[0][1]), (8000, rows[0][1])]
     docs = documents(spark, rows, ["line", "kept", "n_lines", "text_key", "size"])
     found = dedup_lines(docs, max_edits, min_near_length, block_lines).collect()
-    assert bag((row.doc_id, row.text, row.n_removed) for row in found) == bag(brute_force(rows, max_edits, min_near_length))
+    expected = brute_force(rows, max_edits, min_near_length)
+    assert bag((row.doc_id, row.text, row.n_removed) for row in found) == bag(expected)
     assert {(row.line, row.kept, row.text_key) for row in found} == {("extra",) * 3}
 
 

@@ -64,5 +64,6 @@ def test_an_empty_table_gives_no_pieces(spark, vocabulary):
 
 
 def test_the_query_wastes_little_room(spark, data_dir):
-    tokens, sequences = queries.sequence_packing(spark, data_dir).selectExpr("sum(length)", "count(distinct sequence_id)").first()
+    pieces = queries.sequence_packing(spark, data_dir)
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(distinct sequence_id)").first()
     assert tokens / (1024 * sequences) > 0.995

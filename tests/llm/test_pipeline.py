@@ -21,6 +21,10 @@ def as_documents(frame):
     return frame.withColumns({"lang": missing, "source": missing, "n_chars": F.length("text").cast("long")})
 
 
+def planted_ids(frame):
+    return {row.doc_id for row in frame.where("doc_id between 0 and 999").collect()}
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     rows = [(n, f"{prose(n, 150)}\n{FOOTER}{n % 3 or ''}" if n % 2 else prose(n, 60 + 9 * n)) for n in CLEAN]
@@ -28,7 +32,9 @@ def folder(spark, tmp_path_factory):
     rows += [(COPY, rows[3][1]), (NEAR_COPY, reworded(rows[20][1], 0, 2)), (LEAK, f"{prose(LEAK, 99)} {ITEM}")]
     tables = {
         "documents": as_documents(documents(spark, rows + odd_rows())),
-        "labels": spark.createDataFrame([(n, int(n in CLEAN)) for n in [*CLEAN[10:], *JUNK[10:]]], "doc_id long, quality int"),
+        "labels": spark.createDataFrame(
+            [(n, int(n in CLEAN)) for n in [*CLEAN[10:], *JUNK[10:]]], "doc_id long, quality int"
+        ),
         "benchmark": spark.createDataFrame([(0, ITEM)], "item_id long, text string"),
     }
     location = tmp_path_factory.mktemp("corpus")
@@ -43,7 +49,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs.withColumns(clashing), folder), name)
         assert kept.dtypes == docs.dtypes
-        removed.append({row.doc_id for row in docs.join(kept, "doc_id", "left_anti").where("doc_id between 0 and 999").collect()})
+        removed.append(planted_ids(docs) - planted_ids(kept))
         docs = kept
     assert removed == [set(JUNK), {COPY}, {NEAR_COPY}, {LEAK}]
     left = docs.dropna(subset="text").collect()
@@ -52,7 +58,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, folder):
 
 
 def test_the_whole_run_packs_the_clean_documents(spark, folder):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).where("doc_id between 0 and 999").collect()} == set(CLEAN)
+    assert planted_ids(corpus_pipeline.run(spark, folder)) == set(CLEAN)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -60,7 +66,9 @@ def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
     assert stage(spark, as_documents(documents(spark, [])), folder).count() == 0
 
 
-@pytest.mark.parametrize("query", [queries.quality_rules, queries.secret_scan, queries.license_scan, queries.line_dedup])
+@pytest.mark.parametrize(
+    "query", [queries.quality_rules, queries.secret_scan, queries.license_scan, queries.line_dedup]
+)
 def test_native_operators_run_no_python_and_no_cross_join(spark, folder, query, capsys, monkeypatch):
     start_writing = DataFrameWriter.__init__
 

@@ -20,7 +20,8 @@ def plain_measures(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 def cascade_of(rules):

@@ -16,7 +16,8 @@ STRONG_PATTERNS = {
     "hex": ("[0-9a-f]+", 0, 16),
 }
 FRAGMENTS = [
-    *[ACCESS_KEY, ACCESS_KEY[:17], RANDOM_STRING, "0123abcd", "ToKen = '", 'API_KEY":', "passwd=", "ſecret=", "user: ann"],
+    *[ACCESS_KEY, ACCESS_KEY[:17], RANDOM_STRING, "0123abcd"],
+    *["ToKen = '", 'API_KEY":', "passwd=", "ſecret=", "user: ann"],
     *["https://db.example.test/x", "host=db.example.test:5432", " ", " ", " 😀 ", "\n", "\n \r\n", f" {prose(0, 8)} "],
 ]
 

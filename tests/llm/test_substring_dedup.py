@@ -41,7 +41,8 @@ def test_removal_matches_brute_force_however_crowded_the_sketch(spark, window, k
     rows = planted_rows()
     docs = documents(spark, rows, ["text_key", "spans", "n_removed", "start", "odd.name"])
     found = dedup_substrings(docs, window, keys_per_block).collect()
-    assert bag((row.doc_id, row.n_removed, WORD.findall(row.text or "")) for row in found) == bag(brute_force(rows, window))
+    left = [(row.doc_id, row.n_removed, WORD.findall(row.text or "")) for row in found]
+    assert bag(left) == bag(brute_force(rows, window))
     assert all((row.doc_id, row.text) in rows for row in found if not row.n_removed)
     assert {(row.text_key, row.spans, row["odd.name"]) for row in found} == {("extra",) * 3}
 
