@@ -111,7 +111,7 @@ def mentions_of(texts: str, searched: str = "body[:1000]") -> str:
                  FROM context WHERE is_name),
     spans AS (SELECT digest, name_no, list(run ORDER BY place) AS words, string_agg(run, ' ' ORDER BY place) AS entity,
                      min_by(gap, place) AS gap, min_by(previous, place) AS previous
-              FROM numbered GROUP BY digest, name_no),
+              FROM numbered WHERE n >= 5 GROUP BY digest, name_no),
     typed AS (
         SELECT digest, name_no, entity,
                CASE WHEN label IS NOT NULL THEN label
@@ -179,7 +179,7 @@ WITH numbered AS (
 segments AS (
     SELECT post_id, tier, (1 + 5 * place // n)::INT AS segment, count(*)::INT AS sentences,
            string_agg(sentence, ' ' ORDER BY place) AS body, md5(body) AS digest
-    FROM numbered GROUP BY post_id, tier, segment)
+    FROM numbered WHERE n >= 5 GROUP BY post_id, tier, segment)
 SELECT post_id, segment, ['Start', 'Early', 'Middle', 'Late', 'End'][segment] AS segment_name, sentences,
        vs_compound AS compound, tier,
        CASE WHEN tier IS NOT NULL THEN avg(vs_compound) OVER (PARTITION BY tier, segment) END AS tier_mean
