@@ -39,6 +39,7 @@ def order_statistics(
     few_groups: bool = False,
     steps: Sequence[int] = STEPS_FOR_DENSE_VALUES,
     all_different: bool = False,
+    times: str | None = None,
 ) -> DataFrame:
     """The values at given places in each group's sorted finite values: ``by``, ``n``, ``rank``, ``value``.
 
@@ -46,12 +47,12 @@ def order_statistics(
     Rows with a null key are left out. Pass ``few_groups`` only if the keys come from a fixed list:
     the buckets to look into are then broadcast. Equal values are counted up first, unless they are
     ``all_different``: then each step scans the frame again and only one bucket per rank is shuffled.
+    A frame that is counted up already names its column of counts as ``times``.
     """
-    values = frame.where(is_finite(F.col(column))).select(*by, F.col(column).alias("_value")).dropna()
-    if all_different:
-        counts = values.withColumn("_weight", F.lit(1))
-    else:
-        counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_weight"))
+    weighted = {"_value": F.col(column), "_weight": F.col(times) if times else F.lit(1)}
+    counts = frame.where(is_finite(F.col(column))).withColumns(weighted).select(*by, *weighted).dropna()
+    if not (all_different or times):
+        counts = counts.groupBy(*by, "_value").agg(F.count("*").alias("_weight"))
     weight = F.sum("_weight")
     holds_rank = "_before <= rank AND rank < _before + _weight"
 
@@ -85,6 +86,7 @@ def exact_quantiles(
     percents: Mapping[str, int],
     by: Sequence[str] = (),
     few_groups: bool = False,
+    times: str | None = None,
 ) -> DataFrame:
     """Each group's size ``n`` and one column per named percentile of its finite values.
 
@@ -102,8 +104,9 @@ def exact_quantiles(
         return F.expr(f"{low} + ({high} - {low}) * tinyint((max(n) - 1) * {percent} % 100) / 100")
 
     ranks = F.array(*[F.expr(rank) for percent in percents.values() for rank in neighbours(percent)])
+    steps = STEPS_FOR_COUNTS if whole else STEPS_FOR_DENSE_VALUES
     return (
-        order_statistics(frame, column, ranks, by, few_groups, STEPS_FOR_COUNTS if whole else STEPS_FOR_DENSE_VALUES)
+        order_statistics(frame, column, ranks, by, few_groups, steps, times=times)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(max(n), 0) AS n"),

@@ -14,9 +14,10 @@ from storypulse.errors import TierEdgesError
 from storypulse.functions.arrays import literal_array
 from storypulse.functions.labels import ordinal, tier_of
 from storypulse.operators.joins import with_group_summary
-from storypulse.operators.quantiles import approximate_quantiles, engagement_summary, exact_quantiles
+from storypulse.operators.quantiles import approximate_quantiles, exact_quantiles
 from storypulse.operators.reshape import complete
 from storypulse.sources.files import read_json, write_json
+from storypulse.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,14 @@ def _edge_percents(percents: Sequence[int]) -> dict[str, int]:
     return {f"edge_{percent}": percent for percent in (0, *percents, 100)}
 
 
-def fit_tier_edges(posts: DataFrame, percents: Sequence[int] = TIER_PERCENTS, distinct: bool = True) -> TierEdges:
-    """Find the exact edges over all non-null ``note_count`` values.
+def fit_tier_edges(
+    posts: DataFrame, percents: Sequence[int] = TIER_PERCENTS, distinct: bool = True, times: str | None = None
+) -> TierEdges:
+    """Find the exact edges over all non-null ``note_count`` values, each counted as often as the column ``times`` says.
 
     With ``distinct``, coinciding edges are an error, because a tier between them would be empty.
     """
-    counted, *edges = exact_quantiles(posts, "note_count", _edge_percents(percents)).first()
+    counted, *edges = exact_quantiles(posts, "note_count", _edge_percents(percents), times=times).first()
     if not counted:
         return TierEdges(())
     if distinct and len(set(edges)) < len(edges):
@@ -85,9 +88,11 @@ def tier_distribution(tiered: DataFrame) -> DataFrame:
 
 
 def summarise_tiers(posts: DataFrame, edges: TierEdges | None = None) -> DataFrame:
-    """The edges, size and median engagement of each tier."""
-    edges = edges or fit_tier_edges(posts)
-    summary = engagement_summary(with_tier(posts, edges), ["tier"], few_groups=True)
+    """The edges, size and median engagement of each tier, from a single scan that counts each note count."""
+    counts = checkpoint(posts.groupBy("note_count").count())
+    edges = edges or fit_tier_edges(counts, times="count")
+    middles = exact_quantiles(with_tier(counts, edges), "note_count", {"median": 50}, ["tier"], True, times="count")
+    summary = middles.select("tier", F.col("n").alias("posts"), F.col("median").cast("double").alias("median_notes"))
     bounds = literal_array(map(float, edges.values), "double")
     position = ordinal(F.col("tier"))
     return complete(summary, {"tier": TIERS}, counts=["posts"]).select(
