@@ -25,6 +25,9 @@ from storypulse.models.trees import Grove, descend
 
 # The most partial histograms that one task adds up.
 MERGE_FAN_IN = 64
+
+# Fewer rows than the first do not repay the launch of a task, and more than the second are too many to hold.
+LEAST_ROWS_PER_TASK = 4096
 ROWS_PER_FINISHING_TASK = 2_000_000
 
 
@@ -110,7 +113,8 @@ class Growth(ABC):
         """The fully grown subtrees of each lot, keyed by its grove's number and its own."""
         rows = sum(self.most_rows(small.grove)[small.nodes].sum() for small in plan)
         lots = sum(len(np.unique(small.lots)) for small in plan)
-        tasks = max(1, min(lots, blocks.context.defaultParallelism), math.ceil(rows / ROWS_PER_FINISHING_TASK))
+        worthwhile = min(lots, blocks.context.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_TASK))
+        tasks = max(1, worthwhile, math.ceil(rows / ROWS_PER_FINISHING_TASK))
         dealt = blocks.flatMap(partial(self._deal_rows, plan)).groupByKey(tasks, partial(_in_turn, len(plan)))
         return dealt.map(partial(self._finish, plan))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storypulse.domain import MODEL_INPUTS, TIERS
 from storypulse.errors import NoTrainingDataError
 from storypulse.functions.labels import ordinal
+from storypulse.models.growth import LEAST_ROWS_PER_TASK
 from storypulse.models.histograms import MAX_BINS
 from storypulse.operators.preparation import balanced_weights
 from storypulse.operators.quantiles import order_statistics
@@ -26,7 +27,6 @@ from storypulse.parallel import iterative_partitions, run_together
 from storypulse.shipping import ship_package
 from storypulse.sources.scratch import checkpoint
 
-_LEAST_ROWS_PER_TASK = 4096
 _BATCHES_PER_BLOCK = 5
 _NO_FOLD = -1
 
@@ -110,7 +110,7 @@ class TrainingPool:
         with self._dealing:
             if self._dealt is None:
                 size = sum(cell.size for cell in self._cells)
-                partitions = iterative_partitions(self.examples.sparkSession, size, _LEAST_ROWS_PER_TASK)
+                partitions = iterative_partitions(self.examples.sparkSession, size, LEAST_ROWS_PER_TASK)
                 self._dealt = checkpoint(self.examples.repartition(partitions, "key").sortWithinPartitions("key"))
         return self._dealt
 

@@ -253,8 +253,9 @@ def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(spark,
     with TrainingPool(spark.createDataFrame(toy[::-1]), TOY_INPUTS) as scattered:
         for learner in ForestClassifier(trees=4, depth=6, inputs_per_split=2), BoostedClassifier(trees=3, depth=3):
             (expected,) = learner.fit([toy_set])
-            (found,) = replace(learner, max_task_rows=0).fit([scattered.training_set()])
-            assert np.array_equal(predictions(spark, found, toy), predictions(spark, expected, toy))
+            for max_task_rows in (0, 200):
+                (found,) = replace(learner, max_task_rows=max_task_rows).fit([scattered.training_set()])
+                assert np.array_equal(predictions(spark, found, toy), predictions(spark, expected, toy))
 
 
 def test_a_forest_grown_in_waves_and_loaded_in_groups_predicts_the_same(spark, toy, toy_set, monkeypatch):
