@@ -88,7 +88,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     """Add the fields of the struct that ``derive`` makes of each document's finding, which is null if it has none.
 
     ``findings`` has at most one row per ``DOCUMENT_KEY``, or per ``doc_id`` if it has no ``text_key``. It grows
-    with the corpus, so it is not broadcast; of the documents, only the columns used afterwards are shuffled.
+    with the corpus, so it is never broadcast. Of the documents only the columns used afterwards are shuffled,
+    and a hash join spares sorting their texts.
     """
     key = _unused_name(docs)
     found = f"_{key}"
@@ -96,5 +97,5 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     same = [F.col("doc_id").cast("long").eqNullSafe(F.col(found).doc_id)]
     if "text_key" in findings.columns:
         same.append(F.col(key) == F.col(found).text_key)
-    joined = keyed.join(findings.select(F.struct("*").alias(found)), same, "left")
+    joined = keyed.join(findings.select(F.struct("*").alias(found)).hint("shuffle_hash"), same, "left")
     return with_fields(joined, derive(F.col(found))).drop(key, found)
