@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from storypulse.sources.scratch import Store
 
 
+def _with_least(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the smaller neighbours of each edge's ``end``, or null if it has none."""
+    # Spark splits a hot key only if both sides come straight from a shuffle, which joining on an expression ensures.
+    least = edges.groupBy("larger").agg(F.min("smaller")).toDF("node", "least")
+    return edges.join(least, F.bitwise_not(end) == F.bitwise_not("node"), "left")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least node around it."""
-    least = edges.groupBy(F.col("larger").alias("smaller")).agg(F.min("smaller").alias("least"))
-    return edges.join(least, "smaller", "left").select("larger", F.coalesce("least", "smaller").alias("smaller"))
+    return _with_least(edges, "smaller").select("larger", F.coalesce("least", "smaller").alias("smaller"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    around = edges.join(edges.groupBy("larger").agg(F.min("smaller").alias("least")), "larger")
     moved = F.when(F.col("smaller") == F.col("least"), F.col("larger")).otherwise(F.col("smaller"))
-    return around.select(moved.alias("larger"), F.col("least").alias("smaller"))
+    return _with_least(edges, "larger").select(moved.alias("larger"), F.col("least").alias("smaller"))
 
 
 def _is_settled(edges: DataFrame) -> bool:

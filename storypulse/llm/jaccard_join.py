@@ -201,12 +201,13 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """The ``class_id`` and ``n_links`` of each document that is linked to any other."""
-        roots = connected_components(self.tile_links.select("doc_id", "root"), self.store).toDF("representative", "root")
-        linked = self.tile_links.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("linked").alias("linked"))
-        known = self.membership().join(linked.join(roots, "representative", "left"), "representative", "left")
-        n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
-        class_id = F.coalesce("root", "representative")
-        return known.select("doc_id", class_id.alias("class_id"), n_links.alias("n_links")).where("n_links > 0")
+        roots = connected_components(self.tile_links.select("doc_id", "root"), self.store).toDF("doc_id", "root")
+        linked = self.tile_links.groupBy("doc_id").agg(F.sum("linked").alias("linked")).join(roots, "doc_id", "left")
+        n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+        class_id = F.coalesce("root", "doc_id").alias("class_id")
+        by_text = self.texts.join(linked, "doc_id", "left").select("digest", class_id, n_links).where("n_links > 0")
+        # Between two stored tables, Spark can split the join of a text that has very many copies.
+        return self.sketches.join(self.store(by_text, "text-classes"), "digest").select("doc_id", "class_id", "n_links")
 
 
 def jaccard_join(
