@@ -113,7 +113,8 @@ def _candidate_pairs(
 
     pairs = [np.zeros((2, 0), np.intp)]
     for at in range(0, len(left), _PAIRS_AT_ONCE):
-        first, second = similarity.surviving(signatures, left[at : at + _PAIRS_AT_ONCE], right[at : at + _PAIRS_AT_ONCE])
+        some = slice(at, at + _PAIRS_AT_ONCE)
+        first, second = similarity.surviving(signatures, left[some], right[some])
         pairs.append(np.stack([first, second])[:, (earlier[first] != earlier[second]).all(axis=1)])
     return np.hstack(pairs)
 
@@ -165,8 +166,8 @@ def _least_connected(n_rows: int, pairs: np.ndarray) -> np.ndarray:
 
 def _verify(similarity: Similarity, batches: Batches) -> Columns:
     for chunk, tiles in _whole_tiles(batches, "text"):
-        sets, ids, copies = similarity.shingle_sets(chunk["text"]), chunk["doc_id"].to_numpy(), chunk["copies"].to_numpy()
-        links, values = [], []
+        ids, copies = chunk["doc_id"].to_numpy(), chunk["copies"].to_numpy()
+        sets, links, values = similarity.shingle_sets(chunk["text"]), [], []
         for tile in tiles:
             partners = chunk["partners"][tile]
             left = partners.value_parent_indices().to_numpy()
@@ -196,8 +197,9 @@ class JaccardJoin:
         return self.sketches.select("doc_id", "digest").join(texts, "digest").drop("digest")
 
     def pairs(self) -> DataFrame:
-        """Every link between two representatives once, as ``doc_id``, a larger ``other_id`` and their ``similarity``."""
-        return self.tile_links.select("doc_id", F.inline(F.arrays_zip("partners", "exact")).alias("other_id", "similarity"))
+        """Every link between two representatives once: ``doc_id``, a larger ``other_id`` and ``similarity``."""
+        links = F.inline(F.arrays_zip("partners", "exact")).alias("other_id", "similarity")
+        return self.tile_links.select("doc_id", links)
 
     def classes(self) -> DataFrame:
         """The ``class_id`` and ``n_links`` of each document that is linked to any other."""
@@ -213,7 +215,7 @@ class JaccardJoin:
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS, store: Store = materialize
 ) -> JaccardJoin:
-    """Join the documents that have an id and a word with each other. ``block_texts`` bounds a task's share of a bucket."""
+    """Join the documents that have an id and a word with each other, in blocks of about ``block_texts``."""
     corpus = identified_texts(docs)
     sketched = map_batches(
         corpus, partial(_sketch, similarity), "doc_id long, text_key int, digest binary, size long, signature binary"
