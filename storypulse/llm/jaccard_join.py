@@ -8,8 +8,9 @@ The join follows BayesLSH-Lite (Satuluri and Parthasarathy 2012):
    probability of reaching the threshold is below the tolerance.
 4. Only then are texts fetched, and the surviving pairs verified on their whole shingle sets.
 
-Pairs are never rows. A bucket is dealt into blocks of bounded size, each two blocks make a tile for some task,
-and a tile reports one list of partners per member. A pair is handled in the first band that it shares.
+Candidate pairs are never rows. A bucket is dealt into blocks of bounded size, each two blocks make a tile for some
+task, and a pair is one bit in the mask of a tile's member. It is compared only in the first band that it shares.
+Classes are made from each member's count of links and root within a tile, so no list of links is stored for them.
 """
 
 from collections.abc import Iterator
@@ -22,17 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storypulse.llm.batches import (
-    Batches,
-    Columns,
-    list_column,
-    map_batches,
-    mix,
-    packed_column,
-    run_bounds,
-    slices,
-    unpacked,
-)
+from storypulse.llm.batches import Batches, Columns, map_batches, mix, packed_column, run_bounds, slices, unpacked
 from storypulse.llm.components import connected_components
 from storypulse.llm.corpus import DOCUMENT_KEY, identified_texts, with_findings
 from storypulse.llm.minhash import VALUE_TYPE, Similarity
@@ -101,41 +92,37 @@ def _whole_tiles(batches: Batches, column: str) -> Iterator[tuple[pa.RecordBatch
         yield chunk(held)
 
 
-def _candidate_pairs(
+def _candidates(
     similarity: Similarity, band: int, sides: np.ndarray, sizes: np.ndarray, signatures: np.ndarray
 ) -> np.ndarray:
-    """The pairs of a tile's rows, earlier first, that survive pruning and have shared no earlier band."""
+    """For each row of a tile, which later rows have shared no earlier band with it and survive pruning."""
     comparable = sizes[:, None] >= np.floor(similarity.threshold * sizes)
-    left, right = np.nonzero(np.triu((sides[:, None] == -sides) & comparable & comparable.T, 1))
-    earlier = np.zeros((len(sizes), band), np.uint64)
+    unmet = np.triu((sides[:, None] == -sides) & comparable & comparable.T, 1)
+    earlier = np.zeros((band, len(sizes)), np.uint64)
     for value in range(similarity.band_size):
-        earlier = mix(earlier + signatures[:, value : band * similarity.band_size : similarity.band_size])
+        earlier = mix(earlier + signatures.T[value : band * similarity.band_size : similarity.band_size])
+    for buckets in earlier:
+        unmet &= buckets[:, None] != buckets
 
-    pairs = [np.zeros((2, 0), np.intp)]
+    (left, right), candidates = np.nonzero(unmet), np.zeros_like(unmet)
     for at in range(0, len(left), _PAIRS_AT_ONCE):
         some = slice(at, at + _PAIRS_AT_ONCE)
-        first, second = similarity.surviving(signatures, left[some], right[some])
-        pairs.append(np.stack([first, second])[:, (earlier[first] != earlier[second]).all(axis=1)])
-    return np.hstack(pairs)
-
-
-def _partner_lists(chunk: pa.RecordBatch, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The rows that are in any of the sorted pairs, the bounds of the pairs that each opens, and its partners' ids."""
-    rows = np.flatnonzero(np.bincount(pairs.ravel()))
-    bounds = np.append(np.searchsorted(pairs[0], rows), pairs.shape[1])
-    return rows, bounds, list_column(chunk["doc_id"].to_numpy()[pairs[1]], bounds)
+        candidates[similarity.surviving(signatures, left[some], right[some])] = True
+    return candidates
 
 
 def _prune(similarity: Similarity, batches: Batches) -> Columns:
+    """The members of each tile that are in a candidate pair, each with a bit mask of its partners among them."""
     for chunk, tiles in _whole_tiles(batches, "signature"):
         signatures = unpacked(chunk["signature"], VALUE_TYPE)[0].reshape(len(chunk), -1)
         bands, sides, sizes = [chunk[name].to_numpy() for name in ("band", "side", "size")]
-        pairs = [
-            tile.start + _candidate_pairs(similarity, bands[tile.start], sides[tile], sizes[tile], signatures[tile])
-            for tile in tiles
-        ]
-        rows, _, partners = _partner_lists(chunk, np.hstack(pairs))
-        yield [*chunk.select(["tile", *DOCUMENT_KEY, "copies"]).take(rows).columns, partners]
+        rows, masks = [], []
+        for tile in tiles:
+            candidates = _candidates(similarity, bands[tile.start], sides[tile], sizes[tile], signatures[tile])
+            members = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
+            rows.append(tile.start + members)
+            masks += [mask.tobytes() for mask in np.packbits(candidates[members][:, members], axis=1)]
+        yield [*chunk.select(["tile", *DOCUMENT_KEY, "copies"]).take(np.concatenate(rows)).columns, masks]
 
 
 def _exact_similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -164,31 +151,42 @@ def _least_connected(n_rows: int, pairs: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _verify(similarity: Similarity, batches: Batches) -> Columns:
+def _verified(similarity: Similarity, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Chunks of whole tiles, each with the pairs of its rows that reach the threshold and their similarities."""
     for chunk, tiles in _whole_tiles(batches, "text"):
-        ids, copies = chunk["doc_id"].to_numpy(), chunk["copies"].to_numpy()
-        sets, links, values = similarity.shingle_sets(chunk["text"]), [], []
+        sets, (masks, bounds) = similarity.shingle_sets(chunk["text"]), unpacked(chunk["partners"], "u1")
+        links, values = [], []
         for tile in tiles:
-            partners = chunk["partners"][tile]
-            left = partners.value_parent_indices().to_numpy()
-            right = np.searchsorted(ids[tile], partners.flatten().to_numpy())
-            exact = _exact_similarities(sets[tile], left, right)
-            links.append(tile.start + np.stack([left, right])[:, exact >= similarity.threshold])
+            partners = masks[bounds[tile.start] : bounds[tile.stop]].reshape(tile.stop - tile.start, -1)
+            pairs = np.stack(np.nonzero(np.unpackbits(partners, axis=1)))
+            exact = _exact_similarities(sets[tile], *pairs)
+            links.append(tile.start + pairs[:, exact >= similarity.threshold])
             values.append(exact[exact >= similarity.threshold])
-        pairs = np.hstack(links)
-        rows, bounds, partners = _partner_lists(chunk, pairs)
+        yield chunk, np.hstack(links), np.concatenate(values)
+
+
+def _list_links(similarity: Similarity, batches: Batches) -> Columns:
+    for chunk, pairs, values in _verified(similarity, batches):
+        yield [*chunk["doc_id"].to_numpy()[pairs], values]
+
+
+def _count_links(similarity: Similarity, batches: Batches) -> Columns:
+    """For each linked member of a tile, the number of documents that it links to there and the first it leads to."""
+    for chunk, pairs, _ in _verified(similarity, batches):
+        ids, copies = chunk["doc_id"].to_numpy(), chunk["copies"].to_numpy()
         linked = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(chunk)).astype(np.int64)
-        roots = ids[_least_connected(len(chunk), pairs)]
-        yield [ids[rows], partners, list_column(np.concatenate(values), bounds), linked[rows], roots[rows]]
+        rows = np.flatnonzero(linked)
+        yield [ids[rows], linked[rows], ids[_least_connected(len(chunk), pairs)[rows]]]
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The stored outcome of :func:`jaccard_join`, from which pairs and classes are derived."""
+    """The stored texts and candidates of :func:`jaccard_join`, which are verified for either pairs or classes."""
 
+    similarity: Similarity
     sketches: DataFrame
     texts: DataFrame
-    tile_links: DataFrame
+    tiles: DataFrame
     store: Store
 
     def membership(self) -> DataFrame:
@@ -198,13 +196,15 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives once: ``doc_id``, a larger ``other_id`` and ``similarity``."""
-        links = F.inline(F.arrays_zip("partners", "exact")).alias("other_id", "similarity")
-        return self.tile_links.select("doc_id", links)
+        list_links = partial(_list_links, self.similarity)
+        return map_batches(self.tiles, list_links, "doc_id long, other_id long, similarity double")
 
     def classes(self) -> DataFrame:
         """The ``class_id`` and ``n_links`` of each document that is linked to any other."""
-        roots = connected_components(self.tile_links.select("doc_id", "root"), self.store).toDF("doc_id", "root")
-        linked = self.tile_links.groupBy("doc_id").agg(F.sum("linked").alias("linked")).join(roots, "doc_id", "left")
+        count_links = partial(_count_links, self.similarity)
+        in_tiles = self.store(map_batches(self.tiles, count_links, "doc_id long, linked long, root long"), "links")
+        roots = connected_components(in_tiles.select("doc_id", "root"), self.store).toDF("doc_id", "root")
+        linked = in_tiles.groupBy("doc_id").agg(F.sum("linked").alias("linked")).join(roots, "doc_id", "left")
         n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
         class_id = F.coalesce("root", "doc_id").alias("class_id")
         by_text = self.texts.join(linked, "doc_id", "left").select("digest", class_id, n_links).where("n_links > 0")
@@ -228,17 +228,12 @@ def jaccard_join(
     pruned = map_batches(
         _by_tile(_tiles(texts, similarity, block_texts, store)),
         partial(_prune, similarity),
-        "tile long, doc_id long, text_key int, copies long, partners array<long>",
+        "tile long, doc_id long, text_key int, copies long, partners binary",
     )
     candidates = store(pruned, "candidates")
     wanted = store(candidates.select(*DOCUMENT_KEY).distinct(), "wanted-texts")
     fetched = join_sparse(corpus, wanted, DOCUMENT_KEY).distinct()
-    verified = map_batches(
-        _by_tile(candidates.join(fetched, DOCUMENT_KEY)),
-        partial(_verify, similarity),
-        "doc_id long, partners array<long>, exact array<double>, linked long, root long",
-    )
-    return JaccardJoin(sketches, texts, store(verified, "links"), store)
+    return JaccardJoin(similarity, sketches, texts, _by_tile(candidates.join(fetched, DOCUMENT_KEY)), store)
 
 
 def with_duplicate_classes(

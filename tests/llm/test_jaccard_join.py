@@ -62,6 +62,12 @@ def test_small_blocks_find_every_link_between_representatives_once(spark, rows):
     assert len(representatives) == len({shingles(text) for key, text in dict(rows).items() if key is not None}) - 1
 
 
+def test_a_group_of_near_copies_over_several_blocks_is_one_class_with_all_its_links(spark):
+    original, size = prose("hot", 100), 2_500
+    found = with_duplicate_classes(documents(spark, [(n, f"{original} own{n}") for n in range(size)]))
+    assert bag(found.groupBy("class_id", "n_links").count().collect()) == [(0, size - 1, size)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_duplicate_classes(documents(spark, [])).count() == 0
 
