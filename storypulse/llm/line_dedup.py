@@ -6,8 +6,9 @@ place. So segments are indexed by length class and number, every line probes the
 a segment of a line of about its length could stand, and the lines that meet are verified.
 
 Copies collapse in each task before anything is shuffled, and lines move as hashes until they are known to
-share a segment. A line needs only one earlier neighbour, so the join is a semi join that lists no pairs,
-and a crowded segment is dealt over as many tasks as it needs.
+share a segment. A line needs only one earlier neighbour, so the join is a semi join that lists no pairs.
+A crowded segment is dealt into blocks, and a line probes its own block first. That settles nearly all of
+a group of near copies, however large; only the lines that are left go on to probe the other blocks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,19 @@ def _meetings(firsts: DataFrame, block_lines: int, store: Store) -> DataFrame:
     return join_sparse(entries, store(shared, "shared-segments"), ["key"])
 
 
+def _with_earlier_neighbour(probes: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the probes that lie within ``max_edits`` of an earlier line indexed under their key and block."""
+    plausible = (
+        (F.col("index.place") < F.col("probe.place"))
+        & (F.abs(F.col("index.length") - F.col("probe.length")) <= max_edits)
+        & (F.bit_count(F.col("index.parity").bitwiseXOR(F.col("probe.parity"))) <= 2 * max_edits)
+    )
+    close = F.when(plausible, bounded_edit_distance(F.col("index.line"), F.col("probe.line"), max_edits) <= max_edits)
+    meet = [F.col(f"index.{key}") == F.col(f"probe.{key}") for key in ("key", "block")]
+    index = entries.where("indexed").alias("index")
+    return probes.alias("probe").join(index, [*meet, close], "left_semi").select(*_PLACE)
+
+
 def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines: int, store: Store) -> DataFrame:
     """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
     meetings = store(_meetings(firsts, block_lines, store), "meetings")
@@ -112,18 +126,17 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines
         .withColumn("parity", character_parity(F.col("line")))
         .withColumn("length", F.length("line"))
     )
-    entries = meetings.join(store(fetched, "candidate-lines"), _PLACE).withColumn("place", F.struct(*_PLACE))
-    index = entries.where("indexed").withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks")))
-    probes = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-    plausible = (
-        (F.col("index.place") < F.col("probe.place"))
-        & (F.abs(F.col("index.length") - F.col("probe.length")) <= max_edits)
-        & (F.bit_count(F.col("index.parity").bitwiseXOR(F.col("probe.parity"))) <= 2 * max_edits)
+    entries = (
+        meetings.join(store(fetched, "candidate-lines"), _PLACE)
+        .withColumn("place", F.struct(*_PLACE))
+        .withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks")))
     )
-    close = F.when(plausible, bounded_edit_distance(F.col("index.line"), F.col("probe.line"), max_edits) <= max_edits)
-    meet = [F.col(f"index.{key}") == F.col(f"probe.{key}") for key in ("key", "block")]
-    return probes.alias("probe").join(index.alias("index"), [*meet, close], "left_semi").select(*_PLACE)
+    settled = store(_with_earlier_neighbour(entries, entries, max_edits), "settled-lines")
+
+    crowded = entries.where("blocks > 1")
+    other_blocks = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    unsettled = crowded.join(settled, _PLACE, "left_anti").withColumn("block", F.explode(other_blocks))
+    return settled.unionByName(_with_earlier_neighbour(unsettled, crowded, max_edits))
 
 
 def _rewritten(kept_numbers: Column) -> Column:

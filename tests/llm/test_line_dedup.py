@@ -65,5 +65,13 @@ def test_removal_matches_brute_force(spark, max_edits, min_near_length, block_li
     assert {(row.line, row.kept, row.text_key) for row in found} == {("extra",) * 3}
 
 
+def test_a_neighbour_in_another_block_of_a_crowded_segment_is_found(spark):
+    # All lines open alike. Each copy differs from its original in both other segments, so only the opening joins them.
+    originals = [f"the same opening{prose(n, 20)[:32]}" for n in range(60)]
+    copies = [f"{line[:20]}#{line[21:40]}#{line[41:]}" for line in originals]
+    found = dedup_lines(documents(spark, list(enumerate(originals + copies))), block_lines=10)
+    assert bag(found.select("doc_id", "n_removed").collect()) == bag((n, int(n >= 60)) for n in range(120))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
