@@ -1,34 +1,34 @@
-"""Fitted estimators: each maps an array of inputs to raw scores, one per class or a single estimate."""
+"""Fitted estimators: each maps an array of inputs to raw scores, one per class or a single estimate.
+
+An estimator with a single score can also score *variants* of every row at once. They are a matrix of variants by
+inputs, which holds the value that a variant puts in the place of an input, or NaN where it keeps the row's own.
+"""
 
-import hashlib
 import io
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from itertools import product
-from typing import Literal
+from typing import Literal, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storypulse.functions.arrays import array_sum, let
+from storypulse.functions.arrays import array_sum, let, literal_array
+from storypulse.models.histograms import to_fixed_point
 from storypulse.models.trees import Grove, descend
 from storypulse.shipping import ship_package
-from storypulse.sources.scratch import checkpoint, materialize
 
 Link = Literal["softmax", "normalise"]
 
-# The most bytes of a forest that are loaded at a time, give or take one of its parts.
-MAX_LOADED_BYTES = 64 * 1024 * 1024
-
-# A part of a forest takes up to some megabytes, so the writer has to watch its row group after every row.
-PART_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
-
 _TREES_AT_ONCE, _ROWS_AT_ONCE = 12, 4096
 
+# Leaf values are multiples of this, so that their sums are exact and equal scores tie exactly.
+_VALUE_STEP = 2.0**-40
+
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
     """Named arrays in NumPy's own format, which can be loaded without running stored code."""
@@ -42,12 +42,34 @@ def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(packed), allow_pickle=False))
 
 
-def _shares(gains: np.ndarray) -> np.ndarray:
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def gain_shares(gains: np.ndarray) -> np.ndarray:
+    """Each input's share of the gain from all splits; equal shares if there are no splits."""
     return gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
 
 
 def _chunks(values: np.ndarray, size: int) -> list[np.ndarray]:
-    return np.split(values, range(size, len(values), size))
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
+def _walks(rows: int, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row paired with every root, a few trees and rows at a time so that both stay in the CPU's cache."""
+    for some_roots, some_rows in product(_chunks(roots, _TREES_AT_ONCE), _chunks(np.arange(rows), _ROWS_AT_ONCE)):
+        yield np.tile(some_rows, len(some_roots)), some_roots.repeat(len(some_rows))
+
+
+def _bits(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags packed into 64-bit words."""
+    return np.ascontiguousarray(np.packbits(np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)]), axis=1)).view(np.uint64)
 
 
 def to_probabilities(scores: Column, link: Link) -> Column:
@@ -64,14 +86,24 @@ class Linear:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
-    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
-        """Add the raw scores of the array column ``vector``, as plain Spark arithmetic."""
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The parameters by name, for saving."""
+        return dict(vars(self))
+
+    def with_scores(self, rows: DataFrame, vector: str, name: str, variants: np.ndarray | None = None) -> DataFrame:
+        """Add the raw scores of the array column ``vector``, or of its ``variants``, as plain Spark arithmetic."""
 
-        def score(intercept: float, coefficients: list[float]) -> str:
-            return " + ".join([f"{intercept!r}D", *(f"{c!r}D * {vector}[{at}]" for at, c in enumerate(coefficients))])
+        def formulas(value: str) -> list[str]:
+            return [
+                " + ".join([f"{intercept!r}D", *(f"{c!r}D * {value.format(at)}" for at, c in enumerate(coefficients))])
+                for intercept, coefficients in zip(self.intercepts.tolist(), self.coefficients.tolist())
+            ]
 
-        formulas = map(score, self.intercepts.tolist(), self.coefficients.tolist())
-        return rows.withColumn(name, F.expr(f"array({', '.join(formulas)})"))
+        if variants is None:
+            return rows.withColumn(name, F.array(*map(F.expr, formulas(vector + "[{0}]"))))
+        (formula,) = formulas("nanvl(variant[{0}], " + vector + "[{0}])")
+        listed = rows.withColumn(name, literal_array(variants.tolist(), "array<double>"))
+        return listed.withColumn(name, F.expr(f"transform({name}, variant -> {formula})"))
 
     def importance(self) -> np.ndarray:
         """Each input's absolute coefficient, averaged over the outputs."""
@@ -94,13 +126,17 @@ class TreeEnsemble:
     input_gain: np.ndarray
 
     @classmethod
-    def of_grove(
-        cls, grove: Grove, output: np.ndarray, value: np.ndarray, gain: np.ndarray, edges: np.ndarray
-    ) -> "TreeEnsemble":
-        """Grown trees, with their bin cuts turned into input values by the bins' upper ``edges``."""
-        routes = grove.feature, edges[grove.feature, grove.cut], grove.left.astype(np.int32)
-        input_gain = np.bincount(grove.feature, gain, len(edges))
-        return cls(output.astype(np.int8), *routes, value.astype(np.float32), input_gain)
+    def of_grove(cls, grove: Grove, output: np.ndarray, cut: np.ndarray, value: np.ndarray, inputs: int) -> Self:
+        """Grown trees, with their cuts given as input values."""
+        routes = grove.feature, cut, grove.left.astype(np.int32)
+        value = to_fixed_point(value, _VALUE_STEP).astype(np.float32)
+        return cls(output.astype(np.int8), *routes, value, np.bincount(grove.feature, grove.gain, inputs))
+
+    @classmethod
+    def index_of(cls, grove: Grove, cut: np.ndarray, numbers: np.ndarray, inputs: int) -> Self:
+        """Trees whose leaves hold whole numbers, for :meth:`look_up`."""
+        trees = cls.of_grove(grove, np.where(grove.depth == 0, 0, -1), cut, numbers, inputs)
+        return replace(trees, value=numbers.astype(np.int32))
 
     @classmethod
     def joined(cls, parts: Iterable["TreeEnsemble"]) -> "TreeEnsemble":
@@ -111,19 +147,70 @@ class TreeEnsemble:
             first, input_gain = first + len(part.left), input_gain + part.input_gain
         return cls(*map(np.concatenate, zip(*nodes)), input_gain)
 
-    def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The scores of a batch, a few trees and rows at a time so that both stay in the CPU's cache."""
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The parameters by name, for saving."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+    def predict(self, matrix: np.ndarray, variants: np.ndarray | None = None) -> np.ndarray:
+        """The scores of a batch of rows, or the single score of each of their ``variants``."""
+        if variants is not None:
+            return self._predict_variants(matrix, variants)
         width = self.value.shape[1]
-        roots = np.flatnonzero(self.output >= 0)
         scores = np.zeros((len(matrix), self.output.max(initial=0) + width))
-        for first in np.unique(self.output[roots]):
-            series = roots[self.output[roots] == first]
-            for some, rows in product(_chunks(series, _TREES_AT_ONCE), _chunks(np.arange(len(matrix)), _ROWS_AT_ONCE)):
-                leaves = descend(self, matrix, np.tile(rows, len(some)), some.repeat(len(rows)))
-                values = self.value.take(leaves, axis=0).reshape(len(some), len(rows), width)
-                scores[rows, first : first + width] += values.sum(axis=0, dtype=float)
+        for first in np.unique(self.output[self.output >= 0]):
+            for rows, roots in _walks(len(matrix), np.flatnonzero(self.output == first)):
+                start, stop = rows[0], rows[-1] + 1
+                values = self.value.take(descend(self, matrix, rows, roots), axis=0).reshape(-1, stop - start, width)
+                scores[start:stop, first : first + width] += values.sum(axis=0, dtype=float)
         return scores
 
+    def look_up(self, matrix: np.ndarray, variants: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows, paired with the value of every leaf that they reach, or that any of their ``variants`` does."""
+        if variants is not None:
+            return ((rows, self.value[leaves]) for rows, leaves, _ in self._spread(matrix, variants))
+        walks = _walks(len(matrix), np.flatnonzero(self.output >= 0))
+        return ((rows, self.value[descend(self, matrix, rows, roots)]) for rows, roots in walks)
+
+    def _spread(self, matrix: np.ndarray, variants: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, the leaves that their variants reach, and a bit mask of the variants that reach each.
+
+        A row goes down a tree once. Only at a fork, a split on an input that some variant changes, does its mask
+        divide between the two sides.
+        """
+        ids, keeps = np.arange(len(self.left)), np.isnan(variants)
+        forks = np.flatnonzero(~keeps.all(axis=0)[self.feature] & (self.left != ids))
+        fork_of, to_forks = np.full(len(ids), -1), replace(self, cut=self.cut.copy(), left=self.left.copy())
+        fork_of[forks], to_forks.left[forks], to_forks.cut[forks] = np.arange(len(forks)), forks, np.inf
+        keeping, sent_right = _bits(keeps.T), _bits(variants.T[self.feature[forks]] > self.cut[forks, None])
+
+        for rows, nodes in _walks(len(matrix), np.flatnonzero(self.output >= 0)):
+            masks = _bits(np.ones((1, len(variants)), bool)).repeat(len(rows), axis=0)
+            while len(rows):
+                nodes = descend(to_forks, matrix, rows, nodes)
+                ended, forking = np.flatnonzero(fork_of[nodes] < 0), np.flatnonzero(fork_of[nodes] >= 0)
+                yield rows[ended], nodes[ended], masks.take(ended, axis=0)
+                rows, nodes, masks = rows[forking], nodes[forking], masks.take(forking, axis=0)
+                feature, left = self.feature[nodes], self.left[nodes]
+                goes_right = matrix[rows, feature] > self.cut[nodes]
+                right = keeping.take(feature, axis=0) * goes_right[:, None] | sent_right.take(fork_of[nodes], axis=0)
+                masks = np.vstack([masks & ~right, masks & right])
+                alive = np.flatnonzero(np.bitwise_or.reduce(masks.T.copy()) > 0)
+                rows, nodes = np.tile(rows, 2)[alive], np.append(left, left + 1)[alive]
+                masks = masks.take(alive, axis=0)
+
+    def _predict_variants(self, matrix: np.ndarray, variants: np.ndarray) -> np.ndarray:
+        """A leaf's value is entered where a run of variants in its mask begins, and taken off where it ends."""
+        count = len(variants)
+        changes = np.zeros(len(matrix) * count)
+        for rows, leaves, masks in self._spread(matrix, variants):
+            reached = np.unpackbits(masks.view(np.uint8), axis=1, count=count).view(np.int8)
+            steps = np.diff(reached, axis=1, prepend=np.int8(0)).ravel()
+            edges = np.flatnonzero(steps != 0)
+            visits, variant = np.divmod(edges, count)
+            values = self.value[leaves[visits], 0].astype(float)
+            np.add.at(changes, rows[visits] * count + variant, values * steps[edges])
+        return changes.reshape(-1, count).cumsum(axis=1)
+
     @cached_property
     def shared(self) -> Broadcast:
         """The trees on the executors, sent when they are first needed."""
@@ -131,79 +218,16 @@ class TreeEnsemble:
         ship_package(spark)
         return spark.sparkContext.broadcast(self)
 
-    def scores(self, vector: str) -> Column:
-        """The raw scores of the array column ``vector``, computed on Arrow batches."""
+    def with_scores(self, rows: DataFrame, vector: str, name: str, variants: np.ndarray | None = None) -> DataFrame:
+        """Add the raw scores of the array column ``vector``, or of its ``variants``, computed on Arrow batches."""
         shared = self.shared
 
         @F.arrow_udf("array<double>")
         def tree_scores(vectors: pa.Array) -> pa.Array:
-            scores = shared.value.predict(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
-            return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * scores.shape[1], scores.ravel())
-
-        return tree_scores(vector)
-
-    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
-        """Add :meth:`scores` as a column."""
-        return rows.withColumn(name, self.scores(vector))
-
-    def importance(self) -> np.ndarray:
-        """Each input's share of the gain from all splits; equal shares if there are no splits."""
-        return _shares(self.input_gain)
-
-
-def _part_row(part: TreeEnsemble) -> tuple:
-    packed = pack_arrays(**vars(part))
-    return hashlib.sha256(packed).hexdigest(), len(packed), part.input_gain.tolist(), packed
-
-
-@dataclass(frozen=True)
-class StoredForest:
-    """The mean of ``voters`` trees of any size, kept as a table of ensembles of bounded size whose scores add up."""
-
-    parts: DataFrame
-    voters: int
-
-    @staticmethod
-    def store_parts(ensembles: RDD) -> DataFrame:
-        """Have the tasks that hold some ensembles write them to the shared folder."""
-        schema = "digest string, size long, input_gain array<double>, trees binary"
-        rows = SparkSession.active().createDataFrame(ensembles.map(_part_row), schema, verifySchema=False)
-        return materialize(rows, "forest", **PART_OPTIONS)
-
-    @cached_property
-    def _groups(self) -> list[list[str]]:
-        """The parts' digests, in groups of about ``MAX_LOADED_BYTES`` at most."""
-        groups, total = {}, 0
-        for digest, size in dict(self.parts.select("digest", "size").collect()).items():
-            groups.setdefault(total // MAX_LOADED_BYTES, []).append(digest)
-            total += size
-        return list(groups.values())
-
-    def _load(self, group: list[str]) -> TreeEnsemble:
-        packed = self.parts.where(F.col("digest").isin(group)).select("trees").toArrow()["trees"]
-        return TreeEnsemble.joined(TreeEnsemble(**unpack_arrays(part.as_py())) for part in packed)
-
-    @cached_property
-    def _last_group(self) -> TreeEnsemble:
-        return self._load(self._groups[-1])
-
-    def with_scores(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
-        """Add the raw scores of the array column ``vector``, in one pass over the rows per group of parts.
-
-        The sums so far are checkpointed before the next group is loaded. Only the last one stays loaded.
-        """
-
-        def add(scored: DataFrame, trees: TreeEnsemble) -> DataFrame:
-            more = trees.scores(vector)
-            return scored.withColumn(name, more if scored is rows else F.zip_with(name, more, lambda a, b: a + b))
+            return as_lists(shared.value.predict(as_matrix(vectors), variants))
 
-        scored = rows
-        for trees in map(self._load, self._groups[:-1]):
-            scored = checkpoint(add(scored, trees))
-            trees.shared.destroy()
-        return add(scored, self._last_group).withColumn(name, F.transform(name, lambda total: total / int(self.voters)))
+        return rows.withColumn(name, tree_scores(vector))
 
     def importance(self) -> np.ndarray:
         """Each input's share of the gain from all splits; equal shares if there are no splits."""
-        gains = self.parts.select(F.posexplode("input_gain")).groupBy("pos").sum("col").collect()
-        return _shares(np.array([gain for _, gain in sorted(gains)]))
+        return gain_shares(self.input_gain)

@@ -1,178 +1,162 @@
-"""Growing decision trees over partitioned rows, for forests and boosting alike.
+"""Growing the trees of one boosting step, a level per pass over rows that stay where they are.
 
-This follows Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce" (VLDB 2009):
-
-1. Roots and other large nodes are split a level per pass. A shuffle sums their histograms over all
-   partitions, the executors choose the splits, and only those are collected.
-2. The rows of the small nodes that remain are shuffled once, by node, and each task grows the
-   subtrees of the nodes it receives.
-
-Sums are exact, so a tree is the same for any partitioning, after any retry, and wherever its nodes are grown.
+A pass sums only the rows in the lighter child of each split. The sibling's histogram is the parent's less that
+one, so below the roots at most half of the weight is counted and half of the histograms are sent. Sums are exact,
+so a tree is the same for any partitioning, after any retry, and wherever its nodes are grown.
 """
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
-from storypulse.models.histograms import Histogram, Splits, histogram, merge
-from storypulse.models.trees import Grove, descend
-
-# The most partial histograms that one task adds up.
-MERGE_FAN_IN = 64
+from storypulse.models.histograms import MAX_BINS, Histogram, best_splits, candidate_bins, histogram
+from storypulse.models.trees import Grove, step_down
 
-# Fewer rows than the first do not repay the launch of a task, and more than the second are too many to hold.
-LEAST_ROWS_PER_TASK = 4096
-ROWS_PER_FINISHING_TASK = 2_000_000
+# The most partial histograms that are added up in one place.
+MERGE_FAN_IN = 32
 
 
-class Sample(NamedTuple):
-    """Rows drawn for some trees, each paired with the position of its node in some list of nodes."""
+class Rules(NamedTuple):
+    """How nodes are split and valued."""
 
-    places: np.ndarray
-    bins: np.ndarray
-    weights: np.ndarray
-    outcomes: np.ndarray
-
-    @classmethod
-    def joined(cls, samples: Iterable["Sample"]) -> "Sample":
-        """The rows of all the samples."""
-        return cls(*map(np.concatenate, zip(*samples)))
+    bins: int
+    max_depth: int
+    min_weight: float
+    ridge: float
+    learning_rate: float
 
-    def take(self, rows: np.ndarray) -> "Sample":
-        """Some of the rows."""
-        return Sample(*(part.take(rows, axis=0) for part in self))
 
+class Level(NamedTuple):
+    """What tasks need to know of some growing trees.
 
-class SmallNodes(NamedTuple):
-    """The leaves of a grove that tasks will finish, and the rising number of the lot that each travels in."""
+    ``places`` has each node's position among those whose rows are wanted, or -1, and ``candidates`` the inputs
+    that each of those may split on.
+    """
 
-    grove: Grove
-    nodes: np.ndarray
-    lots: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    depth: int
+    places: np.ndarray
+    candidates: np.ndarray
 
-    def of_lot(self, lot: int) -> np.ndarray:
-        """The nodes of one lot."""
-        return self.nodes[self.lots == lot]
 
+class Placed(NamedTuple):
+    """Rows on their way down all trees of a step, one record for each row however many trees there are.
 
-@dataclass(frozen=True)
-class Growth(ABC):
-    """The rules by which numbered groves grow, and the passes that apply them to an RDD of blocks of rows."""
+    ``gradients`` holds curvature and slope by tree and row, with no curvature for a row that was not drawn.
+    ``nodes`` holds the node that each row has reached in each tree, at ``depth`` or in a leaf above it.
+    """
 
-    inputs: int
-    tried: int
-    bins: int
-    max_depth: float
-    min_weight: float
+    bins: np.ndarray
+    gradients: np.ndarray | None
+    nodes: np.ndarray
+    depth: int
 
-    @abstractmethod
-    def sample(self, number: int, grove: Grove, nodes: np.ndarray, block) -> Sample:
-        """The block's rows that are drawn for the grove's trees and reach the given leaves."""
-
-    @abstractmethod
-    def statistics(self, sample: Sample) -> np.ndarray:
-        """What each row adds to a histogram, statistics by rows."""
-
-    @abstractmethod
-    def candidates(self, number: int, grove: Grove, nodes: np.ndarray) -> np.ndarray:
-        """The ``tried`` inputs that each node may split on."""
-
-    @abstractmethod
-    def choose(self, summary: Histogram) -> Splits:
-        """The best split of each node in a complete histogram."""
-
-    @abstractmethod
-    def most_rows(self, grove: Grove) -> np.ndarray:
-        """An upper bound on the number of rows in each node."""
-
-    def split_large_nodes(self, blocks: RDD, groves: Sequence[Grove], small_rows: float) -> None:
-        """Split the roots, and then every node of more than ``small_rows`` rows."""
-        frontiers = {number: grove.roots for number, grove in enumerate(groves)}
-        while frontiers:
-            work = {number: (groves[number], nodes) for number, nodes in frontiers.items()}
-            summaries = blocks.mapPartitionsWithIndex(partial(self._summarise_partition, work))
-            for (number, _), splits in _sum_per_grove(summaries, len(work)).mapValues(self.choose).collect():
-                grove, nodes = work[number]
-                children = self._can_split(grove, grove.split(nodes, self.candidates(number, grove, nodes), splits))
-                frontiers[number] = children[self.most_rows(grove)[children] > small_rows]
-            frontiers = {number: nodes for number, nodes in frontiers.items() if len(nodes)}
-
-    def small_nodes(self, grove: Grove, small_rows: float, lot_rows: float) -> SmallNodes:
-        """The leaves that :meth:`split_large_nodes` left unfinished, in lots of about ``lot_rows`` rows."""
-        rows = self.most_rows(grove)
-        nodes = self._can_split(grove, np.flatnonzero(grove.is_leaf & (grove.depth > 0) & (rows <= small_rows)))
-        return SmallNodes(grove, nodes, np.unique_inverse(np.cumsum(rows[nodes]) // lot_rows).inverse_indices)
-
-    def finish_small_nodes(self, blocks: RDD, plan: Sequence[SmallNodes]) -> RDD:
-        """The fully grown subtrees of each lot, keyed by its grove's number and its own."""
-        rows = sum(self.most_rows(small.grove)[small.nodes].sum() for small in plan)
-        lots = sum(len(np.unique(small.lots)) for small in plan)
-        worthwhile = min(lots, blocks.context.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_TASK))
-        tasks = max(1, worthwhile, math.ceil(rows / ROWS_PER_FINISHING_TASK))
-        dealt = blocks.flatMap(partial(self._deal_rows, plan)).groupByKey(tasks, partial(_in_turn, len(plan)))
-        return dealt.map(partial(self._finish, plan))
-
-    def _can_split(self, grove: Grove, nodes: np.ndarray) -> np.ndarray:
-        return nodes[(grove.sums[nodes, 0] >= 2 * self.min_weight) & (grove.depth[nodes] < self.max_depth)]
-
-    def _summarise(self, sample: Sample, candidates: np.ndarray) -> Histogram:
-        offsets = candidates.take(sample.places, axis=0)
-        offsets += np.arange(len(offsets))[:, None] * self.inputs
-        return histogram(sample.places, sample.bins.take(offsets), self.statistics(sample), self.bins)
-
-    def _summarise_partition(self, work: Mapping[int, tuple], partition: int, blocks: Iterable) -> Iterator[tuple]:
-        """One histogram for the large nodes of each grove, keyed by the grove's number and the partition."""
-        blocks = list(blocks)
-        for number, (grove, nodes) in work.items() if blocks else ():
-            sample = Sample.joined(self.sample(number, grove, nodes, block) for block in blocks)
-            yield (number, partition), self._summarise(sample, self.candidates(number, grove, nodes))
-
-    def _deal_rows(self, plan: Sequence[SmallNodes], block) -> Iterator[tuple]:
-        """The block's rows in small nodes, keyed by their grove's number and their lot."""
-        for number, (grove, nodes, lots) in enumerate(plan):
-            sample = self.sample(number, grove, nodes, block)
-            by_node = np.argsort(sample.places)
-            present, starts = np.unique(lots[sample.places[by_node]], return_index=True)
-            for lot, rows in zip(present.tolist(), np.split(by_node, starts[1:])):
-                yield (number, lot), sample.take(rows)
-
-    def _finish(self, plan: Sequence[SmallNodes], dealt: tuple) -> tuple[tuple[int, int], Grove]:
-        """Grow the subtrees of one lot to the end, a level at a time."""
-        (number, lot), samples = dealt
-        small, sample = plan[number], Sample.joined(samples)
-        sample = sample._replace(places=sample.places - np.searchsorted(small.lots, lot))
-        subtrees = small.grove.cutting(small.of_lot(lot))
-        frontier = np.arange(len(subtrees))
-        while len(frontier):
-            candidates, at = self.candidates(number, subtrees, frontier), frontier[sample.places]
-            children = subtrees.split(frontier, candidates, self.choose(self._summarise(sample, candidates)))
-            frontier = self._can_split(subtrees, children)
-            places = subtrees.places(frontier)[descend(subtrees, sample.bins, np.arange(len(at)), at)]
-            sample = sample._replace(places=places).take(np.flatnonzero(places >= 0))
-        return (number, lot), subtrees
-
-
-def _in_turn(groves: int, key: tuple[int, int]) -> int:
-    """Deals keys that begin with a grove's number evenly over the tasks."""
-    return key[0] + groves * key[1]
-
-
-def _sum_per_grove(summaries: RDD, groves: int) -> RDD:
-    """Add up each grove's histograms in stages, so that no task merges those of all partitions."""
+    @classmethod
+    def at_roots(cls, bins: np.ndarray, trees: int, depth: int = 0) -> "Placed":
+        """Rows at the top of some trees or cuttings, whose gradients are yet to be worked out."""
+        return cls(bins, None, np.arange(trees, dtype=np.int16)[:, None].repeat(len(bins), axis=1), depth)
+
+    def moved_to(self, level: Level) -> "Placed":
+        """The rows after the splits that were made since they last moved."""
+        nodes, offsets = self.nodes, np.arange(len(self.bins)) * self.bins.shape[1]
+        for _ in range(self.depth, level.depth):
+            nodes = step_down(level, self.bins, offsets, nodes.astype(np.intp))
+        return self._replace(nodes=nodes, depth=level.depth)
+
+    def summary(self, level: Level, width: int) -> Histogram:
+        """The histogram of the drawn rows in the level's wanted nodes."""
+        places, gradients = level.places.take(self.nodes.ravel()), self.gradients.reshape(2, -1)
+        wanted = np.flatnonzero((places >= 0) & (gradients[0] > 0))
+        places = places.take(wanted).astype(np.intp)
+        bins = candidate_bins(self.bins, wanted % len(self.bins), level.candidates.astype(np.intp), places)
+        return histogram(places, bins, gradients.take(wanted, axis=1), width)
+
+
+class Frontier:
+    """The unfinished leaves of a grove, all at one depth. Each tree splits on its own row of ``inputs``."""
+
+    def __init__(self, grove: Grove, inputs: np.ndarray, rules: Rules):
+        self.grove, self.inputs, self.rules = grove, inputs, rules
+        self._counted, self._siblings = np.arange(len(grove)), np.arange(0)
+        self._parents = np.zeros((2, 0, inputs.shape[1], rules.bins))
+
+    @property
+    def nodes(self) -> np.ndarray:
+        """The unfinished leaves; none once the trees are grown."""
+        return np.concatenate([self._counted, self._siblings])
+
+    @property
+    def depth(self) -> int:
+        """How deep the trees have grown."""
+        return int(self.grove.depth.max())
+
+    def level(self) -> Level:
+        """The trees so far and the nodes to be counted next, in as few bytes as will do."""
+        grove, counted = self.grove, self._counted
+        routes = grove.feature, np.minimum(grove.cut, MAX_BINS).astype(np.uint8), grove.left.astype(np.int16)
+        wanted = grove.places(counted).astype(np.int16), self.inputs[grove.root[counted]].astype(np.int16)
+        return Level(*map(np.copy, routes), self.depth, *wanted)
+
+    def split(self, summaries: Iterable[Histogram]) -> None:
+        """Split all unfinished leaves, given the histograms that :meth:`level` asked for, in any number of parts."""
+        grove, nodes, slots, rules = self.grove, self.nodes, self.inputs.shape[1], self.rules
+        full = np.zeros((2, len(nodes), slots, rules.bins))
+        for cells, sums, _ in summaries:
+            for total, part in zip(full.reshape(2, -1), sums):
+                np.add.at(total, cells, part)
+        np.subtract(self._parents, full[:, : len(self._siblings)], out=full[:, len(self._counted) :])
+
+        splits = best_splits(Histogram.of_full(full), slots, rules.min_weight, rules.ridge).centred()
+        pairs = grove.split(nodes, self.inputs[grove.root[nodes]], splits).reshape(-1, 2)
+        lighter, heavier = np.take_along_axis(pairs, grove.sums[pairs, 0].argsort(axis=1), axis=1).T
+        unfinished = (grove.sums[heavier, 0] >= 2 * rules.min_weight) & (grove.depth[heavier] < rules.max_depth)
+        self._counted, self._siblings = lighter[unfinished], heavier[unfinished]
+        self._parents = full.take(splits.node[splits.gain > 0][unfinished], axis=1)
+
+    def cutting(self, node: int) -> "Frontier":
+        """One leaf, to be grown on elsewhere."""
+        return Frontier(self.grove.cutting(np.array([node])), self.inputs, self.rules)
+
+    def graft(self, node: int, grown: Grove) -> None:
+        """Put a finished cutting back. This must be done for all unfinished leaves or none."""
+        self.grove.graft(np.array([node]), grown)
+        self._counted = self._siblings = np.arange(0)
+
+    def finish(self, rows: Placed) -> Placed:
+        """Grow the trees to the end from all of their rows, and return those where they last stood."""
+        while len(self._counted):
+            level = self.level()
+            rows = rows.moved_to(level)
+            self.split([rows.summary(level, self.rules.bins)])
+        return rows
+
+    def values(self) -> np.ndarray:
+        """What each node, as a leaf, adds to the scores of its rows."""
+        curvature, slope = self.grove.sums.T
+        return (self.rules.learning_rate * slope / (curvature + self.rules.ridge)).astype(np.float32)
+
+
+def merged_in_stages(summaries: RDD, merge: Callable, sums: int, remaining: int = 1) -> RDD:
+    """Add up summaries keyed by ``(number, partition)``, for numbers below ``sums``, until few remain of each.
+
+    No task merges more than ``MERGE_FAN_IN`` summaries of one number.
+    """
 
     def regroup(keyed: tuple) -> tuple:
         (number, group), summary = keyed
-        return (number, group // MERGE_FAN_IN), summary
+        return (number, group // fan_in), summary
+
+    def in_turn(key: tuple[int, int]) -> int:
+        return key[0] + sums * key[1]
 
+    fan_in = MERGE_FAN_IN
     partitions = groups = summaries.getNumPartitions()
-    while groups > 1:
-        groups = math.ceil(groups / MERGE_FAN_IN)
-        tasks = min(groves * groups, partitions)
-        summaries = summaries.map(regroup).reduceByKey(merge, tasks, partial(_in_turn, groves))
+    while groups > remaining:
+        groups = math.ceil(groups / fan_in)
+        summaries = summaries.map(regroup).reduceByKey(merge, min(sums * groups, partitions), in_turn)
     return summaries

@@ -29,21 +29,36 @@ class Histogram(NamedTuple):
     sums: np.ndarray
     width: int
 
+    @classmethod
+    def of_full(cls, full: np.ndarray) -> "Histogram":
+        """The non-empty cells of an array of statistics by nodes by slots by bins."""
+        sums = full.reshape(len(full), -1)
+        cells = np.flatnonzero(sums[0] > 0)
+        return cls(cells.astype(np.int32), sums.take(cells, axis=1), full.shape[-1])
+
 
 class Splits(NamedTuple):
-    """Each node's totals and its best split, which exists where ``gain`` is positive."""
+    """Each node's totals and its best split, which exists where ``gain`` is positive.
+
+    ``cut`` is the highest bin that goes left and ``above`` the lowest that has rows on the right.
+    """
 
     node: np.ndarray
     total: np.ndarray
     gain: np.ndarray
     slot: np.ndarray
     cut: np.ndarray
+    above: np.ndarray
     left: np.ndarray
 
+    def centred(self) -> "Splits":
+        """The same splits, with the empty bins between the two sides shared out evenly."""
+        return self._replace(cut=(self.cut + self.above - 1) // 2)
 
-def to_fixed_point(values: np.ndarray) -> np.ndarray:
-    """Snap statistics to a grid on which sums are exact, so that the order of adding cannot matter."""
-    return np.rint(values / SMALLEST_WEIGHT) * SMALLEST_WEIGHT
+
+def to_fixed_point(values: np.ndarray, step: float = SMALLEST_WEIGHT) -> np.ndarray:
+    """Snap numbers to a grid on which sums are exact, so that the order of adding cannot matter."""
+    return np.rint(values / step) * step
 
 
 def _sum_by_cell(ids: np.ndarray, statistics, width: int) -> Histogram:
@@ -57,13 +72,28 @@ def _sum_by_cell(ids: np.ndarray, statistics, width: int) -> Histogram:
     return Histogram(cells.astype(np.int32), np.array(sums, dtype=float), width)
 
 
+def _sum_by_sorting(ids: np.ndarray, statistics: np.ndarray, width: int) -> Histogram:
+    """For cells too many to lay out. Each id takes its row's number along in its lowest bits."""
+    row_bits = len(ids).bit_length()
+    ordered = np.sort(ids << row_bits | np.arange(len(ids))[:, None], axis=None)
+    ids, rows = ordered >> row_bits, ordered & (1 << row_bits) - 1
+    opens = np.diff(ids, prepend=-1) > 0
+    places = np.cumsum(opens) - 1
+    return Histogram(ids[opens], np.array([np.bincount(places, values.take(rows)) for values in statistics]), width)
+
+
 def histogram(nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, width: int = BINS) -> Histogram:
-    """Sum each row's statistics into its node's cell for each of its ``bins`` (rows by slots, below ``width``)."""
-    slots, node_count = bins.shape[1], nodes.max(initial=0) + 1
+    """Sum each row's statistics into its node's cell for each of its ``bins`` (rows by slots, below ``width``).
+
+    With a bin for every distinct value, this sorts each node's values as an exact split search does.
+    """
+    slots, node_count = bins.shape[1], int(nodes.max(initial=0)) + 1
     firsts = nodes.astype(np.intp) * width
-    if len(nodes) < node_count * _ROWS_TO_FILL_A_NODE:
+    if width > MAX_BINS or len(nodes) < node_count * _ROWS_TO_FILL_A_NODE:
         ids = (firsts * slots)[:, None] + np.arange(slots) * width
         ids += bins
+        if width > MAX_BINS:
+            return _sum_by_sorting(ids, statistics, width)
         return _sum_by_cell(ids.ravel(), (values.repeat(slots) for values in statistics), width)
 
     full = np.empty((len(statistics), node_count, slots, width))
@@ -71,9 +101,14 @@ def histogram(nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, width
         ids = firsts + bins[:, slot]
         for sums, values in zip(full, statistics):
             sums[:, slot] = np.bincount(ids, values, node_count * width).reshape(node_count, width)
-    full = full.reshape(len(statistics), -1)
-    cells = np.flatnonzero(full[0] > 0)
-    return Histogram(cells.astype(np.int32), full.take(cells, axis=1), width)
+    return Histogram.of_full(full)
+
+
+def candidate_bins(bins: np.ndarray, rows: np.ndarray, candidates: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For some ``rows`` of a matrix of bins, those of the inputs that each one's node may split on."""
+    offsets = candidates.take(nodes, axis=0)
+    offsets += rows[:, None] * bins.shape[1]
+    return bins.take(offsets)
 
 
 def merge(first: Histogram, second: Histogram) -> Histogram:
@@ -82,24 +117,19 @@ def merge(first: Histogram, second: Histogram) -> Histogram:
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1) > 0)
     return starts, np.diff(starts, append=len(ordered))
 
 
-def best_splits(
-    summary: Histogram, slots: int, min_weight: float, ridge: float = 0.0, targets: slice = slice(1, None)
-) -> Splits:
-    """For each node that has rows, the best split that leaves ``min_weight`` on both sides.
-
-    Statistics after the ``targets`` are summed like the others but have no say.
-    """
+def best_splits(summary: Histogram, slots: int, min_weight: float, ridge: float = 0.0) -> Splits:
+    """For each node that has rows, the best split that leaves ``min_weight`` on both sides."""
 
     def score(sums: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", sums[targets], sums[targets]) / (np.maximum(sums[0], min_weight) + ridge)
+        return np.einsum("ij,ij->j", sums[1:], sums[1:]) / (np.maximum(sums[0], min_weight) + ridge)
 
     cells, sums, width = summary
     slot_starts, slot_lengths = _runs(cells // width)
-    node_starts, node_lengths = _runs(cells // (width * slots))
+    node_starts, node_lengths = slot_starts[::slots], slot_lengths.reshape(-1, slots).sum(axis=1)
 
     # Every slot of a node sums to the node's total. Taking that off at the next slot's first cell
     # makes one running sum start afresh in each slot.
@@ -117,7 +147,6 @@ def best_splits(
     total = slot_totals[:, ::slots]
     gain = top - score(total)
     gain[gain <= _ROUNDING_NOISE * top] = 0
-    # Empty bins between the two sides are shared out evenly.
-    cut = (cells[best] % width + cells.take(best + 1, mode="clip") % width - 1) // 2
+    cut, above = cells[best] % width, cells.take(best + 1, mode="clip") % width
     node, slot = np.divmod(cells[best] // width, slots)
-    return Splits(node, total.T, gain, slot, cut, left[:, best].T)
+    return Splits(node, total.T, gain, slot, cut, above, left[:, best].T)

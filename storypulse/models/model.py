@@ -1,17 +1,19 @@
 """Trained models and the interface of the learners that make them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storypulse.domain import CLASSIFICATION, PROBABILITY_COLUMNS, REGRESSION, TIERS
 from storypulse.functions.arrays import argmax
 from storypulse.functions.labels import feature_group, label_at
-from storypulse.models.estimators import Linear, Link, StoredForest, TreeEnsemble, to_probabilities
+from storypulse.models.estimators import Linear, Link, TreeEnsemble, to_probabilities
+from storypulse.models.stored_forest import StoredForest
 from storypulse.models.training_set import TrainingSet
 from storypulse.operators.preparation import Scaler
 from storypulse.operators.reshape import small_frame
@@ -36,6 +38,10 @@ class Model(ABC):
     @abstractmethod
     def _interpret(self, scored: DataFrame) -> DataFrame: ...
 
+    def resident(self) -> Self:
+        """The model made ready to score many small batches: a forest's trees are kept on the executors."""
+        return replace(self, estimator=self.estimator.resident()) if isinstance(self.estimator, StoredForest) else self
+
     def importance(self, spark: SparkSession) -> DataFrame:
         """The inputs ranked by how much the model relies on them."""
         inputs = self.scaler.inputs
@@ -75,11 +81,21 @@ class Regressor(Model):
 
     bounds: Sequence[float] | None = None
 
+    def predict_variants(self, rows: DataFrame, variants: Sequence[Mapping[str, float]]) -> DataFrame:
+        """Add ``estimates``: for each variant, what the row would get with that variant's inputs in place of its own.
+
+        Rows are not copied for this. The estimates are exactly those that :meth:`predict` gives to such copies.
+        """
+        replaced = np.array([self.scaler.scaled(variant) for variant in variants])
+        vectors = rows.withColumn("_vector", self.scaler.vector())
+        scored = self.estimator.with_scores(vectors, "_vector", "estimates", replaced)
+        return scored.withColumn("estimates", F.transform("estimates", self._bounded)).drop("_vector")
+
+    def _bounded(self, estimate: Column) -> Column:
+        return F.least(F.greatest(estimate, F.lit(self.bounds[0])), F.lit(self.bounds[1])) if self.bounds else estimate
+
     def _interpret(self, scored: DataFrame) -> DataFrame:
-        estimate = F.col("_scores")[0]
-        if self.bounds:
-            estimate = F.least(F.greatest(estimate, F.lit(self.bounds[0])), F.lit(self.bounds[1]))
-        return scored.withColumn("pred_log_notes", estimate)
+        return scored.withColumn("pred_log_notes", self._bounded(F.col("_scores")[0]))
 
 
 class Learner(Protocol):

@@ -4,9 +4,7 @@ import pickle
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,61 +16,57 @@ from pyspark.sql import functions as F
 from storypulse.domain import MODEL_INPUTS, TIERS
 from storypulse.errors import NoTrainingDataError
 from storypulse.functions.labels import ordinal
-from storypulse.models.growth import LEAST_ROWS_PER_TASK
 from storypulse.models.histograms import MAX_BINS
 from storypulse.operators.preparation import balanced_weights
 from storypulse.operators.quantiles import order_statistics
 from storypulse.operators.reshape import long_form
-from storypulse.parallel import iterative_partitions, run_together
+from storypulse.parallel import iterative_partitions
 from storypulse.shipping import ship_package
-from storypulse.sources.scratch import checkpoint
+from storypulse.sources.scratch import checkpoint, materialize
 
+# Fewer rows than this do not repay the launch of a task.
+_LEAST_ROWS_PER_TASK = 8192
 _BATCHES_PER_BLOCK = 5
 _NO_FOLD = -1
 
 
 class Block(NamedTuple):
-    """A few Arrow batches of one training set's rows, with each input reduced to its bin's number."""
+    """A few Arrow batches of one training set's rows, with each input's bin and, if asked for, its value."""
 
     keys: np.ndarray
     bins: np.ndarray
+    values: np.ndarray
     labels: np.ndarray
     targets: np.ndarray
 
 
-class BinnedRows(NamedTuple):
-    """Blocks, and the upper edge of each input's bins (inputs by ``MAX_BINS + 1``, padded with infinity).
+class Binning(NamedTuple):
+    """How a task turns rows of the pool into a block of one training set.
 
-    For several training sets, each element is a list with a block of each, and the edges have a first axis
-    for the sets. Trees make hundreds of passes with new state each time. An RDD keeps the blocks as ready
-    NumPy arrays between passes and spares each pass a query plan.
+    ``edges`` holds the upper edge of each input's bins, as inputs by ``MAX_BINS + 1``, padded with infinity.
     """
 
-    blocks: RDD
-    edges: np.ndarray
-
-    def of(self, position: int) -> "BinnedRows":
-        """One of several training sets."""
-        return BinnedRows(self.blocks.map(itemgetter(position)), self.edges[position])
-
-
-class _Binning(NamedTuple):
-    """How a task turns rows of the pool into a block of one training set."""
-
     held_out: int | None
-    edges: Mapping[str, np.ndarray]
+    inputs: Sequence[str]
+    edges: np.ndarray
     label_of_tier: np.ndarray
 
-    def block(self, rows: pa.Table) -> Block:
+    def bins_of(self, values: np.ndarray) -> np.ndarray:
+        """The bins of a matrix of rows by inputs."""
+        return np.column_stack(list(map(np.searchsorted, self.edges, values.T))).astype(np.uint8)
+
+    def block(self, rows: pa.Table, with_values: bool = False) -> Block:
+        """The training set's share of some rows of the pool."""
         rows = rows.filter(rows["fold"].to_numpy() != self.held_out)
-        bins = np.column_stack([np.searchsorted(upper, rows[name].to_numpy()) for name, upper in self.edges.items()])
+        values = np.array([rows[name].to_numpy() for name in self.inputs], float).T
         keys, tiers, targets = [rows[name].to_numpy() for name in ("key", "tier_enc", "target")]
-        return Block(keys.astype(np.uint64), bins.astype(np.uint8), self.label_of_tier[tiers], targets)
+        kept = values if with_values else np.empty((len(values), 0))
+        return Block(keys.astype(np.uint64), self.bins_of(values), kept, self.label_of_tier[tiers], targets)
 
 
-def _pack_blocks(binnings: Sequence[_Binning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
-        yield pa.record_batch({"blocks": [pickle.dumps([binning.block(rows) for binning in binnings])]})
+        yield pa.record_batch({"packed": [pickle.dumps(rows)]})
 
 
 class TrainingPool:
@@ -91,15 +85,17 @@ class TrainingPool:
         extent = [F.min("target").alias("lowest"), F.max("target").alias("highest"), F.sum("target").alias("total")]
         self._cells = self.examples.groupBy("fold", "tier_enc").agg(F.count("*").alias("size"), *extent).collect()
         self._dealt: DataFrame | None = None
-        self._binned: dict[tuple, BinnedRows] = {}
-        self._dealing, self._binning = threading.Lock(), threading.Lock()
+        self._tables: RDD | None = None
+        self._value_counts: DataFrame | None = None
+        self._edges: dict[tuple, np.ndarray] = {}
+        self._dealing, self._packing, self._binning = threading.Lock(), threading.Lock(), threading.Lock()
 
     def __enter__(self) -> "TrainingPool":
         return self
 
     def __exit__(self, *error) -> None:
-        for binned in self._binned.values():
-            binned.blocks.unpersist()
+        if self._tables is not None:
+            self._tables.unpersist()
 
     def dealt(self) -> DataFrame:
         """The examples as laid out for learners that make many passes.
@@ -110,10 +106,24 @@ class TrainingPool:
         with self._dealing:
             if self._dealt is None:
                 size = sum(cell.size for cell in self._cells)
-                partitions = iterative_partitions(self.examples.sparkSession, size, LEAST_ROWS_PER_TASK)
+                partitions = iterative_partitions(self.examples.sparkSession, size, _LEAST_ROWS_PER_TASK)
                 self._dealt = checkpoint(self.examples.repartition(partitions, "key").sortWithinPartitions("key"))
         return self._dealt
 
+    def tables(self) -> RDD:
+        """The dealt examples as cached Arrow tables.
+
+        Trees make hundreds of passes with new state each time. An RDD spares each pass a query plan.
+        """
+        with self._packing:
+            if self._tables is None:
+                ship_package(self.examples.sparkSession)
+                packed = self.dealt().mapInArrow(_pack_tables, "packed binary").rdd
+                self._tables = packed.map(lambda row: pickle.loads(row.packed)).persist(StorageLevel.MEMORY_AND_DISK)
+                self._tables.checkpoint()
+                self._tables.count()
+        return self._tables
+
     def training_set(self, held_out: int | None = None) -> "TrainingSet":
         """All the rows, or all but those of one fold."""
         cells = sorted((cell for cell in self._cells if cell.fold != held_out), key=lambda c: (c.tier_enc, c.fold))
@@ -125,25 +135,39 @@ class TrainingPool:
         extremes = min(cell.lowest for cell in cells), max(cell.highest for cell in cells)
         return TrainingSet(self, held_out, sizes, extremes, sum(cell.total for cell in cells) / sum(sizes.values()))
 
-    def binned(self, trainings: Sequence["TrainingSet"], bins: int) -> BinnedRows:
-        """The training sets' rows, with each input cut into at most ``bins`` bins by that set's own values."""
+    def binnings(self, trainings: Sequence["TrainingSet"], bins: int) -> list[Binning]:
+        """For each training set, its inputs cut into at most ``bins`` bins of about equal size.
+
+        Neither a target nor a held-out row has a say in a set's bins.
+        """
         if not 2 <= bins <= MAX_BINS:
             raise ValueError(f"Inputs can be cut into 2 to {MAX_BINS} bins.")
-        request = bins, *(training.held_out for training in trainings)
         with self._binning:
-            if request not in self._binned:
-                ship_package(self.examples.sparkSession)
-                edges = np.array(run_together([partial(training.bin_edges, bins) for training in trainings]))
-                binnings = [
-                    _Binning(training.held_out, dict(zip(self.inputs, own)), training.label_of_tier)
-                    for training, own in zip(trainings, edges)
-                ]
-                packed = self.dealt().mapInArrow(partial(_pack_blocks, binnings), "blocks binary")
-                blocks = packed.rdd.map(lambda row: pickle.loads(row.blocks)).persist(StorageLevel.MEMORY_AND_DISK)
-                blocks.checkpoint()
-                blocks.count()
-                self._binned[request] = BinnedRows(blocks, edges)
-        return self._binned[request]
+            if missing := [own.held_out for own in trainings if (bins, own.held_out) not in self._edges]:
+                self._edges |= {(bins, fold): edges for fold, edges in zip(missing, self._bin_edges(missing, bins))}
+        return [
+            Binning(own.held_out, self.inputs, self._edges[bins, own.held_out], own.label_of_tier) for own in trainings
+        ]
+
+    def _bin_edges(self, held_outs: Sequence[int | None], bins: int) -> np.ndarray:
+        """The exact quantiles of all the training sets, from one search.
+
+        The rows are read once, to count each input's values per fold. A set's counts are the sum over its folds.
+        """
+        folds = {fold: f"rows_{at}" for at, fold in enumerate(sorted({cell.fold for cell in self._cells}))}
+        if self._value_counts is None:
+            counts = [F.count_if(F.col("fold") == fold).alias(name) for fold, name in folds.items()]
+            values = long_form(self.dealt(), ["fold"], self.inputs)
+            self._value_counts = materialize(values.groupBy("feature", "value").agg(*counts), "value-counts")
+        sums = [sum(F.col(name) for fold, name in folds.items() if fold != held_out) for held_out in held_outs]
+        counted = self._value_counts.select("feature", "value", F.posexplode(F.array(*sums)).alias("set", "rows"))
+        ranks = F.expr(f"transform(sequence(1, {bins - 1}), step -> (n - 1) * step div {bins})")
+        by = ["set", "feature"]
+        found = order_statistics(counted.where("rows > 0"), "value", ranks, by, few_groups=True, times="rows")
+        edges = np.full((len(held_outs), len(self.inputs), MAX_BINS + 1), np.inf)
+        for position, name, upper in found.groupBy(*by).agg(F.sort_array(F.collect_set("value"))).collect():
+            edges[position, self.inputs.index(name), : len(upper)] = upper
+        return edges
 
 
 @dataclass(frozen=True)
@@ -181,13 +205,3 @@ class TrainingSet:
         examples = self.pool.dealt() if many_passes else self.pool.examples
         kept = examples.where(~F.col("fold").eqNullSafe(self.held_out))
         return kept.withColumn("label", F.lit(self.label_of_tier.tolist())[F.col("tier_enc")])
-
-    def bin_edges(self, bins: int) -> np.ndarray:
-        """The upper edges of bins of about equal size. Neither a target nor a held-out row has a say in them."""
-        inputs = self.pool.inputs
-        ranks = F.expr(f"transform(sequence(1, {bins - 1}), step -> (n - 1) * step div {bins})")
-        found = order_statistics(long_form(self.examples(), [], inputs), "value", ranks, ["feature"], few_groups=True)
-        edges = np.full((len(inputs), MAX_BINS + 1), np.inf)
-        for name, upper in found.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect():
-            edges[inputs.index(name), : len(upper)] = upper
-        return edges

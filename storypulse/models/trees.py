@@ -9,9 +9,10 @@ from typing import Protocol
 
 import numpy as np
 
-from storypulse.models.histograms import MAX_BINS, Splits
+from storypulse.models.histograms import Splits
 
 _LEVELS_PER_SWEEP = 3
+_NO_CUT = np.int32(2**31 - 1)
 
 
 def mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
@@ -45,6 +46,11 @@ class Routes(Protocol):
     left: np.ndarray
 
 
+def step_down(trees: Routes, matrix: np.ndarray, offsets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The child that each row, given by where it starts in the matrix, goes to from the node paired with it."""
+    return trees.left.take(nodes) + (matrix.take(offsets + trees.feature.take(nodes)) > trees.cut.take(nodes))
+
+
 def descend(trees: Routes, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The leaf that each of the matrix's ``rows`` reaches from the node paired with it."""
     values, offsets = matrix.ravel(), rows * matrix.shape[1]
@@ -53,7 +59,7 @@ def descend(trees: Routes, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarr
         if len(inner) < len(nodes):
             moving, nodes, offsets = moving.take(inner), nodes.take(inner), offsets.take(inner)
         for _ in range(_LEVELS_PER_SWEEP):
-            nodes = trees.left.take(nodes) + (values.take(offsets + trees.feature.take(nodes)) > trees.cut.take(nodes))
+            nodes = step_down(trees, values, offsets, nodes)
         reached[moving] = nodes
     return reached
 
@@ -62,8 +68,8 @@ def descend(trees: Routes, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarr
 class Grove:
     """A few trees that grow together over binned inputs. Their roots are the first nodes.
 
-    Beside its route, each node has a random ``key``, its tree's ``root``, its ``depth``, the ``sums``
-    of its rows' statistics and the ``gain`` of its split.
+    Beside its route, each node has a random ``key``, its tree's ``root``, its ``depth``, the ``sums`` of its
+    rows' statistics, the ``gain`` of its split and the lowest bin ``above`` its cut that holds any of its rows.
     """
 
     key: np.ndarray
@@ -74,13 +80,15 @@ class Grove:
     cut: np.ndarray
     left: np.ndarray
     gain: np.ndarray
+    above: np.ndarray
 
     @classmethod
     def of_leaves(cls, key: np.ndarray, root: np.ndarray, depth: np.ndarray, sums: np.ndarray) -> "Grove":
         """Nodes that have not been split."""
         count = len(key)
-        unsplit = np.zeros(count, np.int16), np.full(count, MAX_BINS, np.uint8), np.arange(count)
-        return cls(key, root.astype(np.int16), depth.astype(np.int16), sums, *unsplit, np.zeros(count, np.float32))
+        routes = np.zeros(count, np.int16), np.full(count, _NO_CUT), np.arange(count)
+        splits = np.zeros(count, np.float32), np.zeros(count, np.int32)
+        return cls(key, root.astype(np.int16), depth.astype(np.int16), sums, *routes, *splits)
 
     @classmethod
     def plant(cls, keys: np.ndarray, statistics: int) -> "Grove":
@@ -112,7 +120,7 @@ class Grove:
         chosen = Splits(*(part[splits.gain > 0] for part in splits))
         parents, first = frontier[chosen.node], len(self)
         self.feature[parents] = tried[chosen.node, chosen.slot]
-        self.cut[parents] = chosen.cut
+        self.cut[parents], self.above[parents] = chosen.cut, chosen.above
         self.gain[parents] = chosen.gain
         self.left[parents] = first + 2 * np.arange(len(parents))
 
@@ -130,6 +138,24 @@ class Grove:
         """Copies of some leaves, to be grown on elsewhere."""
         return Grove.of_leaves(self.key[leaves], self.root[leaves], self.depth[leaves], self.sums[leaves])
 
+    def pruned_to(self, leaves: np.ndarray) -> tuple["Grove", np.ndarray]:
+        """A copy that keeps only the splits on the ways to some leaves, without their gains, and those leaves in it."""
+        inner, parent = np.flatnonzero(~self.is_leaf), np.arange(len(self))
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        on_way, nodes = np.zeros(len(self), bool), parent[leaves]
+        while len(nodes := np.unique(nodes[~on_way[nodes]])):
+            on_way[nodes], nodes = True, parent[nodes]
+
+        kept = np.flatnonzero(on_way[parent] | (self.depth == 0))
+        pruned, places, split = self.cutting(kept), self.places(kept), on_way[kept]
+        pruned.feature[split], pruned.cut[split] = self.feature[on_way], self.cut[on_way]
+        pruned.left[split] = places[self.left[on_way]]
+        return pruned, places[leaves]
+
+    def thresholds(self, edges: np.ndarray) -> np.ndarray:
+        """The cuts as input values, given the upper edges of each input's bins, of which the last is infinite."""
+        return edges[self.feature, np.minimum(self.cut, edges.shape[1] - 1)]
+
     def graft(self, leaves: np.ndarray, grown: "Grove") -> None:
         """Put a grown cutting back in place of the leaves it was taken from."""
         new_ids = np.concatenate([leaves, len(self) + np.arange(len(grown) - len(leaves))])

@@ -4,6 +4,7 @@ Whatever is learned from data is a small value with its own fit step, so trainin
 streams all apply it alike.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -105,6 +106,13 @@ class Scaler:
         """The scaled inputs as one array."""
         return F.expr(f"array({', '.join(self._formulas())})")
 
+    def scaled(self, values: Mapping[str, float]) -> list[float]:
+        """What :meth:`vector` makes of the given inputs' values, with NaN for the other inputs."""
+        return [
+            math.nan if name not in values else (values[name] - mean) / deviation if deviation else 0.0
+            for name, mean, deviation in zip(self.inputs, self.means, self.deviations)
+        ]
+
     def _formulas(self) -> list[str]:
         return [
             f"(`{name}` - {mean!r}D) / {deviation!r}D" if deviation else "0D"

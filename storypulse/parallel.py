@@ -1,9 +1,11 @@
 """Keeping every core busy when inputs are small or actions are many."""
 
+import gc
 import math
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +45,21 @@ def iterative_partitions(spark: SparkSession, rows: int, least_rows: int, most_r
     return max(2, worthwhile, math.ceil(rows / most_rows))
 
 
+def shuffle_partitions(spark: SparkSession, needed: float = 1) -> int:
+    """The session's number of shuffle partitions, or more if the size of the data needs them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(needed))
+
+
+@cache
+def expect_short_tasks() -> None:
+    """Call this in a task that takes milliseconds.
+
+    A Python worker collects garbage after every task, which takes longer than that unless the modules that it
+    has loaded are exempt.
+    """
+    gc.freeze()
+
+
 def run_together(actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -49,8 +49,9 @@ def start_scoring(
     """Append each new request to ``request_predictions``, or with its reason to ``blank_requests``.
 
     Every id is remembered for good, so they are kept off the heap in RocksDB unless the session names another store.
+    The models are loaded once; a forest's trees stay on the executors, and each batch's rows go to them.
     """
-    scorer = RequestScorer.load(spark, models_dir, word_lists_dir)
+    scorer = RequestScorer.load(spark, models_dir, word_lists_dir).resident()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

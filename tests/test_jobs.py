@@ -15,7 +15,7 @@ from storypulse.errors import MissingInputError, SchemaError, TierEdgesError
 from storypulse.jobs import end_to_end
 from storypulse.jobs.dashboard import publish_dashboard
 from storypulse.jobs.features import build_features
-from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
+from storypulse.jobs.scoring import explain_drafts, score_drafts, score_measured_drafts, suggest_posting_times
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.estimators import Linear
 from storypulse.models.model import Regressor
@@ -173,6 +173,19 @@ def test_the_best_slot_is_the_earliest_with_the_highest_estimate(spark, odd_tabl
     assert (rows.planned_log_notes == rows.hour).all() and rows.hour.max() == 99 and rows.request_id.is_unique
 
 
+def test_a_linear_estimate_is_explained_term_by_term(spark, odd_dir, odd_tables, run, models_estimating, tmp_path):
+    features, requests = run / "enrichment" / "post_features", odd_tables.location("scoring_requests")
+    with pytest.raises(MissingInputError, match="saved regressor"):
+        explain_drafts(spark, tmp_path / "none", features, requests, tmp_path / "out")
+    models = models_estimating(word_count=-0.5, dayofweek=2.0)
+    rows = explain_drafts(spark, models, features, requests, tmp_path / "out", odd_dir).toPandas()
+    usable = pd.read_parquet(features).dropna(subset=["dt", "log_notes"])
+    shifts = {"Text": -0.5 * (rows.word_count - usable.word_count.median())}
+    shifts["Temporal"] = 2.0 * (rows.dayofweek - usable.dayofweek.median())
+    assert np.allclose(rows.contribution, sum(shift * (rows.feature_group == group) for group, shift in shifts.items()))
+    assert set(rows.request_id.value_counts()) == {4} and len(pd.read_parquet(tmp_path / "out" / "blank_requests")) == 3
+
+
 @pytest.fixture
 def attempt(spark, tmp_path, monkeypatch):
     """Runs everything on the folder ``posts`` with stand-ins for the jobs, and returns which of them were called."""

@@ -5,16 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from storypulse.domain import MODEL_INPUTS, PROBABILITY_COLUMNS, TIERS
 from storypulse.errors import MissingInputError, NoTrainingDataError
-from storypulse.models import boosting, estimators, growth, training_set
+from storypulse.models import boosting, forest, growth, stored_forest, training_set
 from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.forest import ForestClassifier, ForestRegressor
 from storypulse.models.histograms import BINS, best_splits, histogram, merge, to_fixed_point
 from storypulse.models.selection import fit_models
 from storypulse.models.training_set import TrainingPool
+from storypulse.models.trees import tree_keys, uniform
 from storypulse.operators.preparation import fit_label_codings, fit_year_trend, training_rows
 from storypulse.plans import models, preparation
 from tests.comparing import assert_same_rows
@@ -90,13 +92,13 @@ def logistic_solution(rows):
 
 def predictions(spark, model, rows):
     """The model's probabilities or estimates for a pandas frame, as a matrix in its order."""
-    found = model.predict(spark.createDataFrame(rows).coalesce(1)).toPandas()
+    found = model.predict(spark.createDataFrame(rows.assign(at=range(len(rows))))).toPandas().sort_values("at")
     return found.filter([*PROBABILITY_COLUMNS, "pred_log_notes"]).to_numpy()
 
 
 def leaves_per_tree(model):
-    parts = [estimators.unpack_arrays(row.trees) for row in model.estimator.parts.collect()]
-    used = [(part["left"] == np.arange(len(part["left"]))) & part["value"].any(axis=1) for part in parts]
+    parts = [stored_forest.unpack_part(row.trees) for row in model.estimator.parts.collect()]
+    used = [(part.left == np.arange(len(part.left))) & part.value.any(axis=1) for part in parts]
     return np.concatenate(used).sum() / model.estimator.voters
 
 
@@ -187,11 +189,11 @@ def test_merged_histograms_give_the_brute_force_split(rows):
     halves = [histogram(nodes[part], bins[part], statistics[:, part]) for part in np.array_split(np.arange(rows), 2)]
     splits = best_splits(merge(*halves), slots=5, min_weight=3, ridge=1)
     assert list(splits.node) == [0, 2, 3]
-    for node, _, gain, slot, cut, left_sums in zip(*splits):
+    for node, _, gain, slot, cut, above, left_sums in zip(*splits):
         own = nodes == node
         expected_gain, left = brute_force_split(bins[own], statistics[:, own], min_weight=3, ridge=1)
         assert gain == pytest.approx(expected_gain)
-        assert list(bins[own, slot] <= cut) == list(left)
+        assert list(bins[own, slot] <= cut) == list(left) and above == bins[own, slot][~left].min()
         assert list(left_sums) == list(statistics[:, own][:, left].sum(axis=1))
 
 
@@ -247,42 +249,157 @@ def test_only_depth_and_bins_limit_a_forest(toy_set):
         ForestRegressor(depth=0)
 
 
-def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(spark, toy, toy_set, monkeypatch):
+def plain_tree(inputs, statistics, probes, depth, root_edges=None):
+    """The leaf means at the probes of a tree that tries every midpoint, or at its root only the given edges."""
+
+    def score(rows):
+        weight, *sums = statistics[:, rows].sum(axis=1)
+        return np.square(sums).sum() / weight
+
+    values = map(np.unique, inputs.T)
+    cuts = [(own[1:] + own[:-1]) / 2 for own in values] if root_edges is None else root_edges
+    sides = {(at, cut): inputs[:, at] <= cut for at, own in enumerate(cuts) for cut in own} if depth else {}
+    gains = {key: score(left) + score(~left) - score(slice(None)) for key, left in sides.items() if 0 < left.mean() < 1}
+    means = np.tile(statistics[1:].sum(axis=1) / statistics[0].sum(), (len(probes), 1))
+    if max(gains.values(), default=0) > 1e-9:
+        at, cut = max(gains, key=gains.get)
+        for rows, own in ((sides[at, cut], probes[:, at] <= cut), (~sides[at, cut], probes[:, at] > cut)):
+            means[own] = plain_tree(inputs[rows], statistics[:, rows], probes[own], depth - 1)
+    return means
+
+
+@pytest.mark.parametrize("kind", [ForestClassifier, ForestRegressor])
+def test_below_its_root_an_exact_tree_is_a_plain_tree(spark, kind):
+    random = np.random.default_rng(8)
+    rows, probes = [pd.DataFrame(random.normal(size=(1500, 3)), columns=TOY_INPUTS) for _ in range(2)]
+    signal = 2 * rows.a + np.sin(2 * rows.b) + random.normal(0, 1.5, len(rows))
+    rows = rows.assign(post_id=rows.index, log_notes=signal, tier=pd.qcut(signal, 4, TIERS).astype(str))
+    with TrainingPool(spark.createDataFrame(rows), TOY_INPUTS) as pool:
+        learner, trainings = kind(trees=1, depth=3, inputs_per_split=3, bins=4, exact=True), [pool.training_set()]
+        (model,), (binning,), known = learner.fit(trainings), pool.binnings(trainings, 4), pool.examples.toPandas()
+
+    chances = uniform(known.key.to_numpy().astype(np.uint64), tree_keys(learner.seed, 1))
+    counts = np.searchsorted(forest._POISSON_CDF, chances)
+    targets = np.eye(4)[known.tier_enc].T if kind is ForestClassifier else [known.target]
+    statistics, inputs = np.vstack([counts, counts * targets])[:, counts > 0], known[TOY_INPUTS].to_numpy()[counts > 0]
+    expected = plain_tree(inputs, statistics, probes.to_numpy(), learner.depth, binning.edges[:, :3])
+    assert predictions(spark, model, probes) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_only_exact_splits_separate_rows_that_share_all_bins(spark, exact):
+    close = [1.0, np.nextafter(1.0, 2.0)]
+    rows = pd.DataFrame({"a": [0.0] * 120 + close * 40, "tier": ["Low"] * 120 + ["Mid", "Viral"] * 40})
+    with TrainingPool(spark.createDataFrame(rows.assign(post_id=rows.index, log_notes=0.0)), "a") as pool:
+        (model,) = ForestClassifier(trees=3, bins=2, exact=exact).fit([pool.training_set()])
+    mid, viral = predictions(spark, model, rows[-2:])
+    assert [list(mid), list(viral)] == ([[0, 1, 0, 0], [0, 0, 0, 1]] if exact else [list(viral), list(mid)])
+
+
+@pytest.mark.parametrize(
+    ("learner", "placements"),
+    [
+        (ForestClassifier(trees=4, depth=6, inputs_per_split=2, exact=False), [0, 200]),
+        (BoostedRegressor(trees=3, depth=5), [0, 500]),
+        (BoostedClassifier(trees=3, depth=3), []),
+    ],
+)
+def test_trees_depend_neither_on_partitions_nor_on_where_nodes_are_grown(
+    spark, toy, toy_set, monkeypatch, learner, placements
+):
+    expected = predictions(spark, *learner.fit([toy_set]), toy)
     monkeypatch.setattr(training_set, "iterative_partitions", lambda *_: 11)
     monkeypatch.setattr(growth, "MERGE_FAN_IN", 4)
     with TrainingPool(spark.createDataFrame(toy[::-1]), TOY_INPUTS) as scattered:
-        for learner in ForestClassifier(trees=4, depth=6, inputs_per_split=2), BoostedClassifier(trees=3, depth=3):
-            (expected,) = learner.fit([toy_set])
-            for max_task_rows in (0, 200):
-                (found,) = replace(learner, max_task_rows=max_task_rows).fit([scattered.training_set()])
-                assert np.array_equal(predictions(spark, found, toy), predictions(spark, expected, toy))
+        for own in [replace(learner, max_task_rows=rows) for rows in placements] or [learner]:
+            assert np.array_equal(predictions(spark, *own.fit([scattered.training_set()]), toy), expected)
 
 
-def test_a_forest_grown_in_waves_and_loaded_in_groups_predicts_the_same(spark, toy, toy_set, monkeypatch):
+@pytest.fixture
+def shuffled(monkeypatch):
+    """Collects the values that each shuffle of an RDD is given, as one list per shuffle."""
+    seen, partition_by = [], RDD.partitionBy
+
+    def recording(rdd, *arguments):
+        seen.append(rdd.values().collect())
+        return partition_by(rdd, *arguments)
+
+    monkeypatch.setattr(RDD, "partitionBy", recording)
+    return seen
+
+
+def test_boosting_moves_a_row_once_a_step_at_most(toy, toy_set, shuffled):
+    for learner in BoostedClassifier(trees=2), BoostedRegressor(trees=2, max_task_rows=50):
+        learner.fit([toy_set])
+    assert shuffled == []
+    BoostedRegressor(trees=2).fit([toy_set])
+    assert [sum(len(keys) for keys, *_ in step) for step in shuffled] == [len(toy)] * 2
+
+
+def test_below_the_root_only_the_lighter_siblings_are_counted():
+    random = np.random.default_rng(9)
+    bins, slopes = random.integers(0, 8, (500, 2)).astype(np.uint8), to_fixed_point(random.normal(size=(1, 500)))
+    rows = growth.Placed.at_roots(bins, 1)._replace(gradients=np.array([np.ones_like(slopes), slopes]))
+    frontier = BoostedRegressor(depth=4, input_share=1.0, learning_rate=1.0)._plant(tree_keys(1, 1), 2, None).frontier
+    counted = []
+    while len(frontier.nodes):
+        rows = rows.moved_to(frontier.level())
+        summary = rows.summary(frontier.level(), BINS)
+        counted.append(summary.sums[0].sum() / 2)
+        frontier.split([summary])
+    assert counted[0] == 500 and len(counted) == 4 and max(counted[1:]) <= 250
+    (values,) = frontier.values()[rows.moved_to(frontier.level()).nodes]
+    assert values == pytest.approx(brute_force_leaves(bins, rows.gradients[:, 0], 4), abs=1e-6)
+
+
+def test_a_row_travels_once_for_each_lot_and_not_for_each_tree(toy, toy_set, shuffled):
+    ForestRegressor(trees=32).fit([toy_set])
+    sent = sum(len(records.counts) for grouped in shuffled[-1] for records in grouped)
+    draws = 32 * len(toy) * (1 - np.exp(-1))
+    assert len(toy) < sent < draws / 5
+
+
+def test_a_forest_grown_in_waves_and_lots_and_scored_in_pieces_predicts_the_same(spark, toy, toy_set, monkeypatch):
     learner = ForestRegressor(trees=25)
     expected = predictions(spark, *learner.fit([toy_set]), toy)
-    monkeypatch.setattr("storypulse.models.forest.ROWS_PER_FINISHING_TASK", 1)
-    monkeypatch.setattr("storypulse.models.forest._LEAST_LOT_ROWS", 1)
-    monkeypatch.setattr(estimators, "MAX_LOADED_BYTES", 100_000)
-    (model,) = learner.fit([toy_set])
+    for name, value in ("_DRAWS_PER_CORE", 1), ("_DRAWS_PER_LOT", 2000), ("_DRAWS_AT_ONCE", 500):
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(stored_forest, "MAX_INDEX_NODES", 10)
+    monkeypatch.setattr(stored_forest, "VALUES_PER_GROUP", 1000)
+    (model,) = replace(learner, max_task_rows=300).fit([toy_set])
     assert np.array_equal(predictions(spark, model, toy), expected)
-    assert len(model.estimator._groups) > 3
+    assert len(model.estimator.indexes) == 2 and model.estimator.parts.select("lot").distinct().count() > 8
 
 
-def test_boosting_gives_the_same_model_when_every_cache_is_lost(toy_set, monkeypatch):
-    learner = BoostedRegressor(trees=7, depth=2)
+def test_boosting_gives_the_same_model_when_every_level_is_cached_and_every_cache_lost(toy_set, monkeypatch):
+    learner = BoostedClassifier(trees=4, depth=3)
     (expected,) = learner.fit([toy_set])
-    monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 2)
-    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 4)
-    current = boosting._ScoreCache.current
+    monkeypatch.setattr(boosting, "_MOVES_WORTH_A_CACHE", 1)
+    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 4)
+    (cached,) = learner.fit([toy_set])
+    at = boosting._RowCache.at
 
-    def current_after_losing_the_cache(cache):
+    def after_losing_the_cache(cache, steps):
         cache.close()
-        return current(cache)
+        return at(cache, steps)
+
+    monkeypatch.setattr(boosting._RowCache, "at", after_losing_the_cache)
+    for found in cached, *learner.fit([toy_set]):
+        assert np.array_equal(found.estimator.value, expected.estimator.value)
+
 
-    monkeypatch.setattr(boosting._ScoreCache, "current", current_after_losing_the_cache)
-    (found,) = learner.fit([toy_set])
-    assert np.array_equal(found.estimator.value, expected.estimator.value)
+def test_one_count_of_the_values_gives_every_training_sets_own_quantiles(spark, toy, monkeypatch):
+    folded, stored = toy.assign(fold=toy.post_id % 5, a=toy.a + toy.post_id / len(toy)), []
+    store = training_set.materialize
+    monkeypatch.setattr(training_set, "materialize", lambda *given: stored.append(given) or store(*given))
+    with TrainingPool(spark.createDataFrame(folded), TOY_INPUTS) as pool:
+        sets = [pool.training_set(fold) for fold in (None, *range(5))]
+        binnings = [*pool.binnings(sets[:1], 8), *pool.binnings(sets, 8)]
+    assert len(stored) == 1
+    for binning in binnings:
+        ordered = np.sort(folded.loc[folded.fold != binning.held_out, TOY_INPUTS], axis=0)
+        expected = ordered[(len(ordered) - 1) * np.arange(1, 8) // 8].T
+        assert [list(own[np.isfinite(own)]) for own in binning.edges] == [list(np.unique(own)) for own in expected]
 
 
 def test_neither_the_labels_nor_the_inputs_of_a_held_out_fold_have_a_say_in_its_model(spark, toy):
@@ -333,6 +450,34 @@ def test_saved_models_predict_alike_and_replace_earlier_ones(spark, odd_tables,
         assert_same_rows(loaded.predict(odd_rows).collect(), bundle.predict(odd_rows).collect())
 
 
+def test_a_loaded_forest_is_read_in_place_and_may_be_saved_there(spark, odd_tables, odd_rows, odd_models, tmp_path):
+    features = odd_tables["post_features"]
+    bundle = ModelBundle(odd_models[1], odd_models[4], fit_label_codings(features), fit_year_trend(features))
+    bundle.save(spark, str(tmp_path))
+    ModelBundle.load(spark, str(tmp_path)).save(spark, str(tmp_path))
+    loaded = ModelBundle.load(spark, str(tmp_path))
+    assert all(str(tmp_path) in name for name in loaded.regressor.estimator.parts.inputFiles())
+    assert_same_rows(loaded.regressor.predict(odd_rows).collect(), bundle.regressor.predict(odd_rows).collect())
+    max((tmp_path / "regressor" / "trees").glob("part-*"), key=lambda part: part.stat().st_size).unlink()
+    with pytest.raises(MissingInputError, match="regressor.*incomplete"):
+        ModelBundle.load(spark, str(tmp_path))
+
+
+def test_rows_go_to_a_resident_forest_whose_trees_stay_put(odd_rows, odd_models, monkeypatch, capsys):
+    monkeypatch.setattr(stored_forest, "MAX_RESIDENT_FORESTS", 1)
+    resident = odd_models[4].resident()
+    parts, scored = resident.estimator.parts, resident.predict(odd_rows)
+    assert odd_models[4].resident().estimator.parts is parts and parts.is_cached
+    assert_same_rows(scored.collect(), odd_models[4].predict(odd_rows).collect())
+
+    scored.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    moving_trees = [step for step in steps if "Exchange" in step.partition("\n")[0] and "trees#" in step]
+    assert moving_trees and all("REPARTITION_BY_NUM" in step for step in moving_trees)
+    odd_models[1].resident()
+    assert not parts.is_cached
+
+
 def test_loading_notices_missing_and_mismatched_files(spark, odd_tables, odd_models, tmp_path):
     features = odd_tables["post_features"]
     bundle = ModelBundle(odd_models[0], odd_models[3], fit_label_codings(features), fit_year_trend(features))
