@@ -91,10 +91,10 @@ def whole_text_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_entities_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names with which each story opens, found by the pretrained tagger in ``tagger_weights``."""
+    """The names anywhere in each story, found by the pretrained tagger in ``tagger_weights``."""
     tables = Tables(spark, data_dir)
     tagger = EntityTagger.from_weights(tables["tagger_weights"])
-    return entities.mentions(tagger.with_entities(tables.texts(), entities.OPENING_LENGTH))
+    return entities.mentions(tagger.with_entities(tables.texts()))
 
 
 def entity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +134,18 @@ def entity_finder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.finder_scores(found, ["rules", "tagger"], tables["gazetteer"])
 
 
-def text_engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each of fifteen text features correlates with the note count and with its logarithm."""
-    tables = Tables(spark, data_dir)
+def _feature_correlations(tables: Tables, entity_opening: int | None) -> DataFrame:
     counted = with_calendar(tables.texts().where(F.col("note_count") >= 0))
-    features = enrichment.with_text_features(counted, _words(tables), _names(tables), entities.OPENING_LENGTH)
+    features = enrichment.with_text_features(counted, _words(tables), _names(tables), entity_opening)
     measured = [*STYLE_FEATURES, *SENTIMENT_SCORES, "entity_count"]
     return target_correlations(features, measured, ["note_count", "log_notes"])
+
+
+def text_engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fifteen text features, among them the names in a story's opening, correlate with notes and their log."""
+    return _feature_correlations(Tables(spark, data_dir), entities.OPENING_LENGTH)
+
+
+def whole_text_engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fifteen text features, among them the names anywhere in a story, correlate with notes and their log."""
+    return _feature_correlations(Tables(spark, data_dir), entity_opening=None)

@@ -1,5 +1,6 @@
 """The pretrained tagger against token-by-token tagging, and both name finders against a reader's labels."""
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ def weights(tables):
 def left_to_right(tokens, weights, tags):
     words = dict(enumerate(tokens))
     shapes = {at: "X" if token[0].isupper() else "x" for at, token in words.items()}
-    found, tag = [], "O"
+    found, tag = [], ""
     for at, token in words.items():
         seen = {f"word{reach:+}".removesuffix("+0"): words.get(at + reach) for reach in (-2, -1, 0, 1)}
         seen |= {"shape": shapes[at], "shape+1": shapes.get(at + 1), "tag-1": tag}
@@ -43,16 +44,22 @@ def left_to_right(tokens, weights, tags):
 def test_tagging_whole_batches_equals_tagging_token_by_token(tagger, weights, data):
     vocabulary = sorted({value for feature, value, _ in weights if feature.startswith("word")})
     texts = data.draw(st.lists(st.lists(st.sampled_from(vocabulary) | st.just("Unseen"), max_size=12), min_size=1))
-    tokens, written = [
-        pa.array([[token + gap for token in one] for one in texts], pa.list_(pa.string())) for gap in ("", " ")
-    ]
-    assert tagger.mentions(tokens, written).to_pylist() == [left_to_right(one, weights, tagger.tags) for one in texts]
+    tokens = pa.array(texts, pa.list_(pa.string()))
+    assert tagger.mentions(tokens).to_pylist() == [left_to_right(one, weights, tagger.tags) for one in texts]
 
 
-def test_names_in_odd_texts_are_given_as_written(tagger, odd_tables):
+def test_names_are_found_all_through_odd_texts(tagger, weights, odd_tables):
     rows = tagger.with_entities(odd_tables["posts"]).collect()
-    assert any(row.entities for row in rows)
-    assert all(found.entity in row.text for row in rows for found in row.entities)
+    assert any(len(row.entities) > 500 or len(row.entities[0].entity) > 1000 for row in rows if row.entities)
+    for row in rows:
+        tokens = re.findall(r"[^\W_]+|\S", row.text or "")
+        assert [found.asDict() for found in row.entities] == left_to_right(tokens, weights, tagger.tags)
+
+
+def test_no_tag_stands_before_a_texts_first_token(spark):
+    table = spark.createDataFrame([("tag-1", "O", "B-GPE", 1)], "feature string, value string, tag string, weight int")
+    found = EntityTagger.from_weights(table).mentions(pa.array([["a", "b"], ["c"]]))
+    assert found.to_pylist() == [[{"entity": "b", "label": "GPE"}], []]
 
 
 def test_the_query_takes_no_calendar_words_for_names(spark, data_dir):
