@@ -7,38 +7,49 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storypulse import plans
 from storypulse.domain import TIERS
 from storypulse.jobs import handoff
+from storypulse.jobs.advice import learn_rules, measure_tips
 from storypulse.jobs.comparison import publish_comparison
 from storypulse.jobs.dashboard import explore_posts, publish_dashboard
 from storypulse.jobs.end_to_end import run_all
-from storypulse.jobs.features import Enrichment, build_features
+from storypulse.jobs.features import Enrichment, build_features, build_features_from_csv
 from storypulse.jobs.ingest import ingest_posts, upsert_posts
+from storypulse.jobs.lexicon import adapt_lexicon
 from storypulse.jobs.names import study_names
-from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
+from storypulse.jobs.scoring import explain_drafts, score_drafts, score_measured_drafts, suggest_posting_times
+from storypulse.jobs.study import save_study
 from storypulse.jobs.training import train_and_score
 from storypulse.operators.dashboard import PAGE_SIZE, PageOrder
 from storypulse.session import build_session
 from storypulse.streaming.file_streams import Pacing
 from storypulse.streaming.monitoring import start_accuracy_monitor
 from storypulse.streaming.posts import start_blog_sentiment, start_enrichment, start_tiering
+from storypulse.streaming.predictions import start_predicting
 from storypulse.streaming.requests import start_scoring
 
 JOBS = {
     "ingest": ingest_posts,
     "upsert": upsert_posts,
     "enrich": build_features,
+    "enrich-csv": build_features_from_csv,
     "names": study_names,
+    "grow-lexicon": adapt_lexicon,
+    "tips": measure_tips,
+    "rules": learn_rules,
     "train": train_and_score,
     "compare": publish_comparison,
     "dashboard": publish_dashboard,
     "score": score_drafts,
     "score-text": score_measured_drafts,
     "best-times": suggest_posting_times,
+    "explain": explain_drafts,
+    "save-study": save_study,
     "run-all": run_all,
     "export-features": handoff.export_features,
     "export-predictions": handoff.export_predictions,
@@ -51,8 +62,12 @@ STREAMS = {
     "stream-sentiment": start_blog_sentiment,
     "stream-accuracy": start_accuracy_monitor,
     "stream-score": start_scoring,
+    "stream-predict": start_predicting,
 }
 
+# How to read a job's settings from the command line, by their declared type.
+_READERS = {int: int, int | None: int, float: float, datetime | None: datetime.fromisoformat}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
@@ -70,7 +85,7 @@ def _flag(name: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """Each location that a job takes, and each setting of enrichment, becomes an option of the same name."""
+    """Each location, number or time that a job takes, and each setting of enrichment, becomes an option."""
     parser = argparse.ArgumentParser(prog="storypulse", description="Analyse and predict engagement with text posts.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -81,8 +96,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             if parameter.name.endswith(("_dir", "_location")):
                 command.add_argument(_flag(parameter.name), required=parameter.default is parameter.empty)
-            elif parameter.name == "entity_opening":
-                command.add_argument(_flag(parameter.name), type=int)
+            elif parameter.annotation in _READERS:
+                reader = _READERS[parameter.annotation]
+                command.add_argument(_flag(parameter.name), type=reader, default=parameter.default)
             elif parameter.name == "enrichment":
                 for setting in fields(Enrichment):
                     command.add_argument(_flag(setting.name), type=int, default=setting.default)

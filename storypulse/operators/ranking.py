@@ -1,4 +1,4 @@
-"""Numbering all rows of groups that may each be too large for one task."""
+"""Numbering and accumulating all rows of groups that may each be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,21 @@ def with_place(frame: DataFrame, by: str, order: Sequence[Column]) -> DataFrame:
     offsets = sliced.groupBy(by, "_slice").count().select(by, "_slice", before.alias("_before"))
     place = F.col("_before") + F.row_number().over(Window.partitionBy(by, "_slice").orderBy(*order))
     return with_group_summary(sliced, offsets, [by, "_slice"]).select(*frame.columns, place.cast("int").alias("place"))
+
+
+def with_running_totals(frame: DataFrame, by: Sequence[str], order: Column, measures: Sequence[str]) -> DataFrame:
+    """For each measure add ``<measure>_so_far``, its sum in the group up to and with the row, and ``<measure>_total``.
+
+    The keys must not be null, and the ``order`` must have no ties within a group. As in :func:`with_place`, no task
+    sees more of a group than one slice, whose number is added as ``slice``.
+    """
+    sliced = materialize(frame.repartitionByRange(*by, order).withColumn("slice", F.spark_partition_id()), "slices")
+    keys, group = [*by, "slice"], Window.partitionBy(*by)
+    sums = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+    earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {f"{name}_so_far": F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)) for name in measures}
+    totals = {f"{name}_total": F.sum(name).over(group) for name in measures}
+    placed = with_group_summary(sliced, sums.withColumns(offsets | totals).drop(*measures), keys)
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {offset: F.col(offset) + F.sum(name).over(so_far) for offset, name in zip(offsets, measures)}
+    return placed.withColumns(running)

@@ -73,8 +73,11 @@ class TopicModel:
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Load a model stored by :meth:`save`."""
         stored = files.read_json(spark, files.child(folder, _VOCABULARY), "the topic model")
-        lda = LocalLDAModel.load(files.child(folder, _LDA)) if stored["terms"] else None
-        return cls(stored["topics"], tuple(stored["terms"]), lda)
+        if not stored["terms"]:
+            return cls(stored["topics"], (), None)
+        for part in "metadata", "data":
+            files.require_input(spark, files.child(folder, _LDA, part))
+        return cls(stored["topics"], tuple(stored["terms"]), LocalLDAModel.load(files.child(folder, _LDA)))
 
 
 def _dealt_by_content(counts: DataFrame) -> DataFrame:

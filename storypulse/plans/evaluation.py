@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storypulse.jobs.comparison import publish_comparison
 from storypulse.operators import evaluation
+from storypulse.operators.calibration import probability_scores
 from storypulse.operators.statistics import histogram
 from storypulse.sources.scratch import materialize, new_folder
 from storypulse.sources.tables import Tables
@@ -44,6 +45,12 @@ def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.fold_report(_answers(spark, data_dir))
 
 
+def probability_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each classifier's held-out probabilities rank posts, and how closely they match observed shares."""
+    tables = Tables(spark, data_dir)
+    return probability_scores(tables["classifier_outputs"], tables["post_predictions"])
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regressor's error and explained variance on the log scale."""
     return evaluation.regression_report(_residuals(spark, data_dir))

@@ -94,3 +94,20 @@ FROM (SELECT model, tier, grid_no, x, bandwidth,
              avg(exp(-(((x - residual) / bandwidth) ** 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density
       FROM points JOIN {_RESIDUALS} USING (model, tier) GROUP BY ALL)
 """
+
+PROBABILITY_QUALITY = f"""
+WITH cases AS (
+    SELECT model, unnest({_TIER_NAMES}) AS scored, unnest(class_probs) AS p, (tier = scored)::INT AS y
+    FROM classifier_outputs JOIN post_predictions USING (post_id)
+    WHERE tier IN {KNOWN_TIERS} AND len(class_probs) = 4 AND len([q FOR q IN class_probs IF q BETWEEN 0 AND 1]) = 4),
+ranked AS (
+    SELECT *, rank() OVER rising + (count(*) OVER (PARTITION BY model, scored, p) - 1) / 2 AS midrank,
+           avg(y) OVER (PARTITION BY model, scored ORDER BY p DESC) AS share_above,
+           abs(avg(p - y) OVER (PARTITION BY model, scored, least(floor(30 * p), 29))) AS bin_error
+    FROM cases WINDOW rising AS (PARTITION BY model, scored ORDER BY p))
+SELECT model, scored AS tier, count(*) AS posts, sum(y)::BIGINT AS positives, avg(p) AS mean_probability,
+       avg((p - y) ** 2) AS brier,
+       (sum(y * midrank) - positives * (positives + 1) / 2) / nullif(positives * (posts - positives), 0) AS auc,
+       avg(share_above) FILTER (y = 1) AS average_precision, avg(bin_error) AS calibration_error
+FROM ranked GROUP BY model, scored
+"""

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storypulse.jobs.advice import learn_rules, measure_tips
 from storypulse.jobs.end_to_end import run_all
 from storypulse.jobs.features import FEATURE_TABLE, TOPIC_MODEL, Enrichment, build_features
 from storypulse.jobs.handoff import export_features, export_predictions
+from storypulse.jobs.lexicon import adapt_lexicon
 from storypulse.jobs.names import study_names
-from storypulse.jobs.scoring import score_drafts, score_measured_drafts, suggest_posting_times
+from storypulse.jobs.scoring import explain_drafts, score_drafts, score_measured_drafts, suggest_posting_times
 from storypulse.jobs.training import train_and_compare, train_and_save, train_and_score
+from storypulse.models.linear import LogisticClassifier
+from storypulse.models.selection import REGRESSORS
 from storypulse.operators.entities import OPENING_LENGTH
 from storypulse.sources import csv_files, files
 from storypulse.sources.scratch import new_folder
@@ -16,6 +20,9 @@ from storypulse.sources.tables import Tables
 # These settings make entity_count the number of names with which a story opens.
 _NAMES_IN_OPENINGS = Enrichment(entity_opening=OPENING_LENGTH)
 
+# The best regressor is the same whichever classifiers compete, so queries that use only it train the cheapest one.
+_FOR_THE_REGRESSOR = (LogisticClassifier(), *REGRESSORS)
+
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw posts into the feature table and the study's reports; return the table."""
@@ -23,6 +30,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(spark, posts, new_folder(spark, "enrichment"), data_dir, _NAMES_IN_OPENINGS)
 
 
+def whole_text_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table and the study's reports, with names counted anywhere in a story."""
+    return build_features(spark, Tables(spark, data_dir).location("posts"), new_folder(spark, "enrichment"), data_dir)
+
+
 def enrich_posts_alone(spark: SparkSession, data_dir: str, enrichment: Enrichment = Enrichment()) -> DataFrame:
     """Build the feature table and the study's reports from nothing but posts, with the built-in word lists."""
     posts = Tables(spark, data_dir).location("posts")
@@ -64,17 +76,45 @@ def score_drafts_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_posting_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the best models, then find the weekday and hour at which each draft is expected to do best."""
     tables, models_dir = Tables(spark, data_dir), new_folder(spark, "models")
-    train_and_save(spark, tables.location("post_features"), models_dir)
+    train_and_save(spark, tables.location("post_features"), models_dir, _FOR_THE_REGRESSOR)
     requests = tables.location("scoring_requests")
     return suggest_posting_times(spark, models_dir, requests, new_folder(spark, "posting-times"), data_dir)
 
 
+def explain_draft_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the best regressor, then say what each draft's style, sentiment, topic and timing add."""
+    features, requests = map(Tables(spark, data_dir).location, ("post_features", "scoring_requests"))
+    models_dir = new_folder(spark, "models")
+    train_and_save(spark, features, models_dir, _FOR_THE_REGRESSOR)
+    return explain_drafts(spark, models_dir, features, requests, new_folder(spark, "explanations"), data_dir)
+
+
+def engagement_tip_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What length, dialogue, timing and tone do to engagement, net of each blog's following and each year's level."""
+    return measure_tips(spark, Tables(spark, data_dir).location("posts"), new_folder(spark, "tips"), data_dir)
+
+
+def engagement_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of one exact regression tree of log engagement over all usable posts."""
+    return learn_rules(spark, Tables(spark, data_dir).location("post_features"), new_folder(spark, "rules"))
+
+
+def grow_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word's tone in the current posts, and whether it joins the sentiment lexicon."""
+    return adapt_lexicon(spark, Tables(spark, data_dir).location("posts"), new_folder(spark, "lexicon"), data_dir)
+
+
 def posts_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run enrichment, training and the dashboard from raw posts; return the predictions."""
     posts = Tables(spark, data_dir).location("posts")
     return run_all(spark, posts, new_folder(spark, "end-to-end"), data_dir, enrichment=_NAMES_IN_OPENINGS)
 
 
+def whole_text_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run enrichment, training and the dashboard with names counted anywhere in a story; return the predictions."""
+    return run_all(spark, Tables(spark, data_dir).location("posts"), new_folder(spark, "end-to-end"), data_dir)
+
+
 def feature_table_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as CSV and load it again with its types, precision and tier order."""
     folder = new_folder(spark, "features-csv")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storypulse.domain import MODEL_INPUTS
 from storypulse.operators import preparation
+from storypulse.operators.drift import distribution_gaps
 from storypulse.operators.requests import blank_requests, request_inputs
 from storypulse.operators.sentiment import sentiment_words
 from storypulse.operators.splits import with_split
@@ -60,15 +61,24 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.with_class_weight(_features(spark, data_dir).select("post_id", "tier"))
 
 
+def _draft_inputs(tables: Tables, codings: preparation.LabelCodings) -> DataFrame:
+    requests = spread(tables["scoring_requests"].dropDuplicates(["request_id"]))
+    words = sentiment_words(tables["lexicon"], tables["modifiers"])
+    return request_inputs(requests, words, topic_names(tables["topic_labels"]), codings)
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone and model inputs of each draft. Blank drafts are set aside with a reason."""
     tables = Tables(spark, data_dir)
-    requests = tables["scoring_requests"]
-    write_table(blank_requests(requests).dropDuplicates(["request_id"]), new_folder(spark, "blank-requests"))
-    inputs = request_inputs(
-        spread(requests.dropDuplicates(["request_id"])),
-        sentiment_words(tables["lexicon"], tables["modifiers"]),
-        topic_names(tables["topic_labels"]),
-        preparation.fit_label_codings(tables["post_features"]),
-    )
+    blank = blank_requests(tables["scoring_requests"]).dropDuplicates(["request_id"])
+    write_table(blank, new_folder(spark, "blank-requests"))
+    inputs = _draft_inputs(tables, preparation.fit_label_codings(tables["post_features"]))
     return inputs.select("request_id", "tone", *MODEL_INPUTS)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input's distribution among the drafts lies from that among the posts trained on."""
+    tables = Tables(spark, data_dir)
+    codings = preparation.fit_label_codings(tables["post_features"])
+    posts = preparation.training_rows(tables["post_features"], codings)
+    return distribution_gaps(posts, _draft_inputs(tables, codings))

@@ -1,5 +1,6 @@
 """The preparation queries in DuckDB SQL, for the tests to compare against."""
 
+from storypulse.domain import MODEL_INPUTS
 from storypulse.plans.engagement_sql import KNOWN_TIERS, TIER_LIST
 from storypulse.plans.text_sql import SCORE_COLUMNS, STYLE_COLUMNS, sentiment_of, style_of, with_body
 
@@ -58,3 +59,57 @@ SELECT request_id, tone, {STYLE_COLUMNS}, {SCORE_COLUMNS},
        coalesce(hour, 21) AS hour, coalesce(dayofweek, 5) AS dayofweek, coalesce(month, 9) AS month
 FROM described
 """
+
+_INPUT_NAMES = list(MODEL_INPUTS)
+_INPUT_VALUES = f"[{', '.join(MODEL_INPUTS)}]::DOUBLE[]"
+
+INPUT_DRIFT = f"""
+WITH sides AS (SELECT 1 AS post, 0 AS draft, {_INPUT_VALUES} AS inputs FROM ({ASSEMBLE_FEATURES})
+               UNION ALL SELECT 0, 1, {_INPUT_VALUES} FROM ({REQUEST_FEATURES})),
+cells AS (SELECT post, draft, unnest({_INPUT_NAMES}) AS feature, round(unnest(inputs), 9) AS value FROM sides),
+compared AS (
+    SELECT *, abs(sum(post) OVER up_to * sum(draft) OVER whole - sum(draft) OVER up_to * sum(post) OVER whole) AS gap,
+           value < min(value) FILTER (post = 1) OVER whole OR value > max(value) FILTER (post = 1) OVER whole AS beyond
+    FROM cells WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+SELECT feature, count(*) FILTER (post = 1) AS posts, count(*) FILTER (draft = 1) AS drafts,
+       avg(value) FILTER (post = 1) AS post_mean, avg(value) FILTER (draft = 1) AS draft_mean,
+       max(gap) / nullif(posts * drafts, 0) AS distance,
+       if(posts * drafts > 0, count(*) FILTER (beyond), NULL) AS outside,
+       (row_number() OVER (ORDER BY max(gap) DESC, feature))::INT AS place
+FROM (SELECT unnest({_INPUT_NAMES}) AS feature) LEFT JOIN compared USING (feature) GROUP BY feature
+"""
+
+
+def _rule_level(depth: int, max_depth: int) -> str:
+    """The nodes at one depth, their best splits, and the rows in the nodes below."""
+    return f"""
+nodes_{depth} AS MATERIALIZED (
+    SELECT node, count(*) AS posts, avg(y) AS mean, var_pop(y) * count(*) AS spread, min(y) < max(y) AS varies
+    FROM rows_{depth} GROUP BY node),
+splits_{depth} AS MATERIALIZED (
+    SELECT node, unnest(min({{'input': input, 'threshold': threshold}})) FROM (
+        SELECT *, deviation ** 2 * posts / (n * (posts - n)) AS gain FROM (
+            SELECT node, input, posts, spread, (value + lead(value) OVER rising) / 2 AS threshold,
+                   sum(count(*)) OVER rising AS n, sum(sum(y - mean)) OVER rising AS deviation
+            FROM (SELECT node, y, unnest(x) AS value, generate_subscripts(x, 1) AS input FROM rows_{depth})
+            JOIN nodes_{depth} USING (node) WHERE varies AND {depth < max_depth}
+            GROUP BY node, input, value, posts, spread WINDOW rising AS (PARTITION BY node, input ORDER BY value))
+        WHERE threshold IS NOT NULL QUALIFY gain >= max(gain) OVER (PARTITION BY node) - 1e-9 * spread)
+    GROUP BY node),
+rows_{depth + 1} AS MATERIALIZED (
+    SELECT 2 * node + (x[input] > threshold)::INT AS node, x, y FROM rows_{depth} JOIN splits_{depth} USING (node))"""
+
+
+def rule_tree(max_depth: int) -> str:
+    """One row per node of the exact regression tree of log engagement."""
+    depths = range(max_depth + 1)
+    levels = " UNION ALL ".join(
+        f"""SELECT node, {depth} AS depth, posts, mean AS mean_log_notes, {_INPUT_NAMES}[input] AS feature, threshold
+            FROM nodes_{depth} LEFT JOIN splits_{depth} USING (node)"""
+        for depth in depths
+    )
+    root = f"SELECT 1::BIGINT AS node, {_INPUT_VALUES} AS x, log_notes AS y FROM ({ASSEMBLE_FEATURES})"
+    return f"WITH rows_0 AS ({root}), {', '.join(_rule_level(depth, max_depth) for depth in depths)} {levels}"
+
+
+RULE_TREE = rule_tree(6)

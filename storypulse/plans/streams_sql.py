@@ -9,10 +9,9 @@ from storypulse.plans.engagement_sql import (
 )
 from storypulse.plans.text_sql import SCORE_COLUMNS, STYLE_COLUMNS, sentiment_of, text_features_of, with_body
 
-ENRICHED_POSTS = f"""
-SELECT post_id, fetched_at, {STYLE_COLUMNS}, {SCORE_COLUMNS}, sentiment_label, entity_count
-FROM {text_features_of("posts")}
-"""
+_ENRICHED_COLUMNS = f"post_id, fetched_at, {STYLE_COLUMNS}, {SCORE_COLUMNS}, sentiment_label, entity_count"
+ENRICHED_POSTS = f"SELECT {_ENRICHED_COLUMNS} FROM {text_features_of('posts')}"
+WHOLE_TEXT_ENRICHED_POSTS = f"SELECT {_ENRICHED_COLUMNS} FROM {text_features_of('posts', 'body')}"
 
 CURRENT_TIERS = f"""
 SELECT post_id, blog_id, fetched_at, note_count, {TIER_FROM_EDGES} AS tier

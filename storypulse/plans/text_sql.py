@@ -239,15 +239,45 @@ FROM {_POSTS} LEFT JOIN (SELECT digest, count(*) AS mentioned FROM {mentions} GR
 ENTITY_DENSITY = _mention_density(mentions_of(_POSTS))
 WHOLE_TEXT_ENTITY_DENSITY = _mention_density(mentions_of(_POSTS, "body"))
 
-TEXT_ENGAGEMENT_CORRELATIONS = f"""
+
+def _feature_correlations(features: str) -> str:
+    return f"""
 SELECT feature, count(*) AS n, avg(value) AS mean_value, {correlation("value", "note_count")} AS r_note_count,
        {correlation("value", "ln(1 + note_count::DOUBLE)")} AS r_log_notes
 FROM (UNPIVOT (SELECT note_count, {STYLE_COLUMNS}, {SCORE_COLUMNS}, entity_count
-               FROM {text_features_of("posts")} WHERE note_count >= 0)
+               FROM {features} WHERE note_count >= 0)
       ON COLUMNS(* EXCLUDE note_count) INTO NAME feature VALUE value)
 GROUP BY feature
 """
 
+
+TEXT_ENGAGEMENT_CORRELATIONS = _feature_correlations(text_features_of("posts"))
+WHOLE_TEXT_ENGAGEMENT_CORRELATIONS = _feature_correlations(text_features_of("posts", "body"))
+
+WORD_TONES = f"""
+WITH words AS (SELECT post_id, unnest({_WORDS}) AS word FROM {with_body(CURRENT_POSTS)}),
+tokens AS (SELECT DISTINCT post_id, lower(if(length(core) < 3, word, core)) AS token
+           FROM (SELECT *, regexp_replace(word, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS core FROM words)),
+seeds AS (SELECT * FROM lexicon ANTI JOIN modifiers USING (token) WHERE isfinite(valence)),
+rated AS (SELECT * FROM tokens LEFT JOIN seeds USING (token)),
+tones AS (SELECT round(sum(valence), 9) AS tone FROM rated GROUP BY post_id),
+others AS (SELECT token, valence,
+                  round(sum(valence) OVER (PARTITION BY post_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                           AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 9) AS tone
+           FROM rated),
+scored AS (
+    SELECT token, valence AS own, count(*) FILTER (tone > 0) AS p, count(*) FILTER (tone < 0) AS n,
+           ln((p + 1) * (SELECT count(*) + 1 FROM tones WHERE tones.tone < 0)
+              / ((n + 1) * (SELECT count(*) + 1 FROM tones WHERE tones.tone > 0))) AS score
+    FROM others ANTI JOIN stopwords USING (token) ANTI JOIN modifiers USING (token)
+    GROUP BY token, valence HAVING p + n >= 5)
+SELECT token, p AS positive_posts, n AS negative_posts, score,
+       CASE WHEN own IS NOT NULL THEN 'seed' WHEN abs(score) >= 3 * sqrt(1 / (p + 1) + 1 / (n + 1)) THEN 'added'
+            ELSE 'neutral' END AS status,
+       if(status = 'added', greatest(least(score, 4), -4), own) AS valence
+FROM scored
+"""
+
 CORPUS_SUMMARY_REPORT = f"""
 WITH latest AS {with_body(tiered(CURRENT_POSTS))},
 members AS (SELECT dt, note_count, post_id, unnest(['all', tier, {SENTIMENT_LABEL}]) AS item

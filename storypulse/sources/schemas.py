@@ -80,6 +80,26 @@ PREDICTIONS = _schema(
     correct_cls=BooleanType(),
 )
 
+# One row per post, as last fetched: what a saved study makes of it. Predictions are null where dt is.
+CURRENT_PREDICTIONS = _schema(
+    post_id=_BIGINT,
+    fetched_at=_TIME,
+    dt=_TIME,
+    note_count=_BIGINT,
+    tier=_STRING,
+    word_count=_INT,
+    vs_compound=_DOUBLE,
+    entity_count=_INT,
+    dominant_topic=_INT,
+    topic_confidence=_DOUBLE,
+    pred_tier=_STRING,
+    prob_low=_DOUBLE,
+    prob_mid=_DOUBLE,
+    prob_high=_DOUBLE,
+    prob_viral=_DOUBLE,
+    pred_log_notes=_DOUBLE,
+)
+
 # Held-out answers, one row per post and model. Test posts have no fold.
 CLASSIFIER_OUTPUTS = _schema(
     post_id=_BIGINT, model=_STRING, fold=_INT, pred_class=_INT, class_probs=ArrayType(_DOUBLE)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from storypulse.errors import MissingInputError
+from storypulse.jobs.features import TIER_EDGES
 from storypulse.operators.engagement import with_calendar
 from storypulse.operators.enrichment import TEXT_FEATURES, with_text_features
 from storypulse.operators.entities import gazetteer_names
@@ -21,7 +22,6 @@ from storypulse.sources.word_lists import WordLists
 from storypulse.streaming.file_streams import Pacing, append_batch, read_batches, read_stream, start_stream
 
 TEXT_FEATURE_TABLE = "text_features"
-TIER_EDGES = "tier_edges.json"
 
 _SHARES = ("pos", "neg", "neu")
 
