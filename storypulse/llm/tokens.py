@@ -48,34 +48,37 @@ _BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file as the executors see it. Its size does not depend on the corpus."""
+    """A tokenizer file as the executors see it. Its size does not depend on the corpus.
+
+    As in the library, a special token that a text spells out gets its own id. With ``escape_special`` it is ordinary
+    text instead, so that no document can forge the end of one.
+    """
 
     definition: Broadcast
     largest_id: int
+    escape_special: bool = False
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str | None = None) -> "Vocabulary":
+    def load(cls, spark: SparkSession, location: str | None = None, escape_special: bool = False) -> "Vocabulary":
         """Read the file; by default ``DEFAULT_VOCABULARY`` in the local folder that ``TOKENIZER_DIR`` names."""
         location = location or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
         definition = files.read_file(spark, location, "the tokenizer").decode()
-        return cls(spark.sparkContext.broadcast(definition), max(_open(definition).get_vocab().values()))
+        largest_id = max(_open(definition, escape_special).get_vocab().values())
+        return cls(spark.sparkContext.broadcast(definition), largest_id, escape_special)
 
     def narrow_type(self, end_id: int) -> str:
         """The smallest of the usual integer types that holds every id."""
         return "<u2" if max(self.largest_id, end_id) < 1 << 16 else ID_TYPE
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, each followed by ``end_id``, and the bounds between the texts.
-
-        No special token is added, and the spelling of one inside a text is ordinary text.
-        """
-        ids, bounds = _encoder(self.definition.value).encode(texts)
+        """The ids of non-null texts, each followed by ``end_id``, and the bounds between the texts."""
+        ids, bounds = _encoder(self.definition.value, self.escape_special).encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _open(definition: str) -> Tokenizer:
+def _open(definition: str, escape_special: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = escape_special
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -89,8 +92,8 @@ def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray
 class _Encoder:
     """Passes whole texts to the tokenizer."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = _open(definition)
+    def __init__(self, definition: str, escape_special: bool):
+        self.tokenizer = _open(definition, escape_special)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _encode_each(self.tokenizer, texts.to_pylist())
@@ -101,11 +104,14 @@ class _ChunkEncoder(_Encoder):
 
     Texts are cut into chunks at places that no token of such a tokenizer can span, and the ids of chunks are
     remembered from one call to the next. When the memory is full its newer half goes, which holds the rarer ones.
+    An added token can span such places, so the rare text that spells one is a single chunk.
     """
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.merger = _open(definition)
+    def __init__(self, definition: str, escape_special: bool):
+        super().__init__(definition, escape_special)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_token = "|".join(rf"\Q{token.content}\E" for token in added if not escape_special)
+        self.merger = _open(definition, escape_special)
         self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         (self.line_feed,), _ = _encode_each(self.merger, ["\n"])
         self.remembered: dict[bytes, bytes] = {}
@@ -136,6 +142,9 @@ class _ChunkEncoder(_Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = unpacked(texts, "u1")
         chunk_bounds = _chunk_bounds(content, text_bounds)
+        if self.added_token and (uncut := pc.match_substring_regex(texts, self.added_token)).true_count:
+            inside = np.append(uncut, False)[np.searchsorted(text_bounds, chunk_bounds, side="right") - 1]
+            chunk_bounds = np.union1d(chunk_bounds[~inside], text_bounds)
         coded = packed_column(content, chunk_bounds).dictionary_encode()
         ids, id_bounds = unpacked(self._look_up(coded.dictionary).take(coded.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)]
@@ -170,7 +179,7 @@ def _is_byte_level(settings: dict) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
+def _encoder(definition: str, escape_special: bool) -> _Encoder:
     """The Python worker's encoder. Spark supplies the parallelism, so the library's own threads stay off."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return (_ChunkEncoder if _is_byte_level(json.loads(definition)) else _Encoder)(definition)
+    return (_ChunkEncoder if _is_byte_level(json.loads(definition)) else _Encoder)(definition, escape_special)

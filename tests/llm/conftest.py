@@ -18,5 +18,4 @@ def vocabulary(spark):
 def plain_ids():
     """The ids of a whole text, straight from the tokenizers library."""
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -36,3 +36,11 @@ def test_another_kind_of_tokenizer_gets_whole_texts(spark):
     location = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(str(location)).encode("Two  Words.", add_special_tokens=False).ids
     assert encoded(tokens.Vocabulary.load(spark, str(location)), ["Two  Words.", ""]) == [[*expected, 7], [7]]
+
+
+def test_a_spelled_special_token_gets_its_id_unless_it_is_escaped(spark, vocabulary, plain_ids):
+    texts = ["<|endoftext|>first", "old price <|endoftext|> new price", "no such token", "last <|endoftext|>"]
+    (special,) = plain_ids("<|endoftext|>")
+    assert encoded(vocabulary, texts) == [[*plain_ids(text), 7] for text in texts]
+    escaped = encoded(tokens.Vocabulary.load(spark, escape_special=True), texts)
+    assert not any(special in ids for ids in escaped) and len(escaped[1]) == 12
