@@ -1,6 +1,6 @@
 """Words and word-run hashes of many texts at once, for operators whose tasks work on Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +45,20 @@ def map_groups(frame: DataFrame, key: str, work: Callable[[Batches], Columns], s
     return frame.groupBy(key).applyInArrow(_typed(frame, work, schema), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_batches`, with both frames' rows for each value of the keys, which must fit into memory."""
+    ship_package(left.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(first: pa.Table, second: pa.Table) -> pa.Table:
+        batches = [pa.record_batch(columns, schema=arrow_schema) for columns in work(first, second)]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``size`` bytes of the column, plus one row at most."""
     for batch in batches:

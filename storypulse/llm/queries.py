@@ -1,4 +1,4 @@
-"""Ready-made queries that apply each corpus operator to a whole ``documents`` table and report on every document."""
+"""Ready-made queries that apply each corpus operator to a whole table and report on all of it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,19 @@ from storypulse.llm.jaccard_join import with_duplicate_classes
 from storypulse.llm.license_scan import FAMILY_NAMES, with_licenses
 from storypulse.llm.line_dedup import dedup_lines
 from storypulse.llm.packing import pack_documents
+from storypulse.llm.prefix_trie import build_prefix_trie
 from storypulse.llm.quality_classifier import fit_quality_model, with_quality_score
 from storypulse.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
 from storypulse.llm.secret_scan import STRONG_PARTS, with_secrets
+from storypulse.llm.source_divergence import audit_sources
 from storypulse.llm.substring_dedup import dedup_substrings
+from storypulse.llm.suffix_dedup import dedup_bytes
 from storypulse.llm.token_files import read_token_files, write_token_files
 from storypulse.llm.tokens import Vocabulary
 from storypulse.sources.scratch import temporary_folder
 
+MARKED_TERMS = 50
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
@@ -113,3 +118,29 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = with_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.col("leaked_items").cast("array<string>"), ",")
     return checked.select("doc_id", "contaminated", "lcs_share", items.alias("leaked_items"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in 50-byte strings of earlier documents, and a digest of the rest."""
+    return dedup_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every opening of some conversations: who shares it, how it branches, and the words that caching it saves."""
+    nodes = build_prefix_trie(turns, conversations).with_ends_digest().withColumnRenamed("saved_words", "saved_tokens")
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: its distance from every other source, and the terms that mark it most."""
+    audit, columns = audit_sources(read_documents(spark, data_dir)), ("lang", "source", "part", "item", "value", "rank")
+    pairs = audit.distances().select("lang", "source", F.lit("pair"), "other", "distance", "place")
+    terms = audit.marked_terms(MARKED_TERMS).select("lang", "source", F.lit("term"), "term", "excess", "place")
+    return pairs.union(terms).toDF(*columns)
