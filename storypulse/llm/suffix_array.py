@@ -51,10 +51,12 @@ def _scan(order: np.ndarray, symbols: np.ndarray, induced: np.ndarray, heads: np
                 order[slot], heads[symbol], waiting[slot] = suffix - 1, slot + 1, False
             continue
         before = known.compress(has_induced_before.take(known)) - 1
-        before = before.take(symbols.take(before).argsort(kind="stable"))
         buckets = symbols.take(before)
-        slots = heads.take(buckets) + np.arange(len(buckets)) - buckets.searchsorted(buckets)
-        order[slots], heads[buckets], slots_waiting[slots] = before, slots + 1, False
+        by_bucket, places = buckets.argsort(kind="stable"), np.arange(len(buckets))
+        buckets, firsts = buckets.take(by_bucket), places.copy()
+        firsts[1:] *= buckets[1:] != buckets[:-1]
+        slots = heads.take(buckets) + places - np.maximum.accumulate(firsts)
+        order[slots], heads[buckets], slots_waiting[slots] = before.take(by_bucket), slots + 1, False
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:

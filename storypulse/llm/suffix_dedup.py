@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storypulse.functions.arrays import let
-from storypulse.llm.batches import Batches, Columns, bounds_of, map_batches, run_bounds, unpacked
+from storypulse.llm.batches import Batches, Columns, bounds_of, map_batches, ranges, run_bounds, unpacked
 from storypulse.llm.corpus import DOCUMENT_KEY, identified_texts, whole_text, with_findings
 from storypulse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from storypulse.llm.window_shards import SHARD, sharded_passages
@@ -29,6 +29,7 @@ WINDOW_BYTES = 50
 _BYTES_PER_ARRAY = 1 << 20
 _BYTES_PER_TASK = 8 << 20
 _LONGEST_CHARACTER = 4
+_NO_HOLDER = np.iinfo(np.int64).max
 
 
 def _whole_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -43,20 +44,32 @@ def _whole_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _first_holders(passages: pa.Array, ids: np.ndarray, window: int) -> np.ndarray:
+    """For each byte of some passages, the smallest of their ids that has the window which starts there."""
+    text, bounds = unpacked(passages, "u1")
+    order = suffix_array(text)
+    groups = np.flatnonzero((permuted_common_prefixes(text, order) < window)[order])
+    # A suffix that starts too near its passage's end runs on into the next one, and is no window.
+    holders, tails = ids.repeat(np.diff(bounds)), bounds[1:, None] - np.arange(1, window)
+    holders[tails] = _NO_HOLDER
+    holders[order] = np.minimum.reduceat(holders[order], groups).repeat(np.diff(groups, append=len(text)))
+    holders[tails] = _NO_HOLDER
+    return holders
+
+
 def _find_repeats(window: int, batches: Batches) -> Columns:
-    """The spans of the passages that lie under a window which the same array has from a smaller ``doc_id``."""
-    for passages in _whole_shards(batches):
-        text, bounds = unpacked(passages["bytes"], "u1")
-        order = suffix_array(text)
-        groups = np.flatnonzero((permuted_common_prefixes(text, order) < window)[order])
+    """The spans of the passages that lie under a window which the same array has from a smaller ``doc_id``.
 
-        rows = np.arange(len(passages), dtype=np.int32).repeat(np.diff(bounds))
-        # A suffix that starts too near its passage's end runs on into the next one, and is no window.
-        is_window = (np.arange(len(text)) + window <= bounds[1:][rows])[order]
-        ids = np.where(is_window, passages["doc_id"].to_numpy()[rows[order]], np.iinfo(np.int64).max)
-        first_ids = np.minimum.reduceat(ids, groups).repeat(np.diff(groups, append=len(text)))
-        starts = np.sort(order[is_window & (ids > first_ids)])
+    Equal passages share one place in the array.
+    """
+    for passages in _whole_shards(batches):
+        distinct, ids = passages["bytes"].dictionary_encode(), passages["doc_id"].to_numpy()
+        codes, least_ids = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), _NO_HOLDER)
+        np.minimum.at(least_ids, codes, ids)
+        holders, sizes = _first_holders(distinct.dictionary, least_ids, window), passages["size"].to_numpy()
 
+        places, bounds = ranges(unpacked(distinct.dictionary, "u1")[1][codes], sizes), bounds_of(sizes)
+        starts, rows = np.flatnonzero(ids.repeat(sizes) > holders[places]), np.arange(len(ids)).repeat(sizes)
         runs = run_bounds(starts - np.arange(len(starts)), rows[starts])
         first, last = starts[runs[:-1]], starts[runs[1:] - 1]
         shift = (passages["offset"].to_numpy() - bounds[:-1])[rows[first]]
