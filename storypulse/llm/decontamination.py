@@ -1,22 +1,27 @@
 """Finding benchmark items in a corpus, whether copied, quoted in part or paraphrased, by latent semantic retrieval.
 
 Documents and items are cut into passages, which become TF-IDF vectors over the words that are rarest in each
-benchmark passage. A distributed randomised SVD of all passages, the two sides weighing the same, gives a small
-latent space. Every stretch of the corpus is compared there with every benchmark passage, and those with a high
-cosine go on to the longest-common-subsequence and answer checks of :mod:`storypulse.llm.leak_checks`.
-
-The benchmark is searched for in blocks of bounded size, which bounds all that is collected or broadcast.
-For each block the texts are read once; the later passes read their words as small numbers.
+benchmark passage. A distributed randomised SVD of all passages, the two sides weighing the same, gives one small
+latent space for the whole benchmark. An index of those rare words leads each stretch of the corpus to the benchmark
+passages that it can resemble at all. It is compared with them in the latent space, and a high cosine sends it on to
+the longest-common-subsequence and answer checks of :mod:`storypulse.llm.leak_checks`.
+
+The texts are read once; four more passes read their words as small numbers. Words are hashed and the space has a
+fixed greatest width, so it is bounded whatever the benchmark's size. Only the last pass is repeated for a benchmark
+too large to broadcast at once, and that changes no result.
 """
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,33 +41,41 @@ from storypulse.llm.batches import (
 from storypulse.llm.corpus import COMPACT, DOCUMENT_KEY, keyed_texts, whole_text, with_findings
 from storypulse.llm.latent_space import SparseRows, distributed_gram_times, right_singular_vectors
 from storypulse.llm.leak_checks import Criteria, Item
+from storypulse.operators.reshape import union_all
 from storypulse.sources.scratch import Store, materialize, workspace
 
 PASSAGE_WORDS = 32
 QUERY_WORDS = 16
 
+# Words are hashed to this many slots, and their terms are folded into at most this many columns of the matrix.
+_WORD_SLOTS = 1 << 24
+_MAX_COLUMNS = 1 << 14
+
 _TERM_TYPE = "<u4"
 _SLICE_BYTES = 1 << 19
-_SCORES_AT_ONCE = 1 << 20
-_NUMBERED = "doc_id long, text_key int, terms binary"
+_PAIRS_AT_ONCE = 1 << 14
 _LEAKS = (
     "doc_id long, text_key int, item_id long, lcs_share double, quoted_words int, answer_found boolean, cosine double"
 )
 _BLANK_ASCII_PUNCTUATION = bytes(byte if byte >= 0x80 or bytes([byte]).isalnum() else 0x20 for byte in range(256))
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Retrieval:
     """How candidates are found.
 
-    A stretch of a document is a candidate if its cosine with a benchmark passage is at least ``cosine_share`` of
-    what a copy of that passage would give it, so unrelated words around a leak do not hide it. ``rank`` is the
-    size of the latent space and ``block_bytes`` about the most benchmark text that is searched for at once.
+    A stretch of a document is compared with the benchmark passages of whose rarer half it has ``probe_share``. It is a
+    candidate if its cosine with one is at least ``cosine_share`` of what a copy of that passage would give it, so
+    unrelated words around a leak do not hide it. ``rank`` is the size of the latent space and ``block_words`` about
+    the most benchmark words that are broadcast at once.
     """
 
     rank: int = 256
+    probe_share: float = 0.25
     cosine_share: float = 0.4
-    block_bytes: int = 250_000
+    block_words: int = 4_000_000
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -74,12 +87,31 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(packed_column(content, bounds).view(pa.string()))
 
 
-def _number_words(vocabulary: Broadcast, batches: Batches) -> Columns:
-    """Replace each word by its term number in the benchmark, from 1, or by 0."""
+def _word_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the distinct words, and which of those each word is."""
+    coded = words.values.cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    return hashes % _WORD_SLOTS, coded.indices.to_numpy()
+
+
+def _used_slots(batches: Batches) -> Columns:
+    for batch in slices(batches):
+        yield [_word_slots(_plain_words(batch["text"]))[0]]
+
+
+def _number_words(used_slots: Broadcast, batches: Batches) -> Columns:
+    """Replace each word of ``text`` by the number of its slot among the benchmark's, from 1, or by 0."""
     for batch in slices(batches):
         words = _plain_words(batch["text"])
-        terms = pc.index_in(words.values, vocabulary.value).fill_null(-1).to_numpy() + 1
-        yield [batch["doc_id"], batch["text_key"], packed_column(terms.astype(_TERM_TYPE), words.bounds)]
+        slots, codes = _word_slots(words)
+        places = np.searchsorted(used_slots.value, slots)
+        terms = ((places + 1) * (used_slots.value.take(places, mode="clip") == slots)).astype(_TERM_TYPE)
+        yield [*batch.drop_columns("text").columns, packed_column(terms[codes], words.bounds)]
+
+
+def _distinct_numbers(numbers: DataFrame) -> np.ndarray:
+    """The sorted values of a column of slots or terms, of which there are at most ``_WORD_SLOTS``."""
+    return np.sort(numbers.distinct().toArrow()[0].to_numpy()).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -101,8 +133,9 @@ class _Passages:
         return cls(terms, bounds, owners, offsets, np.minimum(np.diff(bounds)[owners] - offsets, PASSAGE_WORDS))
 
     @classmethod
-    def of_items(cls, terms: np.ndarray, bounds: np.ndarray) -> "_Passages":
+    def of_items(cls, batch: pa.RecordBatch) -> "_Passages":
         """Shorter passages that overlap by half, so that one of them lies mostly within any quotation."""
+        terms, bounds = unpacked(batch["terms"], _TERM_TYPE)
         sizes, stride = np.minimum(np.diff(bounds), QUERY_WORDS), QUERY_WORDS // 2
         last = np.diff(bounds) - sizes
         counts = (sizes > 0) - (-last // stride)
@@ -112,127 +145,172 @@ class _Passages:
     def weighted(self, weights: np.ndarray) -> SparseRows:
         """A row per passage with the weight of each term that it holds, however often. Zeros are left out."""
         terms = self.terms[ranges(self.text_bounds[self.owners] + self.offsets, self.sizes)]
-        kept = np.flatnonzero((weights > 0)[terms])
+        kept = np.flatnonzero(weights[terms] > 0)
         entries = np.sort(np.repeat(np.arange(len(self.sizes)), self.sizes)[kept] * len(weights) + terms[kept])
         rows, columns = np.divmod(entries[run_bounds(entries)[:-1]], len(weights))
         return SparseRows(len(self.sizes), rows, columns, weights[columns])
 
+    def rarer_halves(self, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages, each paired with every term in the rarer half of its distinct ones."""
+        vectors = self.weighted(idf)
+        by_rarity, distinct = np.lexsort([-vectors.values, vectors.rows]), np.bincount(vectors.rows)
+        chosen = by_rarity[ranges(bounds_of(distinct)[:-1], (distinct + 1) // 2)]
+        return vectors.rows[chosen], vectors.columns[chosen]
 
-def _count_passages(n_terms: int, batches: Batches) -> Columns:
-    """How many passages hold each term. Term 0, which no vector uses, counts all passages."""
-    counts = np.zeros(n_terms, np.int64)
+
+def _passages(batches: Batches) -> Iterator[_Passages]:
+    """The passages of numbered documents, or of numbered items, which have an answer."""
     for batch in slices(batches, "terms", _SLICE_BYTES):
-        present = _Passages.of_documents(batch).weighted(np.arange(n_terms))
-        counts += np.bincount(present.columns, minlength=n_terms)
-        counts[0] += present.n_rows
-    yield [np.flatnonzero(counts), counts[counts > 0]]
+        yield _Passages.of_items(batch) if "answer" in batch.column_names else _Passages.of_documents(batch)
 
 
-def _inverse_frequencies(numbered: DataFrame, queries: _Passages, n_terms: int) -> tuple[np.ndarray, int]:
-    """The IDF of each term over the passages of both sides, and the number of the corpus's passages."""
-    counted = map_batches(numbered.select("terms"), partial(_count_passages, n_terms), "term long, n long")
-    totals = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.bincount(queries.weighted(np.arange(n_terms)).columns, minlength=n_terms)
-    counts[totals["term"].to_numpy()] += totals["n"].to_numpy()
-    return np.log1p((counts[0] + len(queries.sizes)) / np.maximum(counts, 1)), int(counts[0])
+def _folded(vectors: SparseRows) -> SparseRows:
+    """Terms that share a column take turns in sign, so that they do not add up to a false likeness."""
+    turns, columns = np.divmod(vectors.columns, _MAX_COLUMNS)
+    return replace(vectors, columns=columns, values=np.where(turns % 2, -vectors.values, vectors.values))
 
 
-def _telling_weights(queries: _Passages, idf: np.ndarray) -> np.ndarray:
-    """The IDF of the terms in the rarer half of some benchmark passage, and zero for the others."""
-    vectors = queries.weighted(idf)
-    by_rarity = vectors.columns[np.lexsort([-vectors.values, vectors.rows])]
-    distinct = np.bincount(vectors.rows)
-    return idf * np.isin(np.arange(len(idf)), by_rarity[ranges(bounds_of(distinct)[:-1], (distinct + 1) // 2)])
+def _passage_counts(numbered: DataFrame, n_terms: int) -> np.ndarray:
+    """How many passages hold each term. Term 0, which no vector uses, counts all passages."""
 
+    def count(batches: Batches) -> Columns:
+        counts, every_term = np.zeros(n_terms, np.int64), np.arange(n_terms)
+        for present in (passages.weighted(every_term) for passages in _passages(batches)):
+            np.add.at(counts, present.columns, 1)
+            counts[0] += present.n_rows
+        yield [np.flatnonzero(counts), counts[counts > 0]]
 
-def _corpus_rows(weights: np.ndarray, batches: Batches) -> Iterator[SparseRows]:
-    for batch in slices(batches, "terms", _SLICE_BYTES):
-        yield _Passages.of_documents(batch).weighted(weights).unit_length()
+    totals = map_batches(numbered, count, "term long, n long").groupBy("term").sum("n").toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_terms)
 
 
 @dataclass(frozen=True)
-class _Index:
-    """A block of the benchmark in the latent space: all that a task needs to search its documents."""
+class _Space:
+    """Each term's ``idf``, the ``highest_idf`` possible, its weight in vectors, and the latent ``directions``."""
 
-    item_ids: list[int | None]
-    items: list[Item]
-    queries: _Passages
+    idf: np.ndarray
+    highest_idf: float
     weights: np.ndarray
     directions: np.ndarray
-    query_vectors: np.ndarray
-
-    def candidates(self, passages: _Passages, cosine_share: float) -> Iterator[tuple[int, int, float]]:
-        """The passage, benchmark passage and cosine of each candidate. A passage is read together with the next."""
-        own = passages.weighted(self.weights)
-        later = passages.offsets[own.rows] > 0
-        entries = [(own.rows, own.rows[later] - 1), (own.columns, own.columns[later]), (own.values, own.values[later])]
-        stretches = SparseRows(own.n_rows, *map(np.concatenate, entries)).times(self.directions)
-        lengths, query_lengths = [np.sqrt(np.vecdot(vectors, vectors)) for vectors in (stretches, self.query_vectors)]
-        step = max(1, _SCORES_AT_ONCE // len(query_lengths))
-        for start in range(0, len(lengths), step):
-            # A copy would give a cosine of query_length / length; both sides are multiplied by both lengths.
-            products = stretches[start : start + step] @ self.query_vectors.T
-            rows, queries = np.divmod(np.flatnonzero(products > cosine_share * query_lengths**2), len(query_lengths))
-            cosines = products[rows, queries] / (lengths[start + rows] * query_lengths[queries])
-            yield from zip((start + rows).tolist(), queries.tolist(), cosines.tolist())
-
-    def leaks(self, passages: _Passages, cosine_share: float, criteria: Criteria) -> dict[tuple[int, int], tuple]:
+
+    @classmethod
+    def fit(cls, documents: DataFrame, items: DataFrame, n_terms: int, rank: int) -> "_Space":
+        """Count and decompose all passages of both sides."""
+        sides = documents.select("terms"), items
+        counts = [_passage_counts(side, n_terms) for side in sides]
+        idf = np.log1p(sum(counts)[0] / np.maximum(sum(counts), 1)).astype(np.float32)
+        rare = map_batches(items, lambda own: ([part.rarer_halves(idf)[1]] for part in _passages(own)), "term long")
+        weights = idf * np.isin(np.arange(n_terms), _distinct_numbers(rare))
+
+        def rows(batches: Batches) -> Iterator[SparseRows]:
+            return (_folded(passages.weighted(weights).unit_length()) for passages in _passages(batches))
+
+        def gram_times(directions: np.ndarray) -> np.ndarray:
+            products = (distributed_gram_times(side, rows, directions) for side in sides)
+            return sum(product / max(int(own[0]), 1) for product, own in zip(products, counts))
+
+        directions = right_singular_vectors(gram_times, min(n_terms, _MAX_COLUMNS), rank)
+        return cls(idf, math.log1p(sum(counts)[0]), weights, directions)
+
+    def project(self, vectors: SparseRows, wanted: np.ndarray) -> np.ndarray:
+        """The latent vectors of some of the rows, whose entries are in the order of the rows."""
+        distinct, places = np.unique_inverse(wanted)
+        starts, ends = np.searchsorted(vectors.rows, [distinct, distinct + 1])
+        entries, rows = ranges(starts, ends - starts), np.arange(len(distinct)).repeat(ends - starts)
+        chosen = SparseRows(len(distinct), rows, vectors.columns[entries], vectors.values[entries])
+        return _folded(chosen).times(self.directions)[places]
+
+
+class _Index:
+    """A block of the benchmark, with its passages listed under their rare terms."""
+
+    def __init__(self, block: pa.RecordBatch, space: _Space):
+        self.item_ids, self.answer_words = block["item_id"], _plain_words(block["answer"]).counts
+        self.queries, self.space = _Passages.of_items(block), space
+        self.vectors = self.queries.weighted(space.weights)
+        listed, terms = self.queries.rarer_halves(space.idf)
+        self.listings = np.bincount(listed)
+        self.postings = listed[np.argsort(terms)].astype(np.int32)
+        self.posting_bounds = bounds_of(np.bincount(terms, minlength=len(space.idf)))
+
+    def item(self, number: int) -> Item:
+        """One item, ready to be checked."""
+        terms = self.queries.terms[slice(*self.queries.text_bounds[number : number + 2])].tolist()
+        return Item(terms, int(self.answer_words[number]), dict(zip(terms, self.space.idf[terms].tolist())))
+
+    def too_common(self, criteria: Criteria) -> list[int | None]:
+        """The ids of the items whose words, even all together, could meet by chance."""
+        bounds, every = self.queries.text_bounds, np.arange(len(self.item_ids))
+        whole = _Passages(self.queries.terms, bounds, every, 0 * every, np.diff(bounds)).weighted(self.space.idf)
+        rarities = np.bincount(whole.rows, whole.values, len(every))
+        return self.item_ids.filter(rarities < self.space.highest_idf + criteria.rarity_margin).to_pylist()
+
+    def _probe(self, stretches: SparseRows, probe_share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a stretch and a benchmark passage that share enough rare terms, a bounded number at a time."""
+        starts, ends = self.posting_bounds[stretches.columns], self.posting_bounds[stretches.columns + 1]
+        firsts = run_bounds(stretches.rows)
+        chunks = firsts[run_bounds(bounds_of(ends - starts)[firsts[:-1]] // (64 * _PAIRS_AT_ONCE))]
+        for own in map(slice, chunks, chunks[1:]):
+            sizes = ends[own] - starts[own]
+            met = stretches.rows[own].repeat(sizes) * len(self.listings) + self.postings[ranges(starts[own], sizes)]
+            pairs, shared = np.unique_counts(met)
+            pairs = pairs[shared >= probe_share * self.listings[pairs % len(self.listings)]]
+            for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+                yield np.divmod(pairs[start : start + _PAIRS_AT_ONCE], len(self.listings))
+
+    def candidates(self, passages: _Passages, retrieval: Retrieval) -> Iterator[tuple[int, int, float]]:
+        """The passage, item and cosine of each candidate. A passage is read together with the next."""
+        rest = np.diff(passages.text_bounds)[passages.owners] - passages.offsets
+        stretches = replace(passages, sizes=np.minimum(rest, 2 * PASSAGE_WORDS)).weighted(self.space.weights)
+        for rows, queries in self._probe(stretches, retrieval.probe_share):
+            found, sought = self.space.project(stretches, rows), self.space.project(self.vectors, queries)
+            products, of_copies = np.vecdot(found, sought), np.vecdot(sought, sought)
+            near = np.flatnonzero(products > retrieval.cosine_share * of_copies)
+            cosines = products[near] / np.sqrt(np.vecdot(found[near], found[near]) * of_copies[near])
+            yield from zip(rows[near].tolist(), self.queries.owners[queries[near]].tolist(), cosines.tolist())
+
+    def leaks(self, passages: _Passages, retrieval: Retrieval, criteria: Criteria) -> dict[tuple[int, int], tuple]:
         """The strongest evidence and its cosine, for each document and item with a candidate that passes."""
-        cosines, leaks = defaultdict(float), defaultdict(tuple)
-        for passage, query, cosine in self.candidates(passages, cosine_share):
-            key = passage, self.queries.owners[query]
-            cosines[key] = max(cosines[key], cosine)
+        cosines, leaks, item_at = defaultdict(float), defaultdict(tuple), cache(self.item)
+        for passage, number, cosine in self.candidates(passages, retrieval):
+            cosines[passage, number] = max(cosines[passage, number], cosine)
         for (passage, number), cosine in cosines.items():
-            row, offset, item = passages.owners[passage], passages.offsets[passage], self.items[number]
+            row, offset, item = passages.owners[passage], passages.offsets[passage], item_at(number)
             text = passages.terms[passages.text_bounds[row] : passages.text_bounds[row + 1]]
             margin = int(criteria.stretch * len(item.terms))
             around = text[max(offset - margin, 0) : offset + 2 * PASSAGE_WORDS + margin]
-            if evidence := item.leak_in(around.tolist(), criteria):
+            if evidence := item.leak_in(around.tolist(), criteria, self.space.highest_idf):
                 leaks[row, number] = max(leaks[row, number], (*evidence, cosine))
         return leaks
 
 
-def _search(index: Broadcast, cosine_share: float, criteria: Criteria, batches: Batches) -> Columns:
+def _search(index: Broadcast, retrieval: Retrieval, criteria: Criteria, batches: Batches) -> Columns:
     for batch in slices(batches, "terms", _SLICE_BYTES):
-        if leaks := index.value.leaks(_Passages.of_documents(batch), cosine_share, criteria):
-            rows, item_ids = [row for row, _ in leaks], [index.value.item_ids[number] for _, number in leaks]
-            yield [batch["doc_id"].take(rows), batch["text_key"].take(rows), item_ids, *zip(*leaks.values())]
-
-
-def _items(queries: _Passages, answer_sizes: np.ndarray, idf: np.ndarray) -> list[Item]:
-    """The items, whose last terms are their answer. Without one, their closing quarter stands in for it."""
-    items = []
-    for terms, size in zip(np.split(queries.terms, queries.text_bounds[1:-1]), answer_sizes):
-        answer = terms[-(size or -(-len(terms) // 4)) :].tolist()
-        items.append(Item(terms.tolist(), {term: float(idf[term]) for term in answer}))
-    return items
+        if leaks := index.value.leaks(_Passages.of_documents(batch), retrieval, criteria):
+            rows, numbers = map(list, zip(*leaks))
+            found = batch.select(DOCUMENT_KEY).take(rows).columns
+            yield [*found, index.value.item_ids.take(numbers), *zip(*leaks.values())]
 
 
-def _search_block(
-    docs: DataFrame, block: pa.Table, retrieval: Retrieval, criteria: Criteria, store: Store
-) -> DataFrame:
-    spark = docs.sparkSession
-    item_words = _plain_words(block["text"].combine_chunks())
-    coded = item_words.values.dictionary_encode()
-    if not len(coded):
-        return spark.createDataFrame([], _LEAKS)
-    queries, n_terms = _Passages.of_items(coded.indices.to_numpy() + 1, item_words.bounds), len(coded.dictionary) + 1
-    number = partial(_number_words, spark.sparkContext.broadcast(coded.dictionary))
-    numbered = store(map_batches(keyed_texts(docs), number, _NUMBERED), "terms", **COMPACT)
-
-    idf, n_passages = _inverse_frequencies(numbered, queries, n_terms)
-    weights = _telling_weights(queries, idf)
-    query_rows = queries.weighted(weights)
+def _search_blocks(
+    documents: DataFrame, items: DataFrame, space: _Space, retrieval: Retrieval, criteria: Criteria
+) -> Iterator[DataFrame]:
+    (size,) = items.agg(F.sum(F.length("terms"))).first()
+    n_blocks = math.ceil(size / np.dtype(_TERM_TYPE).itemsize / retrieval.block_words)
+    for number in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(n_blocks)) == number).toArrow()
+        if len(rows):
+            index = _Index(*rows.combine_chunks().to_batches(), space)
+            if skipped := index.too_common(criteria):
+                _log.warning("%d benchmark items are too short or common to judge: %s", len(skipped), skipped[:20])
+            shared = documents.sparkSession.sparkContext.broadcast(index)
+            yield materialize(map_batches(documents, partial(_search, shared, retrieval, criteria), _LEAKS), "leaks")
+            shared.destroy()
 
-    def gram_times(directions: np.ndarray) -> np.ndarray:
-        corpus = distributed_gram_times(numbered.select("terms"), partial(_corpus_rows, weights), directions)
-        return corpus / max(n_passages, 1) + query_rows.unit_length().gram_times(directions) / query_rows.n_rows
 
-    directions = right_singular_vectors(gram_times, n_terms, retrieval.rank)
-    items = _items(queries, _plain_words(block["answer"].combine_chunks()).counts, idf)
-    index = _Index(block["item_id"].to_pylist(), items, queries, weights, directions, query_rows.times(directions))
-    search = partial(_search, spark.sparkContext.broadcast(index), retrieval.cosine_share, criteria)
-    return materialize(map_batches(numbered, search, _LEAKS), "leaks")
+def _numbered(texts: DataFrame, used_slots: Broadcast, store: Store) -> DataFrame:
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in texts.drop("text").dtypes), "terms binary"])
+    return store(map_batches(texts, partial(_number_words, used_slots), schema), "terms", **COMPACT)
 
 
 def find_leaks(
@@ -240,19 +318,22 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: its key, ``item_id``, the fields of the evidence, and ``cosine``.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation are ignored. Items
-    without a word never leak, and repeated rows of either table are reported once.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation are ignored. Items that
+    are too short or too common to tell from chance never leak, and a warning names them. Repeated rows of either
+    table are reported once.
     """
+    spark = docs.sparkSession
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     text = F.concat_ws(" ", whole_text(), answer)
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), answer.alias("answer")).distinct()
-    (size,) = items.agg(F.sum(F.octet_length("text"))).first()
-    n_blocks, found = (size or 0) // retrieval.block_bytes + 1, []
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        with workspace(docs.sparkSession, "decontamination") as store:
-            found.append(_search_block(docs, block.sort_by("text"), retrieval, criteria, store))
-    return reduce(DataFrame.unionByName, found).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), answer.alias("answer"), text.alias("text"))
+    slots = _distinct_numbers(map_batches(items, _used_slots, "slot long"))
+    if not len(slots):
+        return spark.createDataFrame([], _LEAKS)
+    with workspace(spark, "decontamination") as store:
+        number = partial(_numbered, used_slots=spark.sparkContext.broadcast(slots), store=store)
+        documents, items = number(keyed_texts(docs)), number(items.distinct())
+        space = _Space.fit(documents, items, len(slots) + 1, retrieval.rank)
+        return union_all(list(_search_blocks(documents, items, space, retrieval, criteria))).distinct()
 
 
 def with_contamination(

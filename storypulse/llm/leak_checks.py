@@ -1,55 +1,81 @@
 """Deciding whether a stretch of a document that resembles a benchmark item gives the item away."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+# An item is halved until its clauses have at most this many words.
+CLAUSE_WORDS = 14
+
 
 @dataclass(frozen=True)
 class Criteria:
-    """What counts as a leak.
+    """What counts as a leak, within a window ``stretch`` times as long as the item.
+
+    Each clause of the item is matched in order, but the clauses may stand in any order. The item has leaked if
+    ``copied_share`` of its words are matched so, or if ``quote_words`` of them stand consecutively. A paraphrase needs
+    only ``paraphrased_share`` of the words, but also ``rare_share`` of them by rarity and, if the item has an answer,
+    ``answer_share`` of that by rarity.
 
-    An item has leaked if ``copied_share`` of its words stand in order within a window ``stretch`` times its
-    length, if ``quote_words`` of them stand there consecutively, or if ``paraphrased_share`` of them stand in
-    order and the window also holds ``answer_share`` of the answer, its words weighted by their rarity.
+    In any case the shared words must be too rare to meet by chance: the sum of their IDF must exceed that of the
+    rarest possible word by ``rarity_margin``. An item of a word or a stock phrase therefore never leaks.
     """
 
     copied_share: float = 0.8
     quote_words: int = 13
-    paraphrased_share: float = 0.5
+    paraphrased_share: float = 0.6
+    rare_share: float = 0.5
     answer_share: float = 0.7
     stretch: float = 1.5
+    rarity_margin: float = 12.0
 
 
 class Evidence(NamedTuple):
-    """The share of an item in the longest common subsequence, the longest quotation, and the answer check."""
+    """The share of an item in its clauses' longest common subsequences, the longest quotation, and the answer check."""
 
     lcs_share: float
     quoted_words: int
     answer_found: bool
 
 
+def _bit_masks(terms: Sequence[int], bits: Sequence[int]) -> dict[int, int]:
+    masks = defaultdict(int)
+    for bit, term in zip(bits, terms):
+        masks[term] |= 1 << bit
+    return dict(masks)
+
+
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item as term numbers, and the weight of each term of its answer."""
+    """A benchmark item as term numbers, of which the last ``answer_words`` are its answer, and each term's IDF."""
 
     terms: Sequence[int]
-    answer: Mapping[int, float]
+    answer_words: int
+    idf: Mapping[int, float]
+
+    @cached_property
+    def clause_of_word(self) -> list[int]:
+        """The number of the clause that each word belongs to."""
+        clauses = 1 << ((len(self.terms) - 1) // CLAUSE_WORDS).bit_length()
+        return [place * clauses // len(self.terms) for place in range(len(self.terms))]
 
     @cached_property
     def _places(self) -> dict[int, int]:
-        """For each term, a bit mask of its positions."""
-        places = defaultdict(int)
-        for place, term in enumerate(self.terms):
-            places[term] |= 1 << place
-        return dict(places)
+        return _bit_masks(self.terms, range(len(self.terms)))
+
+    @cached_property
+    def _places_in_clauses(self) -> tuple[dict[int, int], int]:
+        """Each term's mask and that of all, with an unused bit between clauses that swallows carries."""
+        masks = _bit_masks(self.terms, [place + clause for place, clause in enumerate(self.clause_of_word)])
+        return masks, sum(masks.values())
 
     def common_subsequence(self, text: Sequence[int]) -> int:
-        """The length of the longest common subsequence, by the bit-vector method of Allison and Dix (1986)."""
-        unmatched = everything = (1 << len(self.terms)) - 1
-        for places in filter(None, map(self._places.get, text)):
+        """The sum of the clauses' longest common subsequences with a text, by Allison and Dix's bit vectors (1986)."""
+        masks, everything = self._places_in_clauses
+        unmatched = everything
+        for places in filter(None, map(masks.get, text)):
             matching = unmatched & places
             unmatched = (unmatched + matching | unmatched - matching) & everything
         return len(self.terms) - unmatched.bit_count()
@@ -61,21 +87,30 @@ class Item:
             ends, length = [before << 1 & here for before, here in zip(ends, ends[1:])], length + 1
         return length
 
-    def leak_in(self, text: Sequence[int], criteria: Criteria) -> Evidence | None:
-        """The evidence if the text leaks the item by the criteria, and otherwise None."""
-        size = len(self.terms)
-        if self.common_subsequence(text) < min(criteria.paraphrased_share * size, criteria.quote_words):
+    def _rarity(self, terms: Collection[int]) -> float:
+        return sum(map(self.idf.get, self.idf.keys() & terms))
+
+    def leak_in(self, text: Sequence[int], criteria: Criteria, highest_idf: float) -> Evidence | None:
+        """The strongest evidence of any window of the text that leaks the item by the criteria, or else None."""
+        size, least_rarity = len(self.terms), highest_idf + criteria.rarity_margin
+        least_words = min(criteria.paraphrased_share * size, criteria.quote_words)
+        if self._rarity(text) < least_rarity or self.common_subsequence(text) < least_words:
             return None
-        quoted = self.longest_quote(text)
+        quoted, answer = self.longest_quote(text), set(self.terms[size - self.answer_words :])
         if quoted == size:
-            return Evidence(1.0, quoted, True)
+            return Evidence(1.0, quoted, bool(answer))
+
+        def judge(window: Sequence[int]) -> Evidence | None:
+            if (rarity := self._rarity(window)) < least_rarity:
+                return None
+            share = self.common_subsequence(window) / size
+            answered = self._rarity(answer.intersection(window)) >= criteria.answer_share * self._rarity(answer)
+            reworded = answered and rarity >= criteria.rare_share * self._rarity(self.terms)
+            least_share = criteria.paraphrased_share if reworded else criteria.copied_share
+            leaked = share >= least_share or quoted >= criteria.quote_words
+            return Evidence(share, quoted, answered and bool(answer)) if leaked else None
+
         width = int(criteria.stretch * size)
         step = max(1, (width - size) // 4)
-        windows = [text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step)]
-        needed = criteria.answer_share * sum(self.answer.values())
-        share, answered = max(
-            (self.common_subsequence(window) / size, sum(self.answer.get(term, 0) for term in set(window)) >= needed)
-            for window in windows
-        )
-        least_share = criteria.paraphrased_share if answered else criteria.copied_share
-        return Evidence(share, quoted, answered) if share >= least_share or quoted >= criteria.quote_words else None
+        windows = (text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step))
+        return max(filter(None, map(judge, windows)), default=None)

@@ -1,6 +1,8 @@
 """Decontamination finds planted leaks and nothing else, and its parts match brute force."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,23 +11,30 @@ from hypothesis import strategies as st
 
 from storypulse.llm import queries
 from storypulse.llm.corpus import read_table
-from storypulse.llm.decontamination import Retrieval, with_contamination
+from storypulse.llm.decontamination import Retrieval, find_leaks, with_contamination
 from storypulse.llm.latent_space import SparseRows, distributed_gram_times, right_singular_vectors
-from storypulse.llm.leak_checks import Item
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from storypulse.llm.leak_checks import Criteria, Item
+from tests.llm.corpora import bag, documents, odd_rows, prose, reworded
 
 BENCHMARK = "item_id long, text string, answer string"
 
 
-@given(st.lists(st.integers(1, 4), min_size=1, max_size=70), st.lists(st.integers(0, 4), max_size=70))
-def test_bit_vector_measures_match_dynamic_programming(terms, text):
+def by_dynamic_programming(terms, text):
+    """The lengths of the longest common subsequence and of the longest common run."""
     common, run = np.zeros((2, len(terms) + 1, len(text) + 1), int)
     for i, term in enumerate(terms):
         for j, word in enumerate(text):
             common[i + 1, j + 1] = max(common[i, j] + (term == word), common[i, j + 1], common[i + 1, j])
             run[i + 1, j + 1] = (run[i, j] + 1) * (term == word)
-    item = Item(terms, {})
-    assert (item.common_subsequence(text), item.longest_quote(text)) == (common[-1, -1], run.max())
+    return common[-1, -1], run.max()
+
+
+@given(st.lists(st.integers(1, 4), min_size=1, max_size=35), st.lists(st.integers(0, 4)), st.integers(1, 3))
+def test_bit_vector_measures_match_dynamic_programming(terms, text, times):
+    item = Item(terms * times, 0, {})
+    clauses = np.split(np.array(item.terms), np.flatnonzero(np.diff(item.clause_of_word)) + 1)
+    assert item.common_subsequence(text) == sum(by_dynamic_programming(clause, text)[0] for clause in clauses)
+    assert item.longest_quote(text) == by_dynamic_programming(item.terms, text)[1]
 
 
 def test_the_distributed_decomposition_finds_the_leading_singular_vectors(spark):
@@ -41,7 +50,7 @@ def test_the_distributed_decomposition_finds_the_leading_singular_vectors(spark)
     assert np.abs(np.linalg.svd(matrix)[2][:4] @ found) == pytest.approx(np.eye(4), abs=1e-3)
 
 
-@pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(rank=48, block_bytes=10_000)])
+@pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(rank=48, block_words=1500)])
 def test_copies_quotes_and_paraphrases_are_found_and_lookalikes_are_not(spark, retrieval):
     items = [(n, prose(f"question {n}", 20 + n), prose(f"answer {n}", 4) if n % 2 else None) for n in range(60)]
     words = {n: text.split() for n, text, _ in items}
@@ -70,6 +79,47 @@ def test_copies_quotes_and_paraphrases_are_found_and_lookalikes_are_not(spark, r
     assert bag(found.collect()) == bag(expected)
 
 
+def exhaustive_leaks(rows, items):
+    """The result of checking every item against every whole text."""
+    texts, items = ([(key, re.findall(r"[^\W_]+", text.lower())) for key, text in side] for side in (rows, items))
+    passages = [set(words[at : at + 32]) for _, words in texts + items for at in range(0, len(words), 32)]
+    held = Counter(word for passage in passages for word in passage)
+    for item_id, words in items:
+        item = Item(words, 0, {word: np.log1p(len(passages) / held[word]) for word in words})
+        yield from ((key, item_id) for key, text in texts if item.leak_in(text, Criteria(), np.log1p(len(passages))))
+
+
+def test_replaced_and_reordered_words_are_found_as_by_an_exhaustive_check(spark, data_dir, record_property):
+    def swapped(text):
+        words = text.split(" ")
+        return " ".join(words[len(words) * 2 // 5 :] + words[: len(words) * 2 // 5])
+
+    benchmark = read_table(spark, data_dir, "benchmark")
+    items = [(row.item_id, " ".join(row.text.split())) for row in benchmark.collect()]
+    hosts = [row.text[:400] for row in read_table(spark, data_dir, "documents").collect()]
+    changes = [(0.25, str), (0.3, str), (0.15, swapped), (0.2, swapped)]
+    rows, planted = list(enumerate(hosts[:200])), [set() for _ in changes]
+    for own, (share, reorder) in zip(planted, changes):
+        for item_id, text in items:
+            own.add((len(rows), item_id))
+            changed = reworded(reorder(text), len(rows), round(share * len(text.split())))
+            rows.append((len(rows), f"{hosts[len(rows) % len(hosts)]} {changed} {hosts[item_id % len(hosts)]}"))
+
+    leaks = find_leaks(documents(spark, rows), benchmark)
+    found, expected = set(leaks.select("doc_id", "item_id").collect()), set(exhaustive_leaks(rows, items))
+    recalls = [len(found & wanted) / len(wanted) for wanted in (expected, *planted)]
+    record_property("recalls", recalls)
+    assert min(recalls) >= 0.95 and len(found - expected) <= 0.01 * len(found)
+    in_blocks = find_leaks(documents(spark, rows), benchmark, Retrieval(block_words=4000))
+    assert bag(in_blocks.drop("cosine").collect()) == bag(leaks.drop("cosine").collect())
+
+
+def test_a_word_or_a_stock_phrase_flags_nothing_and_is_reported(spark, data_dir, caplog):
+    benchmark = spark.createDataFrame([(1, "The", None), (2, "of the and a", None)], BENCHMARK)
+    assert find_leaks(read_table(spark, data_dir, "documents"), benchmark).count() == 0
+    assert "2 benchmark items are too short or common" in caplog.text
+
+
 def test_either_table_may_be_empty(spark):
     assert with_contamination(documents(spark, []), spark.createDataFrame([(1, "a b", None)], BENCHMARK)).count() == 0
     (row,) = with_contamination(documents(spark, [(1, "a b")]), spark.createDataFrame([], BENCHMARK)).collect()
