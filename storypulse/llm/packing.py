@@ -62,7 +62,8 @@ def pack_documents(
     are unique but not consecutive, and which pieces share a sequence depends on how the input is partitioned.
 
     A null or empty text is just the end id. Every row is packed, also repeated ones and those without an id.
-    An empty table gives no pieces.
+    Pieces of equal length are placed in the order in which they were read. Other columns are dropped, and an empty
+    table gives no pieces.
     """
     cut = map_batches(keyed_texts(docs).drop("text_key"), partial(_cut, vocabulary, capacity, end_id), _PIECES)
     pieces = materialize(cut.withColumn("piece_key", F.monotonically_increasing_id()), "pieces", **COMPACT)

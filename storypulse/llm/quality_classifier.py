@@ -119,13 +119,15 @@ def fit_quality_model(
     """Learn the 0 or 1 in the column ``label`` of ``labels``, which ``doc_id`` ties to the documents, from text alone.
 
     At most ``max_training_rows`` labelled documents are used, drawn by a hash of their id; that bounds both
-    the ids that are broadcast and the features that are collected. Other labels and null ids are ignored, repeated
-    rows count once, and of conflicting labels the lower holds. Without any example every text scores 0.5.
+    the ids that are broadcast and the features that are collected. Other labels, null ids and labels of absent
+    documents are ignored, repeated rows count once, and of conflicting labels the lower holds. Without any example
+    every text scores 0.5.
     """
     usable = labels.where(F.col(label).isin(0, 1)).dropna(subset="doc_id")
     usable = usable.select(F.col("doc_id").cast("long"), F.col(label).cast("int"))
-    drawn = usable.groupBy("doc_id").agg(F.min(label).alias("label")).withColumn("draw", F.xxhash64("doc_id"))
-    chosen = drawn.orderBy("draw").limit(max_training_rows)
+    present = identified_texts(docs).select("doc_id").distinct().hint("merge")
+    drawn = usable.groupBy("doc_id").agg(F.min(label).alias("label")).join(present, "doc_id", "left_semi")
+    chosen = drawn.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_training_rows)
     texts = identified_texts(docs).join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")
     described = map_batches(texts, _describe, "draw long, label int, features array<double>").distinct()
     sample = described.orderBy("draw", "features").limit(max_training_rows).toArrow()

@@ -118,7 +118,7 @@ def write_token_files(
     """Tokenize every whole text, append ``end_id``, and write the ids to ``folder`` in ascending ``doc_id`` order.
 
     A null or empty text is just the end id. Every row is written: those without an id first, and those that
-    share one next to each other. An empty table gives a valid folder without blocks.
+    share one next to each other. Other columns are not written. An empty table gives a valid folder without blocks.
     """
     spark, id_type = docs.sparkSession, vocabulary.narrow_type(end_id)
     encoded = map_batches(keyed_texts(docs), partial(_tokenize, vocabulary, end_id), _TOKENIZED)

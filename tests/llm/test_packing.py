@@ -39,6 +39,22 @@ def test_the_search_keeps_all_lengths_and_ends_where_no_exchange_helps(lengths):
                 assert not any(moved > 0 and sum(other) < sum(own) + moved <= 30 for moved in transfers)
 
 
+def fewest_bins(lengths, room):
+    """The exact optimum, from the best way to pack every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1]
+        best.append(min((bins, fill + own) if fill + own <= room else (bins + 1, own) for bins, fill, own in before))
+    return best[-1][0]
+
+
+def test_the_search_nearly_always_needs_no_more_bins_than_the_exact_optimum():
+    rng = random.Random(1)
+    cases = [[rng.randint(15, 55) for _ in range(10)] for _ in range(200)]
+    spare = [len(improve_by_swaps(best_fit_decreasing(own, 100), 100)) - fewest_bins(own, 100) for own in cases]
+    assert set(spare) <= {0, 1} and sum(spare) <= 0.05 * len(cases)
+
+
 def test_pieces_hold_every_token_and_fill_their_sequences_without_gaps(spark, vocabulary, plain_ids):
     rows = [(n, prose(n, n % 40)) for n in range(200)] + [(500 + n, " a" * n) for n in (62, 63, 64, 127)] + odd_rows()
     packed = pack_documents(documents(spark, rows, ["ids", "length", "piece_key"]), vocabulary, 64, pool_pieces=50)

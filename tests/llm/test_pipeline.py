@@ -61,6 +61,26 @@ def test_the_whole_run_packs_the_clean_documents(spark, folder):
     assert planted_ids(corpus_pipeline.run(spark, folder)) == set(CLEAN)
 
 
+def test_with_copies_first_a_near_copy_of_many_lines_goes_whole(spark, folder):
+    lines = [prose(f"line {n}", 40) for n in range(12)]
+    copy = [reworded(line, n, n % 2) for n, line in enumerate(lines)]
+    docs = as_documents(documents(spark, [(1, "\n".join(lines)), (2, "\n".join(copy))]))
+    for name, stage in corpus_pipeline.COPIES_FIRST[1:3]:
+        docs = materialize(stage(spark, docs, folder), name)
+    assert planted_ids(docs) == {1}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_the_stages_after_the_classifier_keep_null_blank_and_long_texts(spark, folder, name, stage):
+    rows = [row for row in odd_rows() if row[0] in (9000, 9001, 9002, 9004)]
+    found = stage(spark, as_documents(documents(spark, rows, ["ids", "piece", "score"])), folder)
+    if name == "sequence_packing":
+        tokens = dict(found.groupBy("doc_id").sum("length").collect())
+        assert tokens[9000] == tokens[9001] == 1 < tokens[9002] and tokens[9004] > 30_000
+    else:
+        assert sorted(found.select("doc_id", "text").collect()) == rows
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
     assert stage(spark, as_documents(documents(spark, [])), folder).count() == 0

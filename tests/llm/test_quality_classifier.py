@@ -30,6 +30,26 @@ def test_a_pair_table_learns_what_no_sum_of_single_features_can():
     assert accuracies[0] < 0.6 and accuracies[1] > 0.95
 
 
+def test_the_tables_add_up_to_plain_cyclic_boosting_of_stumps():
+    rng, settings = np.random.default_rng(1), Boosting(rounds=5, rate=0.5, leaves=2, pairs=0)
+    rows = rng.integers(0, 6, (400, 3)).astype(float)
+    labels = (rows[:, 0] - rows[:, 1] + rng.normal(size=400) > 0).astype(int)
+    log_odds = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+    for column in [*rows.T] * settings.rounds:
+        chances = 1 / (1 + np.exp(-log_odds))
+        sides = np.array([[column <= value, column > value] for value in range(6)])
+        slopes, curvatures = sides @ (labels - chances), sides @ (chances * (1 - chances)) + settings.ridge
+        best = (slopes**2 / curvatures).sum(axis=1).argmax()
+        log_odds += settings.rate * (slopes / curvatures)[best] @ sides[best]
+    assert AdditiveModel.fit(rows, labels, settings).predict(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
+    docs = documents(spark, [(n, prose(n, 80).upper() if n % 2 else prose(n, 80)) for n in range(60)])
+    model = fit_quality_model(docs, spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS quality"), "quality", 60)
+    assert all((row.score >= 0.5) == row.doc_id % 2 for row in with_quality_score(docs, model).collect())
+
+
 def test_features_describe_each_text_on_its_own():
     texts = ["A b! c\nA b! c\n\nlongerthantwelve", *[text or "" for _, text in odd_rows()]]
     together = text_features(pa.array(texts))
