@@ -3,9 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is
 the folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of
 ``documents`` and drop any others. Nulls outside ``doc_id`` and ``text`` pass through, a null text counts as
-empty, and no rows in give no rows out.
+empty, and no rows in give no rows out. Every stage reads whole texts, however long.
+
+In ``STAGES`` lines are cut before near copies are sought. A near copy has by then lost the lines that it shared with
+its original, and what is left of it is often no near copy any more. ``COPIES_FIRST`` drops such documents whole.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,32 +27,47 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the folder's labelled documents, scores below one half."""
+    """Drop the documents that a classifier, learned from the folder's labelled documents, scores below one half.
+
+    Each row is judged alone by its text, so repeated rows share their fate. A score of exactly one half stays.
+    """
     model = fit_quality_model(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return with_quality_score(docs, model).where("score >= 0.5").select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that repeat an earlier one, and drop the documents that consisted of nothing else."""
+    """Cut the lines that repeat an earlier one, and drop the documents that consisted of nothing else.
+
+    Of equal lines the first of the least id stays. Null and blank texts, rows without an id and repeats of a row stay.
+    """
     cleaned = dedup_lines(docs).where("n_removed = 0 or n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies keep the document with the least id, and of repeated rows one."""
+    """Of each class of exact and near copies keep the document with the least id, and of repeated rows one.
+
+    Different texts that share that id all stay, and so do null and blank texts and rows without an id.
+    """
     firsts = with_duplicate_classes(docs).where(F.col("class_id").eqNullSafe(F.col("doc_id")))
     return firsts.select(*DOCUMENT_COLUMNS).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy, quote or paraphrase an item of the benchmark."""
+    """Drop the documents that copy, quote or paraphrase an item of the benchmark.
+
+    Null and blank texts stay. Repeated rows and rows without an id are judged like any other.
+    """
     checked = with_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return checked.where("not contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, with their ids and their places in 1,024-token sequences."""
+    """Tokenize the documents and return their pieces, with their ids and their places in 1,024-token sequences.
+
+    Every row is packed, a null text as the end id alone. Equal lengths are placed in the order in which they are read.
+    """
     return pack_documents(docs, Vocabulary.load(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -58,11 +78,12 @@ STAGES = [
     ("decontamination", drop_contaminated),
     ("sequence_packing", pack_sequences),
 ]
+COPIES_FIRST = [STAGES[0], STAGES[2], STAGES[1], *STAGES[3:]]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
