@@ -165,8 +165,8 @@ class StoredForest:
         width = self.outputs if variants is None else len(variants)
         means = F.expr(f"array({', '.join(f'sum(scores[{at}]) / {self.voters}' for at in range(width))})")
         scores = self._partial_scores(routed, vector, variants, width).groupBy("_row").agg(means.alias("_means"))
-        scored = routed.join(scores.hint("merge"), "_row")
-        return scored.withColumn(name, F.col("_means")).select(*dict.fromkeys([*rows.columns, name]))
+        scored, no_votes = routed.join(scores.hint("merge"), "_row", "left"), F.array_repeat(F.lit(0.0), width)
+        return scored.withColumn(name, F.coalesce("_means", no_votes)).select(*dict.fromkeys([*rows.columns, name]))
 
     def _partial_scores(self, routed: DataFrame, vector: str, variants: np.ndarray | None, width: int) -> DataFrame:
         visits = routed.select("_row", F.col(vector).alias("inputs"), F.explode("_lots").alias("lot"))
