@@ -87,7 +87,7 @@ def _quote_states(from_outside: np.ndarray, from_inside: np.ndarray, inside: boo
     return np.append(inside, from_outside)[last] ^ ((flips - flips[last]) % 2 == 1)
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether each range ``ends_inside`` quotes after either start, and ``closes`` a record that it starts within."""
     for (file, start), header, parts in _by_range(batches):
         ends_inside, closes = [False, True], False
@@ -98,9 +98,9 @@ def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns | {"header": pa.array([header], pa.binary())})
 
 
-def _entries(surveyed: Iterable[Row]) -> dict[_Range, _Entry]:
+def _entries(probed: Iterable[Row]) -> dict[_Range, _Entry]:
     entries = {}
-    for file, ranges in groupby(sorted(surveyed), itemgetter(0)):
+    for file, ranges in groupby(sorted(probed), itemgetter(0)):
         entry = _Entry(False, None)
         for own in ranges:
             entries[file, own.start], inside = entry, own.ends_inside[entry.inside]
@@ -135,8 +135,8 @@ def _join_lines(entries: Mapping[_Range, _Entry], batches: Iterable[pa.RecordBat
             yield records(unfinished, np.array([len(unfinished)]), start if origin is None else origin)
 
 
-def _common_header(surveyed: Iterable[Row], location: str) -> list[str] | None:
-    lines = {bytes(own.header).decode(errors="replace").partition("\r")[0] for own in surveyed if own.header}
+def _common_header(probed: Iterable[Row], location: str) -> list[str] | None:
+    lines = {bytes(own.header).decode(errors="replace").partition("\r")[0] for own in probed if own.header}
     headers = sorted(set(map(tuple, filter(None, (next(csv.reader([line])) for line in lines)))))
     if len(headers) > 1:
         raise SchemaError(f"The files in {location} have different headers, such as {headers[0]} and {headers[1]}.")
@@ -159,11 +159,11 @@ def read_records(
         lines = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True).selectExpr(
             "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS start", "binary(value) AS line"
         )
-        surveyed = lines.mapInArrow(
-            _survey, "file long, start long, ends_inside array<boolean>, closes boolean, header binary"
+        probed = lines.mapInArrow(
+            _probe, "file long, start long, ends_inside array<boolean>, closes boolean, header binary"
         ).collect()
-        parsed, whole = parser_for(_common_header(surveyed, location)), F.col("origin").isNull()
-        join_lines = partial(_join_lines, _entries(surveyed))
+        parsed, whole = parser_for(_common_header(probed, location)), F.col("origin").isNull()
+        join_lines = partial(_join_lines, _entries(probed))
         texts = lines.mapInArrow(join_lines, "file long, start long, origin long, text binary")
         texts = texts.withColumn("text", F.col("text").cast("string"))
         stored = store(texts.withColumns({"row": F.when(whole, parsed), "text": F.when(~whole, F.col("text"))}), "csv")
