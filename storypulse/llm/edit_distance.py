@@ -11,6 +11,9 @@ from storypulse.functions.arrays import let
 # The band of 2 * limit + 1 diagonals, and the carry out of it, must fit a signed long.
 MAX_EDITS = 30
 
+# An edit takes away at most two pairs of neighbouring characters, and makes at most two.
+PARITY_FLIPS_PER_EDIT = 4
+
 
 def _pair(left: Column, right: Column) -> Column:
     return F.struct(left.alias("left"), right.alias("right"))
@@ -24,26 +27,33 @@ def _characters(text: Column) -> Column:
     return F.slice(F.split(text, ""), 1, F.length(text))
 
 
-def character_parity(text: Column) -> Column:
-    """64 bits, each flipped by every occurrence of the characters that map to it. An edit changes at most two."""
-    return F.aggregate(
-        _characters(text), F.lit(0).cast("long"), lambda bits, character: bits.bitwiseXOR(_bit(F.ascii(character) % 61))
-    )
+def bigram_parity(text: Column) -> Column:
+    """64 bits, each flipped by every occurrence of the pairs of neighbouring characters that hash to it."""
+    # Pairs do not overlap within one search, so a second one starts a character later.
+    bigrams = F.concat(*[F.regexp_extract_all(part, F.lit("(?s).."), 0) for part in (text, F.substr(text, F.lit(2)))])
+    return F.aggregate(bigrams, F.lit(0).cast("long"), lambda bits, bigram: bits.bitwiseXOR(_bit(F.hash(bigram))))
 
 
-def _reversed_after_common_prefix(pair: Column) -> Column:
-    """Both strings without their common prefix, which a binary search finds, and turned around."""
-    shorter = F.least(F.length(pair.left), F.length(pair.right))
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """The number of characters with which both strings begin, found by binary search."""
+    shorter = F.least(F.length(left), F.length(right))
 
     def extend(known: Column, power: Column) -> Column:
         step = _bit(power).cast("int")
-        same = F.substring(pair.left, known + 1, step) == F.substring(pair.right, known + 1, step)
+        same = F.substring(left, known + 1, step) == F.substring(right, known + 1, step)
         return F.when(same, known + step).otherwise(known)
 
+    powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.least(F.aggregate(powers, F.lit(0), extend), shorter)
+
+
+def _reversed_after_common_prefix(pair: Column) -> Column:
+    """Both strings without their common prefix, and turned around."""
+
     def rest(known: Column) -> Column:
         return _pair(F.reverse(F.substr(pair.left, known + 1)), F.reverse(F.substr(pair.right, known + 1)))
 
-    return F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend, rest)
+    return let(common_prefix_length(pair.left, pair.right), rest)
 
 
 def _banded_distance(rows: Column, columns: Column, limit: int) -> Column:

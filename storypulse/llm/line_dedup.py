@@ -1,14 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus exactly or within a few edits, in built-in Spark.
 
-Near copies are found by a segment-partition join (Pass-Join, Li et al. 2011). A line is cut into
-``max_edits + 1`` segments; a line within ``max_edits`` of it must hold one of them unchanged and almost in
-place. So segments are indexed by length class and number, every line probes the few substrings at which
-a segment of a line of about its length could stand, and the lines that meet are verified.
-
-Copies collapse in each task before anything is shuffled, and lines move as hashes until they are known to
-share a segment. A line needs only one earlier neighbour, so the join is a semi join that lists no pairs.
-A crowded segment is dealt into blocks, and a line probes its own block first. That settles nearly all of
-a group of near copies, however large; only the lines that are left go on to probe the other blocks.
+Copies collapse in each task before anything is shuffled. The distinct lines then go through the join of
+:mod:`storypulse.llm.segment_join`, and move as hashes until they are known to share a segment.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,96 +17,53 @@ from storypulse.llm.corpus import (
     whole_text,
     with_findings,
 )
-from storypulse.llm.edit_distance import bounded_edit_distance, character_parity
+from storypulse.llm.edit_distance import bigram_parity
+from storypulse.llm.segment_join import PLACE, SegmentJoin
 from storypulse.operators.joins import join_sparse
+from storypulse.parallel import shuffle_partitions
 from storypulse.sources.scratch import Store, materialize, workspace
 
 MAX_EDITS = 2
 MIN_NEAR_LENGTH = 30
 BLOCK_LINES = 1_000
 
-# Segment sizes are rounded down to a multiple of this, so lines of about one length share a length class.
-_SIZE_STEP = 4
-_PLACE = [*DOCUMENT_KEY, "line_number"]
 
-
-def _segment_size(length: Column, max_edits: int) -> Column:
-    """The size of a line's segments, which also names its length class."""
-    size = F.floor(length / (max_edits + 1)).cast("int")
-    return F.when(size < _SIZE_STEP, size).otherwise(size - size % _SIZE_STEP)
-
-
-def _segment_keys(line: Column, size: Column, max_edits: int, shifted: bool) -> Column:
-    """Hashes of a line's segments of the given size, or if ``shifted`` of all substrings that could be them.
-
-    The last segment ends the line and the others follow on from its start. If ``number`` is the first segment
-    up to and including which there are no more than ``number`` edits, then it is intact and has moved by at most
-    that much; and if that is the last segment, no edit is left to move it from the end.
-    """
-    substrings = [(max_edits, F.right(line, size))]
-    for number in range(max_edits):
-        shifts = range(-number, number + 1) if shifted else [0]
-        substrings += [(number, F.substring(line, size * number + shift + 1, size)) for shift in shifts]
-    return F.array(*[F.xxhash64(size, F.lit(number), substring) for number, substring in substrings])
-
-
-def _first_lines(docs: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
+def _first_lines(docs: DataFrame, join: SegmentJoin, min_near_length: int) -> DataFrame:
     """The first place of every distinct line, with its own ``segments`` and the other keys that it ``probes``."""
     line, length, size = F.col("line"), F.col("length"), F.col("size")
-    shortest, longest = [_segment_size(length + change, max_edits) for change in (-max_edits, max_edits)]
-    segments = _segment_keys(line, size, max_edits, shifted=False)
-    probes = F.concat(
-        _segment_keys(line, size, max_edits, shifted=True),
-        *[
-            F.when(other != size, _segment_keys(line, other, max_edits, shifted=True)).otherwise(F.array())
-            for other in (shortest, longest)
-        ],
-    )
-    comparable = (length >= min_near_length) & F.lit(max_edits > 0)
+    segments, probes = join.segment_keys(line, size), join.probe_keys(line, length, size)
+    comparable = (length >= min_near_length) & F.lit(join.max_edits > 0)
     return (
         identified_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode(lines(F.col("text"))).alias("line_number", "line"))
         .where(has_word(line))
         .withColumn("length", F.length(line))
-        .withColumn("size", _segment_size(length, max_edits))
+        .withColumn("size", join.segment_size(length))
         .withColumn("segments", F.when(comparable, segments))
         .withColumn("probes", F.when(comparable, F.array_except(probes, "segments")))
         .groupBy(*fingerprint(line))
-        .agg(F.min(F.struct(*_PLACE, "segments", "probes")).alias("first"))
+        .agg(F.min(F.struct(*PLACE, "segments", "probes")).alias("first"))
         .select("first.*")
     )
 
 
-def _meetings(firsts: DataFrame, block_lines: int, store: Store) -> DataFrame:
+def _meetings(firsts: DataFrame, join: SegmentJoin, store: Store) -> DataFrame:
     """Each line's keys under which it meets another line, with the number of blocks that the key is dealt over."""
     entries = firsts.select(
-        *_PLACE, F.size("segments").alias("own"), F.posexplode(F.concat("segments", "probes")).alias("slot", "key")
-    ).select(*_PLACE, "key", (F.col("slot") < F.col("own")).alias("indexed"))
+        *PLACE, F.size("segments").alias("own"), F.posexplode(F.concat("segments", "probes")).alias("slot", "key")
+    ).select(*PLACE, "key", (F.col("slot") < F.col("own")).alias("indexed"))
     shared = (
         entries.groupBy("key")
-        .agg(F.count("*").alias("lines"), F.ceil(F.count_if("indexed") / block_lines).alias("blocks"))
+        .agg(F.count("*").alias("lines"), join.blocks(F.count_if("indexed")).alias("blocks"))
         .where("lines > 1 and blocks > 0")
         .select("key", "blocks")
     )
     return join_sparse(entries, store(shared, "shared-segments"), ["key"])
 
 
-def _with_earlier_neighbour(probes: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the probes that lie within ``max_edits`` of an earlier line indexed under their key and block."""
-    plausible = (
-        (F.col("index.place") < F.col("probe.place"))
-        & (F.abs(F.col("index.length") - F.col("probe.length")) <= max_edits)
-        & (F.bit_count(F.col("index.parity").bitwiseXOR(F.col("probe.parity"))) <= 2 * max_edits)
-    )
-    close = F.when(plausible, bounded_edit_distance(F.col("index.line"), F.col("probe.line"), max_edits) <= max_edits)
-    meet = [F.col(f"index.{key}") == F.col(f"probe.{key}") for key in ("key", "block")]
-    index = entries.where("indexed").alias("index")
-    return probes.alias("probe").join(index, [*meet, close], "left_semi").select(*_PLACE)
-
-
-def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines: int, store: Store) -> DataFrame:
-    """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
-    meetings = store(_meetings(firsts, block_lines, store), "meetings")
+def _near_copies(docs: DataFrame, firsts: DataFrame, join: SegmentJoin, store: Store) -> DataFrame:
+    """The places of the distinct lines that lie within a few edits of an earlier one, some more than once."""
+    meetings = store(_meetings(firsts, join, store), "meetings")
     wanted = meetings.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_number").alias("numbers"))
 
     def pick(all_lines: Column) -> Column:
@@ -122,21 +72,13 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, max_edits: int, block_lines
     fetched = (
         join_sparse(identified_texts(docs), store(wanted, "wanted-lines"), DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, F.inline(let(lines(F.col("text")), pick)))
+        .repartition(shuffle_partitions(docs.sparkSession), *PLACE)
         .distinct()
-        .withColumn("parity", character_parity(F.col("line")))
+        .withColumn("parity", bigram_parity(F.col("line")))
         .withColumn("length", F.length("line"))
     )
-    entries = (
-        meetings.join(store(fetched, "candidate-lines"), _PLACE)
-        .withColumn("place", F.struct(*_PLACE))
-        .withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks")))
-    )
-    settled = store(_with_earlier_neighbour(entries, entries, max_edits), "settled-lines")
-
-    crowded = entries.where("blocks > 1")
-    other_blocks = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
-    unsettled = crowded.join(settled, _PLACE, "left_anti").withColumn("block", F.explode(other_blocks))
-    return settled.unionByName(_with_earlier_neighbour(unsettled, crowded, max_edits))
+    entries = meetings.join(store(fetched, "candidate-lines"), PLACE)
+    return join.near_copies(entries, not meetings.where("blocks > 1").isEmpty(), store)
 
 
 def _rewritten(kept_numbers: Column) -> Column:
@@ -173,9 +115,10 @@ def dedup_lines(
     """
     if min_near_length <= max_edits:
         raise ValueError("min_near_length must exceed max_edits, so that no segment is empty.")
+    join = SegmentJoin(max_edits, block_lines)
     with workspace(docs.sparkSession, "line-dedup") as store:
-        firsts = store(_first_lines(docs, max_edits, min_near_length), "first-lines")
-        near = _near_copies(docs, firsts, max_edits, block_lines, store)
-        kept = firsts.join(near, _PLACE, "left_anti").groupBy(*DOCUMENT_KEY)
+        firsts = store(_first_lines(docs, join, min_near_length), "first-lines")
+        near = _near_copies(docs, firsts, join, store)
+        kept = firsts.join(near, PLACE, "left_anti").groupBy(*DOCUMENT_KEY)
         findings = materialize(kept.agg(F.collect_list("line_number").alias("kept")), "kept-lines")
     return with_findings(docs, findings, lambda found: _rewritten(F.coalesce(found.kept, F.array())))

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from storypulse.llm.edit_distance import bounded_edit_distance
+from storypulse.llm.edit_distance import PARITY_FLIPS_PER_EDIT, bigram_parity, bounded_edit_distance
 from storypulse.llm.line_dedup import dedup_lines
+from storypulse.llm.segment_join import SegmentJoin
 from tests.llm.corpora import WORD, bag, documents, odd_rows, prose
 
 
@@ -73,5 +74,48 @@ def test_a_neighbour_in_another_block_of_a_crowded_segment_is_found(spark):
     assert bag(found.select("doc_id", "n_removed").collect()) == bag((n, int(n >= 60)) for n in range(120))
 
 
+def test_an_edit_flips_few_bits_of_the_parity(spark):
+    rng = random.Random(0)
+    originals = ["".join(rng.choices("abcé😀\r\u2028", k=rng.choice([0, 1, 2, 7, 40]))) for _ in range(2000)]
+    pairs = spark.createDataFrame([(text, edited(text, rng, 1)) for text in originals], ["a", "b"])
+    flips = F.bit_count(bigram_parity(pairs.a).bitwiseXOR(bigram_parity(pairs.b)))
+    assert pairs.agg(F.max(flips)).first()[0] == PARITY_FLIPS_PER_EDIT
+
+
+def filled(template, rng, size, alphabet="0123456789abcdef"):
+    return template.format(*["".join(rng.choices(alphabet, k=size)) for _ in range(template.count("{}"))])
+
+
+def test_crowds_of_templated_lines_match_brute_force(spark):
+    rng = random.Random(1)
+    templates = {
+        "an opening that all these lines share {}": 20,
+        "{} and an ending thät they share 😀 too": 14,
+        "{} with a fixed middle {}": 12,
+        "=" * 30 + "{}": 9,
+        "a long line that is numbered at its end {}": 2,
+    }
+    originals = [filled(template, rng, size) for template, size in templates.items() for _ in range(120)]
+    lines = originals + [edited(rng.choice(originals), rng, rng.randint(1, 3)) for _ in range(400)]
+    rng.shuffle(lines)
+    rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
+    found = dedup_lines(documents(spark, rows), block_lines=12).select("doc_id", "text", "n_removed")
+    assert bag(found.collect()) == bag(brute_force(rows, 2, 30))
+
+
+def test_templated_lines_are_parted_instead_of_probing_every_block(spark, monkeypatch):
+    left, probe_other_blocks = [], SegmentJoin._probe_other_blocks
+
+    def counting(join, entries):
+        left.append(entries.where("probing").count())
+        return probe_other_blocks(join, entries)
+
+    monkeypatch.setattr(SegmentJoin, "_probe_other_blocks", counting)
+    rng, fixed = random.Random(2), prose("fixed", 30)
+    lines = [filled(template, rng, 36) for template in (fixed + "{}", "{}" + fixed) for _ in range(3000)]
+    assert dedup_lines(documents(spark, list(enumerate(lines)))).where("n_removed > 0").count() == 0
+    assert left == [0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
