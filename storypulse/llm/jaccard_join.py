@@ -11,6 +11,9 @@ The join follows BayesLSH-Lite (Satuluri and Parthasarathy 2012):
 Candidate pairs are never rows. A bucket is dealt into blocks of bounded size, each two blocks make a tile for some
 task, and a pair is one bit in the mask of a tile's member. It is compared only in the first band that it shares.
 Classes are made from each member's count of links and root within a tile, so no list of links is stored for them.
+
+A crowd of near copies would fill a quadratic number of tiles. For classes, :mod:`storypulse.llm.cliques` first finds
+the texts in it that must all be linked. Their links are counted from the clique's size, and they meet only outsiders.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storypulse.llm.batches import Batches, Columns, map_batches, mix, packed_column, run_bounds, slices, unpacked
+from storypulse.llm.cliques import find_cliques
 from storypulse.llm.components import connected_components
 from storypulse.llm.corpus import DOCUMENT_KEY, identified_texts, with_findings
 from storypulse.llm.minhash import VALUE_TYPE, Similarity
@@ -48,22 +52,49 @@ def _sketch(similarity: Similarity, batches: Batches) -> Columns:
         yield [batch["doc_id"].take(rows), batch["text_key"].take(rows), digests, sizes, signatures]
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, block_texts: int, store: Store) -> DataFrame:
-    """A row for each text in each tile. ``side`` is 0 if the tile is one block against itself, else -1 or 1."""
+def _shared_buckets(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """A row for each text in each bucket that it shares, with the bucket's ``n`` texts and ``shingles``."""
     width = similarity.band_size * VALUE_TYPE.itemsize
     buckets = [F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(similarity.bands)]
-    entries = texts.select("doc_id", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    load = F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES)
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    shared = store(crowds.where("n > 1").drop("n"), "shared-buckets")
+    entries = texts.select(*DOCUMENT_KEY, "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    shared = store(entries.groupBy("bucket").agg(*_load()).where("n > 1"), "shared-buckets")
+    return store(join_sparse(entries, shared, ["bucket"]), "bucket-members")
+
+
+def _load() -> list[Column]:
+    return [F.count("*").alias("n"), F.sum("size").alias("shingles")]
+
+
+def _blocks(n: Column, shingles: Column, block_texts: int) -> Column:
+    return F.least(F.ceil(F.greatest(n / block_texts, shingles / BLOCK_SHINGLES)), n)
+
+
+def _with_cliques(entries: DataFrame, cliques: DataFrame | None, store: Store) -> DataFrame:
+    """Add each text's ``clique``, and the size and name of the bucket's ``largest``; both null if there is none."""
+    if cliques is None:
+        largest = F.lit(None).cast("struct<n: long, shingles: long, clique: long>")
+        return entries.withColumns({"clique": largest.clique, "largest": largest})
+    loads = entries.join(cliques, "doc_id").groupBy("bucket", "clique").agg(*_load())
+    largest = loads.groupBy("bucket").agg(F.max(F.struct("n", "shingles", "clique")).alias("largest"))
+    return entries.join(store(largest, "largest-cliques"), "bucket", "left").join(cliques, "doc_id", "left")
 
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
+
+def _tiles(entries: DataFrame, block_texts: int) -> DataFrame:
+    """A row for each text in each tile. ``side`` is 0 if the tile is one block against itself, else -1 or 1.
+
+    A bucket's largest clique has blocks of its own, after the others, and no two of those make a tile.
+    """
+    inner_n, inner_shingles = [F.coalesce(F.col("largest")[name], F.lit(0)) for name in ("n", "shingles")]
+    inner = _blocks(inner_n, inner_shingles, block_texts)
+    outer = _blocks(F.col("n") - inner_n, F.col("shingles") - inner_shingles, block_texts)
+    inside, draw = F.col("clique") == F.col("largest").clique, F.xxhash64("doc_id")
+    own, other, met = F.col("own"), F.col("other"), F.col("met")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
-        join_sparse(entries, shared, ["bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", tile.alias("tile"), "band", F.signum(own - other).cast("int").alias("side"))
-        .join(texts.select(*DOCUMENT_KEY, "size", "copies", "signature"), "doc_id")
+        entries.withColumn("own", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("met", F.when(inside, outer).otherwise(outer + inner))
+        .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
+        .select("doc_id", "clique", tile.alias("tile"), "band", F.signum(own - other).cast("int").alias("side"))
     )
 
 
@@ -92,12 +123,11 @@ def _whole_tiles(batches: Batches, column: str) -> Iterator[tuple[pa.RecordBatch
         yield chunk(held)
 
 
-def _candidates(
-    similarity: Similarity, band: int, sides: np.ndarray, sizes: np.ndarray, signatures: np.ndarray
-) -> np.ndarray:
-    """For each row of a tile, which later rows have shared no earlier band with it and survive pruning."""
+def _candidates(similarity: Similarity, tile: pa.RecordBatch, signatures: np.ndarray) -> np.ndarray:
+    """For each row of a tile, which later rows share neither a clique nor an earlier band and survive pruning."""
+    band, sides, sizes, cliques = tile["band"][0].as_py(), *[tile[key].to_numpy() for key in ("side", "size", "clique")]
     comparable = sizes[:, None] >= np.floor(similarity.threshold * sizes)
-    unmet = np.triu((sides[:, None] == -sides) & comparable & comparable.T, 1)
+    unmet = np.triu((sides[:, None] == -sides) & (cliques[:, None] != cliques) & comparable & comparable.T, 1)
     earlier = np.zeros((band, len(sizes)), np.uint64)
     for value in range(similarity.band_size):
         earlier = mix(earlier + signatures.T[value : band * similarity.band_size : similarity.band_size])
@@ -115,10 +145,9 @@ def _prune(similarity: Similarity, batches: Batches) -> Columns:
     """The members of each tile that are in a candidate pair, each with a bit mask of its partners among them."""
     for chunk, tiles in _whole_tiles(batches, "signature"):
         signatures = unpacked(chunk["signature"], VALUE_TYPE)[0].reshape(len(chunk), -1)
-        bands, sides, sizes = [chunk[name].to_numpy() for name in ("band", "side", "size")]
         rows, masks = [], []
         for tile in tiles:
-            candidates = _candidates(similarity, bands[tile.start], sides[tile], sizes[tile], signatures[tile])
+            candidates = _candidates(similarity, chunk[tile], signatures[tile])
             members = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
             rows.append(tile.start + members)
             masks += [mask.tobytes() for mask in np.packbits(candidates[members][:, members], axis=1)]
@@ -181,12 +210,14 @@ def _count_links(similarity: Similarity, batches: Batches) -> Columns:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The stored texts and candidates of :func:`jaccard_join`, which are verified for either pairs or classes."""
+    """The stored signatures and buckets of :func:`jaccard_join`, from which either pairs or classes are worked out."""
 
     similarity: Similarity
+    block_texts: int
+    corpus: DataFrame
     sketches: DataFrame
     texts: DataFrame
-    tiles: DataFrame
+    entries: DataFrame
     store: Store
 
     def membership(self) -> DataFrame:
@@ -197,20 +228,48 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between two representatives once: ``doc_id``, a larger ``other_id`` and ``similarity``."""
         list_links = partial(_list_links, self.similarity)
-        return map_batches(self.tiles, list_links, "doc_id long, other_id long, similarity double")
+        return map_batches(self._candidate_tiles(), list_links, "doc_id long, other_id long, similarity double")
 
     def classes(self) -> DataFrame:
         """The ``class_id`` and ``n_links`` of each document that is linked to any other."""
-        count_links = partial(_count_links, self.similarity)
-        in_tiles = self.store(map_batches(self.tiles, count_links, "doc_id long, linked long, root long"), "links")
-        roots = connected_components(in_tiles.select("doc_id", "root"), self.store).toDF("doc_id", "root")
-        linked = in_tiles.groupBy("doc_id").agg(F.sum("linked").alias("linked")).join(roots, "doc_id", "left")
+        cliques, count_links = self._cliques(), partial(_count_links, self.similarity)
+        links = map_batches(self._candidate_tiles(cliques), count_links, "doc_id long, linked long, root long")
+        if cliques is not None:
+            links = links.unionByName(cliques.withColumnRenamed("clique", "root"))
+        links = self.store(links, "links")
+        roots = connected_components(links.select("doc_id", "root"), self.store).toDF("doc_id", "root")
+        linked = links.groupBy("doc_id").agg(F.sum("linked").alias("linked")).join(roots, "doc_id", "left")
         n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
         class_id = F.coalesce("root", "doc_id").alias("class_id")
         by_text = self.texts.join(linked, "doc_id", "left").select("digest", class_id, n_links).where("n_links > 0")
         # Between two stored tables, Spark can split the join of a text that has very many copies.
         return self.sketches.join(self.store(by_text, "text-classes"), "digest").select("doc_id", "class_id", "n_links")
 
+    def _cliques(self) -> DataFrame | None:
+        """Each text's ``clique``, named by its least id, and the documents ``linked`` in it; none without crowds."""
+        crowded = self.entries.where(_blocks(F.col("n"), F.col("shingles"), self.block_texts) > 1)
+        if crowded.isEmpty():
+            return None
+        found = find_cliques(self.corpus, crowded, self.similarity, self.store)
+        members = found.join(self.texts.select("doc_id", "copies"), "doc_id")
+        totals = members.groupBy("clique").agg(F.min("doc_id").alias("least"), F.sum("copies").alias("total"))
+        linked = (F.col("total") - F.col("copies")).alias("linked")
+        counted = members.join(self.store(totals, "clique-sizes"), "clique")
+        return self.store(counted.select("doc_id", F.col("least").alias("clique"), linked), "clique-links")
+
+    def _candidate_tiles(self, cliques: DataFrame | None = None) -> DataFrame:
+        """The tiles' members that are left after pruning, with their texts. Pairs within a clique are left out."""
+        members = (
+            _tiles(_with_cliques(self.entries, cliques, self.store), self.block_texts)
+            .withColumn("clique", F.coalesce("clique", "doc_id"))
+            .join(self.texts.select(*DOCUMENT_KEY, "size", "copies", "signature"), "doc_id")
+        )
+        schema = "tile long, doc_id long, text_key int, copies long, partners binary"
+        candidates = self.store(map_batches(_by_tile(members), partial(_prune, self.similarity), schema), "candidates")
+        wanted = self.store(candidates.select(*DOCUMENT_KEY).distinct(), "wanted-texts")
+        fetched = join_sparse(self.corpus, wanted, DOCUMENT_KEY).distinct()
+        return _by_tile(candidates.join(fetched, DOCUMENT_KEY))
+
 
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS, store: Store = materialize
@@ -224,16 +283,8 @@ def jaccard_join(
     sketches = store(sketched.groupBy("doc_id").agg(first).select("first.*"), "signatures")
     distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
     texts = store(distinct, "distinct-signatures")
-
-    pruned = map_batches(
-        _by_tile(_tiles(texts, similarity, block_texts, store)),
-        partial(_prune, similarity),
-        "tile long, doc_id long, text_key int, copies long, partners binary",
-    )
-    candidates = store(pruned, "candidates")
-    wanted = store(candidates.select(*DOCUMENT_KEY).distinct(), "wanted-texts")
-    fetched = join_sparse(corpus, wanted, DOCUMENT_KEY).distinct()
-    return JaccardJoin(similarity, sketches, texts, _by_tile(candidates.join(fetched, DOCUMENT_KEY)), store)
+    entries = _shared_buckets(texts, similarity, store)
+    return JaccardJoin(similarity, block_texts, corpus, sketches, texts, entries, store)
 
 
 def with_duplicate_classes(

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from storypulse.llm.cliques import near_centre
 from storypulse.llm.components import connected_components
 from storypulse.llm.jaccard_join import jaccard_join, with_duplicate_classes
 from storypulse.llm.minhash import Similarity
@@ -45,11 +46,12 @@ def rows():
     return [*enumerate(texts), *odd_rows(), (8000, reworded(odd_rows()[4][1], 0, 100)), (None, crowd)]
 
 
-def test_classes_and_link_counts_match_brute_force(spark, rows):
+@pytest.mark.parametrize("block_texts", [1000, 10])
+def test_classes_and_link_counts_match_brute_force(spark, rows, block_texts):
     links = brute_force_links(rows)
     roots = least_connected(links)
     expected = [(key, roots.get(key, key), sum(key in pair for pair in links), "extra") for key, _ in rows]
-    found = with_duplicate_classes(documents(spark, rows, ["class_id", "signature", "root"]))
+    found = with_duplicate_classes(documents(spark, rows, ["class_id", "signature", "root"]), block_texts=block_texts)
     assert 0.8 in links.values()
     assert bag(found.select("doc_id", "class_id", "n_links", "root").collect()) == bag(expected)
 
@@ -68,6 +70,28 @@ def test_a_group_of_near_copies_over_several_blocks_is_one_class_with_all_its_li
     assert bag(found.groupBy("class_id", "n_links").count().collect()) == [(0, size - 1, size)]
 
 
+def test_a_clique_is_counted_without_a_candidate_pair(spark):
+    original, size, stored = prose("hot", 120), 3_000, {}
+
+    def store(frame, name):
+        stored[name] = materialize(frame, name)
+        return stored[name]
+
+    texts = [f"{reworded(original, n, 1)} own{n}" for n in range(size)]
+    classes = jaccard_join(documents(spark, list(enumerate(texts + texts[:10]))), store=store).classes()
+    assert bag(classes.groupBy("class_id", "n_links").count().collect()) == [(0, size + 9, size + 10)]
+    assert stored["candidates"].count() == 0
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_sets_near_one_centre_reach_the_threshold_however_they_differ(threshold):
+    centre, changes = np.arange(40), [(lacking, extra) for lacking in range(15) for extra in range(25)]
+    lows = [np.arange(-extra, 40 - lacking) for lacking, extra in changes]
+    highs = [np.arange(lacking, 40 + extra) for lacking, extra in changes]
+    lows, highs = [[set(own) for own in sets if near_centre(own, centre, threshold)] for sets in (lows, highs)]
+    assert threshold <= min(len(a & b) / len(a | b) for a in lows for b in highs) < threshold + 0.02
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_duplicate_classes(documents(spark, [])).count() == 0
 
