@@ -8,6 +8,7 @@ from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ from storypulse.parallel import run_together
 # Takes the scaled rows and the population deviation of their target.
 Solver = Callable[[DataFrame, float], Linear]
 
+# An axis with a smaller share of the variance holds only the rounding errors of inputs that repeat others.
+_LEAST_VARIANCE_SHARE = 1e-13
+
 
 def _fit_scaled(
     examples: DataFrame, inputs: Sequence[str], solve: Solver, baseline: Sequence[float], learnable: bool
@@ -44,6 +48,18 @@ def _fit_scaled(
     return scaler, Linear(coefficients, solution.intercepts)
 
 
+def _on_principal_axes(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Turn the rows' centred ``features`` so that they are uncorrelated, and give the axes as inputs by axes.
+
+    A rotation changes neither the loss nor the penalty. But MLlib scales each feature for its search, which then
+    evens out the curvature in all directions, so that nearly collinear inputs cost no further passes.
+    """
+    rotation = PCA(k=len(rows.first().features), inputCol="features", outputCol="turned").fit(rows)
+    spanned = np.flatnonzero(rotation.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE)
+    slicer = VectorSlicer(inputCol="turned", outputCol="features", indices=spanned.tolist())
+    return slicer.transform(rotation.transform(rows).drop("features")), rotation.pc.toArray()[:, spanned]
+
+
 @dataclass(frozen=True)
 class LogisticClassifier:
     """Minimises ``sum(weight * log loss) + penalty / 2 * sum(coefficient**2)`` with tiers weighted equally."""
@@ -68,6 +84,7 @@ class LogisticClassifier:
         return Classifier(self.name, scaler, estimator, tiers, "softmax")
 
     def _solve(self, training: TrainingSet, rows: DataFrame) -> Linear:
+        turned, axes = _on_principal_axes(rows)
         # MLlib penalises the mean loss, and the weights sum to the number of rows.
         fitted = LogisticRegression(
             family="multinomial",
@@ -76,8 +93,8 @@ class LogisticClassifier:
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(rows.withColumn("weight", literal_array(training.tier_weights)[F.col("label")]))
-        return Linear(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+        ).fit(turned.withColumn("weight", literal_array(training.tier_weights)[F.col("label")]))
+        return Linear(fitted.coefficientMatrix.toArray() @ axes.T, fitted.interceptVector.toArray())
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.forest import ForestClassifier, ForestRegressor
 from storypulse.models.histograms import BINS, best_splits, histogram, merge, to_fixed_point
+from storypulse.models.linear import LogisticClassifier
 from storypulse.models.selection import fit_models
 from storypulse.models.training_set import TrainingPool
 from storypulse.models.trees import tree_keys, uniform
@@ -181,6 +182,15 @@ def test_odds_factors_are_the_exact_minimisers(spark, folder):
     assert factors.loc[list(MODEL_INPUTS), tiers].to_numpy() == pytest.approx(expected, rel=0.003)
 
 
+def test_repeated_and_nearly_repeated_inputs_cost_the_logistic_fit_few_passes(spark, data_dir):
+    rows = preparation.assemble_features(spark, data_dir).toPandas()
+    rows = rows.assign(quote_count=2 * rows.question_count, vs_neu=rows.vs_pos + 0.01 * rows.vs_neu)
+    rows["tier"] = [TIERS[position] for position in rows.tier_enc]
+    with TrainingPool(spark.createDataFrame(rows)) as pool:
+        (model,) = LogisticClassifier(max_iterations=60).fit([pool.training_set()])
+    assert model.estimator.coefficients.T == pytest.approx(logistic_solution(rows)[1:], abs=0.003)
+
+
 @pytest.mark.parametrize("rows", [40, 2000])
 def test_merged_histograms_give_the_brute_force_split(rows):
     random = np.random.default_rng(rows)
