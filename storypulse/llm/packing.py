@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences without cutting any that would fit into one.
 
-Pieces that fill a sequence need no packing. The others are dealt by hash into pools of bounded size, each
-a fair sample of all lengths, and every pool is packed by a task of its own with the local search of
+Pieces that fill a sequence need no packing. The others are dealt by a hash of id and content into pools of bounded
+size, each a fair sample of all lengths, and every pool is packed by a task of its own with the local search of
 :mod:`storypulse.llm.bin_search`. That search sees lengths only; the ids are joined to its placements.
 """
 
@@ -16,6 +16,7 @@ from storypulse.llm.batches import Batches, Columns, map_batches, map_groups, pa
 from storypulse.llm.bin_search import assign_bins
 from storypulse.llm.corpus import COMPACT, keyed_texts
 from storypulse.llm.tokens import SLICE_BYTES, Vocabulary
+from storypulse.operators.joins import with_group_summary
 from storypulse.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -37,9 +38,18 @@ def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Batches) -
         yield [batch["doc_id"].take(row), piece, start, np.diff(piece_bounds), packed_column(ids, piece_bounds)]
 
 
+def _pooled(pieces: DataFrame, pool_pieces: int) -> DataFrame:
+    """Add each piece's ``pool``, by its ``digest``. A pool that repeats of one row crowd is split by ``piece_key``."""
+    pools = max(1, -(-pieces.count() // pool_pieces))
+    dealt = pieces.withColumn("pool", F.pmod("digest", F.lit(pools)))
+    sizes = dealt.groupBy("pool").agg(F.ceil(F.count("*") / (2 * pool_pieces)).alias("parts"))
+    part = F.pmod(F.xxhash64("piece_key"), "parts")
+    return with_group_summary(dealt, sizes, ["pool"]).withColumn("pool", F.col("pool") + pools * part).drop("parts")
+
+
 def _place(capacity: int, batches: Batches) -> Columns:
     """Pack one pool. A sequence is numbered like the piece that opens it, which makes the number unique."""
-    pool = pa.Table.from_batches(batches).sort_by("piece_key")
+    pool = pa.Table.from_batches(batches).sort_by([("digest", "ascending"), ("piece_key", "ascending")])
     keys = pool["piece_key"].to_numpy()
     bins, offsets = assign_bins(pool["length"].to_numpy(), capacity)
     openers = np.empty(bins.max() + 1, np.int64)
@@ -59,22 +69,23 @@ def pack_documents(
     Only a longer document is cut, into full pieces after a first one that holds the remainder. The result has
     a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
     ``ids`` (little-endian 32-bit), ``sequence_id`` and ``offset``, its place in that sequence. Sequence numbers
-    are unique but not consecutive, and which pieces share a sequence depends on how the input is partitioned.
+    are unique but arbitrary. What each sequence holds does not depend on the input's order or partitioning, unless
+    one row is repeated about ``pool_pieces`` times or more.
 
     A null or empty text is just the end id. Every row is packed, also repeated ones and those without an id.
-    Pieces of equal length are placed in the order in which they were read. Other columns are dropped, and an empty
-    table gives no pieces.
+    Pieces of equal length are placed in the order of a hash of their id and content. Other columns are dropped, and
+    an empty table gives no pieces.
     """
     cut = map_batches(keyed_texts(docs).drop("text_key"), partial(_cut, vocabulary, capacity, end_id), _PIECES)
-    pieces = materialize(cut.withColumn("piece_key", F.monotonically_increasing_id()), "pieces", **COMPACT)
+    keys = {"piece_key": F.monotonically_increasing_id(), "digest": F.xxhash64("doc_id", "piece", "ids")}
+    pieces = materialize(cut.withColumns(keys), "pieces", **COMPACT)
     short = pieces.where(F.col("length") < capacity)
-    pools = max(1, -(-short.count() // pool_pieces))
-    pooled = short.select("piece_key", "length", F.pmod(F.xxhash64("piece_key"), F.lit(pools)).alias("pool"))
+    pooled = _pooled(short.select(*keys, "length"), pool_pieces)
     placements = map_groups(pooled, "pool", partial(_place, capacity), "piece_key long, sequence_id long, offset long")
 
     placed = short.join(placements, "piece_key")
     alone = {"sequence_id": F.col("piece_key"), "offset": F.lit(0).cast("long")}
-    return placed.unionByName(pieces.where(F.col("length") == capacity).withColumns(alone)).drop("piece_key")
+    return placed.unionByName(pieces.where(F.col("length") == capacity).withColumns(alone)).drop(*keys)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

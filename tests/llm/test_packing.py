@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storypulse.llm import queries
+from storypulse.llm import packing, queries
 from storypulse.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from storypulse.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import bag, documents, odd_rows, prose
@@ -75,6 +75,22 @@ def test_pieces_hold_every_token_and_fill_their_sequences_without_gaps(spark, vo
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == joined
 
 
+def test_the_sequences_are_the_same_however_the_input_is_ordered_and_partitioned(spark, vocabulary):
+    rows = [(n, prose(n, n % 25)) for n in range(300)] + [(None, "no id"), (7, prose(7, 7)), (7, "another text")]
+
+    def sequences(docs):
+        packed = assemble_sequences(pack_documents(docs, vocabulary, 64, pool_pieces=100))
+        return bag(packed.drop("sequence_id").collect())
+
+    assert sequences(documents(spark, rows).coalesce(1)) == sequences(documents(spark, rows[::-1]).repartition(5))
+
+
+def test_repeats_of_one_row_do_not_crowd_a_pool(spark):
+    pieces = spark.range(6000).selectExpr("id as piece_key", "xxhash64(greatest(id, 3000)) as digest")
+    sizes = [size for _, size in packing._pooled(pieces, 100).groupBy("pool").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 260
+
+
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).count() == 0
 
