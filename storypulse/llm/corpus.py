@@ -94,8 +94,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     key = _unused_name(docs)
     found = f"_{key}"
     keyed = docs.withColumn(key, _text_key())
-    same = [F.col("doc_id").cast("long").eqNullSafe(F.col(found).doc_id)]
+    doc_id, filed = F.col("doc_id").cast("long"), findings.select(F.struct("*").alias(found)).hint("shuffle_hash")
     if "text_key" in findings.columns:
-        same.append(F.col(key) == F.col(found).text_key)
-    joined = keyed.join(findings.select(F.struct("*").alias(found)).hint("shuffle_hash"), same, "left")
+        same = doc_id.eqNullSafe(F.col(found).doc_id) & (F.col(key) == F.col(found).text_key)
+        joined = keyed.join(filed, same, "left")
+    else:
+        # Rows without an id have no finding, and in the join they would all go to one task.
+        identified = keyed.where(doc_id.isNotNull()).join(filed, doc_id == F.col(found).doc_id, "left")
+        joined = identified.unionByName(keyed.where(doc_id.isNull()), allowMissingColumns=True)
     return with_fields(joined, derive(F.col(found))).drop(key, found)
