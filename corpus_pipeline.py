@@ -66,7 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return their pieces, with their ids and their places in 1,024-token sequences.
 
-    Every row is packed, a null text as the end id alone. Equal lengths are placed in the order in which they are read.
+    Every row is packed, a null text as the end id alone. Equal lengths are placed by a hash of id and content.
     """
     return pack_documents(docs, Vocabulary.load(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
