@@ -85,6 +85,10 @@ class _Tally(NamedTuple):
         places[order] = np.arange(len(firsts)).repeat(sizes)
         return _Tally(anchors[firsts], first_ids, first_pieces, np.add.reduceat(counts, firsts)), places
 
+    def distinct(self) -> "_Tally":
+        """One entry per anchor, where all entries of an anchor are copies and must not be added up."""
+        return self.take(np.unique(self.anchors, return_index=True)[1])
+
     def as_lists(self, bounds: np.ndarray) -> list[pa.Array]:
         return [list_column(part, bounds) for part in self]
 
@@ -179,7 +183,8 @@ class _Dealing:
         """Cut a block's repeated runs out of it, joining neighbours that go to one shard."""
         if not len(told):
             return
-        (answers, _), (pieces,) = _Tally.of_lists(told).merged(), block.combine_chunks().to_batches()
+        # A block that was read in several batches has reported an anchor, and been told its total, once for each.
+        answers, (pieces,) = _Tally.of_lists(told).distinct(), block.combine_chunks().to_batches()
         anchors, rows, starts = self._runs(pieces)
         content, bounds = unpacked(pieces["bytes"], "u1")
         is_last = np.diff(rows, append=-1) != 0

@@ -12,6 +12,7 @@ from storypulse.llm import queries, queries_sql, window_shards
 from storypulse.llm.corpus import identified_texts
 from storypulse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from storypulse.llm.suffix_dedup import dedup_bytes
+from storypulse.session import session_setting
 from storypulse.sources.scratch import materialize
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import bag, documents, odd_rows, prose, reworded
@@ -76,6 +77,15 @@ def test_removal_matches_brute_force_however_the_work_is_cut(spark, monkeypatch,
     assert {(row.text_key, row.spans, row.offset, row.bytes, row["odd.name"]) for row in found} == {("extra",) * 5}
 
 
+def test_no_repeat_is_lost_where_a_block_arrives_in_several_batches(spark):
+    rows = [(n, f"{prose(n, 10)} {prose('shared', 20)} {n}") for n in range(40)]
+    docs = documents(spark, rows[:5]).coalesce(2).union(documents(spark, rows[5:]).coalesce(1))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        found = dedup_bytes(docs).collect()
+    left = [(row.doc_id, bytes(row.kept), list(map(list, row.removed_spans)), row.n_removed) for row in found]
+    assert bag(left) == bag(brute_force(rows, 50))
+
+
 def test_the_text_loses_the_rest_of_a_character_that_was_cut(spark):
     found = dedup_bytes(documents(spark, [(1, "é-😀"), (2, "a©-😁z")]), window=2).where("doc_id = 2").first()
     assert (bytes(found.kept), found.text, found.n_removed) == (b"a\xc2\x81z", "az", 5)
