@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 
 from storypulse.errors import MissingInputError
-from storypulse.operators import terms
+from storypulse.operators import lda, terms
 from storypulse.operators.coherence import topic_coherence
 from storypulse.operators.topics import TopicModel, fit_topic_model, fit_topic_models, top_terms, with_dominant_topic
 from storypulse.plans import topics
@@ -94,6 +96,19 @@ def test_planted_topics_are_recovered_and_survive_saving(spark, tmp_path):
     assert (empty.known_terms, empty.topic_shares, empty.dominant_topic) == (0, [0.5, 0.5], 0)
 
 
+@pytest.mark.parametrize(("texts", "count"), [(150, 3), (150, 16), (1, 2)])
+def test_documents_fitted_in_batches_give_the_model_of_mllib(spark, texts, count):
+    draw, vocabulary = random.Random(5), [f"{theme}{number}" for theme in "abc" for number in range(100)]
+    rows = [draw.choices(vocabulary[at % 3 * 100 :][:120], k=draw.randrange(1, 60)) for at in range(texts)]
+    rows += [rows[0], ["unknown"], [], ["a1"] * 70_000][:texts]
+    documents = spark.createDataFrame([(own,) for own in rows], "terms array<string>").coalesce(2)
+    priors = {"docConcentration": [1 / count] * count, "topicConcentration": 1 / count}
+    settings = LDA(k=count, seed=7, maxIter=5, subsamplingRate=0.5, optimizeDocConcentration=False, **priors)
+    expected = settings.fit(CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents))
+    found = lda.fit_lda(lda.packed_counts(documents, vocabulary).checkpoint(), len(vocabulary), settings)
+    assert found.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-5)
+
+
 def test_a_corpus_without_vocabulary_has_uniform_topics(spark, tmp_path):
     documents = spark.createDataFrame([(["once"],), ([],)], "terms array<string>")
     with pytest.raises(MissingInputError):
