@@ -1,6 +1,7 @@
 """Learned topics, measured by what they recover."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -109,6 +110,14 @@ def test_documents_fitted_in_batches_give_the_model_of_mllib(spark, texts, count
     assert found.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-5)
 
 
+def test_terms_are_tallied_before_they_leave_a_task(spark):
+    rows = [["é", "b", "é", f"c{number % 3}"] for number in range(50)] + [[]]
+    documents = spark.createDataFrame([(own,) for own in [None, *rows]], "terms array<string>").coalesce(1)
+    holders, occurrences = (Counter(term for own in rows for term in kept(own)) for kept in (set, list))
+    expected = [(term, holders[term], occurrences[term]) for term in holders]
+    assert sorted(terms._term_tallies(documents).collect()) == sorted(expected)
+
+
 def test_a_corpus_without_vocabulary_has_uniform_topics(spark, tmp_path):
     documents = spark.createDataFrame([(["once"],), ([],)], "terms array<string>")
     with pytest.raises(MissingInputError):
