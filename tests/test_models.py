@@ -1,6 +1,8 @@
 """The six learners against brute-force solutions, and the saving of what they learn."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -398,6 +400,24 @@ def test_boosting_gives_the_same_model_when_every_level_is_cached_and_every_cach
         assert np.array_equal(found.estimator.value, expected.estimator.value)
 
 
+def test_boosting_keeps_only_its_newest_checkpoint_and_leaves_none(spark, toy_set, monkeypatch):
+    learner, folder = BoostedClassifier(trees=4, depth=3), Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    toy_set.pool.tables()
+    toy_set.pool.binnings([toy_set], learner.bins)
+    monkeypatch.setattr(boosting, "_MOVES_WORTH_A_CACHE", 1)
+    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
+    others, at, held, passes = set(folder.glob("rdd-*")), boosting._RowCache.at, [], []
+
+    def counting_checkpoints(cache, steps):
+        passes.append(at(cache, steps))
+        held.append(len(set(folder.glob("rdd-*")) - others))
+        return passes[-1]
+
+    monkeypatch.setattr(boosting._RowCache, "at", counting_checkpoints)
+    learner.fit([toy_set])
+    assert max(held) == 1 and set(folder.glob("rdd-*")) <= others
+
+
 def test_one_count_of_the_values_gives_every_training_sets_own_quantiles(spark, toy, monkeypatch):
     folded, stored = toy.assign(fold=toy.post_id % 5, a=toy.a + toy.post_id / len(toy)), []
     store = training_set.materialize
