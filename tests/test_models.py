@@ -418,6 +418,20 @@ def test_boosting_keeps_only_its_newest_checkpoint_and_leaves_none(spark, toy_se
     assert max(held) == 1 and set(folder.glob("rdd-*")) <= others
 
 
+def test_full_tasks_cache_their_rows_once_a_step_and_grow_the_same_trees(toy_set, monkeypatch):
+    learner, cache, caches = BoostedRegressor(trees=2, max_task_rows=0), boosting._RowCache, []
+    (expected,) = learner.fit([toy_set])
+
+    def of_full_tasks(scored, models, _):
+        caches.append(cache(scored, models, 1_000_000))
+        return caches[-1]
+
+    monkeypatch.setattr(boosting, "_RowCache", of_full_tasks)
+    (found,) = learner.fit([toy_set])
+    assert caches[0]._caches == learner.trees
+    assert np.array_equal(found.estimator.value, expected.estimator.value)
+
+
 def test_one_count_of_the_values_gives_every_training_sets_own_quantiles(spark, toy, monkeypatch):
     folded, stored = toy.assign(fold=toy.post_id % 5, a=toy.a + toy.post_id / len(toy)), []
     store = training_set.materialize
