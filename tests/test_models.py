@@ -11,7 +11,7 @@ from pyspark import RDD
 
 from storypulse.domain import MODEL_INPUTS, PROBABILITY_COLUMNS, TIERS
 from storypulse.errors import MissingInputError, NoTrainingDataError
-from storypulse.models import boosting, forest, growth, stored_forest, training_set
+from storypulse.models import boosting, estimators, forest, growth, stored_forest, training_set
 from storypulse.models.boosting import BoostedClassifier, BoostedRegressor
 from storypulse.models.bundle import ModelBundle
 from storypulse.models.forest import ForestClassifier, ForestRegressor
@@ -22,6 +22,7 @@ from storypulse.models.training_set import TrainingPool
 from storypulse.models.trees import tree_keys, uniform
 from storypulse.operators.preparation import fit_label_codings, fit_year_trend, training_rows
 from storypulse.plans import models, preparation
+from storypulse.sources.scratch import shared_folder
 from tests.comparing import assert_same_rows
 from tests.learners import SMALL_CANDIDATES
 
@@ -383,6 +384,34 @@ def test_a_forest_grown_in_waves_and_lots_and_scored_in_pieces_predicts_the_same
     assert len(model.estimator.indexes) == 2 and model.estimator.parts.select("lot").distinct().count() > 8
 
 
+def test_many_rows_meet_a_forest_one_grove_at_a_time(spark, toy, toy_set, monkeypatch):
+    (model,), rows = ForestRegressor(trees=40, max_task_rows=300).fit([toy_set]), spark.createDataFrame(toy)
+    folder, variants = Path(urlparse(shared_folder(spark)).path), [{"a": 1}, {"b": 9}]
+    expected, varied = predictions(spark, model, toy), model.predict_variants(rows, variants).collect()
+    look_up, trees, others = stored_forest._lots_reached, [], set(folder.glob("forest-*"))
+
+    def counting_trees(index, *arguments):
+        trees.append(np.sum(index.output >= 0))
+        return look_up(index, *arguments)
+
+    monkeypatch.setattr(stored_forest, "_lots_reached", counting_trees)
+    monkeypatch.setattr(stored_forest, "VALUES_PER_CORE", 1)
+    assert np.array_equal(predictions(spark, model, toy), expected)
+    # The whole index only counts the demand for each lot; the rows then travel grove by grove.
+    assert trees == [40, 14, 13, 13] and len(set(folder.glob("forest-*")) - others) == 1
+    assert sorted(model.predict_variants(rows, variants).collect()) == sorted(varied)
+
+
+def test_rows_parted_in_sets_get_the_scores_of_rows_that_descend_alone(toy, toy_set, monkeypatch):
+    (model,) = ForestClassifier(trees=4, max_task_rows=100).fit([toy_set])
+    matrix = np.ascontiguousarray(toy[TOY_INPUTS], float)
+    monkeypatch.setattr(estimators, "_ROWS_AT_ONCE", 50)
+    for row in model.estimator.parts.collect():
+        part, scores = stored_forest.unpack_part(row.trees), np.zeros((len(toy), len(TIERS)))
+        part.add_scores(scores, matrix, matrix.T)
+        assert np.array_equal(scores, part.predict(matrix))
+
+
 def test_boosting_gives_the_same_model_when_every_level_is_cached_and_every_cache_lost(toy_set, monkeypatch):
     learner = BoostedClassifier(trees=4, depth=3)
     (expected,) = learner.fit([toy_set])
