@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.feature import CountVectorizerModel
 
 from storypulse.operators.topics import fit_topic_model
+from storypulse.plans.topics import infer_request_topics
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +36,9 @@ def test_shares_do_not_depend_on_the_other_documents_of_a_batch(documents, model
     together = model.with_shares(documents).collect()
     for size in 1, 2, 3, 17:
         assert model.with_shares(documents.where(f"id < {size}")).collect() == together[:size]
+
+
+def test_drafts_reach_the_saved_model_without_their_pairs_spelled_out(spark, odd_dir, model, monkeypatch, capsys):
+    monkeypatch.setattr("storypulse.operators.topics.fit_topic_model", lambda documents: model)
+    infer_request_topics(spark, odd_dir).select("topic_shares").explain()
+    assert "concat(" not in capsys.readouterr().out
