@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from storypulse.operators import lda, terms
+from storypulse.operators import lda, terms, topics
+from storypulse.operators.coherence import topic_coherence
 
 # Made up for the test: odd scripts, marks, case rules, a letter from a recent Unicode and bytes that are no UTF-8.
 TEXTS = [
@@ -75,3 +76,11 @@ def test_many_stored_documents_get_the_same_vocabulary_from_a_shortlist(stored,
 def test_terms_that_were_changed_are_counted_as_they_are(stored):
     changed = stored.withColumn("terms", F.array(F.lit("other")))
     assert {row.term for row in terms._term_tallies(changed).collect()} == {"other"}
+
+
+def test_coherence_is_measured_without_spelling_out_pairs(stored, spelled, capsys):
+    models = topics.fit_topic_models(stored, [2], terms.VocabularyLimits(min_documents=1), passes=1)
+    found, expected = (topic_coherence(own, models).orderBy("topic") for own in (stored, spelled))
+    assert list(found.toPandas().coherence) == pytest.approx(list(expected.toPandas().coherence))
+    found.explain()
+    assert "concat(" not in capsys.readouterr().out
