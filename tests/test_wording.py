@@ -4,8 +4,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from storypulse.jobs.features import text_analyser
 from storypulse.operators import lda, terms, topics
 from storypulse.operators.coherence import topic_coherence
+from storypulse.sources.word_lists import WordLists
 
 # Made up for the test: odd scripts, marks, case rules, a letter from a recent Unicode and bytes that are no UTF-8.
 TEXTS = [
@@ -84,3 +86,9 @@ def test_coherence_is_measured_without_spelling_out_pairs(stored, spelled, capsy
     assert list(found.toPandas().coherence) == pytest.approx(list(expected.toPandas().coherence))
     found.explain()
     assert "concat(" not in capsys.readouterr().out
+
+
+def test_analysed_posts_keep_their_content_words_as_one_string(spark):
+    posts = spark.createDataFrame([("2020-01-02 03:04:05", "The kettle and its lid.")], "dt string, text string")
+    documents = terms.as_documents(text_analyser(WordLists(spark, None), None)(posts.coalesce(1)))
+    assert documents.select("wording", "terms").collect() == [("kettle lid", ["kettle", "lid", "kettle lid"])]
