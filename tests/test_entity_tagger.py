@@ -82,3 +82,11 @@ def test_hits_are_counted_within_each_post(spark, odd_tables):
         finder_scores(posts, ["own"], odd_tables["gazetteer"]).collect(),
         [("own", "GPE", True, 2, 3, 1, 1 / 3, 0.5, 0.4), ("own", "PERSON", False, 1, 1, 0, 0.0, 0.0, 0.0)],
     )
+
+
+def test_a_token_is_looked_up_once_however_often_it_occurs(tagger, weights, monkeypatch):
+    look_up, asked, tokens = EntityTagger._weights, [], ["We", "met", "Dr", ".", "Vale", "."] * 400
+    monkeypatch.setattr(EntityTagger, "_weights", lambda *given: asked.append(len(given[-1])) or look_up(*given))
+    found = tagger.mentions(pa.array([tokens, [], tokens])).to_pylist()
+    expected = left_to_right(tokens, weights, tagger.tags)
+    assert found == [expected, [], expected] and max(asked) <= len(tagger.tags)
