@@ -3,11 +3,13 @@
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 
 from storypulse.jobs.features import text_analyser
 from storypulse.operators.enrichment import with_style, with_style_and_sentiment
 from storypulse.operators.sentiment import sentiment_words, with_arc, with_sentiment
+from storypulse.operators.word_batches import Language, reading_of
 from storypulse.sources.word_lists import WordLists
 from tests.odd_tables import ODD_TEXTS, random_text
 
@@ -30,3 +32,9 @@ def test_one_reading_gives_exactly_the_values_of_the_three_expressions(posts, od
 def test_the_study_leaves_only_names_to_a_regular_expression_over_words(spark, odd_dir, odd_tables, capsys):
     text_analyser(WordLists(spark, odd_dir), None)(odd_tables["posts"]).drop("entity_count").explain("formatted")
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_the_last_word_of_a_batch_does_not_depend_on_the_memory_behind_it():
+    texts = pa.StringArray.from_buffers(1, pa.array([0, 6], pa.int32()).buffers()[1], pa.py_buffer(b"oh my \x80\x80"))
+    language = Language(pa.array(["not"]), pa.array([{"valence": 0.0, "kind": "negator"}]), frozenset(), frozenset())
+    assert reading_of(texts, language, 5)[0]["counts"]["first_person"].as_py() == 1

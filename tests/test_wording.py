@@ -90,5 +90,6 @@ def test_coherence_is_measured_without_spelling_out_pairs(stored, spelled, capsy
 
 def test_analysed_posts_keep_their_content_words_as_one_string(spark):
     posts = spark.createDataFrame([("2020-01-02 03:04:05", "The kettle and its lid.")], "dt string, text string")
+    posts = posts.selectExpr("*", "7L AS note_count")
     documents = terms.as_documents(text_analyser(WordLists(spark, None), None)(posts.coalesce(1)))
     assert documents.select("wording", "terms").collect() == [("kettle lid", ["kettle", "lid", "kettle lid"])]
